@@ -1,5 +1,7 @@
 """Spellings under which hand-typed text is compared and shown."""
 
+from fleetfold.functions.sql import literal
+
 
 def folded(text: str) -> str:
     """Text without outer spaces and in lower case."""
@@ -26,6 +28,12 @@ def capitalized(text: str) -> str:
     return f"concat(upper(substr({text}, 1, 1)), lower(substr({text}, 2)))"
 
 
+def without_ending(text: str, ending: str) -> str:
+    """Text less a constant ending, if it has that ending."""
+    shortened = f"substr({text}, 1, length({text}) - {len(ending)})"
+    return f"if(endswith({text}, {literal(ending)}), {shortened}, {text})"
+
+
 def without_character(text: str, position: str) -> str:
     """Text less the character at a 1-based position; position 0 leaves it whole."""
     return f"concat(substr({text}, 1, {position} - 1), substr({text}, {position} + 1))"

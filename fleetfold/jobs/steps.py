@@ -277,7 +277,8 @@ def sentence_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the list without the ', ' at the end of any text."""
-    return reconcile.drop_dangling_commas(_sheet(spark, data_dir, "server_list"))
+    server_list = _sheet(spark, data_dir, "server_list")
+    return cleaning.replace_in_text(server_list, rf"{reconcile.DANGLING_COMMA}\z", "")
 
 
 def classify(spark: SparkSession, data_dir: str) -> DataFrame:

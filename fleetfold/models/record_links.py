@@ -18,20 +18,30 @@ from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach
-from fleetfold.operators.ordering import OrderedGroups
 from fleetfold.operators.similarity import one_edit_pairs
+from fleetfold.operators.windows import OrderedGroups, previous
 from fleetfold.plans.records import identified_records
 from fleetfold.sources.tables import Estate
-from fleetfold.workspace import concurrently, materialize
+from fleetfold.workspace import materialize
 
 TEXTS = ("server_model", "cpu_model", "environment", "os")
 SIZES = ("cores", "ram_gb")
-# Rows that agree in these and follow each other in time are candidates, whatever their names.
-BUILD = ("cpu_model", "os", *SIZES)
+# Rows that agree in one of these and follow each other in time are candidates, whatever their
+# names. There are several because any value may be missing.
+BUILDS = (
+    ("cpu_model", "cores", "ram_gb"),
+    ("cpu_model", "cores", "os"),
+    ("cpu_model", "ram_gb", "os"),
+    ("server_model", "cores", "ram_gb"),
+    ("server_model", "cpu_model", "cores"),
+    ("server_model", "cpu_model", "ram_gb"),
+)
 # Bounds, in days, on how long after its first record a server enters the inventory.
 DELAYS = (7, 30, 90, 365)
 FEATURES = (
     "similar_name",
+    "NOT similar_name AND listed.short_name != inventoried.short_name",
+    *(f"shared_builds > {count}" for count in (0, 1, 3)),
     *(f"listed.{name} {test} inventoried.{name}" for name in TEXTS + SIZES for test in ("=", "!=")),
     *(f"datediff(inventoried.created_at, listed.created_at) BETWEEN 0 AND {d}" for d in DELAYS),
 )
@@ -60,12 +70,10 @@ def _unnamed_elsewhere(estate: Estate) -> DataFrame:
 def _similar_names(records: DataFrame) -> DataFrame:
     """The latest rows of names that differ by a slip, or by an ending such as '-old'."""
     named = records.dropna(subset="short_name")
-    listed, inventoried = (
-        aggregate(named.where(test), ["short_name"], latest="max(row_id)").toDF(*names)
-        for test, names in (
-            ("is_listed", ("list_name", "list_row")),
-            ("NOT is_listed", ("inventory_name", "inventory_row")),
-        )
+    names = materialize(aggregate(named, ["is_listed", "short_name"], latest="max(row_id)"))
+    listed = names.where("is_listed").drop("is_listed").toDF("list_name", "list_row")
+    inventoried = (
+        names.where("NOT is_listed").drop("is_listed").toDF("inventory_name", "inventory_row")
     )
     stem = "regexp_replace({}, '[-_ ][^-_ ]*$', '')"
     pairs = union_by_name(
@@ -80,9 +88,15 @@ def _similar_names(records: DataFrame) -> DataFrame:
 
 def _neighbors_in_time(records: DataFrame) -> DataFrame:
     """Each list row that, among the rows of the same build, an inventory row directly follows."""
-    dated = records.dropna(subset="created_at").select(*BUILD, "created_at", "is_listed", "row_id")
-    builds = OrderedGroups(dated, BUILD, ["created_at", "NOT is_listed", "row_id"])
-    rows = builds.previous(builds.rows, "struct(is_listed, row_id)", "before")
+    builds = ", ".join(
+        f"if({' OR '.join(f'{name} IS NULL' for name in build)}, NULL, xxhash64({', '.join(build)}))"
+        for build in BUILDS
+    )
+    dated = records.selectExpr(
+        "created_at", "is_listed", "row_id", f"explode(array({builds})) AS build"
+    ).dropna()
+    in_time = OrderedGroups(dated, ["build"], ["created_at", "NOT is_listed", "row_id"])
+    rows = in_time.scan(dated, before=previous("struct(is_listed, row_id)"))
     return rows.where("before.is_listed AND NOT is_listed").selectExpr(
         "before.row_id AS list_row", "row_id AS inventory_row", "false AS similar_name"
     )
@@ -95,6 +109,7 @@ def candidate_pairs(estate: Estate) -> DataFrame:
         union_by_name(_similar_names(records), _neighbors_in_time(records)),
         ["list_row", "inventory_row"],
         similar_name="bool_or(similar_name)",
+        shared_builds="count_if(NOT similar_name)",
     )
     for side, key, test in (
         ("listed", "list_row", "is_listed"),

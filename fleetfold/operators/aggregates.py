@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetfold.functions.numbers import plain_length, sum_or_zero
 from fleetfold.functions.sql import Scalar, literal, quoted, struct_of
-from fleetfold.operators.columns import columns_of_type, derive, pick, union_by_name
+from fleetfold.operators.columns import derive, pick, union_by_name
 
 TOTAL_LABEL = "Total"
 TIMESTAMP_WIDTH = len("2024-03-09 07:05:00")
@@ -73,7 +73,7 @@ def summarize_with_total(
     summary = df.groupingSets([columns, []], *columns).agg(
         *_named({**measures, "is_total": "grouping_id() != 0"})
     )
-    text_keys = [key for key in keys if key in columns_of_type(df, "string")]
+    text_keys = [key for key in keys if (key, "string") in df.dtypes]
     labels = dict.fromkeys(text_keys, "") | dict.fromkeys(text_keys[:1], TOTAL_LABEL)
     shown = {key: f"if(is_total, {literal(text)}, {quoted(key)})" for key, text in labels.items()}
     return derive(summary, **shown)

@@ -1,14 +1,14 @@
 """Row filters and cell repairs for hand-kept sheets. None of them shuffles."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from fleetfold.functions.parsing import matches_whole
 from fleetfold.functions.sql import Scalar, first_match, literal, quoted
-from fleetfold.functions.text import capitalized
-from fleetfold.operators.columns import columns_of_type, derive
+from fleetfold.functions.text import capitalized, without_ending
+from fleetfold.operators.columns import derive, map_columns
 
 PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
@@ -32,8 +32,7 @@ def filter_text_cells(df: DataFrame, col: str) -> DataFrame:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark ranks NaN above every number, so it would pass any size test."""
-    floats = {name: quoted(name) for name in columns_of_type(df, "double", "float")}
-    return derive(df, **{name: f"if(isnan({cell}), NULL, {cell})" for name, cell in floats.items()})
+    return map_columns(df, ["double", "float"], lambda cell: f"if(isnan({cell}), NULL, {cell})")
 
 
 def lower_key(df: DataFrame, col: str) -> DataFrame:
@@ -97,22 +96,22 @@ def cast_strict(
     return derive(df, **{col: number})
 
 
-def map_text(df: DataFrame, change: Callable[[str], str]) -> DataFrame:
-    """Apply one expression to every text column and leave the other columns alone."""
-    return derive(df, **{name: change(quoted(name)) for name in columns_of_type(df, "string")})
-
-
 def blank_missing_text(df: DataFrame) -> DataFrame:
     """Turn null into '' in every text column."""
-    return map_text(df, lambda text: f"coalesce({text}, '')")
+    return map_columns(df, ["string"], lambda text: f"coalesce({text}, '')")
 
 
 def sentence_case(df: DataFrame) -> DataFrame:
     """Give every text a capital first character and lower case after it."""
-    return map_text(df, capitalized)
+    return map_columns(df, ["string"], capitalized)
 
 
 def replace_in_text(df: DataFrame, pattern: str, value: str) -> DataFrame:
     """Replace the matches of a regular expression in every text column."""
     arguments = f"{literal(pattern)}, {literal(value)}"
-    return map_text(df, lambda text: f"regexp_replace({text}, {arguments})")
+    return map_columns(df, ["string"], lambda text: f"regexp_replace({text}, {arguments})")
+
+
+def drop_ending(df: DataFrame, ending: str) -> DataFrame:
+    """Remove a fixed ending, once, in every text column; far cheaper than a regular expression."""
+    return map_columns(df, ["string"], lambda text: without_ending(text, ending))

@@ -1,7 +1,7 @@
 """Operators on a table's columns: checking, adding, naming, ordering and hiding them."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,11 +19,6 @@ def require_columns(df: DataFrame, names: Iterable[str], table: str = "the table
     return df
 
 
-def columns_of_type(df: DataFrame, *types: str) -> list[str]:
-    """Names of the columns that have one of the given SQL types."""
-    return [name for name, data_type in df.dtypes if data_type in types]
-
-
 def pick(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns by their exact names, which may hold dots and spaces."""
     return df.selectExpr(*map(quoted, names))
@@ -36,6 +31,29 @@ def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def map_columns(df: DataFrame, types: Sequence[str], change: Callable[[str], str]) -> DataFrame:
+    """Apply one expression to every column of some types and leave the other columns alone."""
+    return df.selectExpr(
+        *(
+            f"{change(quoted(name))} AS {quoted(name)}" if data_type in types else quoted(name)
+            for name, data_type in df.dtypes
+        )
+    )
+
+
+def settle(df: DataFrame, *names: str) -> DataFrame:
+    """Have some costly columns computed just once per row, even if rows are filtered on them.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, once
+    for every mention. It does not push one below a generator, so the columns pass through one.
+    """
+    aliases = {name: f"_settled{number}" for number, name in enumerate(names)}
+    values = ", ".join(f"{quoted(name)} AS {alias}" for name, alias in aliases.items())
+    return df.selectExpr("*", f"inline(array(struct({values})))").selectExpr(
+        *(f"{aliases.get(name, quoted(name))} AS {quoted(name)}" for name in df.columns)
+    )
+
+
 def add_constants(df: DataFrame, values: Mapping[str, Scalar]) -> DataFrame:
     """Add columns that hold the same value in every row."""
     return derive(df, **{name: literal(value) for name, value in values.items()})

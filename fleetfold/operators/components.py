@@ -1,25 +1,19 @@
 """Connected components, found by contracting the graph until no edge is left."""
 
-import sys
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
 from fleetfold.operators.joins import attach
+from fleetfold.operators.tasks import map_chunks, ship_by_value
 from fleetfold.workspace import materialize, materialize_counting
 
-# Tasks get this module's functions with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-EDGES_PER_CHUNK = 500_000
+ship_by_value(__name__)
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column edge list with one node of its ``component``.
 
     In a pass, each task first merges the nodes that a chunk of its own edges connects, much as a
@@ -34,12 +28,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while True:
         rank = f"xxhash64({len(levels)}, {{}})"
         ranked = derive(edges, a_rank=rank.format("a"), b_rank=rank.format("b"))
-        members = materialize(
-            ranked.mapInArrow(
-                lambda batches: map(_merge_chunk, _chunks(batches, edges_per_chunk)),
-                f"node {node_type}, leader {node_type}",
-            )
-        )
+        schema = f"node {node_type}, leader {node_type}"
+        members = materialize(map_chunks(ranked, _merge_chunk, schema))
         parents = aggregate(members, ["node"], component=f"min_by(leader, {rank.format('leader')})")
         levels.append(parents)
         links = attach(members, parents, ["node"], "inner").where("leader != component")
@@ -57,19 +47,6 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            held.append(batch.slice(start, size))
-            rows += held[-1].num_rows
-            if rows >= size:
-                yield pa.Table.from_batches(held)
-                held, rows = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     """Each node of some edges with the lowest-ranked node that those edges connect it to."""
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()

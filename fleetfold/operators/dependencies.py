@@ -1,35 +1,93 @@
-"""Cycles, depths and reach in a directed graph of any depth.
+"""Cycles and depths in a directed graph.
 
-``edges`` has the columns ``src`` and ``dst``, without repeats or self-loops. Every step is a join
-and an aggregation whose result is stored, so neither plans nor lineage grow with the depth.
+Nodes are bigint numbers. ``edges`` has the columns ``src`` and ``dst``, without repeats or
+self-loops. Both searches peel the graph from its ends by joins, which shrinks a shallow graph
+quickly. Where peeling stalls, walks that double in length take over. Once what is left fits in a
+chunk, a task finishes it. Every pass is stored, so neither plans nor lineage grow with the depth.
 """
 
+from collections import defaultdict
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
-from fleetfold.operators.joins import attach
-from fleetfold.workspace import materialize, materialize_counting
+from fleetfold.operators.joins import attach, semi_join
+from fleetfold.operators.tasks import chunk_rows, map_chunks, ship_by_value
+from fleetfold.workspace import concurrently, materialize_counting
 
-# Longer jumps are added only while they at most triple the table of jumps.
-JUMP_GROWTH = 2
+ship_by_value(__name__)
+
+# Peeling has stalled when a pass leaves more than this share of the edges.
+STALLED_SHARE = 0.9
+
+
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """The nodes that lie on a cycle, each with a ``label`` for its strongly connected group."""
+    found, before = [], float("inf")
+    for attempt in count():
+        label = f"struct({attempt} AS attempt, label AS member) AS label"
+        inner = semi_join(_without_sinks(edges), edges.selectExpr("dst AS src"), ["src"])
+        edges, left = materialize_counting(inner)
+        if left <= chunk_rows(edges.sparkSession):
+            rest = _finish(edges).where("members > 1").selectExpr("node", label)
+            return union_by_name(*found, rest)
+        if left > STALLED_SHARE * before:
+            colored, left = materialize_counting(_colored(edges, attempt), "label != origin")
+            closed = colored.where("label = origin")
+            found.append(closed.selectExpr("src AS node", label).distinct())
+            edges = colored.where("label != origin").select("src", "dst")
+        before = left
+
+
+def longest_paths(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of an acyclic graph, the ``length`` of the longest path from it."""
+    bounds, before = [edges.selectExpr("dst AS node", "0L AS length")], float("inf")
+    for peeled in count(1):
+        bounds.append(edges.selectExpr("src AS node", f"{peeled} AS length"))
+        edges, left = materialize_counting(_without_sinks(edges))
+        fits = left <= chunk_rows(edges.sparkSession)
+        if fits or left > STALLED_SHARE * before:
+            rest = _finish(edges) if fits else _best_walks(edges, gain=1)
+            bounds.append(rest.selectExpr("node", f"length + {peeled} AS length"))
+            return aggregate(union_by_name(*bounds), ["node"], length="max(length)")
+        before = left
+
+
+def _without_sinks(edges: DataFrame) -> DataFrame:
+    return semi_join(edges, edges.selectExpr("src AS dst"), ["dst"])
+
+
+def _colored(edges: DataFrame, seed: int) -> DataFrame:
+    """The edges that may lie on a cycle, judged by ranking the nodes at random.
+
+    The nodes of a group agree on the highest-ranked node that they reach, ``label``, and on the
+    highest that reaches them, ``origin``. Where those are one node, the edge is within its group.
+    """
+    # The hash of a single bigint is a permutation, so no two nodes share a rank.
+    ranked = derive(edges, a=f"xxhash64({seed}, src)", b=f"xxhash64({seed}, dst)")
+    forward, backward = concurrently(
+        edges.sparkSession,
+        lambda ends: _best_walks(ranked.select(*ends).toDF("src", "dst"), gain=0),
+        [("a", "b"), ("b", "a")],
+    )
+    colors = forward.selectExpr("node", "end AS label").join(
+        backward.selectExpr("node", "end AS origin"), "node"
+    )
+    colored = attach(ranked, colors.withColumnRenamed("node", "a"), ["a"], "inner")
+    return attach(colored, colors.withColumnRenamed("node", "b"), ["b", "label", "origin"], "inner")
 
 
 def _best_walks(edges: DataFrame, gain: int) -> DataFrame:
     """For each ``node``, the greatest (length, end) of the walks that start at it.
 
     An edge adds ``gain`` to a walk's length, so with a gain the graph must have no cycle. In each
-    step a node looks through its edges and also through the end of its best walk so far, which lets
-    walks double in length.
+    pass a node looks through its edges and also through the end of its best walk so far.
     """
-    stay = "struct(0 AS length, {} AS end)"
-    first_steps = edges.selectExpr(
-        f"""stack(3, src, struct({gain} AS length, dst AS end),
-                  src, {stay.format("src")}, dst, {stay.format("dst")}) AS (node, best)"""
-    )
-    walks = aggregate(first_steps, ["node"], best="max(best)")
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    walks = derive(nodes, best="struct(0L AS length, node AS end)")
     while True:
         links = union_by_name(
             edges.selectExpr("src", "dst AS node", f"{gain} AS gain"),
@@ -48,102 +106,37 @@ def _best_walks(edges: DataFrame, gain: int) -> DataFrame:
             return walks.selectExpr("node", "best.length", "best.end")
 
 
-def cycle_groups(edges: DataFrame) -> DataFrame:
-    """The nodes that lie on a cycle, each with one ``leader`` of its strongly connected group.
-
-    The nodes of a group agree on the highest-ranked node that they reach, and on the highest that
-    reaches them. Where these are one node, it leads the group. Edges between nodes that disagree
-    lie on no cycle and are dropped, and the rest is ranked at random and searched again.
-    """
-    found = []
-    for attempt in count():
-        ranked = f"struct(xxhash64({attempt}, {{0}}) AS rank, {{0}} AS name, {{1}} AS forward)"
-        both_ways = edges.selectExpr(
-            f"""stack(2, {ranked.format("src", "true")}, {ranked.format("dst", "true")},
-                      {ranked.format("dst", "false")}, {ranked.format("src", "false")})
-                AS (src, dst)"""
-        )
-        ends = _best_walks(both_ways, gain=0).selectExpr("node.*", "end.name AS highest")
-        colors = aggregate(
-            ends,
-            ["name"],
-            color="""struct(max(if(forward, highest, NULL)) AS reached,
-                            max(if(forward, NULL, highest)) AS reaching)""",
-        )
-        colored = attach(edges.select("src", "dst"), colors.toDF("src", "color"), ["src"], "inner")
-        agreeing = attach(colored, colors.toDF("dst", "color"), ["dst", "color"], "inner")
-        is_open = "color.reached != color.reaching"
-        edges, open_edges = materialize_counting(agreeing, is_open)
-        closed = edges.where(f"NOT {is_open}")
-        found.append(closed.selectExpr("src AS node", "color.reached AS leader"))
-        if not open_edges:
-            break
-        edges = edges.where(is_open)
-    return union_by_name(*found).distinct()
-
-
-def longest_paths(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of an acyclic graph, the ``length`` of the longest path from it."""
-    return _best_walks(edges, gain=1).select("node", "length")
-
-
-def reach_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``node``, how many others reach it (``reached_by``), and from how far at most.
-
-    ``max_hops`` is the longest of their shortest paths. One breadth-first search runs from all
-    nodes at once, with 64 starting nodes to a bit mask, so densely connected nodes are never
-    listed pair by pair. Where the graph is thin, as on long chains, its stride doubles.
-    """
-    own_bit = "shiftleft(1L, int(number % 64))"
-    state = materialize(derive(nodes.toDF("node"), number="monotonically_increasing_id()"))
-    state = state.selectExpr(
-        "node", "number DIV 64 AS block", f"{own_bit} AS seen", f"{own_bit} AS front", "0 AS hops"
-    )
-    jumps, stride, depth, may_lengthen = derive(edges, length="1"), 1, 0, True
-    while True:
-        state, moving = materialize_counting(_advance(state, jumps, stride, depth), "front != 0")
-        if not moving:
-            break
-        depth += stride
-        may_lengthen = may_lengthen and _can_double(jumps, stride)
-        if may_lengthen:
-            jumps, stride = _doubled(jumps, stride), 2 * stride
-    return aggregate(state, ["node"], reached_by="sum(bit_count(seen)) - 1", max_hops="max(hops)")
-
-
-def _advance(state: DataFrame, jumps: DataFrame, stride: int, depth: int) -> DataFrame:
-    """Move the front, which is ``depth`` hops from its starts, by every jump up to the stride."""
-    front = state.where("front != 0").selectExpr("node AS src", "block", "front AS bits")
-    arrivals = union_by_name(
-        attach(front, jumps, ["src"], "inner").selectExpr("dst AS node", "block", "length", "bits"),
-        state.selectExpr("node", "block", "0 AS length", "seen AS bits", "hops"),
-    )
-    merged = aggregate(arrivals, ["node", "block", "length"], bits="bit_or(bits)", hops="max(hops)")
-    sooner = """bit_or(bits) OVER (PARTITION BY node, block ORDER BY length
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    return aggregate(
-        derive(merged, fresh=f"bits & ~coalesce({sooner}, 0)"),
-        ["node", "block"],
-        seen="bit_or(bits)",
-        front=f"bit_or(if(length = {stride}, fresh, 0))",
-        hops=f"max(CASE WHEN length = 0 THEN hops WHEN fresh != 0 THEN {depth} + length END)",
-    )
-
-
-def _can_double(jumps: DataFrame, stride: int) -> bool:
-    """Whether chaining two jumps gives few enough rows, which is known from the degrees alone."""
-    ends = jumps.selectExpr(
-        f"stack(2, src, 1, 0, dst, 0, int(length = {stride})) AS (node, leaves, arrives)"
-    )
-    degrees = aggregate(ends, ["node"], leaving="sum(leaves)", arriving="double(sum(arrives))")
-    chained, present = degrees.selectExpr("sum(leaving * arriving)", "sum(leaving)").first()
-    return chained <= JUMP_GROWTH * present
-
-
-def _doubled(jumps: DataFrame, stride: int) -> DataFrame:
-    """From all shortest paths of up to ``stride`` hops, those of up to twice as many."""
-    longest = jumps.where(f"length = {stride}").selectExpr("src AS start", "dst AS src")
-    chained = attach(longest, jumps, ["src"], "inner").where("start != dst")
-    longer = chained.selectExpr("start AS src", "dst", f"length + {stride} AS length")
-    shortest = aggregate(union_by_name(jumps, longer), ["src", "dst"], length="min(length)")
-    return materialize(shortest)
+def _finish(edges: DataFrame) -> DataFrame:
+    """Solve a remainder that has been counted to fit in one chunk."""
+    schema = "node bigint, label bigint, members bigint, length bigint"
+    return map_chunks(edges.coalesce(1), _condense, schema)
+
+
+def _condense(edges: pa.Table) -> pa.RecordBatch:
+    """Each node's group, that group's size and its depth among groups, by Kosaraju's searches."""
+    onward, backward = defaultdict(list), defaultdict(list)
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
+        onward[src].append(dst)
+        backward[dst].append(src)
+
+    finished, entered = [], set()
+    pending = [(node, False) for node in backward]
+    while pending:
+        node, is_leaving = pending.pop()
+        if is_leaving:
+            finished.append(node)
+        elif node not in entered:
+            entered.add(node)
+            pending += [(node, True), *((src, False) for src in backward[node])]
+
+    # In this order, every group is found after all the groups that it leads to.
+    rows, lengths = [], {}
+    for leader in (node for node in reversed(finished) if node not in lengths):
+        group, length, lengths[leader] = [leader], 0, -1
+        for dst in (dst for node in group for dst in onward[node]):
+            if dst not in lengths:
+                group.append(dst)
+            length = max(length, lengths.setdefault(dst, -1) + 1)
+        lengths.update(dict.fromkeys(group, length))
+        rows += [(node, leader, len(group), length) for node in group]
+    return pa.record_batch(list(map(list, zip(*rows))), ["node", "label", "members", "length"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fleetfold.functions.sql import quoted, struct_of
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import pick
-from fleetfold.operators.ordering import OrderedGroups
+from fleetfold.operators.windows import OrderedGroups, first, row_number
 
 
 def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,6 +35,5 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFra
     Adds the row's ``occurrence``, from 1, and ``first_row``, that column in the key's first row.
     """
     groups = OrderedGroups(df, keys, [quoted(order_by)])
-    rows = groups.row_number(groups.rows, "occurrence")
-    rows = groups.first(rows, quoted(order_by), "first_row")
+    rows = groups.scan(df, occurrence=row_number(), first_row=first(quoted(order_by)))
     return groups.finish(rows).where("occurrence > 1")

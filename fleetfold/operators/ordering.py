@@ -1,8 +1,4 @@
-"""Sorting, numbering and window functions that never gather a large group in one task.
-
-An ``order_by`` is a list of SQL expressions, each ascending with nulls first, that together tell
-all rows of a group apart.
-"""
+"""Sorting and numbering a whole table without passing it through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -10,21 +6,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfold.functions.sql import literal, one_of, quoted, struct_of
+from fleetfold.functions.sql import quoted
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
-from fleetfold.operators.joins import attach
-from fleetfold.operators.skew import heavy_keys, piece_count
 from fleetfold.workspace import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 ROW_BITS = 33
-SAMPLED_PER_SLICE = 20
-
-
-def nulls_last(*cols: str) -> list[str]:
-    """An ``order_by`` that sorts the columns ascending with nulls at the end."""
-    return [term for col in map(quoted, cols) for term in (f"{col} IS NULL", col)]
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,110 +33,3 @@ def add_ordinal(df: DataFrame, keys: Sequence[str], out: str = "ordinal") -> Dat
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     start = f"array({', '.join(f'{start}L' for start in starts)})[{part}]"
     return derive(numbered, **{out: f"{start} + _id % {2**ROW_BITS}"}).drop("_id")
-
-
-class OrderedGroups:
-    """Window functions over groups of any size.
-
-    Hot groups are cut into slices at sampled positions of their order. Each function runs within
-    slices, and a summary of one row per slice carries its result across the cuts. Without hot
-    groups they are plain windows. Successive calls share one shuffle::
-
-        groups = OrderedGroups(edits, ["record"], ["made_at"])
-        rows = groups.previous(groups.rows, "size", "old_size").where("size != old_size")
-        rows = groups.finish(groups.row_number(rows, "change_no"))
-    """
-
-    def __init__(
-        self,
-        df: DataFrame,
-        keys: Sequence[str],
-        order_by: Sequence[str],
-        like: DataFrame | None = None,
-    ):
-        """Sample the rows, or a table ``like`` them in keys and order that is cheaper to read."""
-        self._keys = list(keys)
-        self._order = ", ".join(order_by)
-        sampled = df if like is None else like
-        group = f"xxhash64({', '.join(map(quoted, keys))})"
-        heavy = heavy_keys(sampled.selectExpr(group))
-        self._slice_keys = ["_hot", "_slice"] if heavy else []
-        self.rows = df
-        if heavy:
-            is_hot = one_of(group, (f"{row.key}L" for row in heavy))
-            position = struct_of([group, *order_by])
-            hot_rows = sum(row.left_rows for row in heavy)
-            slice_no = _slice_number(sampled.where(is_hot), position, hot_rows)
-            self.rows = derive(df, _hot=is_hot, _slice=f"if({is_hot}, {slice_no}, 0)")
-
-    def running_total(self, rows: DataFrame, amount: str, out: str) -> DataFrame:
-        """Add the sum of a non-null amount over the group's rows up to and including this one."""
-        within = f"sum({amount}) OVER ({self._window} ROWS UNBOUNDED PRECEDING)"
-        earlier = "sum(_summary) OVER ({} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        combined = f"{quoted(out)} + coalesce(_carried, 0)"
-        return self._scan(rows, out, within, f"sum({amount})", earlier, combined)
-
-    def row_number(self, rows: DataFrame, out: str) -> DataFrame:
-        """Add each row's position in its group, from 1."""
-        return self.running_total(rows, "1L", out)
-
-    def previous(self, rows: DataFrame, value: str, out: str) -> DataFrame:
-        """Add a non-null value as it is in the group's previous row; null in the first row."""
-        return self._neighbor(rows, value, out, "lag", "max_by")
-
-    def following(self, rows: DataFrame, value: str, out: str) -> DataFrame:
-        """Add a non-null value as it is in the group's next row; null in the last row."""
-        return self._neighbor(rows, value, out, "lead", "min_by")
-
-    def first(self, rows: DataFrame, value: str, out: str) -> DataFrame:
-        """Add a non-null value as it is in the group's first row."""
-        within = f"first({value}) OVER ({self._window} ROWS UNBOUNDED PRECEDING)"
-        summary = f"min_by({value}, struct({self._order}))"
-        earliest = "first(_summary) OVER ({} ROWS UNBOUNDED PRECEDING)"
-        combined = f"coalesce(_carried, {quoted(out)})"
-        return self._scan(rows, out, within, summary, earliest, combined)
-
-    def finish(self, rows: DataFrame) -> DataFrame:
-        """Drop the columns that mark the slices."""
-        return rows.drop(*self._slice_keys)
-
-    @property
-    def _window(self) -> str:
-        keys = ", ".join(map(quoted, self._keys + self._slice_keys))
-        return f"PARTITION BY {keys} ORDER BY {self._order}"
-
-    def _neighbor(self, rows: DataFrame, value: str, out: str, shift: str, edge: str) -> DataFrame:
-        within = f"{shift}({value}) OVER ({self._window})"
-        summary = f"{edge}({value}, struct({self._order}))"
-        combined = f"coalesce({quoted(out)}, _carried)"
-        return self._scan(rows, out, within, summary, shift + "(_summary) OVER ({})", combined)
-
-    def _scan(
-        self, rows: DataFrame, out: str, within: str, summary: str, across: str, combined: str
-    ) -> DataFrame:
-        scanned = derive(rows, **{out: within})
-        if not self._slice_keys:
-            return scanned
-        slices = [*self._keys, "_slice"]
-        by_slice = f"PARTITION BY {', '.join(map(quoted, self._keys))} ORDER BY _slice"
-        summaries = aggregate(rows.where("_hot"), slices, _summary=summary)
-        carried = derive(summaries, _carried=across.format(by_slice)).drop("_summary")
-        # At most one row per cut and one per hot group, whatever the size of the table.
-        joined = attach(scanned, F.broadcast(carried), slices, null_safe=True)
-        return derive(joined, **{out: combined}).drop("_carried")
-
-
-def _slice_number(hot: DataFrame, position: str, hot_rows: float) -> str:
-    """An expression that counts the sampled cuts at or before a position, by bisection."""
-    wanted = SAMPLED_PER_SLICE * piece_count(hot.sparkSession)
-    positions = hot.selectExpr(f"{position} AS position")
-    sample = positions.sample(fraction=min(1.0, wanted / hot_rows), seed=0)
-    drawn = sample.orderBy("position").limit(2 * wanted).selectExpr("to_json(position)").collect()
-    texts = [row[0] for row in drawn[:: max(1, len(drawn) * SAMPLED_PER_SLICE // wanted)]]
-    cut_type = f"array<{positions.dtypes[0][1]}>"
-    cuts = f"from_json({literal('[' + ','.join(texts) + ']')}, {literal(cut_type)})"
-    steps = ", ".join(str(2**bit) for bit in range(len(texts).bit_length(), -1, -1))
-    return (
-        f"aggregate(array({steps}), 0, (_passed, _step) -> "
-        f"if(get({cuts}, _passed + _step - 1) <= {position}, _passed + _step, _passed))"
-    )

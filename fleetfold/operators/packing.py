@@ -1,26 +1,27 @@
 """Placing servers, whole, on machines that limit both cores and memory.
 
 Spark deals each pool into random shards of bounded size, which all have the pool's mix of sizes.
-Tasks pack the shards side by side, and their machines are then numbered through. Sharding costs
-about one partly filled machine per shard.
+Tasks pack the shards side by side. The partly filled machines at their ends are then packed
+together, and all machines of a pool are numbered through.
 """
 
-import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from fleetfold.functions.numbers import exact_sum
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.capacity import Target
 from fleetfold.operators.columns import derive
+from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach
-from fleetfold.workspace import materialize, materialize_counting
+from fleetfold.operators.skew import piece_count, shuffle_partitions
+from fleetfold.operators.tasks import ship_by_value
+from fleetfold.workspace import materialize
 
-# Tasks get this module's functions with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_by_value(__name__)
 
 ROWS_PER_SHARD = 20_000
 # Sizes are packed as whole numbers of this unit, so that ten times 4.8 cores are exactly 48.
@@ -36,12 +37,11 @@ def pack_first_fit(
     ``target_memory_gb``.
     """
 
-    def place(shard: pa.Table) -> dict[str, np.ndarray]:
-        capacity = _units(shard.slice(0, 1), ("target_cores", "target_memory_gb"), np.floor)[0]
-        sizes = np.minimum(_units(shard, ("cores", "ram_gb"), np.ceil), capacity)
-        return {"machine_no": _first_fit(sizes, capacity)}
+    def place(shard: np.ndarray) -> np.ndarray:
+        return _first_fit(_units(shard[:, :2]), _units(shard[0, 2:]))[:, None]
 
-    return _place_shards(df, pool, row_key, place, ["machine_no"], rows_per_shard)
+    inputs = ["cores", "ram_gb", "target_cores", "target_memory_gb"]
+    return _place_shards(df, pool, row_key, inputs, place, ["machine_no"], rows_per_shard)
 
 
 def pack_best_mix(
@@ -56,52 +56,82 @@ def pack_best_mix(
     Rows have positive ``cores`` and ``ram_gb`` that some model holds, and ``dedicated``, which asks
     for a machine alone. Cores and memory are weighed in the proportion that the models have.
     """
-    offered = {"cores": [m.cores for m in models], "ram_gb": [m.memory_gb for m in models]}
+    capacities = _units(np.array([(model.cores, model.memory_gb) for model in models]))
 
-    def place(shard: pa.Table) -> dict[str, np.ndarray]:
-        capacities = _units(pa.table(offered), list(offered), np.ceil)
-        sizes = _units(shard, list(offered), np.ceil)
-        machine_no, model_no = _best_mix(sizes, shard["dedicated"].to_numpy(), capacities)
-        return {"machine_no": machine_no, "model_no": model_no}
+    def place(shard: np.ndarray) -> np.ndarray:
+        return np.column_stack(_best_mix(_units(shard[:, :2]), shard[:, 2] > 0, capacities))
 
-    return _place_shards(df, pool, row_key, place, ["machine_no", "model_no"], rows_per_shard)
+    inputs, added = ["cores", "ram_gb", "dedicated"], ["machine_no", "model_no"]
+    return _place_shards(df, pool, row_key, inputs, place, added, rows_per_shard)
 
 
 def _place_shards(
     df: DataFrame,
     pool: Sequence[str],
     row_key: Sequence[str],
-    place: Callable[[pa.Table], dict[str, np.ndarray]],
+    inputs: Sequence[str],
+    place: Callable[[np.ndarray], np.ndarray],
     added: Sequence[str],
     rows_per_shard: int,
 ) -> DataFrame:
-    def place_in_key_order(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in row_key])
-        for name, values in place(shard).items():
-            shard = shard.append_column(name, pa.array(values, pa.int64()))
-        return shard
-
-    pools = aggregate(df, pool, _shards=f"ceil(count(*) / {rows_per_shard})")
-    large_pools, any_large = materialize_counting(pools.where("_shards > 1"))
-    dealt = derive(
-        attach(df, large_pools, pool, null_safe=True),
-        _shard=f"pmod(xxhash64({', '.join(row_key)}), _shards)",
-    ).drop("_shards")
+    """Add the columns that ``place`` gives for the matrix of each shard's inputs."""
+    shard = [*pool, "_shard"]
+
+    def place_bundle(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by([(name, "ascending") for name in (*shard, *row_key)])
+        numbered = bundle.select(shard).append_column("_row", pa.array(range(len(bundle))))
+        starts = numbered.group_by(shard, use_threads=False).aggregate([("_row", "min")])
+        values = np.column_stack([bundle[name].to_numpy() for name in inputs])
+        shards = np.split(values, np.sort(starts["_row_min"].to_numpy())[1:])
+        for name, column in zip(added, np.vstack([place(rows) for rows in shards]).T):
+            bundle = bundle.append_column(name, pa.array(column))
+        return bundle
+
+    pools = aggregate(df, pool, _rows="count(*)")
+    total, largest = pools.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
+    dealt = derive(df, _shard="bigint(NULL)")
+    if largest > rows_per_shard:
+        large = materialize(pools.where(f"_rows > {rows_per_shard}"))
+        deal = f"pmod(xxhash64({', '.join(row_key)}), ceil(_rows / {rows_per_shard}))"
+        dealt = derive(attach(df, large, pool, null_safe=True), _shard=deal).drop("_rows")
+
+    # Most pools are tiny, so shards reach Python in bundles of about one full shard's size.
+    bundles = max(piece_count(df.sparkSession), total // rows_per_shard)
+    dealt = derive(dealt, _bundle=f"pmod(xxhash64({', '.join(shard)}), {bundles})")
     schema = derive(dealt, **dict.fromkeys(added, "bigint(NULL)")).schema
-    placed = dealt.groupBy(*pool, "_shard").applyInArrow(place_in_key_order, schema)
-    if not any_large:
+    spread = dealt.repartition(shuffle_partitions(df.sparkSession), "_bundle")
+    placed = spread.groupBy("_bundle").applyInArrow(place_bundle, schema).drop("_bundle")
+    if largest <= rows_per_shard:
         return placed.drop("_shard")
 
-    placed, shard = materialize(placed), [*pool, "_shard"]
-    used = aggregate(placed.where("_shard IS NOT NULL"), shard, _used="max(machine_no)")
-    before = f"sum(_used) OVER (PARTITION BY {', '.join(pool)} ORDER BY _shard) - _used"
-    shifted = attach(placed, materialize(derive(used, _used=before)), shard, null_safe=True)
-    return derive(shifted, machine_no="machine_no + coalesce(_used, 0)").drop("_shard", "_used")
-
-
-def _units(table: pa.Table, columns: Sequence[str], rounding: np.ufunc) -> np.ndarray:
-    amounts = np.column_stack([table[name].to_numpy() for name in columns]) / UNIT
-    return np.maximum(rounding(amounts.round(3)), 1).astype(np.int64)
+    # The load of each shard's last machine is placed once more, as if it were a single server.
+    placed = materialize(placed)
+    load = {name: f"max({name})" for name in inputs}
+    load |= {name: f"double({exact_sum(name)})" for name in ("cores", "ram_gb")}
+    machines = aggregate(placed.where("_shard IS NOT NULL"), [*shard, "machine_no"], **load)
+    tails = keep_last(machines, shard, ["machine_no"]).selectExpr(
+        *pool, *inputs, "_shard AS _tail", "machine_no - 1 AS _kept"
+    )
+    merged = _place_shards(materialize(tails), pool, ["_tail"], inputs, place, added, rows_per_shard)
+    in_pool = f"PARTITION BY {', '.join(pool)}"
+    moves = derive(merged, machine_no=f"machine_no + sum(_kept) OVER ({in_pool})").selectExpr(
+        *pool,
+        "_tail AS _shard",
+        f"""struct(_kept AS kept, sum(_kept) OVER ({in_pool} ORDER BY _tail) - _kept AS shift,
+                   {", ".join(added)}) AS _move""",
+    )
+    as_placed = {name: name for name in added} | {"machine_no": "machine_no + _move.shift"}
+    return derive(
+        attach(placed, materialize(moves), shard, null_safe=True),
+        **{
+            name: f"if(machine_no > _move.kept, _move.{name}, coalesce({kept}, {name}))"
+            for name, kept in as_placed.items()
+        },
+    ).drop("_shard", "_move")
+
+
+def _units(amounts: np.ndarray) -> np.ndarray:
+    return np.maximum(np.ceil((amounts / UNIT).round(3)), 1).astype(np.int64)
 
 
 def _kinds(rows: np.ndarray, priority: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,7 +175,8 @@ def _best_mix(
         models = (capacities >= kinds[first]).all(axis=1).nonzero()[0]
         while left[first]:
             usable = (shareable & (left > 0)).nonzero()[0] if shareable[first] else [first]
-            loads, free = _fill(capacities[models], kinds[usable], left[usable], worth)
+            supply = left[usable] if shareable[first] else np.ones(1, np.int64)
+            loads, free = _fill(capacities[models], kinds[usable], supply, worth)
             best = ((free @ worth) / (capacities[models] @ worth)).argmin()
             load = {usable[kind]: loads[best, kind] for kind in loads[best].nonzero()[0]}
             repeats = min(left[kind] // count for kind, count in load.items())

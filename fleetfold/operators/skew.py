@@ -40,9 +40,14 @@ class HotKeys:
         return one_of(key, (value for value in self.values if value != "NULL"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share the output of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a hot key is cut, so that they spread evenly over a shuffle."""
-    return PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def heavy_keys(left: DataFrame, right: DataFrame | None = None) -> list[Row]:

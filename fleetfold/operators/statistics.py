@@ -9,7 +9,7 @@ from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.cleaning import filter_present
 from fleetfold.operators.columns import derive, pick
 from fleetfold.operators.joins import attach
-from fleetfold.operators.ordering import OrderedGroups
+from fleetfold.operators.windows import OrderedGroups, row_number, running_total
 from fleetfold.workspace import materialize
 
 # A stratum's draws are first counted in 2^8 equal ranges.
@@ -20,7 +20,7 @@ def group_median(df: DataFrame, keys: Sequence[str], col: str, out: str) -> Data
     """Each group's exact median of the non-null values; of two middle values, the lower."""
     counts = materialize(aggregate(filter_present(df, col), [*keys, col], _rows="count(*)"))
     groups = OrderedGroups(counts, keys, [quoted(col)])
-    ranked = groups.running_total(groups.rows, "_rows", "_reached")
+    ranked = groups.scan(counts, _reached=running_total("_rows"))
     sized = attach(ranked, aggregate(counts, keys, _size="sum(_rows)"), keys, null_safe=True)
     return aggregate(sized.where("2 * _reached >= _size"), keys, **{out: f"min({quoted(col)})"})
 
@@ -46,8 +46,9 @@ def stratified_sample(
     reach = aggregate(
         histogram.where(f"_reached >= {quota}"), [*strata, "stratum_size"], _last="min(_range)"
     )
-    within_reach = attach(rows, materialize(reach), strata, null_safe=True).where("_range <= _last")
-    groups = OrderedGroups(materialize(within_reach), strata, ["_draw", quoted(row_id)])
-    drawn = groups.row_number(groups.rows, "_rank").where(f"_rank <= {quota}")
+    bounded = attach(rows, materialize(reach), strata, null_safe=True)
+    candidates = materialize(bounded.where("_range <= _last"))
+    groups = OrderedGroups(candidates, strata, ["_draw", quoted(row_id)])
+    drawn = groups.scan(candidates, _rank=row_number()).where(f"_rank <= {quota}")
     weighted = derive(drawn, sample_weight=f"stratum_size / ({quota})")
     return pick(weighted, [*df.columns, "stratum_size", "sample_weight"])

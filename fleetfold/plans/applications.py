@@ -8,9 +8,10 @@ from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.cleaning import filter_text_cells
 from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.components import connected_components
-from fleetfold.operators.dependencies import cycle_groups, longest_paths, reach_counts
+from fleetfold.operators.dependencies import cycle_groups, longest_paths
 from fleetfold.operators.duplicates import keep_last
-from fleetfold.operators.joins import attach, semi_join
+from fleetfold.operators.joins import attach
+from fleetfold.operators.reach import reach_counts
 from fleetfold.workspace import materialize
 
 
@@ -22,20 +23,16 @@ def deployments(prod_master: DataFrame) -> DataFrame:
     return pairs.dropna().distinct()
 
 
-def applications(prod_master: DataFrame) -> DataFrame:
-    """Every distinct ``application``."""
-    names = prod_master.selectExpr(f"{folded_or_null('application')} AS application")
-    return names.dropna().distinct()
-
-
-def dependencies(prod_master: DataFrame) -> DataFrame:
-    """The distinct pairs in which application ``src`` needs another known application, ``dst``."""
-    listed = prod_master.selectExpr("application", "explode(split(app_dependencies, ',')) AS needs")
-    edges = listed.selectExpr(
-        f"{folded_or_null('application')} AS src", f"{folded_or_null('needs')} AS dst"
-    )
-    known = applications(prod_master).toDF("dst")
-    return materialize(semi_join(edges.where("src != dst").distinct(), known, ["dst"]))
+def dependency_graph(prod_master: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``application`` with its ``node`` number, and the edges from it to those it needs."""
+    name = f"{folded_or_null('application')} AS application"
+    names = prod_master.selectExpr(name).dropna().distinct()
+    nodes = materialize(derive(names, node="monotonically_increasing_id()"))
+    listed = prod_master.selectExpr(name, "explode(split(app_dependencies, ',')) AS needs")
+    pairs = derive(listed, needs=folded_or_null("needs")).distinct()
+    pairs = attach(pairs, nodes.toDF("application", "src"), ["application"], "inner")
+    pairs = attach(pairs, nodes.toDF("needs", "dst"), ["needs"], "inner")
+    return nodes, materialize(pairs.where("src != dst").select("src", "dst"))
 
 
 def application_footprint(prod_master: DataFrame, server_list: DataFrame) -> DataFrame:
@@ -84,29 +81,32 @@ def move_groups(prod_master: DataFrame) -> DataFrame:
 
 def migration_waves(prod_master: DataFrame) -> DataFrame:
     """Each application's unit of mutual dependents, and the wave in which that unit can move."""
-    edges = dependencies(prod_master)
-    cycles = cycle_groups(edges)
-    units = aggregate(cycles, ["leader"], unit_name="min(node)", unit_size="count(*)")
-    members = materialize(attach(cycles, units, ["leader"], "inner").drop("leader"))
+    nodes, edges = dependency_graph(prod_master)
+    on_cycles = materialize(cycle_groups(edges)).join(nodes, "node")
+    units = aggregate(
+        on_cycles, ["label"], unit="min(node)", unit_name="min(application)", unit_size="count(*)"
+    )
+    members = materialize(attach(on_cycles, units, ["label"]).drop("label", "application"))
     for end in ("src", "dst"):
-        edges = attach(edges, members.selectExpr(f"node AS {end}", "unit_name"), [end])
-        edges = derive(edges, **{end: f"coalesce(unit_name, {end})"}).drop("unit_name")
+        edges = attach(edges, members.selectExpr(f"node AS {end}", "unit"), [end])
+        edges = derive(edges, **{end: f"coalesce(unit, {end})"}).drop("unit")
     waves = longest_paths(materialize(edges.where("src != dst").distinct()))
-    placed = applications(prod_master).toDF("node").join(members, "node", "left").selectExpr(
-        "node AS application",
-        "coalesce(unit_name, node) AS unit_name",
+    placed = derive(nodes.join(members, "node", "left"), node="coalesce(unit, node)")
+    return attach(placed, waves, ["node"]).selectExpr(
+        "application",
+        "coalesce(unit_name, application) AS unit_name",
         "coalesce(unit_size, 1) AS unit_size",
+        "coalesce(int(length), 0) AS wave",
     )
-    return attach(placed, waves.toDF("unit_name", "wave"), ["unit_name"]).na.fill({"wave": 0})
 
 
 def outage_reach(prod_master: DataFrame) -> DataFrame:
     """For each application, how many others need it, directly and at any remove."""
-    edges = dependencies(prod_master)
+    nodes, edges = dependency_graph(prod_master)
     direct = aggregate(edges.selectExpr("dst AS node"), ["node"], direct="count(*)")
-    reach = reach_counts(applications(prod_master), edges)
-    return reach.join(direct, "node", "left").selectExpr(
-        "node AS application",
+    reach = reach_counts(nodes.select("node"), edges).join(direct, "node", "left")
+    return reach.join(nodes, "node").selectExpr(
+        "application",
         "coalesce(direct, 0) AS direct_dependents",
         "reached_by AS all_dependents",
         "max_hops",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fleetfold.functions.numbers import sum_or_zero
 from fleetfold.operators import capacity
 from fleetfold.operators.aggregates import aggregate
-from fleetfold.operators.columns import derive, pick
+from fleetfold.operators.columns import derive, pick, settle
 from fleetfold.plans.reconcile import FALLBACKS, SERVER_ROWS, Fleet
 from fleetfold.plans.reports import rules_table
 from fleetfold.policy import Policy
@@ -15,7 +15,7 @@ SIZE_FIELDS = ("cores", "ram_gb")
 
 def rule_coverage(fleet: Fleet, policy: Policy) -> DataFrame:
     """Per rule, how often it matches, decides, matches alone, and loses to another target."""
-    census = fleet.census(["rules", "target"], policy.rules)
+    census = settle(fleet.census(["rules", "target"], policy.rules), "rules")
     trails = aggregate(census, ["rules", "target"], servers="sum(copies)").selectExpr(
         "servers",
         "target AS final_target",
@@ -45,7 +45,7 @@ def target_utilization(classified: DataFrame, policy: Policy) -> DataFrame:
 def placement_exceptions(classified: DataFrame, policy: Policy) -> DataFrame:
     """The servers that have no target or exceed theirs, with the reason and the excess."""
     over = derive(
-        classified,
+        settle(classified, "target"),
         over_cores=f"greatest(cores - {policy.target_cores}, 0)",
         over_ram=f"greatest(ram_gb - {policy.target_memory_gb}, 0)",
     )

@@ -11,7 +11,7 @@ from fleetfold.functions.text import folded_or_blank
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import add_constants, derive, pick, union_by_name
 from fleetfold.operators.duplicates import keep_last
-from fleetfold.operators.ordering import OrderedGroups
+from fleetfold.operators.windows import OrderedGroups, following, previous, running_total
 from fleetfold.plans.consolidation import PLAN_KEYS, plan_census, pool_machines
 from fleetfold.plans.reconcile import FLEET_TABLES, Fleet
 from fleetfold.policy import Policy
@@ -88,12 +88,13 @@ def server_history(server_list: DataFrame, edits: DataFrame) -> DataFrame:
         delivered_once.selectExpr("row_id", *EDIT_ORDER, state(f"NOT {IS_DELETE}")),
         server_list.selectExpr("row_id", state("true")),
     )
-    records = OrderedGroups(events, ["row_id"], EDIT_ORDER, like=edits)
-    changes = records.previous(records.rows, "state", "before").where(
-        "if(before IS NULL, state.present, state != before)"
+    records = OrderedGroups(edits, ["row_id"], EDIT_ORDER)
+    is_change = "if(before IS NULL, state.present, state != before)"
+    changes = records.scan(
+        records.scan(events, before=previous("state")).where(is_change),
+        next=following("struct(modified_at)"),
+        version_no=running_total("bigint(state.present)"),
     )
-    changes = records.following(changes, "struct(modified_at)", "next")
-    changes = records.running_total(changes, "bigint(state.present)", "version_no")
     return changes.where("state.present").selectExpr(
         "row_id",
         "version_no",

@@ -12,7 +12,7 @@ from fleetfold.functions.numbers import exact, exact_sum, machines_for, positive
 from fleetfold.functions.text import folded
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.capacity import consolidated_count, machines_needed
-from fleetfold.operators.columns import derive, pick
+from fleetfold.operators.columns import derive, pick, settle
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.rules import classify, core_ratio
 from fleetfold.plans.reconcile import SERVER_ROWS, Fleet
@@ -117,7 +117,8 @@ def site_move_plan(fleet: Fleet, policy: Policy) -> DataFrame:
 
 def pooling_savings(fleet: Fleet, policy: Policy) -> DataFrame:
     """Per target, the machines and idle cores under each way of pooling the shared servers."""
-    shared = plan_census(fleet, policy).where(f"NOT {DEDICATED} AND target != ''")
+    census = settle(plan_census(fleet, policy), "consolidate", "target")
+    shared = census.where(f"NOT {DEDICATED} AND target != ''")
     finest = POOLINGS["site_tier"]
     demand = aggregate(shared, ["target", *finest], cores=exact_sum("cores", "copies"))
     memberships = ", ".join(

@@ -11,7 +11,7 @@ from fleetfold.operators.cleaning import filter_text_cells
 from fleetfold.operators.columns import derive, pick
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach
-from fleetfold.operators.ordering import OrderedGroups
+from fleetfold.operators.windows import OrderedGroups, row_number
 from fleetfold.sources import workbooks
 from fleetfold.sources.schemas import (
     HEADER_REWRITES,
@@ -186,9 +186,9 @@ def infer_sheet_schemas(files: DataFrame) -> DataFrame:
         cell_count="sum(cells)",
         sheet_count="count(DISTINCT file_id)",
     )
-    name_first = ["column_name != name_column", "column_name"]
-    tables = OrderedGroups(materialize(columns), ["table_name"], name_first)
-    return tables.row_number(tables.rows, "position").selectExpr(
+    columns = materialize(columns)
+    tables = OrderedGroups(columns, ["table_name"], ["column_name != name_column", "column_name"])
+    return tables.scan(columns, position=row_number()).selectExpr(
         "table_name",
         "column_name",
         "int(position) - 1 AS ordinal",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fleetfold.functions.numbers import positive
-from fleetfold.functions.sql import literal
+from fleetfold.functions.sql import first_match, literal
 from fleetfold.functions.text import folded, folded_or_null, short_name
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
@@ -25,6 +25,8 @@ from fleetfold.workspace import materialize
 TRUST_ORDER = ("server_list", "vm_hosts", "vm_servers", "inventory")
 GOLDEN_TEXTS = ("data_center", "app_tier", "environment", "os")
 GOLDEN_SIZES = ("cores", "ram_gb")
+# Ever looser spellings of a name, each under the difference that it overlooks.
+RESPELLINGS = {"case": "lower(name)", "spaces": folded("name"), "domain": short_name("name")}
 
 
 def _is_in(table: str) -> str:
@@ -63,20 +65,33 @@ def unpatched_servers(estate: Estate) -> DataFrame:
     server_list, inventory, vm_servers, vm_hosts = estate.open(*FLEET_TABLES)
     # The merge keeps every name of both its sides, so the names are known without running it.
     sides = (named_inventory(inventory), combine_vm_sheets(vm_servers, vm_hosts))
-    known = union_by_name(*(side.selectExpr("lower(hostname) AS name") for side in sides))
-    known = materialize(known.distinct())
-    servers = anti_join(derive(server_list, name="system_name"), known, ["name"])
-    respellings = {"case": "lower(name)", "spaces": folded("name"), "domain": short_name("name")}
-    for reason, spelling in respellings.items():
-        spelled = known.selectExpr(f"{spelling} AS spelling", f"true AS by_{reason}").distinct()
-        servers = attach(derive(servers, spelling=spelling), spelled, ["spelling"])
-    found = " ".join(f"WHEN by_{reason} THEN '{reason}'" for reason in respellings)
-    return servers.selectExpr(
+    names = union_by_name(*(side.selectExpr("hostname AS name") for side in sides))
+    respelled = ", ".join(f"'{reason}', {spelling}" for reason, spelling in RESPELLINGS.items())
+    known = aggregate(
+        names.selectExpr(f"stack({len(RESPELLINGS)}, {respelled}) AS (reason, spelling)"),
+        ["spelling"],
+        **{f"by_{reason}": f"bool_or(reason = '{reason}')" for reason in RESPELLINGS},
+    )
+    servers = server_list.selectExpr(
+        "row_id", "system_name AS name", "cores IS NULL OR ram_gb IS NULL AS needs_size"
+    )
+    spellings = {f"as_{reason}": spelling for reason, spelling in RESPELLINGS.items()}
+    tries = derive(servers, **spellings).selectExpr(
+        "*", f"explode(array_distinct(array(name, {', '.join(spellings)}))) AS spelling"
+    )
+    findings = {
+        "patched": "spelling = name AND by_case",
+        "no_name": "coalesce(trim(name), '') = ''",
+        **{reason: f"spelling = as_{reason} AND by_{reason}" for reason in RESPELLINGS},
+        "absent": "true",
+    }
+    rank = first_match((test, str(number)) for number, test in enumerate(findings.values()))
+    judged = aggregate(attach(tries, known, ["spelling"]), servers.columns, rank=f"min({rank})")
+    return judged.where("rank > 0").selectExpr(
         "row_id",
-        "system_name",
-        f"""CASE WHEN coalesce(trim(name), '') = '' THEN 'no_name' {found}
-                 ELSE 'absent' END AS reason""",
-        "cores IS NULL OR ram_gb IS NULL AS needs_size",
+        "name AS system_name",
+        f"array({', '.join(map(literal, findings))})[rank] AS reason",
+        "needs_size",
     )
 
 

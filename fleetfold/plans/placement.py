@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fleetfold.functions.sql import first_match, literal
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.capacity import Target, target_size
-from fleetfold.operators.columns import derive, pick, union_by_name
+from fleetfold.operators.columns import derive, pick, settle, union_by_name
 from fleetfold.operators.packing import pack_best_mix, pack_first_fit
 from fleetfold.plans.consolidation import DEDICATED
 from fleetfold.plans.reconcile import SERVER_ROWS
@@ -21,7 +21,7 @@ SIZED = "cores > 0 AND ram_gb > 0"
 def pack_servers(classified: DataFrame, policy: Policy) -> DataFrame:
     """Each shareable server that fits its target, with the number of its machine in its pool."""
     shared = pick(
-        classified.where(f"NOT {DEDICATED} AND {SIZED}"),
+        settle(classified, "consolidate").where(f"NOT {DEDICATED} AND {SIZED}"),
         [*SERVER_ROWS, *POOL_KEYS, "cores", "ram_gb"],
     )
     limits = {"target_cores": policy.target_cores, "target_memory_gb": policy.target_memory_gb}

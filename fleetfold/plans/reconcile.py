@@ -61,7 +61,8 @@ KNOWN_SPEEDS = {
 }
 # Words that, in a cleaned purpose, mark a server as needing a machine to itself.
 DEDICATED_PURPOSES = ("Customer", "drm")
-DANGLING_COMMA = r", \z"
+# What is left at the end of text that was pasted from a list.
+DANGLING_COMMA = ", "
 
 
 def stack_vm_sheets(vm_servers: DataFrame, vm_hosts: DataFrame) -> DataFrame:
@@ -136,12 +137,7 @@ def require_usable_speeds(server_list: DataFrame) -> None:
 
 def tidy_text(df: DataFrame) -> DataFrame:
     """Spell all text alike: '' for missing values, and a capital only at the start."""
-    return cleaning.sentence_case(cleaning.blank_missing_text(df))
-
-
-def drop_dangling_commas(df: DataFrame) -> DataFrame:
-    """Remove the ', ' that is left at the end of text pasted from a list."""
-    return cleaning.replace_in_text(df, DANGLING_COMMA, "")
+    return cleaning.blank_missing_text(cleaning.sentence_case(df))
 
 
 def mark_dedicated(df: DataFrame) -> DataFrame:
@@ -171,7 +167,8 @@ def reconcile_servers(
 
 def classify_servers(servers: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Give reconciled servers the trail of ``rules`` that match them and their ``target``."""
-    return drop_dangling_commas(classify(matched_rules(servers, rules, "rules"), rules, "target"))
+    classified = classify(matched_rules(servers, rules, "rules"), rules, "target")
+    return cleaning.drop_ending(classified, DANGLING_COMMA)
 
 
 @dataclass(frozen=True)

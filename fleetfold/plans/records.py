@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetfold.functions.text import folded_or_null, short_name
 from fleetfold.operators.aggregates import aggregate
-from fleetfold.operators.columns import derive, union_by_name
+from fleetfold.operators.columns import derive, settle, union_by_name
 from fleetfold.operators.joins import attach
 from fleetfold.sources.schemas import NAME_COLUMNS, TABLES, TYPED_NAME_TABLES
 from fleetfold.sources.tables import Estate
@@ -54,7 +54,8 @@ def host_records(estate: Estate, tables: Sequence[str], columns: Sequence[str] =
 
 def named_records(estate: Estate, tables: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """The host records that have a short name."""
-    return host_records(estate, tables, columns).where("short_name IS NOT NULL")
+    records = settle(host_records(estate, tables, columns), "short_name")
+    return records.where("short_name IS NOT NULL")
 
 
 def identified_records(

@@ -22,6 +22,7 @@ from fleetfold.plans.reconcile import SERVER_ROWS, Fleet
 from fleetfold.policy import Policy
 from fleetfold.sources.sinks import write_csv_by, write_reports
 from fleetfold.sources.tables import dimension_table
+from fleetfold.workspace import materialize
 
 # The order of the server report's columns. Any others that are not hidden follow them.
 SERVER_REPORT_ORDER = (
@@ -89,7 +90,8 @@ def numbered_servers(fleet: Fleet, policy: Policy, wanted: Callable[[str], bool]
     servers = fleet.with_list_columns(_typed_name="binary(system_name)").classified(policy.rules)
     order = ["_typed_name", *SERVER_ROWS]
     kept = pick(servers, [name for name in servers.columns if name in order or wanted(name)])
-    return add_ordinal(kept, order).drop("_typed_name")
+    # A sort reads its input twice, first to choose ranges, so the joins are run ahead of it.
+    return add_ordinal(materialize(kept), order).drop("_typed_name")
 
 
 def _as_shown(numbered: DataFrame, policy: Policy) -> DataFrame:
@@ -145,7 +147,9 @@ def demand_summary(census: DataFrame) -> DataFrame:
 
 def target_crosstab(census: DataFrame, rows: Sequence[str], policy: Policy) -> DataFrame:
     """Servers by some columns against their target, with totals across and down."""
-    return aggregates.crosstab(census, rows, "target", policy.target_columns, "copies")
+    table = aggregates.crosstab(census, rows, "target", policy.target_columns, "copies")
+    # A table by size covers only the sized servers, and without any it has no total either.
+    return table.where("total > 0") if "cores" in rows else table
 
 
 def export_by_site(classified: DataFrame, output_dir: str | None) -> DataFrame:

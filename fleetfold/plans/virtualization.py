@@ -7,7 +7,7 @@ from fleetfold.functions.text import folded_or_null
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach
-from fleetfold.operators.ordering import OrderedGroups
+from fleetfold.operators.windows import OrderedGroups, running_total
 from fleetfold.workspace import materialize
 
 
@@ -62,7 +62,7 @@ def cluster_failover_headroom(overcommit: DataFrame) -> DataFrame:
         largest="max(memory)",
     )
     largest_first = OrderedGroups(hosts, ["cluster_name"], ["-memory", "host_name"])
-    losses = largest_first.running_total(largest_first.rows, "memory", "lost")
+    losses = largest_first.scan(hosts, lost=running_total("memory"))
     bearable = aggregate(
         attach(losses, clusters, ["cluster_name"], "inner"),
         clusters.columns,

@@ -8,19 +8,18 @@ import io
 import math
 import posixpath
 import re
-import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-# Tasks get this module's functions with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from fleetfold.operators.tasks import ship_by_value
+
+ship_by_value(__name__)
 
 # The texts that people type into a cell to say that it has no value.
 MISSING_MARKERS = frozenset({"", "N/A", "n/a", "NA", "#N/A", "NULL", "null", "NaN", "nan"})

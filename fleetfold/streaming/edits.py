@@ -11,8 +11,8 @@ from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import add_constants, derive, pick, union_by_name
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach, semi_join
-from fleetfold.operators.ordering import OrderedGroups
 from fleetfold.operators.rules import classify
+from fleetfold.operators.windows import OrderedGroups, previous
 from fleetfold.plans import changes
 from fleetfold.plans.changes import EDIT_ORDER, IS_DELETE
 from fleetfold.plans.consolidation import PLAN_COLUMNS, PLAN_KEYS, plan_census, pool_machines
@@ -168,7 +168,7 @@ class TargetChanges(Consumer):
             add_constants(fresh, {"is_fresh": True}), add_constants(earlier, {"is_fresh": False})
         )
         records = OrderedGroups(history, ["row_id"], EDIT_ORDER)
-        steps = records.previous(records.rows, "struct(new_target, is_fresh)", "before")
+        steps = records.scan(history, before=previous("struct(new_target, is_fresh)"))
         is_change = "before IS NOT NULL AND NOT before.new_target <=> new_target"
         verdicts = steps.where(f"if(is_fresh, {is_change}, before.is_fresh)").selectExpr(
             "edit_id",
