@@ -38,7 +38,6 @@ def machines_for(demand: str, capacity: str) -> str:
 
 def plain_length(number: str) -> str:
     """Length of a double's shortest spelling that has a fraction and no exponent."""
-    spelled = f"string(abs({number}))"
     # The JVM sometimes prints more digits of a very large or small number than it needs.
     fraction_digits = (
         "filter(sequence(0, 16), digits -> "
@@ -50,7 +49,5 @@ def plain_length(number: str) -> str:
         f"greatest({exponent}, 0) + 2 + greatest(kept - {exponent}, 1))[0]"
     )
     is_plain = f"{number} = 0 OR (abs({number}) >= 1e-3 AND abs({number}) < 1e7)"
-    return (
-        f"CASE WHEN {is_plain} THEN length({spelled}) WHEN {number} IS NOT NULL "
-        f"THEN {written_out} END + int({number} < 0)"
-    )
+    return f"""CASE WHEN {is_plain} THEN length(string({number}))
+                    WHEN {number} IS NOT NULL THEN {written_out} + int({number} < 0) END"""

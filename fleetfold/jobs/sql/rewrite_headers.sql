@@ -1,9 +1,2 @@
 -- uses: inventory_rows
-SELECT
-    row_id, hostname AS "Server Name", hostname__type, server_model AS "Server Model",
-    cpu_model AS "CPU Model", hardware_abstraction AS "Hardware Abstraction",
-    num_cores AS "Num Cores", installed_ram_gb AS "RAM (GB)", specint AS "Specint",
-    environment AS "Environment", os AS "OS", serial_number AS "Server serial number",
-    max_cores_used AS "Max Num of Cores Used", max_ram_used_gb AS "Max RAM used (GB)",
-    eosl AS "~EOSL", added_at AS "Add Date", remarks AS "Comments"
-FROM inventory_rows
+SELECT * RENAME (hostname AS system_name, hostname__type AS system_name__type) FROM inventory_rows

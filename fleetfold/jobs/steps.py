@@ -22,7 +22,6 @@ from fleetfold.plans import intake, reconcile, reports
 from fleetfold.plans.consolidation import DEDICATED
 from fleetfold.policy import STANDARD_POLICY
 from fleetfold.sources import sinks, workbooks
-from fleetfold.sources.schemas import NUMBER_SIGN, TABLES
 from fleetfold.sources.tables import Estate
 
 
@@ -30,11 +29,6 @@ def _sheet(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return Estate.load(spark, data_dir)[table]
 
 
-def _as_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    headers = {field.name: field.header for field in TABLES[table] if field.header}
-    return columns.rename_columns(_sheet(spark, data_dir, table), headers)
-
-
 def _unpatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list's own sizes and mode, before any gap is filled from another source."""
     servers = reconcile.mark_dedicated(reconcile.tidy_text(_sheet(spark, data_dir, "server_list")))
@@ -73,12 +67,13 @@ def filter_text_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the server list under the headers that its owners know."""
-    return _as_delivered(spark, data_dir, "server_list")
+    headers = {field.name: field.header for field in intake.sheet_fields("server_list")}
+    return columns.rename_columns(_sheet(spark, data_dir, "server_list"), headers)
 
 
 def rewrite_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the inventory under its workbook headers, with '#' spelled out."""
-    return columns.rewrite_headers(_as_delivered(spark, data_dir, "inventory"), *NUMBER_SIGN)
+    """Show the inventory with its name columns called what the list calls them."""
+    return columns.rewrite_headers(_sheet(spark, data_dir, "inventory"), "hostname", "system_name")
 
 
 def order_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,14 @@ from fleetfold.operators.capacity import Target
 from fleetfold.operators.columns import derive
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach
-from fleetfold.operators.skew import piece_count, shuffle_partitions
+from fleetfold.operators.skew import shuffle_partitions
 from fleetfold.operators.tasks import ship_by_value
 from fleetfold.workspace import materialize
 
 ship_by_value(__name__)
 
 ROWS_PER_SHARD = 20_000
+BUNDLES_PER_TASK = 4
 # Sizes are packed as whole numbers of this unit, so that ten times 4.8 cores are exactly 48.
 UNIT = 1e-6
 
@@ -96,10 +97,12 @@ def _place_shards(
         dealt = derive(attach(df, large, pool, null_safe=True), _shard=deal).drop("_rows")
 
     # Most pools are tiny, so shards reach Python in bundles of about one full shard's size.
-    bundles = max(piece_count(df.sparkSession), total // rows_per_shard)
+    spark = df.sparkSession
+    bundles = max(BUNDLES_PER_TASK * spark.sparkContext.defaultParallelism, total // rows_per_shard)
+    tasks = min(bundles // BUNDLES_PER_TASK, shuffle_partitions(spark))
     dealt = derive(dealt, _bundle=f"pmod(xxhash64({', '.join(shard)}), {bundles})")
     schema = derive(dealt, **dict.fromkeys(added, "bigint(NULL)")).schema
-    spread = dealt.repartition(shuffle_partitions(df.sparkSession), "_bundle")
+    spread = dealt.repartition(tasks, "_bundle")
     placed = spread.groupBy("_bundle").applyInArrow(place_bundle, schema).drop("_bundle")
     if largest <= rows_per_shard:
         return placed.drop("_shard")

@@ -8,31 +8,86 @@ from pyspark.sql import DataFrame
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.joins import attach
-from fleetfold.workspace import materialize, materialize_counting
+from fleetfold.workspace import concurrently, materialize, materialize_counting
 
 
 def reach_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``, how many others reach it (``reached_by``), and from how far at most.
 
-    ``max_hops`` is the longest of their shortest paths. One breadth-first search runs from all
-    nodes at once, with 64 consecutive nodes to a bit mask. Its stride doubles as soon as the passes
-    made at one stride have cost as much as the longer jumps would, which is at once on a chain and
-    never around a hub.
+    ``max_hops`` is the longest of their shortest paths.
+    """
+    nodes = nodes.toDF("node")
+    hub, paths_through, edge_count = (
+        _degrees(edges).selectExpr("max_by(node, paths)", "max(paths)", "sum(leaving)").first()
+    )
+    if edge_count and paths_through > edge_count:
+        return _reach_around(hub, nodes, edges)
+    found = _search(derive(nodes, block="node DIV 64"), edges)
+    return aggregate(found, ["node"], reached_by="sum(bit_count(seen)) - 1", max_hops="max(hops)")
+
+
+def _reach_around(hub: int, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Reach in a graph whose hub connects everything before it to everything after it.
+
+    Those pairs are counted, not searched. Only paths that avoid the hub are searched, with their
+    starts kept apart by ``level``, the distance to the hub, so that both routes can be compared.
+    """
+
+    def from_hub(ends: tuple[str, str]) -> DataFrame:
+        onward = edges.select(*ends).toDF("src", "dst").where(f"dst != {hub}")
+        start = derive(nodes.where(f"node = {hub}"), block="0")
+        return _search(start, onward).select("node", "hops")
+
+    before, after = concurrently(edges.sparkSession, from_hub, [("dst", "src"), ("src", "dst")])
+    levels = before.toDF("node", "level")
+    ancestors, top = levels.selectExpr("count(*)", "max(level)").first()
+    starts = derive(nodes.join(levels, "node", "left"), block="struct(level, node DIV 64 AS word)")
+    bypassing = aggregate(
+        derive(_search(starts, edges.where(f"{hub} NOT IN (src, dst)")), level="block.level"),
+        ["node", "level"],
+        starts="sum(bit_count(seen))",
+        hops="max(hops)",
+    )
+    bypassing = attach(bypassing, aggregate(levels, ["level"], width="count(*)"), ["level"])
+    totals = aggregate(
+        bypassing.join(after.toDF("node", "beyond"), "node", "left"),
+        ["node", "beyond"],
+        others="sum(if(beyond IS NULL OR level IS NULL, starts, 0))",
+        either_way="max(least(hops, level + beyond))",
+        bypassed="collect_set(if(starts = width, level, NULL))",
+    )
+    # The farthest level in which some node has no other way here than through the hub.
+    hub_only = f"array_max(array_except(sequence({top} - size(bypassed), {top}), bypassed))"
+    return totals.selectExpr(
+        "node",
+        f"others + if(beyond IS NULL, 0, {ancestors}) - 1 AS reached_by",
+        f"greatest(either_way, {hub_only} + beyond) AS max_hops",
+    )
+
+
+def _search(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Search breadth-first from many nodes at once, up to 64 of them in the bit mask of a block.
+
+    Returns, per ``node`` and ``block``, the starts ``seen`` and the ``hops`` of the farthest. The
+    stride doubles once the passes made at one stride have cost as much as longer jumps would, which
+    on a chain is at once.
     """
     own_bit = "shiftleft(1L, int(node % 64))"
-    state = nodes.toDF("node").selectExpr(
-        "node", "node DIV 64 AS block", f"{own_bit} AS seen", f"{own_bit} AS front", "0 AS hops"
+    state = starts.selectExpr(
+        "node", "block", f"{own_bit} AS seen", f"{own_bit} AS front", "0 AS hops"
     )
     jumps, stride, depth, waiting = derive(edges, length="1"), 1, 0, None
     while True:
         state, moving = materialize_counting(_advance(state, jumps, stride, depth), "front != 0")
         if not moving:
-            break
+            return state
         depth += stride
-        waiting = (_growth(jumps, stride) if waiting is None else waiting) - 1
+        if waiting is None:
+            degrees = _degrees(jumps, f"length = {stride}")
+            waiting = degrees.selectExpr("sum(paths) / sum(leaving)").first()[0]
+        waiting -= 1
         if waiting <= 1:
             jumps, stride, waiting = _doubled(jumps, stride), 2 * stride, None
-    return aggregate(state, ["node"], reached_by="sum(bit_count(seen)) - 1", max_hops="max(hops)")
 
 
 def _advance(state: DataFrame, jumps: DataFrame, stride: int, depth: int) -> DataFrame:
@@ -54,14 +109,10 @@ def _advance(state: DataFrame, jumps: DataFrame, stride: int, depth: int) -> Dat
     )
 
 
-def _growth(jumps: DataFrame, stride: int) -> float:
-    """How many rows doubling the stride would add per jump, which the degrees alone tell."""
-    ends = jumps.selectExpr(
-        f"stack(2, src, 1, 0, dst, 0, int(length = {stride})) AS (node, leaves, arrives)"
-    )
-    degrees = aggregate(ends, ["node"], leaving="sum(leaves)", arriving="double(sum(arrives))")
-    chained, present = degrees.selectExpr("sum(leaving * arriving)", "sum(leaving)").first()
-    return chained / present
+def _degrees(edges: DataFrame, arrives: str = "true") -> DataFrame:
+    """Per node, the edges ``leaving`` it and the two-edge ``paths`` through it."""
+    ends = edges.selectExpr(f"stack(2, src, 1, 0, dst, 0, int({arrives})) AS (node, exit, entry)")
+    return aggregate(ends, ["node"], leaving="sum(exit)", paths="double(sum(entry)) * sum(exit)")
 
 
 def _doubled(jumps: DataFrame, stride: int) -> DataFrame:

@@ -154,9 +154,10 @@ def reconcile_servers(
 
     A listed server comes once for every host row that has exactly its name.
     """
+    # The known hosts grow with the list, so they are never worth broadcasting.
     servers = patch_missing(
         rename_columns(server_list, {"row_id": "list_row", "cpu_speed": "cpu_mhz"}),
-        rename_columns(hosts, {"hostname": "system_name"}),
+        rename_columns(hosts, {"hostname": "system_name"}).hint("merge"),
         "system_name",
         how="left",
         hot=hot,

@@ -8,8 +8,7 @@ from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -65,10 +64,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_counting(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize rows and, in the same pass, count those that meet a condition."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, F.expr(f"count_if({condition}) AS hits")))
-    return stored, observation.get["hits"]
+    """Materialize rows, and count those of them that meet a condition."""
+    stored = materialize(df)
+    return stored, stored.where(condition).count()
 
 
 def concurrently(

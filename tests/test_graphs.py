@@ -72,6 +72,13 @@ def cycles(edges):
     return {group for group in mutual if len(group) > 1}
 
 
+def assert_reach(spark, edges):
+    incoming = distances({(dst, src) for src, dst in edges}) | {999: {999: 0}}
+    nodes = frame(spark, "node bigint", *([node] for node in incoming))
+    expected = [(node, len(hops) - 1, max(hops.values())) for node, hops in incoming.items()]
+    assert_rows(reach.reach_counts(nodes, edge_frame(spark, edges)), *expected)
+
+
 def groups(labelled):
     members = defaultdict(set)
     for node, label in labelled.collect():
@@ -130,13 +137,25 @@ def test_longest_paths(scattered_spark, passes, edges):
     ids=["chain", "hub"],
 )
 def test_reach_takes_few_passes(spark, passes, edges):
-    incoming = distances({(dst, src) for src, dst in edges}) | {999: {999: 0}}
-    nodes = frame(spark, "node bigint", *([node] for node in incoming))
-    expected = [(node, len(hops) - 1, max(hops.values())) for node, hops in incoming.items()]
-    assert_rows(reach.reach_counts(nodes, edge_frame(spark, edges)), *expected)
+    assert_reach(spark, edges)
     assert len(passes) <= 13
 
 
+def test_paths_that_bypass_a_hub_shorten_the_farthest_reach(spark):
+    spokes = {(n, 0) for n in range(1, 8)} | {(0, n) for n in range(11, 18)}
+    farthest = {(20, 21), (21, 1)}
+    bypasses = {(20, 11), (21, 12), (2, 30), (30, 31), (31, 32), (32, 13), (14, 20)}
+    assert_reach(spark, spokes | farthest | bypasses)
+
+
+def test_the_pairs_around_a_hub_are_counted_not_searched(spark):
+    side = 100_000
+    nodes = spark.range(2 * side + 1)
+    edges = nodes.where("id > 0").selectExpr("id * (id % 2) AS src", "id * (1 - id % 2) AS dst")
+    counts = reach.reach_counts(nodes, edges).groupBy("reached_by", "max_hops").count()
+    assert_rows(counts, (0, 0, side), (side, 1, 1), (side + 1, 2, side))
+
+
 def test_twenty_rows_share_an_identity_but_not_more(spark):
     rows = [{"hostname": "twenty"}] * 20 + [{"hostname": "more"}] * 21
     rows += [{"hostname": "x", "serial_number": "twenty"}]
