@@ -88,10 +88,12 @@ def _similar_names(records: DataFrame) -> DataFrame:
 
 def _neighbors_in_time(records: DataFrame) -> DataFrame:
     """Each list row that, among the rows of the same build, an inventory row directly follows."""
-    builds = ", ".join(
-        f"if({' OR '.join(f'{name} IS NULL' for name in build)}, NULL, xxhash64({', '.join(build)}))"
-        for build in BUILDS
-    )
+
+    def key(build: tuple[str, ...]) -> str:
+        incomplete = " OR ".join(f"{name} IS NULL" for name in build)
+        return f"if({incomplete}, NULL, xxhash64({', '.join(build)}))"
+
+    builds = ", ".join(map(key, BUILDS))
     dated = records.selectExpr(
         "created_at", "is_listed", "row_id", f"explode(array({builds})) AS build"
     ).dropna()

@@ -61,7 +61,8 @@ def _starting_centers(points: DataFrame, classes: int) -> np.ndarray:
             centers = moved
         return centers
 
-    return min(map(attempt, range(RESTARTS)), key=lambda found: weights @ squared(found).min(axis=1))
+    attempts = map(attempt, range(RESTARTS))
+    return min(attempts, key=lambda centers: weights @ squared(centers).min(axis=1))
 
 
 def _step(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, float]:

@@ -14,6 +14,7 @@ from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, order_columns, pick, rename_columns
 from fleetfold.operators.skew import HotKeys, hot_join_keys, salted_join
 
+CLASH_SUFFIX = "_dup"
 SALTABLE_TYPES = ("string", "bigint", "int", "smallint", "tinyint", "boolean")
 
 
@@ -76,22 +77,28 @@ def _balanced_join(
         if dict(left.dtypes)[on] not in SALTABLE_TYPES:
             return left.join(right, on, how)
         left_keys, right_keys = hot_join_keys(pick(left, [on]), pick(right, [on]))
-        hot = HotKeys(left_keys, tuple(left.columns)), HotKeys(right_keys, tuple(right.columns))
+        hot = HotKeys(left_keys, left.columns), HotKeys(right_keys, right.columns)
     return salted_join(left, right, on, how, *hot)
 
 
+def _clashing(left: DataFrame, right: DataFrame, on: str) -> list[str]:
+    """The right-hand columns that Spark, which ignores case, cannot tell from left-hand ones."""
+    taken = {name.lower() for name in left.columns}
+    return [name for name in right.columns if name != on and name.lower() in taken]
+
+
 def outer_merge(
     left: DataFrame,
     right: DataFrame,
     on: str,
-    suffix: str = "_dup",
+    suffix: str = CLASH_SUFFIX,
     hot: tuple[HotKeys, HotKeys] | None = None,
 ) -> DataFrame:
     """Full outer join with one merged key; right-hand columns that clash get the suffix.
 
     Hot text and integer keys are salted. They are found by sampling unless ``hot`` gives them.
     """
-    clashes = {name: name + suffix for name in left.columns if name != on}
+    clashes = {name: name + suffix for name in _clashing(left, right, on)}
     return _balanced_join(left, rename_columns(right, clashes), on, "full", hot)
 
 
@@ -104,11 +111,12 @@ def patch_missing(
 ) -> DataFrame:
     """Align two tables by key. In shared columns the primary wins unless it is null.
 
-    The other columns of both tables are kept, and ``how='left'`` keeps only the primary's keys.
-    Hot keys are treated as in ``outer_merge``.
+    The other columns of both tables are kept; a fallback column whose name differs only in case is
+    another column, and gets a suffix. ``how='left'`` keeps only the primary's keys. Hot keys are
+    treated as in ``outer_merge``.
     """
-    shared = set(fallback.columns) - {on}
-    spares = {name: f"_fallback_{name}" for name in primary.columns if name in shared}
-    joined = _balanced_join(primary, rename_columns(fallback, spares), on, how, hot)
+    clashes = {name: name + CLASH_SUFFIX for name in _clashing(primary, fallback, on)}
+    spares = {name: f"_fallback_{name}" for name in primary.columns if name in clashes}
+    joined = _balanced_join(primary, rename_columns(fallback, clashes | spares), on, how, hot)
     patches = {name: f"coalesce({quoted(name)}, {quoted(spare)})" for name, spare in spares.items()}
     return order_columns(derive(joined, **patches).drop(*spares.values()), primary.columns)

@@ -6,6 +6,7 @@ together, and all machines of a pool are numbered through.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ def pack_first_fit(
         return _first_fit(_units(shard[:, :2]), _units(shard[0, 2:]))[:, None]
 
     inputs = ["cores", "ram_gb", "target_cores", "target_memory_gb"]
-    return _place_shards(df, pool, row_key, inputs, place, ["machine_no"], rows_per_shard)
+    return _Packer(pool, inputs, place, ["machine_no"], rows_per_shard).pack(df, row_key)
 
 
 def pack_best_mix(
@@ -63,74 +64,78 @@ def pack_best_mix(
         return np.column_stack(_best_mix(_units(shard[:, :2]), shard[:, 2] > 0, capacities))
 
     inputs, added = ["cores", "ram_gb", "dedicated"], ["machine_no", "model_no"]
-    return _place_shards(df, pool, row_key, inputs, place, added, rows_per_shard)
-
-
-def _place_shards(
-    df: DataFrame,
-    pool: Sequence[str],
-    row_key: Sequence[str],
-    inputs: Sequence[str],
-    place: Callable[[np.ndarray], np.ndarray],
-    added: Sequence[str],
-    rows_per_shard: int,
-) -> DataFrame:
-    """Add the columns that ``place`` gives for the matrix of each shard's inputs."""
-    shard = [*pool, "_shard"]
-
-    def place_bundle(bundle: pa.Table) -> pa.Table:
-        bundle = bundle.sort_by([(name, "ascending") for name in (*shard, *row_key)])
-        numbered = bundle.select(shard).append_column("_row", pa.array(range(len(bundle))))
-        starts = numbered.group_by(shard, use_threads=False).aggregate([("_row", "min")])
-        values = np.column_stack([bundle[name].to_numpy() for name in inputs])
-        shards = np.split(values, np.sort(starts["_row_min"].to_numpy())[1:])
-        for name, column in zip(added, np.vstack([place(rows) for rows in shards]).T):
-            bundle = bundle.append_column(name, pa.array(column))
-        return bundle
-
-    pools = aggregate(df, pool, _rows="count(*)")
-    total, largest = pools.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
-    dealt = derive(df, _shard="bigint(NULL)")
-    if largest > rows_per_shard:
-        large = materialize(pools.where(f"_rows > {rows_per_shard}"))
-        deal = f"pmod(xxhash64({', '.join(row_key)}), ceil(_rows / {rows_per_shard}))"
-        dealt = derive(attach(df, large, pool, null_safe=True), _shard=deal).drop("_rows")
-
-    # Most pools are tiny, so shards reach Python in bundles of about one full shard's size.
-    spark = df.sparkSession
-    bundles = max(BUNDLES_PER_TASK * spark.sparkContext.defaultParallelism, total // rows_per_shard)
-    tasks = min(bundles // BUNDLES_PER_TASK, shuffle_partitions(spark))
-    dealt = derive(dealt, _bundle=f"pmod(xxhash64({', '.join(shard)}), {bundles})")
-    schema = derive(dealt, **dict.fromkeys(added, "bigint(NULL)")).schema
-    spread = dealt.repartition(tasks, "_bundle")
-    placed = spread.groupBy("_bundle").applyInArrow(place_bundle, schema).drop("_bundle")
-    if largest <= rows_per_shard:
-        return placed.drop("_shard")
-
-    # The load of each shard's last machine is placed once more, as if it were a single server.
-    placed = materialize(placed)
-    load = {name: f"max({name})" for name in inputs}
-    load |= {name: f"double({exact_sum(name)})" for name in ("cores", "ram_gb")}
-    machines = aggregate(placed.where("_shard IS NOT NULL"), [*shard, "machine_no"], **load)
-    tails = keep_last(machines, shard, ["machine_no"]).selectExpr(
-        *pool, *inputs, "_shard AS _tail", "machine_no - 1 AS _kept"
-    )
-    merged = _place_shards(materialize(tails), pool, ["_tail"], inputs, place, added, rows_per_shard)
-    in_pool = f"PARTITION BY {', '.join(pool)}"
-    moves = derive(merged, machine_no=f"machine_no + sum(_kept) OVER ({in_pool})").selectExpr(
-        *pool,
-        "_tail AS _shard",
-        f"""struct(_kept AS kept, sum(_kept) OVER ({in_pool} ORDER BY _tail) - _kept AS shift,
-                   {", ".join(added)}) AS _move""",
-    )
-    as_placed = {name: name for name in added} | {"machine_no": "machine_no + _move.shift"}
-    return derive(
-        attach(placed, materialize(moves), shard, null_safe=True),
-        **{
-            name: f"if(machine_no > _move.kept, _move.{name}, coalesce({kept}, {name}))"
-            for name, kept in as_placed.items()
-        },
-    ).drop("_shard", "_move")
+    return _Packer(pool, inputs, place, added, rows_per_shard).pack(df, row_key)
+
+
+@dataclass(frozen=True)
+class _Packer:
+    """Adds the columns that ``place`` gives for the matrix of a shard's ``inputs``."""
+
+    pool: Sequence[str]
+    inputs: Sequence[str]
+    place: Callable[[np.ndarray], np.ndarray]
+    added: Sequence[str]
+    rows_per_shard: int
+
+    @property
+    def shard(self) -> list[str]:
+        return [*self.pool, "_shard"]
+
+    def pack(self, df: DataFrame, row_key: Sequence[str]) -> DataFrame:
+        pools = aggregate(df, self.pool, _rows="count(*)")
+        total, largest = pools.selectExpr("sum(_rows)", "max(_rows)").na.fill(0).first()
+        if largest <= self.rows_per_shard:
+            whole_pools = derive(df, _shard="bigint(NULL)")
+            return self._place_shards(whole_pools, row_key, total).drop("_shard")
+        large = materialize(pools.where(f"_rows > {self.rows_per_shard}"))
+        deal = f"pmod(xxhash64({', '.join(row_key)}), ceil(_rows / {self.rows_per_shard}))"
+        dealt = derive(attach(df, large, self.pool, null_safe=True), _shard=deal).drop("_rows")
+        return self._join_shards(materialize(self._place_shards(dealt, row_key, total)))
+
+    def _place_shards(self, dealt: DataFrame, row_key: Sequence[str], total: int) -> DataFrame:
+        """Pack each shard alone. Most are tiny, so they reach Python in bundles."""
+
+        def place_bundle(bundle: pa.Table) -> pa.Table:
+            bundle = bundle.sort_by([(name, "ascending") for name in (*self.shard, *row_key)])
+            numbered = bundle.append_column("_row", pa.array(np.arange(len(bundle))))
+            starts = numbered.group_by(self.shard, use_threads=False).aggregate([("_row", "min")])
+            values = np.column_stack([bundle[name].to_numpy() for name in self.inputs])
+            shards = np.split(values, np.sort(starts["_row_min"].to_numpy())[1:])
+            for name, column in zip(self.added, np.vstack(list(map(self.place, shards))).T):
+                bundle = bundle.append_column(name, pa.array(column))
+            return bundle
+
+        spark = dealt.sparkSession
+        fewest = BUNDLES_PER_TASK * spark.sparkContext.defaultParallelism
+        bundles = max(fewest, total // self.rows_per_shard)
+        tasks = min(bundles // BUNDLES_PER_TASK, shuffle_partitions(spark))
+        bundled = derive(dealt, _bundle=f"pmod(xxhash64({', '.join(self.shard)}), {bundles})")
+        schema = derive(bundled, **dict.fromkeys(self.added, "bigint(NULL)")).schema
+        grouped = bundled.repartition(tasks, "_bundle").groupBy("_bundle")
+        return grouped.applyInArrow(place_bundle, schema).drop("_bundle")
+
+    def _join_shards(self, placed: DataFrame) -> DataFrame:
+        """Pack the loads of the shards' last machines like servers, and renumber each pool."""
+        load = {name: f"max({name})" for name in self.inputs}
+        load |= {name: f"double({exact_sum(name)})" for name in ("cores", "ram_gb")}
+        machines = aggregate(placed.dropna(subset="_shard"), [*self.shard, "machine_no"], **load)
+        tails = keep_last(machines, self.shard, ["machine_no"]).selectExpr(
+            *self.pool, *self.inputs, "_shard AS _tail", "machine_no - 1 AS _kept"
+        )
+        # These windows hold one row per shard.
+        in_pool = f"PARTITION BY {', '.join(self.pool)}"
+        moves = derive(
+            self.pack(materialize(tails), ["_tail"]),
+            machine_no=f"machine_no + sum(_kept) OVER ({in_pool})",
+            _shift=f"sum(_kept) OVER ({in_pool} ORDER BY _tail) - _kept",
+        )
+        moved = f"struct({', '.join(self.added)}) AS _moved"
+        moves = moves.selectExpr(*self.pool, "_tail AS _shard", "_kept", "_shift", moved)
+        stays = {name: name for name in self.added}
+        stays["machine_no"] = "machine_no + coalesce(_shift, 0)"
+        final = {name: f"if(machine_no > _kept, _moved.{name}, {stays[name]})" for name in stays}
+        joined = attach(placed, materialize(moves), self.shard, null_safe=True)
+        return derive(joined, **final).drop("_shard", "_kept", "_shift", "_moved")
 
 
 def _units(amounts: np.ndarray) -> np.ndarray:

@@ -5,8 +5,9 @@ full outer join, and not on the right of a left join. Those joins are salted her
 keys count as hot changes only how work is spread, never a result.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,25 +20,26 @@ HOT_ROWS_SETTING = "spark.fleetfold.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 # A key that is just hot shows up about this often in the sample.
 SAMPLED_PER_HOT_KEY = 500
-# Any key beyond the hottest thousand has under a thousandth of the work, and needs no help.
-MOST_HOT_KEYS = 1_000
+# A key that is just hot is cut into this many pieces, and a hotter one into more.
+PIECES_PER_HOT_KEY = 32
 PIECES_PER_PARTITION = 4
 
 
-@dataclass(frozen=True)
-class HotKeys:
+class HotKeys(NamedTuple):
     """The hot keys of one side of a join.
 
-    ``values`` are SQL constants, each of which occurs on that side. ``spread_by`` names the columns
-    that tell its rows apart; hashing them sends a retried task's rows to the same pieces again.
+    ``pieces`` maps SQL constants, each of which occurs on that side, to the number of pieces for
+    their rows. ``spread_by`` names the columns that tell rows apart; hashing them sends the rows of
+    a retried task to the same pieces again.
     """
 
-    values: tuple[str, ...]
-    spread_by: tuple[str, ...]
+    pieces: Mapping[str, int]
+    spread_by: Sequence[str]
 
-    def holds(self, key: str) -> str:
-        """The condition that a key has one of these values; null has none."""
-        return one_of(key, (value for value in self.values if value != "NULL"))
+
+def is_among(key: str, hot: Iterable[str]) -> str:
+    """The condition that a key is one of some hot constants; a null key is not."""
+    return one_of(key, (value for value in hot if value != "NULL"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -46,16 +48,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def piece_count(spark: SparkSession) -> int:
-    """Into how many pieces a hot key is cut, so that they spread evenly over a shuffle."""
+    """Into how many pieces a hot key is cut at most: enough to spread evenly over a shuffle."""
     return PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def heavy_keys(left: DataFrame, right: DataFrame | None = None) -> list[Row]:
     """Estimate from a sample which keys give the most rows, in one table or in a join of two.
 
-    Each input has the key as its only column. Returns (key, left_rows, right_rows) rows.
+    Each input has the key as its only column. Returns (key, left_rows, right_rows, work) for at
+    most ``piece_count`` keys; any other key has less work than a fraction of an average task.
     """
-    hot_rows = int(left.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    hot_rows = _hot_rows(left.sparkSession)
     share = min(1.0, SAMPLED_PER_HOT_KEY / hot_rows)
     sides = [
         side.toDF("key").sample(fraction=share, seed=number).selectExpr("key", f"{number} AS side")
@@ -68,19 +75,24 @@ def heavy_keys(left: DataFrame, right: DataFrame | None = None) -> list[Row]:
     )
     sizes = aggregate(union_by_name(*sides), ["key"], left_rows=left_rows, right_rows=right_rows)
     pairs = "if(key IS NULL, 0, left_rows * right_rows)"
-    work = f"greatest(left_rows, right_rows, {pairs})"
-    return sizes.where(f"{work} >= {hot_rows}").orderBy(F.expr(f"-{work}")).take(MOST_HOT_KEYS)
+    weighed = derive(sizes, work=f"greatest(left_rows, right_rows, {pairs})")
+    heaviest = weighed.where(f"work >= {hot_rows}").orderBy(F.desc("work"))
+    return heaviest.take(piece_count(left.sparkSession))
 
 
 def hot_join_keys(
     left: DataFrame, right: DataFrame | None = None
-) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """The hot keys of a join as SQL constants, each under the side that has more of its rows."""
-    heavy = heavy_keys(left, right)
-    return (
-        tuple(literal(row.key) for row in heavy if row.left_rows >= row.right_rows),
-        tuple(literal(row.key) for row in heavy if row.left_rows < row.right_rows),
-    )
+) -> tuple[dict[str, int], dict[str, int]]:
+    """The hot keys of a join with their pieces, each under the side that has more of its rows.
+
+    A key has no more pieces than rows, so copying its partners never costs more than joining them.
+    """
+    most, hot_rows = piece_count(left.sparkSession), _hot_rows(left.sparkSession)
+    on_left, on_right = {}, {}
+    for key, left_rows, right_rows, work in heavy_keys(left, right):
+        pieces = min(most, PIECES_PER_HOT_KEY * work / hot_rows, max(left_rows, right_rows))
+        (on_left if left_rows >= right_rows else on_right)[literal(key)] = math.ceil(pieces)
+    return on_left, on_right
 
 
 def salted_join(
@@ -91,17 +103,21 @@ def salted_join(
     The side on which a key is hot deals its rows into pieces, and the other side sends a copy to
     every piece. A copy that meets nothing in its piece is dropped: its row has a partner elsewhere.
     """
-    if not (left_hot.values or right_hot.values):
+    pieces = {**right_hot.pieces, **left_hot.pieces}
+    if not pieces:
         return left.join(right, on, how)
-    pieces = piece_count(left.sparkSession)
-    left_deals = left_hot.holds(quoted(on))
-    right_deals = f"({right_hot.holds(quoted(on))} AND NOT {left_deals})"
+    key = quoted(on)
+    left_deals = is_among(key, left_hot.pieces)
+    right_deals = f"({is_among(key, right_hot.pieces)} AND NOT {left_deals})"
+    # Null keys match nothing, so they are spread as widely as possible and never copied.
+    counts = ", ".join(map(str, [piece_count(left.sparkSession), *pieces.values()]))
+    count = f"array({counts})[coalesce(int(array_position(array({', '.join(pieces)}), {key})), 0)]"
 
     def salted(side: DataFrame, hot: HotKeys, deals: str, copies: str, marker: str) -> DataFrame:
-        piece = f"int(pmod(xxhash64({', '.join(map(quoted, hot.spread_by))}), {pieces}))"
+        piece = f"int(pmod(xxhash64({', '.join(map(quoted, hot.spread_by))}), {count}))"
         cases = [
-            (f"{deals} OR {quoted(on)} IS NULL", f"array({piece})"),
-            (copies, f"sequence(0, {pieces - 1})"),
+            (f"{deals} OR {key} IS NULL", f"array({piece})"),
+            (copies, f"sequence(0, {count} - 1)"),
         ]
         salts = first_match(cases, "array(0)")
         return side.selectExpr("*", f"true AS {marker}", f"explode({salts}) AS _salt")

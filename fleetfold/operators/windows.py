@@ -18,6 +18,7 @@ from fleetfold.operators.joins import attach
 from fleetfold.operators.skew import heavy_keys, piece_count
 
 SAMPLED_PER_SLICE = 20
+MOST_SLICES = 20_000
 # Cuts travel as JSON, which would otherwise round times to the millisecond.
 _PRECISE_TIMES = """map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
                         'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"""
@@ -127,7 +128,7 @@ def _window(keys: Sequence[str], order: str) -> str:
 
 def _slice_number(hot: DataFrame, position: str, hot_rows: float) -> str:
     """An expression that counts the sampled cuts at or before a position, by bisection."""
-    wanted = SAMPLED_PER_SLICE * piece_count(hot.sparkSession)
+    wanted = SAMPLED_PER_SLICE * min(piece_count(hot.sparkSession), MOST_SLICES)
     positions = hot.selectExpr(f"{position} AS position")
     sample = positions.sample(fraction=min(1.0, wanted / hot_rows), seed=1)
     ordered = sample.orderBy("position").limit(2 * wanted)

@@ -34,6 +34,7 @@ BOOKS = {
 VM_TABLES = tuple(BOOKS["vm"])
 FILE_COLUMNS = ("file_id", "file_name", "book_kind")
 DIGEST = "sha2(file_bytes, 256)"
+DELIVERY = ["digest", "book_kind"]
 # A sheet has at most 2^20 rows, so its row numbers fit in this many bits.
 SHEET_ROW_BITS = 21
 
@@ -57,10 +58,13 @@ def sheet_fields(table: str) -> list[Field]:
     return list({f.name: f for name in tables for f in TABLES[name] if f.header}.values())
 
 
-def distinct_deliveries(files: DataFrame) -> DataFrame:
-    """Of files with the same kind and bytes, the one with the lowest id, and its ``digest``."""
+def distinct_deliveries(files: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Of files with the same kind and bytes, the first and its ``digest``, unless already taken."""
     digested = derive(pick(files, [*FILE_COLUMNS, "file_bytes"]), digest=DIGEST)
-    return keep_last(digested, ["digest", "book_kind"], ["~file_id"])
+    originals = keep_last(digested, DELIVERY, ["~file_id"])
+    if taken is not None:
+        originals = originals.join(taken, DELIVERY, "anti")
+    return originals.coalesce(workbooks.decoding_tasks(files))
 
 
 def required_sheets(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +136,7 @@ def load_workbooks(
 
 
 def import_estate(files: DataFrame, folder: str) -> Estate:
-    """Store the five source tables of all distinct deliveries as a data folder, and a quarantine."""
+    """Store the distinct deliveries as a data folder of five source tables, with a quarantine."""
     with decoded_once(required_sheets(distinct_deliveries(files))) as sheets:
         write_table(unusable_sheets(sheets), folder, "quarantine")
         tables = {f"{table}.parquet": source_rows(sheets, table) for table in NAME_COLUMNS}
@@ -161,7 +165,7 @@ def validate_workbooks(files: DataFrame) -> DataFrame:
     )
     # Copies share the verdict of their original and are not decoded.
     digests = known.selectExpr("file_id", "book_kind", f"{DIGEST} AS digest")
-    return attach(digests, verdicts, ["digest", "book_kind"], "inner").selectExpr(
+    return attach(digests, verdicts, DELIVERY, "inner").selectExpr(
         "file_id", "table_name", "status", "data_rows", "nullif(original, file_id) AS copy_of"
     )
 

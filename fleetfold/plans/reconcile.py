@@ -4,7 +4,7 @@ The server list decides what is in scope. The general inventory and the two virt
 are merged into a table of known hosts, which fills the list's gaps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from fleetfold.operators.columns import (
 from fleetfold.operators.duplicates import drop_repeated_keys, keep_last
 from fleetfold.operators.joins import outer_merge, patch_missing
 from fleetfold.operators.rules import Rule, classify, matched_rules, rule_inputs
-from fleetfold.operators.skew import HotKeys, fold_rows, hot_join_keys
+from fleetfold.operators.skew import HotKeys, fold_rows, hot_join_keys, is_among
 from fleetfold.sources.schemas import NUMBER_SIGN
 from fleetfold.sources.tables import Estate
 
@@ -88,17 +88,17 @@ def merge_inventories(
     inventory: DataFrame,
     vm_servers: DataFrame,
     vm_hosts: DataFrame,
-    hot_names: tuple[str, ...] | None = None,
+    hot_names: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """The known hosts: inventory and virtualisation rows, paired where their names are equal.
 
-    Names are lower-cased only after pairing. ``hot_names`` are the inventory's hot names as SQL
-    constants, if they have been looked for already.
+    Names are lower-cased only after pairing. ``hot_names`` are the inventory's hot keys, if they
+    have been looked for already.
     """
     named = rename_columns(named_inventory(inventory), {"row_id": "inventory_row"})
     if hot_names is None:
         hot_names, _ = hot_join_keys(named.select("hostname"))
-    hot = HotKeys(hot_names, ("inventory_row",)), HotKeys((), ("hostname",))
+    hot = HotKeys(hot_names, ["inventory_row"]), HotKeys({}, ["hostname"])
     hosts = outer_merge(named, combine_vm_sheets(vm_servers, vm_hosts), "hostname", hot=hot)
     hosts = cleaning.lower_key(rewrite_headers(hosts, *NUMBER_SIGN), "hostname")
     hosts = cleaning.update_where(hosts, "hardware_abstraction", PLATFORM_LABELS)
@@ -180,8 +180,8 @@ class Fleet:
     inventory: DataFrame
     vm_servers: DataFrame
     vm_hosts: DataFrame
-    hot_listed: tuple[str, ...]
-    hot_inventoried: tuple[str, ...]
+    hot_listed: Mapping[str, int]
+    hot_inventoried: Mapping[str, int]
 
     @classmethod
     def of(cls, estate: Estate) -> "Fleet":
@@ -200,8 +200,8 @@ class Fleet:
     @property
     def hot(self) -> tuple[HotKeys, HotKeys]:
         """The hot keys of the join between the list and the known hosts."""
-        lowered = tuple(f"lower({name})" for name in self.hot_inventoried)
-        return HotKeys(self.hot_listed, ("list_row",)), HotKeys(lowered, ("inventory_row",))
+        lowered = {f"lower({name})": pieces for name, pieces in self.hot_inventoried.items()}
+        return HotKeys(self.hot_listed, ["list_row"]), HotKeys(lowered, ["inventory_row"])
 
     def with_list_columns(self, **expressions: str) -> "Fleet":
         """The same fleet with columns added to the raw list, which pass through to its servers."""
@@ -228,11 +228,11 @@ class Fleet:
         name that agree in all that matters are folded before any shuffle, so a name that fills
         both tables costs a multiplication instead of one row per pair.
         """
-        hot = HotKeys(self.hot[0].values + self.hot[1].values, ())
+        hot_names = [name for side in self.hot for name in side.pieces]
 
         def folded(df: DataFrame, name: str, weight: str) -> DataFrame:
             inputs = _input_columns(df, columns, rules or ())
-            return fold_rows(df, hot.holds(name), inputs, "row_id", weight)
+            return fold_rows(df, is_among(name, hot_names), inputs, "row_id", weight)
 
         fleet = replace(
             self,

@@ -34,13 +34,18 @@ def workbook_folder(spark: SparkSession, path: str, kinds: Iterable[str] = ()) -
     )
 
 
+def decoding_tasks(files: DataFrame) -> int:
+    """How many tasks should decode some scanned files: those of the scan, or one per core."""
+    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal scanned files out to all cores if the scan has fewer tasks than that.
 
     Decoding costs far more than reading. A large scan has tasks enough and is left unshuffled.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
+    tasks = decoding_tasks(files)
+    return files if files.rdd.getNumPartitions() == tasks else files.repartition(tasks, "file_id")
 
 
 def find_sheet(name: str) -> str:

@@ -10,8 +10,6 @@ from fleetfold.sources.tables import Estate
 from fleetfold.streaming.feeds import Consumer
 from fleetfold.workspace import concurrently
 
-DELIVERY = ["digest", "book_kind"]
-
 
 class WorkbookIntake(Consumer):
     """Appends the rows of each distinct workbook to the five source tables, once.
@@ -33,15 +31,14 @@ class WorkbookIntake(Consumer):
             self.sources[name] = self.table(name, f"digest string, {ddl(fields.values())}")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        taken = self.deliveries.appended(before=number)
-        fresh = intake.distinct_deliveries(batch).join(taken, DELIVERY, "anti")
+        fresh = intake.distinct_deliveries(batch, taken=self.deliveries.appended(before=number))
         with intake.decoded_once(intake.required_sheets(fresh, ["digest"])) as sheets:
             self.quarantine.write(intake.unusable_sheets(sheets), number)
             parts = {
                 table: intake.source_rows(sheets, name, ["digest"])
                 for name, table in self.sources.items()
             }
-            parts[self.deliveries] = sheets.select(*DELIVERY).distinct()
+            parts[self.deliveries] = sheets.select(*intake.DELIVERY).distinct()
             concurrently(self.spark, lambda table: table.write(parts[table], number), parts)
 
     def estate(self) -> Estate:

@@ -86,7 +86,8 @@ def read_sample_workbook(content):
         if "t" in attributes:
             return "text", text
         if formats[int(attributes.get("s", 0))] in ("14", "22"):
-            return "date", str(datetime(1899, 12, 30) + timedelta(seconds=round(float(text) * 86400)))
+            seconds = round(float(text) * 86_400)
+            return "date", str(datetime(1899, 12, 30) + timedelta(seconds=seconds))
         return "number", text
 
     def sheet(xml):

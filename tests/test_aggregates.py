@@ -43,7 +43,7 @@ def test_a_crosstab_refuses_columns_that_it_cannot_name_or_hold(spark):
 
 def test_values_come_in_the_order_first_seen(spark):
     df = frame(spark, "no int, v string", (3, "a"), (1, None), (2, "b"), (4, "b"))
-    assert [row.v for row in aggregates.distinct_values(df, "v", "no").collect()] == [None, "b", "a"]
+    assert aggregates.distinct_values(df, "v", "no").collect() == [(None, 1), ("b", 2), ("a", 3)]
     assert_rows(aggregates.first_value(df, "v", ["no"]), (None,))
 
 

@@ -123,7 +123,7 @@ def test_folding_keeps_what_custom_rules_read(skewed_spark, odd_dir):
         ],
     )
     fleet = Fleet.of(Estate.load(skewed_spark, odd_dir))
-    assert "'clone'" in fleet.hot_listed + fleet.hot_inventoried
+    assert "'clone'" in fleet.hot_listed | fleet.hot_inventoried
     row_by_row = consolidation.size_plan(derive(fleet.classified(policy.rules), copies="1"), policy)
     assert_rows(consolidation.consolidation_plan(fleet, policy), *row_by_row.collect())
 

@@ -77,7 +77,8 @@ def test_size_percentiles(spark, data_dir):
         group = np.array(values[row[:2]])
         for name, share in profiling.PERCENTILES.items():
             assert row[name] in group
-            assert (group < row[name]).mean() - 0.005 <= share <= (group <= row[name]).mean() + 0.005
+            assert (group < row[name]).mean() <= share + 0.005
+            assert (group <= row[name]).mean() >= share - 0.005
 
 
 def test_frequent_identifiers_among_many_rare_ones(spark):
@@ -111,7 +112,8 @@ def test_audit_sample(spark, data_dir):
     assert drawn == {stratum: math.ceil(size / 20) for stratum, size in sizes.items()}
     assert sum(row.sample_weight for row in sample) == pytest.approx(len(rows))
     for no, name, *stratum, size, _ in sample:
-        assert (name, tuple(stratum), size) == (rows[no]["system_name"], strata[no], sizes[strata[no]])
+        assert name == rows[no]["system_name"]
+        assert (tuple(stratum), size) == (strata[no], sizes[strata[no]])
 
 
 def test_scores_beat_the_per_cpu_baseline(spark, data_dir, tmp_path):
@@ -207,7 +209,8 @@ def test_size_classes_of_all_different_sizes_do_not_depend_on_storage(spark):
 def test_few_sizes_get_a_class_each(spark):
     sizes = [(6.0, 64.0), (6.0, 8.0), (6.0, 8.0), (6.000001, 8.0)]
     listed = estate(spark, server_list=[{"cores": c, "ram_gb": r} for c, r in sizes])["server_list"]
-    assert_rows(server_size_classes(listed).select("row_id", "size_class"), *enumerate([1, 0, 0, 2], 1))
+    classes = server_size_classes(listed).select("row_id", "size_class")
+    assert_rows(classes, (1, 1), (2, 0), (3, 0), (4, 2))
 
 
 def test_links_recover_pairs_whose_serial_numbers_were_hidden(spark, sample_dir, tmp_path):
@@ -228,7 +231,8 @@ def test_links_recover_pairs_whose_serial_numbers_were_hidden(spark, sample_dir,
     assert len({row.list_row for row in links}) == len({row.inventory_row for row in links})
     assert len({row.list_row for row in links}) == len(links)
     assert not any(row.list_name and row.list_name == row.inventory_name for row in links)
-    verdicts = [hidden[row.list_row] == row.inventory_row for row in links if row.list_row in hidden]
+    tested = [row for row in links if row.list_row in hidden]
+    verdicts = [hidden[row.list_row] == row.inventory_row for row in tested]
     assert fmean(verdicts) > 0.9
     assert sum(verdicts) > 0.6 * len(hidden)
     held_out = evaluation(tmp_path, "record_links")

@@ -166,12 +166,14 @@ def test_twenty_rows_share_an_identity_but_not_more(spark):
 
 def test_one_edit_pairs_are_all_found_once(spark):
     def neighbors(name):
-        cuts = range(len(name) + 1)
-        return {name[:i] + c + name[i + gap :] for i in cuts for c in ["", *"ab🔧"] for gap in (0, 1)}
+        edits = product(range(len(name) + 1), ["", *"ab🔧"], (0, 1))
+        return {name[:at] + letter + name[at + gap :] for at, letter, gap in edits}
 
     names = ["".join(letters) for size in range(1, 5) for letters in product("ab🔧", repeat=size)]
     left, right = [*names[::2], "a" * 2_000], [*names[::3], "a" * 1_999 + "b"]
-    pairs = one_edit_pairs(frame(spark, "l string", *zip(left)), frame(spark, "r string", *zip(right)))
+    pairs = one_edit_pairs(
+        frame(spark, "l string", *zip(left)), frame(spark, "r string", *zip(right))
+    )
     assert_rows(pairs, *((a, b) for a in left for b in (neighbors(a) - {a}) & set(right)))
 
 

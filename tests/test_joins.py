@@ -26,6 +26,14 @@ def test_patching_never_overwrites_a_value(spark):
     assert_rows(joins.patch_missing(primary, fallback, "host"), (8, "a"), (0, "b"), (1, "c"))
 
 
+def test_columns_that_differ_only_in_case_stay_apart(spark):
+    primary = frame(spark, "host string, `Server model` string", ("a", None))
+    fallback = frame(spark, "host string, `Server Model` string", ("a", "T80"))
+    patched = joins.patch_missing(primary, fallback, "host")
+    assert patched.columns == ["host", "Server model", "Server Model_dup"]
+    assert_rows(patched, ("a", None, "T80"))
+
+
 def test_semi_and_anti_join_split_the_rows(spark):
     df = frame(spark, "k int", (1,), (1,), (2,), (None,))
     other = frame(spark, "k bigint", (1,), (1,), (None,))
@@ -42,9 +50,11 @@ def test_natural_join_needs_a_shared_column(spark):
 
 
 def test_lookup_takes_the_first_catalog_row_even_if_it_is_null(spark):
-    catalog = frame(spark, "no int, name string, size int", (2, "a", 8), (1, "a", None), (3, "b", 4))
+    entries = [(2, "a", 8), (1, "a", None), (3, "b", 4)]
+    catalog = frame(spark, "no int, name string, size int", *entries)
     df = frame(spark, "name string", ("a",), ("b",), ("c",))
-    assert_rows(joins.lookup(df, catalog, "name", ["size"], "no"), ("a", None), ("b", 4), ("c", None))
+    fetched = joins.lookup(df, catalog, "name", ["size"], "no")
+    assert_rows(fetched, ("a", None), ("b", 4), ("c", None))
 
 
 def test_no_copy_of_a_repeated_key_survives(spark):
@@ -64,11 +74,11 @@ def test_salting_never_changes_a_join(spark, how, left_keys, right_keys):
     left = frame(spark, "l int, k string", *enumerate([*left_keys, "left only", "both"]))
     right = frame(spark, "r int, k string", *enumerate([*right_keys, "right only", "both"]))
 
-    def hot(keys, row_id):
-        return HotKeys(tuple(f"'{key}'" for key in keys if key), (row_id,))
+    def hot(keys, row_id, pieces):
+        return HotKeys({f"'{key}'": pieces + len(key) for key in keys if key}, [row_id])
 
-    left_hot = hot([*left_keys[:2], "left only", "both"], "l")
-    right_hot = hot([*right_keys[:2], "right only", "both"], "r")
+    left_hot = hot([*left_keys[:2], "left only", "both"], "l", 3)
+    right_hot = hot([*right_keys[:2], "right only", "both"], "r", 20)
     salted = salted_join(left, right, "k", how, left_hot, right_hot)
     assert_rows(salted, *left.join(right, "k", how).collect())
 
@@ -81,7 +91,7 @@ def test_a_key_is_hot_by_its_rows_or_by_its_pairs(spark):
 
     left, right = hot_join_keys(keys("'template'"), keys("NULL"))
     assert "'template'" in left and "NULL" in right
-    assert sorted(left + right) == ["'paired'", "'template'", "NULL"]
+    assert sorted([*left, *right]) == ["'paired'", "'template'", "NULL"]
 
 
 def test_folding_keeps_the_weight_of_every_row(spark):

@@ -70,7 +70,8 @@ def test_medians_are_exact(either_spark):
 
 def test_samples_are_exact_repeatable_and_even(skewed_spark):
     df = skewed_spark.range(20_042).selectExpr(
-        "id", "CASE WHEN id < 1 THEN NULL WHEN id < 21 THEN 'a' WHEN id < 42 THEN 'b' ELSE 'c' END k"
+        "id",
+        "CASE WHEN id < 1 THEN NULL WHEN id < 21 THEN 'a' WHEN id < 42 THEN 'b' ELSE 'c' END AS k",
     )
     sample = stratified_sample(df, ["k"], "id", 20).collect()
     assert Counter(row[1:] for row in sample) == {

@@ -92,7 +92,7 @@ def test_sharded_pools_stay_tight_and_repeatable(spark):
 
 
 def test_the_mix_finds_a_placement_without_waste(spark):
-    models = [Target("lean", 32.0, 256.0), Target("rich", 16.0, 1024.0), Target("big", 99.0, 9999.0)]
+    models = [Target("lean", 32, 256), Target("rich", 16, 1024), Target("big", 99, 9999)]
     pools = {"a": [(24, 56), (8, 200), (8, 512), (8, 512)] * 10}
     placed = pack_best_mix(servers(spark, pools, dedicated=False), ["pool"], ["id"], models)
     machines = placed.select("machine_no", "model_no").distinct().groupBy("model_no").count()
@@ -123,7 +123,8 @@ def test_the_mix_is_valid_and_wastes_less_than_simple_choices(spark, request, da
 
     for row in rows:
         sized = (row.cores or 0) > 0 and (row.ram_gb or 0) > 0
-        assert row.placement == ("unsized" if not sized else "placed" if cheapest(row) else "too_big")
+        expected = "unsized" if not sized else "placed" if cheapest(row) else "too_big"
+        assert row.placement == expected
         assert (row.machine_no is None) == (row.placement != "placed")
 
     placed, bought, simple = [row for row in rows if row.machine_no], 0, 0

@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -45,7 +46,7 @@ def test_reports_can_be_published_as_csv(spark, odd_dir, tmp_path):
 def test_csv_loses_nothing(spark, texts):
     rows = [(text, size, text) for text in texts + AWKWARD_TEXTS for size in (None, 0.1 + 0.2)]
     df = frame(spark, "site string, size double, remark string", *rows)
-    assert sorted(write_table(df, None, "t", "csv").collect(), key=str) == sorted(df.collect(), key=str)
+    assert Counter(write_table(df, None, "texts", "csv").collect()) == Counter(rows)
 
 
 def test_every_site_gets_a_folder_of_its_own(spark, tmp_path):

@@ -72,4 +72,5 @@ def test_spark_can_split_a_join_between_aggregations_on_its_own_key(large_spark)
         "if(id % 2 = 0, -1, id) AS k", "md5(string(id)) AS v"
     )
     attached = attach(rows, aggregate(rows, ["k"], n="count(*)"), ["k"])
-    assert "skew=true" in final_plan(aggregate(attached, ["k"], x="sum(n + length(v))").where("x < 0"))
+    regrouped = aggregate(attached, ["k"], total="sum(n + length(v))")
+    assert "skew=true" in final_plan(regrouped.where("total < 0"))

@@ -92,7 +92,7 @@ def test_a_running_stream_works_off_a_backlog_in_steps(spark, odd_dir, live_dir,
 
 def test_a_workbook_is_taken_in_once(spark, live_dir, tmp_path, monkeypatch):
     def delivery(file_id, content):
-        return {"file_id": file_id, "file_name": "vm.xlsx", "book_kind": "vm", "file_bytes": content}
+        return {"file_id": file_id, "file_name": "a.xlsx", "book_kind": "vm", "file_bytes": content}
 
     guests = workbook({"Production Servers": [["Hostname", "CPU"], ["a"], ["a"], [None, 4]]})
     hosts = workbook({"Production Hosts": [["Hostname"], ["h"]]})
@@ -111,7 +111,7 @@ def test_a_workbook_is_taken_in_once(spark, live_dir, tmp_path, monkeypatch):
     )
 
 
-def test_upserts_in_pieces_survive_a_half_written_version(spark, odd_dir, live_dir, pieces, tmp_path):
+def test_piecemeal_upserts_survive_an_unfinished_write(spark, odd_dir, live_dir, pieces, tmp_path):
     for number, piece in enumerate([*pieces, pieces[0]], start=1):
         # What a run that stopped midway leaves behind, made up for the test.
         unfinished = tmp_path / "server_ledger" / f"v{number}"
