@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -64,6 +65,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store its result unless the job does that itself, and print the first rows."""
     options = vars(_parser().parse_args(argv))
     job, output_dir = options.pop("job"), options.pop("output_dir")
+    logging.basicConfig()
+    logging.getLogger("fleetfold").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"fleetfold {job.__name__}").getOrCreate()
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, output_dir=output_dir, **options)

@@ -1,16 +1,22 @@
 """Jobs that learn from the complete records to fill in the incomplete ones."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.models import record_links, size_classes, specint, tiers
 from fleetfold.sources.sinks import write_reports
 from fleetfold.sources.tables import Estate
 
+log = logging.getLogger(__name__)
+
 
 def _with_evaluation(
     name: str, result: DataFrame, evaluation: DataFrame, output_dir: str | None
 ) -> DataFrame:
-    return write_reports({name: result, f"{name}_evaluation": evaluation}, output_dir)[name]
+    stored = write_reports({name: result, f"{name}_evaluation": evaluation}, output_dir)
+    log.info("%s on held-out rows: %s", name, stored[f"{name}_evaluation"].first().asDict())
+    return stored[name]
 
 
 def estimate_specint(

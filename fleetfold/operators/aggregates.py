@@ -135,18 +135,23 @@ def crosstab(
     return _tally(taken, rows, weight, "total", cells)
 
 
-def _rendered_length(name: str, data_type: str) -> str:
+def _longest(name: str, data_type: str) -> str:
+    """Aggregate: the length of a column's longest value as it is shown."""
+    cell = quoted(name)
     if data_type == "double":
-        return plain_length(quoted(name))
+        # Spelling a number is slow, and among whole numbers only the extremes can be the longest.
+        fractional = f"max(if({cell} = rint({cell}), NULL, {plain_length(cell)}))"
+        extremes = f"transform(array(min({cell}), max({cell})), _x -> {plain_length('_x')})"
+        return f"greatest({fractional}, array_max({extremes}))"
     if data_type.startswith("timestamp"):
-        return f"if({quoted(name)} IS NULL, NULL, {TIMESTAMP_WIDTH})"
-    return f"length(string({quoted(name)}))"
+        return f"if(count({cell}) > 0, {TIMESTAMP_WIDTH}, NULL)"
+    return f"max(length(string({cell})))"
 
 
 def profile_widths(df: DataFrame) -> DataFrame:
     """Per column, the ``width`` in characters of its longest value or its name, in one pass."""
     widths = ", ".join(
-        f"{literal(name)}, greatest(max({_rendered_length(name, data_type)}), {len(name)})"
+        f"{literal(name)}, greatest({_longest(name, data_type)}, {len(name)})"
         for name, data_type in df.dtypes
     )
     longest = aggregate(df, [], widths=f"map({widths})")

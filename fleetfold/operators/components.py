@@ -22,28 +22,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     anew in every pass, so even a long chain shrinks by a constant factor each time, and a hub
     sends one row per chunk into the shuffle.
     """
-    edges = edges.toDF("a", "b")
-    node_type = edges.dtypes[0][1]
-    levels = []
-    while True:
-        rank = f"xxhash64({len(levels)}, {{}})"
-        ranked = derive(edges, a_rank=rank.format("a"), b_rank=rank.format("b"))
-        schema = f"node {node_type}, leader {node_type}"
+    schema = "node {0}, leader {0}".format(edges.dtypes[0][1])
+    levels, is_split = [], True
+    while is_split:
+        rank = f"xxhash64({len(levels)}, {{}})".format
+        ranked = derive(edges.toDF("a", "b"), a_rank=rank("a"), b_rank=rank("b"))
         members = materialize(map_chunks(ranked, _merge_chunk, schema))
-        parents = aggregate(members, ["node"], component=f"min_by(leader, {rank.format('leader')})")
-        levels.append(parents)
-        links = attach(members, parents, ["node"], "inner").where("leader != component")
-        edges, left = materialize_counting(links.select("leader", "component").distinct())
-        if not left:
-            break
-        edges = edges.toDF("a", "b")
+        parents = aggregate(
+            members,
+            ["node"],
+            component=f"min_by(leader, {rank('leader')})",
+            shared="min(leader) != max(leader)",
+        )
+        parents, is_split = materialize_counting(parents, "shared")
+        levels.append(parents.drop("shared"))
+        links = attach(members, parents.where("shared"), ["node"], "inner")
+        edges = links.where("leader != component").select("leader", "component").distinct()
 
     labels = levels.pop()
     for parents in reversed(levels):
-        above = materialize(labels).toDF("component", "final")
-        labels = attach(parents, above, ["component"]).selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        relabelled = attach(parents, labels.toDF("component", "final"), ["component"])
+        labels = materialize(relabelled.selectExpr("node", "nvl(final, component) AS component"))
     return labels
 
 

@@ -94,14 +94,16 @@ class _Packer:
 
     def _place_shards(self, dealt: DataFrame, row_key: Sequence[str], total: int) -> DataFrame:
         """Pack each shard alone. Most are tiny, so they reach Python in bundles."""
+        # The task gets these alone; with self it would need the whole package.
+        shard, inputs, place, added = self.shard, self.inputs, self.place, self.added
 
         def place_bundle(bundle: pa.Table) -> pa.Table:
-            bundle = bundle.sort_by([(name, "ascending") for name in (*self.shard, *row_key)])
+            bundle = bundle.sort_by([(name, "ascending") for name in (*shard, *row_key)])
             numbered = bundle.append_column("_row", pa.array(np.arange(len(bundle))))
-            starts = numbered.group_by(self.shard, use_threads=False).aggregate([("_row", "min")])
-            values = np.column_stack([bundle[name].to_numpy() for name in self.inputs])
+            starts = numbered.group_by(shard, use_threads=False).aggregate([("_row", "min")])
+            values = np.column_stack([bundle[name].to_numpy() for name in inputs])
             shards = np.split(values, np.sort(starts["_row_min"].to_numpy())[1:])
-            for name, column in zip(self.added, np.vstack(list(map(self.place, shards))).T):
+            for name, column in zip(added, np.vstack(list(map(place, shards))).T):
                 bundle = bundle.append_column(name, pa.array(column))
             return bundle
 

@@ -23,7 +23,7 @@ from fleetfold.sources.schemas import (
 from fleetfold.sources.sinks import write_reports, write_table
 from fleetfold.sources.tables import Estate, table_path
 from fleetfold.sources.xlsx import decode_workbooks
-from fleetfold.workspace import hadoop_path, materialize, output_folder
+from fleetfold.workspace import materialize, output_folder, path_exists
 
 # The tables that each kind of workbook supplies, with their sheets. None is the first tab.
 BOOKS = {
@@ -41,8 +41,7 @@ SHEET_ROW_BITS = 21
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``workbooks`` table of a folder or, if it has none, the .xlsx files in and below it."""
-    file_system, table = hadoop_path(spark, table_path(data_dir, "workbooks"))
-    if file_system.exists(table):
+    if path_exists(spark, table_path(data_dir, "workbooks")):
         return Estate.load(spark, data_dir)["workbooks"]
     return workbooks.workbook_folder(spark, data_dir, BOOKS)
 

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from fleetfold.functions.numbers import positive
 from fleetfold.functions.sql import first_match, literal
-from fleetfold.functions.text import folded, folded_or_null, short_name
+from fleetfold.functions.text import folded, short_name
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.components import connected_components
@@ -142,15 +141,16 @@ def _position_of_table(tables: tuple[str, ...]) -> str:
 def golden_server_records(estate: Estate) -> DataFrame:
     """One record per listed server, each value from the most trusted, latest row that has one."""
     fields = (*GOLDEN_TEXTS, *GOLDEN_SIZES)
-    usable = derive(
+    records = derive(
         named_records(estate, TRUST_ORDER, fields),
-        **{name: folded_or_null(name) for name in GOLDEN_TEXTS},
-        **{name: positive(name) for name in GOLDEN_SIZES},
         trust=f"struct(-{_position_of_table(TRUST_ORDER)}, row_id)",
     )
-    best = {name: f"max_by({name}, if({name} IS NULL, NULL, trust))" for name in fields}
+    best = {
+        **{n: folded(f"max_by({n}, if(trim({n}) != '', trust, NULL))") for n in GOLDEN_TEXTS},
+        **{n: f"max_by({n}, if({n} > 0, trust, NULL))" for n in GOLDEN_SIZES},
+    }
     golden = aggregate(
-        usable, ["short_name"], **best, record_count="count(*)", listed=_is_in("server_list")
+        records, ["short_name"], **best, record_count="count(*)", listed=_is_in("server_list")
     )
     return golden.where("listed").drop("listed")
 
@@ -181,20 +181,28 @@ def resolve_server_identities(estate: Estate) -> DataFrame:
         "'n' || short_name AS name",
         "coalesce('s' || serial_number, concat_ws(' ', 'r', table_name, row_id)) AS serial",
     )
-    # A serial number is replaced by the first name that carries it. Most carry one name only, so
-    # few edges remain.
+    # Each row is anchored to the first name that carries its serial number. Most serials have one
+    # name only, so most anchors are whole machines already. No identifier is on many rows, which
+    # keeps these windows small.
     rows = derive(rows, anchor="coalesce(min(name) OVER (PARTITION BY serial), serial)")
-    rows = materialize(rows.drop("serial"))
-    components = connected_components(rows.where("name != anchor").select("name", "anchor"))
-    labelled = attach(rows, materialize(components).toDF("anchor", "component"), ["anchor"])
-    labelled = labelled.selectExpr("table_name", "row_id", "coalesce(component, anchor) AS machine")
+    anchored = derive(
+        rows.drop("serial"),
+        first="min(struct(table_name, row_id)) OVER (PARTITION BY anchor)",
+        size="count(*) OVER (PARTITION BY anchor)",
+    )
+    rows = materialize(anchored)
+    links = rows.where("name != anchor").select("name", "anchor")
+    components = connected_components(links).toDF("anchor", "component")
     machines = aggregate(
-        labelled, ["machine"], first="min(struct(table_name, row_id))", record_count="count(*)"
+        rows.join(components, "anchor"),
+        ["component"],
+        chained="struct(min(first) AS first, count(*) AS size)",
     )
-    return attach(labelled, machines, ["machine"], "inner").selectExpr(
+    chains = materialize(attach(components, machines, ["component"]))
+    return rows.join(chains, "anchor", "left").selectExpr(
         "table_name",
         "row_id",
-        "first.table_name AS machine_table",
-        "first.row_id AS machine_row",
-        "record_count",
+        "coalesce(chained.first, first).table_name AS machine_table",
+        "coalesce(chained.first, first).row_id AS machine_row",
+        "coalesce(chained.size, size) AS record_count",
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fleetfold.functions.numbers import positive, sum_or_zero
+from fleetfold.functions.numbers import positive
 from fleetfold.functions.sql import literal, quoted
 from fleetfold.functions.text import folded_or_blank, folded_or_null
 from fleetfold.operators.aggregates import aggregate
@@ -105,7 +105,7 @@ def frequent_identifiers(inventory: DataFrame) -> DataFrame:
     sketches = aggregate(
         values.where("identifier IS NOT NULL"),
         ["column_name"],
-        filled=sum_or_zero("1"),
+        filled="count(*)",
         top=f"approx_top_k(identifier, {FREQUENT_ONE_IN}, {FREQUENT_COUNTERS})",
     )
     top = sketches.selectExpr("*", "inline(top) AS (identifier, count_estimate)")

@@ -1,17 +1,19 @@
 """Writing results.
 
 Every dataset gets a folder of its own, named by the job, inside the output folder. A rerun replaces
-that dataset, whole or half-written, and touches nothing beside it.
+that dataset, whole or half-written. A folder that anything else has made is never written to.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.functions.sql import quoted
 from fleetfold.operators.columns import derive
-from fleetfold.workspace import concurrently, output_folder
+from fleetfold.workspace import concurrently, hadoop_path, output_folder, path_exists
 
+# The subfolder of an output folder that lists the datasets written there.
+CLAIMS = "_fleetfold"
 # A CSV file with line breaks in its cells is read by one task, so files are kept short.
 CSV_ROWS_PER_FILE = 500_000
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -28,7 +30,18 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": "true"}}
 
 
-def _round_trip(df: DataFrame, path: str, format: str, folder: str | None = None) -> DataFrame:
+def _claim(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The path for a dataset, provided that it is free or holds an earlier run of that dataset."""
+    folder = output_folder(spark, output_dir)
+    file_system, claim = hadoop_path(spark, f"{folder}/{CLAIMS}/{name}")
+    if not file_system.exists(claim):
+        if path_exists(spark, f"{folder}/{name}"):
+            raise FileExistsError(f"{folder}/{name} is not an earlier output, so it is left alone")
+        file_system.mkdirs(claim)
+    return f"{folder}/{name}"
+
+
+def _store(df: DataFrame, path: str, format: str, folder: str | None = None) -> DataFrame:
     if format not in WRITE_OPTIONS:
         raise ValueError(f"The format must be one of {', '.join(WRITE_OPTIONS)}, not {format!r}")
     df.write.save(path, format, "overwrite", folder, **WRITE_OPTIONS[format])
@@ -41,7 +54,7 @@ def write_table(
     df: DataFrame, output_dir: str | None, name: str, format: str = "parquet"
 ) -> DataFrame:
     """Store one dataset as ``<output_dir>/<name>`` and return it as read back from there."""
-    return _round_trip(df, f"{output_folder(df.sparkSession, output_dir)}/{name}", format)
+    return _store(df, _claim(df.sparkSession, output_dir, name), format)
 
 
 def write_reports(
@@ -65,5 +78,5 @@ def write_csv_by(df: DataFrame, col: str, output_dir: str | None, name: str) ->
     """
     plain = f"left(regexp_replace(lower({quoted(col)}), '[^a-z0-9]+', '-'), 40)"
     foldered = derive(df, folder=f"{plain} || '-' || left(sha2({quoted(col)}, 256), 20)")
-    path = f"{output_folder(df.sparkSession, output_dir)}/{name}"
-    return _round_trip(foldered.hint("rebalance", "folder"), path, "csv", "folder").drop("folder")
+    path = _claim(df.sparkSession, output_dir, name)
+    return _store(foldered.hint("rebalance", "folder"), path, "csv", "folder").drop("folder")

@@ -16,6 +16,7 @@ from fleetfold.operators.joins import anti_join
 from fleetfold.sources.schemas import TABLES, ddl
 from fleetfold.sources.tables import conform
 from fleetfold.sources.versions import VersionedTable
+from fleetfold.workspace import path_exists
 
 # Input per micro-batch, so that a backlog is worked off in steps that each survive a failure.
 BYTES_PER_BATCH = 64 * 2**30
@@ -25,6 +26,8 @@ def read_feed(
     spark: SparkSession, path: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A Parquet file, or a growing folder of them, as a stream with a table's declared schema."""
+    if not path_exists(spark, str(path)):
+        raise FileNotFoundError(f"There is no feed at {path}")
     # A pattern that matches just this path lets the source take a single file as well as a folder.
     parent, _, name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path).rstrip("/")).rpartition("/")
     reader = spark.readStream.schema(ddl(TABLES[table]))

@@ -41,6 +41,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path of any scheme."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
 @cache
 def _scratch_folder(spark: SparkSession, parent: str) -> str:
     """A folder that this session makes for itself, and that goes when the application ends."""

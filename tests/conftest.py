@@ -1,5 +1,6 @@
 import os
 import sys
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -22,16 +23,18 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -11,7 +11,7 @@ from fleetfold import cli, workspace
 from fleetfold.jobs import planning
 from fleetfold.plans.reports import CROSSTABS
 from fleetfold.policy import policy_from_json
-from fleetfold.sources.sinks import write_csv_by, write_table
+from fleetfold.sources.sinks import CLAIMS, write_csv_by, write_table
 from tests.support import assert_matches_sql, assert_rows, frame, write_estate
 
 AWKWARD_TEXTS = [
@@ -27,7 +27,8 @@ def test_publishing_again_replaces_half_written_output(spark, odd_dir, tmp_path)
     (tmp_path / "notes.txt").write_text("not ours")
     assert_rows(planning.publish_reports(spark, odd_dir, tmp_path), *first)
 
-    assert {path.name for path in tmp_path.iterdir()} == {"notes.txt", *(row[0] for row in first)}
+    names = {path.name for path in tmp_path.iterdir()}
+    assert names == {"notes.txt", CLAIMS, *(row.report for row in first)}
     stated = {name: name for name in ("target_counts", "consolidation_plan", *CROSSTABS)}
     stated |= {"servers": "server_report", "targets": "standard_targets"}
     for dataset, name in stated.items():
@@ -36,6 +37,15 @@ def test_publishing_again_replaces_half_written_output(spark, odd_dir, tmp_path)
     assert rule in pq.read_table(tmp_path / "rules").to_pylist()
 
 
+def test_a_folder_that_is_not_an_earlier_output_is_left_alone(spark, tmp_path):
+    (tmp_path / "vm").mkdir()
+    (tmp_path / "vm" / "hosts.xlsx").write_text("someone's only copy")
+    for _ in range(2):
+        with pytest.raises(FileExistsError, match="left alone"):
+            write_table(spark.range(1), tmp_path, "vm")
+    assert (tmp_path / "vm" / "hosts.xlsx").exists()
+
+
 def test_reports_can_be_published_as_csv(spark, odd_dir, tmp_path):
     totals = planning.publish_reports(spark, odd_dir, tmp_path, format="csv")
     assert_matches_sql(totals.toArrow(), "publish_reports", odd_dir)

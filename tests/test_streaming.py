@@ -90,6 +90,11 @@ def test_a_running_stream_works_off_a_backlog_in_steps(spark, odd_dir, live_dir,
     assert_matches_sql(activity.result().toArrow(), "stream_edit_activity", odd_dir)
 
 
+def test_a_missing_feed_is_an_error_not_an_empty_result(spark, live_dir):
+    with pytest.raises(FileNotFoundError, match="server_edits"):
+        streams.stream_edit_activity(spark, live_dir)
+
+
 def test_a_workbook_is_taken_in_once(spark, live_dir, tmp_path, monkeypatch):
     def delivery(file_id, content):
         return {"file_id": file_id, "file_name": "a.xlsx", "book_kind": "vm", "file_bytes": content}

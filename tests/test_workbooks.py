@@ -132,7 +132,7 @@ def test_a_folder_of_files_becomes_a_plan(spark, tmp_path):
         (tmp_path / "in" / name).write_bytes(content)
     plan = ("North", "", "Many", "DL360-10-low", 56.0, 2, 2)
     assert_rows(workbooks.plan_from_workbooks(spark, tmp_path / "in", tmp_path / "out"), plan)
-    assert len(list((tmp_path / "out").iterdir())) == 10
+    assert len(list((tmp_path / "out").glob("[a-z]*"))) == 10
     quarantine = pq.read_table(tmp_path / "out/imported/quarantine")["status"].to_pylist()
     assert sorted(quarantine) == ["no_sheet", "unknown_kind", "unreadable", "unreadable"]
     assert_rows(planning.consolidation_plan(spark, tmp_path / "out/imported"), plan)
