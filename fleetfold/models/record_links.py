@@ -68,16 +68,16 @@ def _unnamed_elsewhere(estate: Estate) -> DataFrame:
 
 
 def _similar_names(records: DataFrame) -> DataFrame:
-    """The latest rows of names that differ by a slip, or by an ending such as '-old'."""
-    named = records.dropna(subset="short_name")
-    names = materialize(aggregate(named, ["is_listed", "short_name"], latest="max(row_id)"))
-    listed = names.where("is_listed").drop("is_listed").toDF("list_name", "list_row")
+    """The rows whose names differ by a slip, or by an ending such as '-old'."""
+    named = records.dropna(subset="short_name").select("is_listed", "short_name", "row_id")
+    listed = named.where("is_listed").drop("is_listed").toDF("list_name", "list_row")
     inventoried = (
-        names.where("NOT is_listed").drop("is_listed").toDF("inventory_name", "inventory_row")
+        named.where("NOT is_listed").drop("is_listed").toDF("inventory_name", "inventory_row")
     )
+    names = listed.select("list_name").distinct(), inventoried.select("inventory_name").distinct()
     stem = "regexp_replace({}, '[-_ ][^-_ ]*$', '')"
     pairs = union_by_name(
-        one_edit_pairs(listed.select("list_name"), inventoried.select("inventory_name"), True),
+        one_edit_pairs(*names, swaps=True),
         listed.selectExpr("list_name", f"{stem.format('list_name')} AS inventory_name"),
         inventoried.selectExpr("inventory_name", f"{stem.format('inventory_name')} AS list_name"),
     )

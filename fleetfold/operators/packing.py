@@ -26,8 +26,10 @@ ship_by_value(__name__)
 
 ROWS_PER_SHARD = 20_000
 BUNDLES_PER_TASK = 4
-# Sizes are packed as whole numbers of this unit, so that ten times 4.8 cores are exactly 48.
-UNIT = 1e-6
+# Sizes are packed as whole numbers of this many bits, so that no rounding error builds up.
+SIZE_BITS = 52
+# The share of a machine allowed for inexact doubles, so that ten times 4.8 cores fit in 48.
+TOLERANCE = 1e-13
 
 
 def pack_first_fit(
@@ -40,7 +42,8 @@ def pack_first_fit(
     """
 
     def place(shard: np.ndarray) -> np.ndarray:
-        return _first_fit(_units(shard[:, :2]), _units(shard[0, 2:]))[:, None]
+        sizes, capacities = _in_units(shard[:, :2], shard[:1, 2:])
+        return _first_fit(sizes, capacities[0])[:, None]
 
     inputs = ["cores", "ram_gb", "target_cores", "target_memory_gb"]
     return _Packer(pool, inputs, place, ["machine_no"], rows_per_shard).pack(df, row_key)
@@ -58,10 +61,11 @@ def pack_best_mix(
     Rows have positive ``cores`` and ``ram_gb`` that some model holds, and ``dedicated``, which asks
     for a machine alone. Cores and memory are weighed in the proportion that the models have.
     """
-    capacities = _units(np.array([(model.cores, model.memory_gb) for model in models]))
+    offered = np.array([(model.cores, model.memory_gb) for model in models], float)
 
     def place(shard: np.ndarray) -> np.ndarray:
-        return np.column_stack(_best_mix(_units(shard[:, :2]), shard[:, 2] > 0, capacities))
+        sizes, capacities = _in_units(shard[:, :2], offered)
+        return np.column_stack(_best_mix(sizes, shard[:, 2] > 0, capacities))
 
     inputs, added = ["cores", "ram_gb", "dedicated"], ["machine_no", "model_no"]
     return _Packer(pool, inputs, place, added, rows_per_shard).pack(df, row_key)
@@ -119,7 +123,8 @@ class _Packer:
     def _join_shards(self, placed: DataFrame) -> DataFrame:
         """Pack the loads of the shards' last machines like servers, and renumber each pool."""
         load = {name: f"max({name})" for name in self.inputs}
-        load |= {name: f"double({exact_sum(name)})" for name in ("cores", "ram_gb")}
+        # Rounding down keeps the load of a full machine from outgrowing that machine.
+        load |= {name: f"double({exact_sum(f'floor({name}, 12)')})" for name in ("cores", "ram_gb")}
         machines = aggregate(placed.dropna(subset="_shard"), [*self.shard, "machine_no"], **load)
         tails = keep_last(machines, self.shard, ["machine_no"]).selectExpr(
             *self.pool, *self.inputs, "_shard AS _tail", "machine_no - 1 AS _kept"
@@ -140,8 +145,11 @@ class _Packer:
         return derive(joined, **final).drop("_shard", "_kept", "_shift", "_moved")
 
 
-def _units(amounts: np.ndarray) -> np.ndarray:
-    return np.maximum(np.ceil((amounts / UNIT).round(3)), 1).astype(np.int64)
+def _in_units(sizes: np.ndarray, capacities: np.ndarray) -> list[np.ndarray]:
+    """Sizes and capacities as integers on one scale."""
+    scale = 2.0 ** (SIZE_BITS - np.frexp(capacities.max(axis=0))[1])
+    roomy = capacities * (1 + TOLERANCE)
+    return [np.maximum(amounts * scale, 1).astype(np.int64) for amounts in (sizes, roomy)]
 
 
 def _kinds(rows: np.ndarray, priority: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,7 +184,7 @@ def _best_mix(
     The largest server left starts a machine of every model that holds it, and each is filled with
     the servers that best match its free room. The fullest load is repeated while servers last.
     """
-    worth = 1 / capacities.sum(axis=0)
+    worth = 1 / capacities.sum(axis=0, dtype=float)
     order, next_row, left = _kinds(np.column_stack([sizes, dedicated]), sizes @ worth)
     kinds, shareable = sizes[order[next_row]], ~dedicated[order[next_row]]
     machine_no, model_no = np.empty((2, len(sizes)), np.int64)

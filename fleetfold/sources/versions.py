@@ -14,7 +14,8 @@ class VersionedTable:
     """A folder of Parquet datasets, ``v<number>``, that are snapshots of a table or parts of it.
 
     A version counts once Spark has marked its write as finished. Writing a number again replaces
-    that version, so a step that is repeated after a failure neither loses nor doubles rows.
+    that version, so a step that is repeated after a failure neither loses nor doubles rows. A table
+    has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):

@@ -80,6 +80,7 @@ def test_sharded_pools_stay_tight_and_repeatable(spark):
         "all different": [(chance.uniform(1, 30), chance.uniform(1, 500)) for _ in range(2_500)],
         None: [(40, 60)] * 1_000 + [(8, 700)] * 1_000,
         "tenths": [(4.8, 1)] * 100,
+        "sevenths": [(48 / 7, 1)] * 5_600,
         "tiny": [(0.001, 0.001)] * 4_000,
     }
     df = servers(spark, pools, target_cores=48.0, target_memory_gb=768.0)
