@@ -28,9 +28,9 @@ PIECES_PER_PARTITION = 4
 class HotKeys(NamedTuple):
     """The hot keys of one side of a join.
 
-    ``pieces`` maps SQL constants, each of which occurs on that side, to the number of pieces for
-    their rows. ``spread_by`` names the columns that tell rows apart; hashing them sends the rows of
-    a retried task to the same pieces again.
+    ``pieces`` maps SQL constants to the number of pieces for their rows. If the join keeps the
+    other side's unmatched rows, each constant must occur on this side. ``spread_by`` names the
+    columns that tell rows apart; hashing them sends a retried task's rows to the same pieces.
     """
 
     pieces: Mapping[str, int]

@@ -249,7 +249,14 @@ class Fleet:
         inputs = ["row_id", *_input_columns(self.inventory, columns, rules)]
         named = pick(cleaning.filter_text_cells(self.inventory, "hostname"), inputs)
         latest = keep_last(named, ["hostname"], ["row_id"])
-        return replace(self, inventory=union_by_name(self.inventory.limit(0), latest))
+        # No name is hot in the inventory any more, but the list may hold as many rows of it.
+        listed, inventoried = self.hot
+        return replace(
+            self,
+            inventory=union_by_name(self.inventory.limit(0), latest),
+            hot_listed={**inventoried.pieces, **listed.pieces},
+            hot_inventoried={},
+        )
 
 
 def _input_columns(source: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> list[str]:
