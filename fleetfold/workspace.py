@@ -1,11 +1,12 @@
 """The shared folder in which jobs keep what must outlive an executor."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+LOCAL_FOLDER_VARIABLE = "FLEETFOLD_LOCAL_DIR"
+
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary one."""
+    """The session's checkpoint folder, which a cluster must name.
+
+    A local session without one uses the folder in ``FLEETFOLD_LOCAL_DIR``, or else its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+    if not folder:
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetfold-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -57,16 +63,29 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for files that need not outlive the application."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and return that table.
 
     This cuts lineage in a way that survives lost executors. Spark also learns the true size of the
     rows, so it broadcasts them in later joins if, and only if, they are small.
     """
-    spark = df.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _scratch_tables[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        file_system, path = hadoop_path(table.sparkSession, _scratch_tables.pop(table))
+        file_system.delete(path, True)
 
 
 def materialize_counting(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

@@ -75,7 +75,8 @@ def session_without_shared_folder(master):
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
+def test_a_cluster_must_name_its_shared_folder(master, monkeypatch):
+    monkeypatch.setenv(workspace.LOCAL_FOLDER_VARIABLE, "/only/on/this/machine")
     session = session_without_shared_folder(master)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session)
@@ -83,9 +84,23 @@ def test_a_cluster_must_name_its_shared_folder(master):
     assert workspace.shared_folder(session) == "hdfs:///shared"
 
 
-def test_a_local_session_gets_one_shared_folder():
+def test_a_local_session_uses_the_folder_that_its_caller_names(monkeypatch):
     session = session_without_shared_folder("local[2]")
-    assert workspace.shared_folder(session) == workspace.shared_folder(session)
+    session.conf["spark.sql.warehouse.dir"] = "/warehouse"
+    monkeypatch.delenv(workspace.LOCAL_FOLDER_VARIABLE, raising=False)
+    assert workspace.shared_folder(session) == "/warehouse"
+    monkeypatch.setenv(workspace.LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert workspace.shared_folder(session) == "/scratch"
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    stored = workspace.materialize(spark.range(5))
+    files = stored.inputFiles()
+    workspace.release(stored)
+    assert not any(workspace.path_exists(spark, file) for file in files)
+    spark.range(5).write.parquet(f"{tmp_path}/own")
+    with pytest.raises(KeyError):
+        workspace.release(spark.read.parquet(f"{tmp_path}/own"))
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
