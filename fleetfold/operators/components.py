@@ -53,13 +53,16 @@ def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[codes] = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
-    a, b = np.argsort(by_rank)[codes].reshape(2, -1)
+    leader = lowest_connected(*np.argsort(by_rank)[codes].reshape(2, -1), np.arange(len(by_rank)))
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
+
 
-    leader = np.arange(len(by_rank))
-    while (a != b).any():
+def lowest_connected(a: np.ndarray, b: np.ndarray, leader: np.ndarray) -> np.ndarray:
+    """The lowest node in each node's group, once the edges a-b have joined the given groups."""
+    leader = leader.copy()
+    while ((a := leader[a]) != (b := leader[b])).any():
         np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(leader, further := leader[leader]):
             leader = further
-        a, b = leader[a], leader[b]
-    nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
+    return leader
