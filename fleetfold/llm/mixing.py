@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 # A tokenizer-free estimate of a text's length in tokens.
 BYTES_PER_TOKEN = 4
-# The default budget asks no domain or source for more than this share of what it can give.
+# Default weights ask no domain or source for more than this share of what it can give.
 HEADROOM = 0.8
 
 
@@ -35,10 +35,10 @@ class Targets(NamedTuple):
 
     ``domains`` and ``sources`` map names to weights, and what they do not name gets weight 0. Left
     out, the weights are the present token shares to the power ``exponent``, which lifts the small
-    ones. The ``max_sources`` largest sources then have a weight each, and all others share one.
+    ones as far as ``max_rate`` lets them go. The ``max_sources`` largest sources then have a weight
+    each, and all others share one.
 
-    Without a budget of ``tokens``, the mix is as large as the corpus, or smaller if the scarcest
-    domain or source would otherwise need a rate close to ``max_rate``.
+    Without a budget of ``tokens``, the mean rate is 1, or half of ``max_rate`` if that is less.
     """
 
     domains: Mapping[str, float] | None = None
@@ -135,23 +135,23 @@ def _descend(
     supply = gram[:, len(domains) :].sum(axis=1)
     if not supply.any():
         return []
-    shares = np.concatenate(
+    by_domain, by_source = np.split(supply, [len(domains)])
+    budget = targets.tokens or by_source.sum() * min(1, targets.max_rate / 2)
+    wanted = np.concatenate(
         [
-            _shares(domains, supply[: len(domains)], targets.domains, targets.exponent),
-            _shares(sources, supply[len(domains) :], targets.sources, targets.exponent),
+            _wanted_tokens(domains, by_domain, targets.domains, budget, targets),
+            _wanted_tokens(sources, by_source, targets.sources, budget, targets),
         ]
     )
-    affordable = HEADROOM * targets.max_rate * (supply[shares > 0] / shares[shares > 0]).min()
-    budget = min(supply.sum() / 2, affordable) if targets.tokens is None else targets.tokens
 
     whitening = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
-    steps, gaps = [], budget * shares
+    steps, gaps = [], wanted
     while np.abs(gaps).max() > tolerance * budget and len(steps) < max_steps:
         # Rounding hides the order in which Spark happened to add up the sums.
         steps.append((whitening @ gaps).round(9).tolist())
         rated = derive(rows, mass=f"n_tokens * {_rate_after(steps, targets.max_rate)}")
         expected = _sums_by_source(rated, len(sources), _domain_masses("mass", len(domains)))
-        before, gaps = gaps, budget * shares - np.concatenate([expected.sum(0), expected.sum(1)])
+        before, gaps = gaps, wanted - np.concatenate([expected.sum(0), expected.sum(1)])
         if np.abs(gaps - before).max() < tolerance * budget / max_steps:
             break
     if np.abs(gaps).max() > tolerance * budget:
@@ -169,21 +169,27 @@ def _rate_after(steps: Sequence[Sequence[float]], max_rate: float) -> str:
     return f"aggregate({constant(steps, 'array<array<double>>')}, 0D, (_rate, _step) -> {projected})"
 
 
-def _shares(
+def _wanted_tokens(
     names: Sequence[str | None],
     supply: np.ndarray,
     weights: Mapping[str, float] | None,
-    exponent: float,
+    budget: float,
+    targets: Targets,
 ) -> np.ndarray:
-    """Target shares that add up to 1 over the names that have any tokens."""
+    """The budget, divided among the names that have any tokens."""
     if weights is None:
-        weights = dict(zip(names, supply**exponent))
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Target weights must be finite and not negative")
-    wanted = np.array([weights.get(name, 0) for name in names]) * (supply > 0)
-    if not wanted.any():
-        raise ValueError(f"No document belongs to any of {sorted(weights)}")
-    return wanted / wanted.sum()
+        shares, most = supply**targets.exponent, HEADROOM * targets.max_rate * supply
+    else:
+        shares, most = np.array([weights.get(name, 0.0) for name in names]), supply + math.inf
+    shares = shares * (supply > 0)
+    if not (np.isfinite(shares).all() and shares.min() >= 0 and shares.any()):
+        raise ValueError("Weights must not be negative, and one that has documents must be positive")
+    # What the scarcest names cannot give is spread over the others.
+    wanted, waiting = np.zeros(len(names)), np.flatnonzero(shares)
+    for name in waiting[np.argsort(most[waiting] / shares[waiting])]:
+        wanted[name] = min(most[name], (budget - wanted.sum()) * shares[name] / shares.sum())
+        shares[name] = 0
+    return wanted
 
 
 def _gram_matrix(rows: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
