@@ -72,7 +72,7 @@ def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` documents with their ``label``, from a table of (doc_id, label).
+    """At most ``max_rows`` distinct pairs of ``text`` and ``label``, given (doc_id, label) rows.
 
     Null ids and labels are left out, as are ids with conflicting labels. Of several texts under one
     id, one is taken.
@@ -82,4 +82,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     present = semi_join(agreed.where("label = other"), docs, ["doc_id"])
     chosen = hash_sample(present.drop("other"), "doc_id", max_rows)
     rows = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    return aggregate(rows, ["doc_id", "label"], text="min(text)")
+    pairs = aggregate(rows, ["doc_id", "label"], text="min(text)").select("text", "label")
+    # Learning costs far more than reading, so even a small sample is spread over all cores.
+    return pairs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()

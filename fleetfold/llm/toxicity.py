@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from fnmatch import fnmatchcase
 from itertools import groupby
 
 import numpy as np
@@ -30,11 +31,13 @@ TOKEN = rf'{WORD}|[,:"“”]'
 # A clause ends at a stop or a line break, but runs on through a quotation.
 CLAUSE = r'(?:[^.!?;\n"“]++|"[^"\n]*+"|“[^“”\n]*+”|["“])++'
 
-STEM_LENGTHS = (4, 5, 6)
-# A learned insult is seen in this many toxic texts, with at most one clean text for so many of them.
-MIN_TOXIC_TEXTS, TOXIC_PER_CLEAN_TEXT = 2, 20
+STEM_LENGTHS = (4, 5, 6, 7)
+# A learned insult stands in this many toxic texts, and is this many times rarer in clean ones.
+MIN_TOXIC_TEXTS, MIN_LIFT = 3, 20
+# The log-likelihood ratio that hardly any of a million terms reaches by chance.
+MIN_SURPRISE = 14
 # A toxic text with this many known insults needs no further ones to explain its label.
-INSULTS_TO_EXPLAIN = 3
+INSULTS_TO_EXPLAIN = 2
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,8 @@ class ToxicityModel:
             is_kind.append((has_stem, Kind.INSULT.value))
         kind = first_match(is_kind, str(Kind.OTHER.value))
         kinds = f"transform(regexp_extract_all(_clause, {literal(TOKEN)}, 0), _token -> {kind})"
-        weighed = f"struct(trim(_clause) AS clause, {path_weight(GRAMMAR, ALPHABET, kinds)} AS weight)"
+        weight = path_weight(GRAMMAR, ALPHABET, kinds)
+        weighed = f"struct(trim(_clause) AS clause, {weight} AS weight)"
         # Only a path through an insult or a verb of harm has any weight.
         abusive = [*self.words.get(Kind.INSULT, ()), *self.words.get(Kind.HARM, ())]
         trigger = literal(_any_of([*abusive, *self.insult_stems]))
@@ -75,7 +79,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text has no clauses and gets the score of a clean one.
     """
-    return unboxed(_scored(boxed(docs), model), {"toxicity": "toxicity", "toxic_clauses": "clauses"})
+    scored = _scored(boxed(docs), model)
+    return unboxed(scored, {"toxicity": "toxicity", "toxic_clauses": "clauses"})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -95,13 +100,13 @@ def fit_toxicity(
     The ``max_candidates`` most frequent words and stems that clean texts hardly use compete to be
     insults. Without labelled rows, the base model is returned as it is.
     """
-    sample = materialize(labelled_sample(docs, labels, max_rows).select("text", "label").distinct())
+    sample = materialize(labelled_sample(docs, labels, max_rows))
     terms = _learn_insults(sample, base, max_candidates)
     insults = [*base.words.get(Kind.INSULT, ()), *(term for term in terms if term[-1] != "*")]
     stems = [*base.insult_stems, *(term[:-1] for term in terms if term[-1] == "*")]
     model = replace(base, words={**base.words, Kind.INSULT: insults}, insult_stems=stems)
 
-    examples = _scored(sample, model).select("features", "label").collect()
+    examples = sorted(_scored(sample, model).select("features", "label").collect())
     release(sample)
     if not examples:
         return base
@@ -139,34 +144,58 @@ def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _learn_insults(sample: DataFrame, base: ToxicityModel, max_candidates: int) -> list[str]:
-    """Words, and stems ending in ``*``, chosen greedily until they explain the toxic texts.
+    """The candidates that are widespread, or that explain toxic texts which no earlier one does.
 
-    The rare words of a toxic text with many near copies look like insults by their counts. They
-    are not chosen, because the true insults in that text have explained it first.
+    By their counts, the rare words of a toxic text with many near copies look like insults too. But
+    its true insults explain that text first, and a copied word mostly has the same neighbours.
     """
-    words = f"explode(regexp_extract_all({_folded('text')}, {literal(WORD)}, 0)) AS word"
-    stems = ", ".join(f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS)
-    uses = sample.selectExpr("xxhash64(text) AS text", "label", words)
-    uses = uses.selectExpr("text", "label", f"explode(array(word, {stems})) AS term").dropna()
-    toxic = aggregate(uses.where("label = 1"), ["term", "text"], uses="count(*)")
-    toxic = aggregate(toxic, ["term"], uses="map_from_entries(collect_list(struct(text, uses)))")
-    clean = aggregate(uses.where("label = 0"), ["term"], clean_uses="count(*)")
-    is_known = one_of("term", map(literal, base.words.get(Kind.INSULT, ())))
-    needed = f"greatest({MIN_TOXIC_TEXTS}, {TOXIC_PER_CLEAN_TEXT} * clean_uses)"
-    candidates = (
-        derive(toxic.join(clean, "term", "left"), known=is_known)
-        .where(f"known OR size(uses) >= {needed}")
-        .orderBy(F.desc("known"), F.size("uses").desc(), F.length("term"), "term")
-        .take(max_candidates)
-    )
-
     explained, chosen = Counter(), []
-    for candidate in candidates:
-        news = [
-            text for text in candidate.uses if explained[text] < INSULTS_TO_EXPLAIN
-        ]
-        is_covered = candidate.term.startswith(tuple(t[:-1] for t in chosen if t[-1] == "*"))
-        if candidate.known or (len(news) >= MIN_TOXIC_TEXTS and not is_covered):
-            explained.update(candidate.uses)
-            chosen += [] if candidate.known else [candidate.term]
+    for term, uses, contexts, is_known in _candidates(sample, base).take(max_candidates):
+        unexplained = sum(explained[text] < INSULTS_TO_EXPLAIN for text in uses)
+        is_wanted = 2 * max(contexts, unexplained) >= len(uses)
+        overlaps = any(fnmatchcase(term, other) or fnmatchcase(other, term) for other in chosen)
+        if is_known or (is_wanted and not overlaps):
+            explained.update(uses)
+            chosen += [] if is_known else [term]
     return chosen
+
+
+def _candidates(sample: DataFrame, base: ToxicityModel) -> DataFrame:
+    """The known insults, then the words and stems (ending in ``*``) that mark toxic texts.
+
+    Each ``term`` has its ``uses`` per toxic text and its number of distinct ``contexts`` there.
+    """
+    known = [literal(word) for word in base.words.get(Kind.INSULT, ())]
+    texts = derive(sample, words=f"regexp_extract_all({_folded('text')}, {literal(WORD)}, 0)")
+    neighbours = "arrays_zip(words, array_prepend(words, ''), slice(words, 2, size(words)))"
+    words = derive(texts, text="xxhash64(text)").selectExpr(
+        "text", "label", f"inline({neighbours}) AS (word, before, after)"
+    )
+    stems = [f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS]
+    terms = f"if({one_of('word', known)}, array(word), array(word, {', '.join(stems)}))"
+    uses = words.where("word != before").selectExpr("*", f"explode({terms}) AS term")
+    uses = uses.where("term IS NOT NULL")
+
+    in_text = {"uses": "count(*)", "contexts": "collect_set(hash(before, after))"}
+    toxic = aggregate(
+        aggregate(uses.where("label = 1"), ["term", "text"], **in_text),
+        ["term"],
+        uses="map_from_entries(collect_list(struct(text, uses)))",
+        contexts="size(array_distinct(flatten(collect_list(contexts))))",
+    ).where(f"size(uses) >= {MIN_TOXIC_TEXTS}")
+    clean = aggregate(uses.where("label = 0"), ["term"], clean="count(*)")
+
+    size = "(coalesce(sum(length(text)) FILTER (WHERE label = {}), 0) + 1)".format
+    odds = literal(sample.selectExpr(f"{size(1)} / {size(0)}").first()[0])
+    expected_clean = f"(contexts + clean) / (1 + {odds})"
+    surprise = (
+        f"contexts * ln(contexts / ({odds} * {expected_clean})) "
+        f"+ coalesce(clean * ln(clean / ({expected_clean})), 0)"
+    )
+    is_marked = f"contexts >= {MIN_LIFT} * {odds} * clean AND {surprise} >= {MIN_SURPRISE}"
+    return (
+        derive(toxic.join(clean, "term", "left").na.fill(0), is_known=one_of("term", known))
+        .where(f"is_known OR {is_marked}")
+        .orderBy(F.desc("is_known"), F.expr(surprise).desc(), F.length("term").desc(), "term")
+        .drop("clean")
+    )
