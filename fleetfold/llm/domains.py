@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fleetfold.functions.sql import literal
 from fleetfold.llm.corpus import labelled_sample
 from fleetfold.llm.expressions import constant, let, split_words
 from fleetfold.operators.aggregates import aggregate
@@ -28,12 +27,14 @@ class DomainClassifier(NamedTuple):
     def posteriors(self, text: str) -> str:
         """SQL for the array of a text's domain probabilities; the priors for a blank text."""
         per_word = f"least({EVIDENCE_WORDS} / greatest(size(_buckets), 1), 1)"
-        scores = ", ".join(
-            f"{literal(prior)} + {per_word} * aggregate(_buckets, 0D, "
-            f"(_sum, _bucket) -> _sum + {constant(weights, 'array<double>')}[_bucket])"
-            for prior, weights in zip(self.log_priors, self.log_likelihoods)
+        summed = "aggregate(_buckets, 0D, (_sum, _bucket) -> _sum + _weights[_bucket])"
+        scores = let(
+            "_buckets",
+            _buckets(text, len(self.log_likelihoods[0])),
+            f"""zip_with({constant(self.log_priors, "array<double>")},
+                         {constant(self.log_likelihoods, "array<array<double>>")},
+                         (_prior, _weights) -> _prior + {per_word} * {summed})""",
         )
-        scores = let("_buckets", _buckets(text, len(self.log_likelihoods[0])), f"array({scores})")
         odds = let("_scores", scores, "transform(_scores, _one -> exp(_one - array_max(_scores)))")
         total = "aggregate(_odds, 0D, (_sum, _other) -> _sum + _other)"
         return let("_odds", odds, f"transform(_odds, _one -> _one / {total})")

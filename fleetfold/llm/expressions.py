@@ -28,15 +28,11 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def constant(values: Sequence, data_type: str) -> str:
-    """An array of constants as one JSON text, which costs the planner nothing per element."""
-    return f"from_json({literal(json.dumps(values, separators=(',', ':')))}, '{data_type}')"
-
+    """An array of constants as one JSON text, which costs the planner nothing per element.
 
-def constant_rows(rows: Sequence[Sequence], columns: Sequence[str], data_type: str) -> str:
-    """A query for some rows of constants, all of one type."""
-    fields = ", ".join(f"row[{position}] AS {name}" for position, name in enumerate(columns))
-    values = constant(rows, f"array<array<{data_type}>>")
-    return f"SELECT {fields} FROM (SELECT explode({values}) AS row)"
+    Inside a loop, bind it with ``let``: on in-memory tables Spark evaluates it where it stands.
+    """
+    return f"from_json({literal(json.dumps(values, separators=(',', ':')))}, '{data_type}')"
 
 
 def sigmoid(log_odds: str) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Hashable, Sequence
 from typing import NamedTuple
 
-from fleetfold.llm.expressions import constant
+from fleetfold.llm.expressions import constant, let
 
 
 class Arc(NamedTuple):
@@ -45,9 +45,10 @@ def path_weight(machine: Transducer, alphabet: Sequence[Hashable], symbols: str)
                 states.append(arc.state)
             targets.append(rows[arc.state])
             weights.append(arc.weight)
-    row = f"{constant(targets, 'array<int>')}[_path.row + _symbol]"
-    weight = f"_path.weight + {constant(weights, 'array<double>')}[_path.row + _symbol]"
-    return (
-        f"aggregate({symbols}, struct(0 AS row, 0D AS weight), "
-        f"(_path, _symbol) -> struct({row} AS row, {weight} AS weight)).weight"
+    arc = "_path.row + _symbol"
+    walk = (
+        f"aggregate({symbols}, struct(0 AS row, 0D AS weight), (_path, _symbol) -> "
+        f"struct(_targets[{arc}] AS row, _path.weight + _weights[{arc}] AS weight)).weight"
     )
+    walk = let("_weights", constant(weights, "array<double>"), walk)
+    return let("_targets", constant(targets, "array<int>"), walk)
