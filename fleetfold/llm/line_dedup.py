@@ -21,7 +21,7 @@ from fleetfold.workspace import materialize, scratch_path
 def line_runs(spark: SparkSession, folder: str, fanout: int = 4) -> SortedRuns:
     """Open, or start, the record of lines in a folder: per ``line``, ``n_docs`` and ``owner``."""
     merge = {"n_docs": "sum(n_docs)", "owner": "max(owner)"}
-    return SortedRuns(spark, folder, "line", merge, fanout)
+    return SortedRuns(spark, folder, "line binary, n_docs bigint, owner bigint", merge, fanout)
 
 
 def hashed_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:

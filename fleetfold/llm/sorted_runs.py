@@ -16,6 +16,7 @@ from fleetfold.functions.sql import literal
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import union_by_name
 from fleetfold.operators.skew import shuffle_partitions
+from fleetfold.sources.tables import dimension_table
 from fleetfold.workspace import hadoop_path
 
 _RUN_NAME = re.compile(r"batches(\d+)-(\d+)_level(\d+)_buckets(\d+)_\w+")
@@ -32,19 +33,21 @@ class Run(NamedTuple):
 
 
 class SortedRuns:
-    """The runs in a folder, with ``merge`` as the aggregates that combine the rows of a key.
+    """The runs in a folder. Their first column is the key, whose rows ``merge`` aggregates.
 
     A run counts from when it is completely written until a merged run covers its batches, so work
     that was cut short resumes from the folder alone. Batches are numbered upwards.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: str, merge: Mapping[str, str], fanout: int
+        self, spark: SparkSession, folder: str, schema: str, merge: Mapping[str, str], fanout: int
     ):
         if fanout < 2:
             raise ValueError("fanout must be at least 2")
         self._spark, self._folder = spark, folder.rstrip("/")
-        self._key, self._merge, self._fanout = key, merge, fanout
+        self._schema, self._merge, self._fanout = schema, merge, fanout
+        self._empty = dimension_table(spark, [], schema).limit(0)
+        self._key = self._empty.columns[0]
         self._tables: dict[Run, DataFrame] = {}
         self._written: set[Run] = set()
         self.runs = self._live_runs()
@@ -65,8 +68,8 @@ class SortedRuns:
         return rows
 
     def merged(self) -> DataFrame:
-        """One row per key, over all batches. There must have been at least one."""
-        return self._combine(union_by_name(*map(self._table, self.runs)))
+        """One row per key, over all batches."""
+        return self._combine(union_by_name(self._empty, *map(self._table, self.runs)))
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch as a new run, and merge every level that is then full."""
@@ -96,9 +99,8 @@ class SortedRuns:
         """A run's rows. Spark takes buckets only from a catalog, so the run is entered briefly."""
         if run not in self._tables:
             name = f"run_{uuid.uuid4().hex}"
-            columns = self._spark.read.parquet(run.path).schema.toDDL()
             self._spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({self._key}) "
+                f"CREATE TABLE {name} ({self._schema}) USING parquet CLUSTERED BY ({self._key}) "
                 f"SORTED BY ({self._key}) INTO {run.buckets} BUCKETS LOCATION {literal(run.path)}"
             )
             self._tables[run] = self._spark.table(name)
