@@ -47,14 +47,6 @@ MIN_LEAF_ROWS = 3
 LEARNING_RATE = 0.3
 
 
-class Condition(NamedTuple):
-    """A statistic compared with a threshold, by ``<=`` or ``>``."""
-
-    statistic: str
-    comparison: str
-    threshold: float
-
-
 class WeightedRule(NamedTuple):
     """A condition in SQL over the statistics, and what it adds to the log-odds where it holds."""
 
@@ -111,16 +103,16 @@ def fit_quality(
         return QualityModel(prior, ())
 
     paths = _boosted_paths(statistics, outcomes, prior, n_trees, depth, np.random.default_rng(seed))
-    # Of the paths that hold for the same rows, the shortest one stands for all.
+    # Of the paths that part the rows in the same way, the shortest one stands for all.
     distinct = {}
     for path, holds in sorted(paths, key=lambda found: len(found[0])):
-        distinct.setdefault(holds.tobytes(), (path, holds))
+        distinct.setdefault((holds ^ holds[0]).tobytes(), (path, holds))
     features = np.column_stack([np.ones(len(rows)), *(holds for _, holds in distinct.values())])
     penalties = lasso * np.sqrt([0, *(len(path) for path, _ in distinct.values())])
     means = np.where(penalties > 0, features.mean(axis=0), 0)
     weights = fit_logistic(features - means, outcomes, penalties)
     rules = [
-        WeightedRule(" AND ".join(f"{name} {test} {literal(cut)}" for name, test, cut in path), weight)
+        WeightedRule(" AND ".join(path), weight)
         for (path, _), weight in zip(distinct.values(), weights[1:].tolist())
         if weight
     ]
@@ -140,8 +132,8 @@ def _boosted_paths(
     n_trees: int,
     depth: int,
     rng: np.random.Generator,
-) -> Iterator[tuple[tuple[Condition, ...], np.ndarray]]:
-    """The path to every node of some gradient-boosted trees, with the rows for which it holds."""
+) -> Iterator[tuple[tuple[str, ...], np.ndarray]]:
+    """The conditions on the way to each node of some boosted trees, and the rows that meet them."""
     log_odds = np.full(len(outcomes), prior)
     for _ in range(n_trees):
         predicted = probability(log_odds)
@@ -155,11 +147,12 @@ def _boosted_paths(
             ]
             gain, threshold, name = max(splits, default=(0, None, None))
             if gain <= 0:
-                log_odds[holds] += LEARNING_RATE * errors[holds].sum() / (curvature[holds].sum() + 1)
+                newton_step = errors[holds].sum() / (curvature[holds].sum() + 1)
+                log_odds[holds] += LEARNING_RATE * newton_step
                 continue
             is_low = statistics[name] <= threshold
-            nodes.append(((*path, Condition(name, "<=", threshold)), holds & is_low))
-            nodes.append(((*path, Condition(name, ">", threshold)), holds & ~is_low))
+            nodes.append(((*path, f"{name} <= {literal(threshold)}"), holds & is_low))
+            nodes.append(((*path, f"{name} > {literal(threshold)}"), holds & ~is_low))
         yield from nodes[1:]
 
 
