@@ -30,11 +30,11 @@ _MATCH = pa.schema(
     {
         "text_key": pa.int64(),
         "item_key": pa.int64(),
-        "start_word": pa.int64(),
-        "end_word": pa.int64(),
-        "cosine": pa.float64(),
         "overlap": pa.float64(),
         "has_answer": pa.bool_(),
+        "cosine": pa.float64(),
+        "start_word": pa.int64(),
+        "end_word": pa.int64(),
     }
 )
 
@@ -73,7 +73,9 @@ class _Block(NamedTuple):
     probe_items: np.ndarray
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """Add to each row whether it is ``contaminated``, and its ``leaks``, one per item.
 
     The benchmark has ``item_id``, ``text`` and optionally ``answer``. A leak has the ``item_id``,
@@ -93,7 +95,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """Keep the rows in which ``find_leaks`` finds nothing, null and empty texts among them."""
     leaking = materialize(_matches(docs, _items(benchmark), search).select("text_key").distinct())
     return unboxed(attach(boxed(docs), leaking, ["text_key"], "left_anti"))
@@ -146,8 +150,7 @@ def _scan(
                 match = (common / len(item), has_answer, cosine, start, end)
                 pair = (batch["text_key"][text_no].as_py(), block.keys[item_no])
                 best[pair] = max(best.get(pair, match), match)
-        names = ("text_key", "item_key", "overlap", "has_answer", "cosine", "start_word", "end_word")
-        rows = [dict(zip(names, pair + match)) for pair, match in best.items()]
+        rows = [dict(zip(_MATCH.names, pair + match)) for pair, match in best.items()]
         yield pa.RecordBatch.from_pylist(rows, _MATCH)
 
 

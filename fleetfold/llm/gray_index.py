@@ -7,7 +7,7 @@ et al., "Efficient processing of Hamming-distance-based similarity-search querie
 
 Codes within ``d`` bits also agree in one of any ``d + 1`` stretches of bits. There is therefore one
 index per stretch, over the codes rotated to start with it, and each looks only for pairs with the
-same start. Spark builds and joins the levels above the pages, and a task descends through two pages.
+same start. Spark builds and joins the levels above the pages, and tasks descend below them.
 """
 
 from collections.abc import Iterator

@@ -141,7 +141,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
     """Languages as domains, learned from the ``lang`` of the documents that have labels."""
     docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
-    return fit_domains(docs, semi_join(docs.selectExpr("doc_id", "lang AS label"), labels, ["doc_id"]))
+    languages = docs.selectExpr("doc_id", "lang AS label")
+    return fit_domains(docs, semi_join(languages, labels, ["doc_id"]))
 
 
 def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: str) -> DataFrame:

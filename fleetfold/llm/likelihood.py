@@ -29,8 +29,8 @@ def score_likelihood(
     counted in the rows that meet ``learn_from``, a condition on ``doc_id``.
 
     ``score`` sums over all ways to cut the text into pieces of the vocabulary, and lets it end
-    before each word as often as the counted texts do. ``base_score`` is the add-0.1 unigram model of
-    the counts. There are ``train_tokens`` of those, and they know ``n_known`` of the ``n_tokens``.
+    before each word as often as the counted texts do. ``base_score`` is the add-0.1 unigram model
+    of the ``train_tokens`` counted, among which are ``n_known`` of the row's ``n_tokens``.
 
     No piece spans two words, so each distinct word's lattice is solved once for the whole corpus.
     The ``common_tokens`` most used ones are broadcast and only rarer ones are shuffled, which keeps

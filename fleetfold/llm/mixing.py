@@ -107,7 +107,7 @@ def _rated(
     sources = list(targets.sources or _largest_sources(rows, targets.max_sources))
     position = f"array_position({constant(sources, 'array<string>')}, source)"
     rows = derive(rows, source_no=f"int(coalesce({position}, 0))")
-    steps = _descend(rows, list(classifier.domains), [None, *sources], targets, tolerance, max_steps)
+    steps = _descend(rows, classifier.domains, [None, *sources], targets, tolerance, max_steps)
     rated = derive(rows, rate=_rate_after(steps, targets.max_rate))
     return derive(rated, copies="floor(rate) + int(draw < rate - floor(rate))")
 
@@ -154,8 +154,8 @@ def _descend(
         before, gaps = gaps, wanted - np.concatenate([expected.sum(0), expected.sum(1)])
         if np.abs(gaps - before).max() < tolerance * budget / max_steps:
             break
-    if np.abs(gaps).max() > tolerance * budget:
-        log.warning("The mix misses a target by %.2f%% of its tokens", 100 * max(abs(gaps)) / budget)
+    if (miss := np.abs(gaps).max() / budget) > tolerance:
+        log.warning("The mix misses a target by %.2f%% of its tokens", 100 * miss)
     return steps
 
 
@@ -166,7 +166,8 @@ def _rate_after(steps: Sequence[Sequence[float]], max_rate: float) -> str:
         f"aggregate({products}, _step[size(posteriors) + source_no], (_sum, _one) -> _sum + _one)"
     )
     projected = f"greatest(0D, least({literal(float(max_rate))}, _rate + {gradient}))"
-    return f"aggregate({constant(steps, 'array<array<double>>')}, 0D, (_rate, _step) -> {projected})"
+    taken = constant(steps, "array<array<double>>")
+    return f"aggregate({taken}, 0D, (_rate, _step) -> {projected})"
 
 
 def _wanted_tokens(
@@ -183,7 +184,7 @@ def _wanted_tokens(
         shares, most = np.array([weights.get(name, 0.0) for name in names]), supply + math.inf
     shares = shares * (supply > 0)
     if not (np.isfinite(shares).all() and shares.min() >= 0 and shares.any()):
-        raise ValueError("Weights must not be negative, and one that has documents must be positive")
+        raise ValueError("Weights must not be negative, and one with documents must be positive")
     # What the scarcest names cannot give is spread over the others.
     wanted, waiting = np.zeros(len(names)), np.flatnonzero(shares)
     for name in waiting[np.argsort(most[waiting] / shares[waiting])]:

@@ -32,7 +32,7 @@ class Words(NamedTuple):
 
 
 class Passages(NamedTuple):
-    """Passage i is ``blocks[first_block[i]]`` and the next block, from ``start_word`` of its text."""
+    """Passage i is ``blocks[first_block[i]]`` and the next, from ``start_word`` of its text."""
 
     blocks: np.ndarray
     first_block: np.ndarray
@@ -58,7 +58,7 @@ def hash_words(texts: pa.Array) -> Words:
     texts = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "))
     texts = pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, " ")
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
-    data = np.append(np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1]), np.zeros(8, np.uint8))
+    data = np.pad(np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1]), (0, 8))
     is_letter = _IS_LETTER.take(data)
     starts, ends = (np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1).reshape(-1, 2).T
 
