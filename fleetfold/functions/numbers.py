@@ -4,21 +4,62 @@ A sum of doubles depends on the order of its terms, and one stray bit above a fu
 another one. Sums that are rounded up, compared or subtracted are therefore taken in decimals.
 """
 
-EXACT = "DECIMAL(38, 12)"
+from typing import NamedTuple
 
+EXACT = "struct<whole DECIMAL(38, 0), fraction DECIMAL(38, 22), rest double>"
 
-def exact(number: str, times: str | None = None) -> str:
-    """A number as a decimal with twelve places, optionally multiplied by a whole number."""
-    if times is None:
-        return f"CAST({number} AS {EXACT})"
-    # Wider factors would make Spark drop places from the product.
-    product = f"try_cast({number} AS DECIMAL(24, 12)) * CAST({times} AS DECIMAL(13, 0))"
-    return f"coalesce({product}, {exact(f'({number}) * ({times})')})"
 
+class Exact(NamedTuple):
+    """A number as three SQL expressions, whose sums keep every digit of its decimal spelling.
 
-def exact_sum(number: str, times: str | None = None) -> str:
-    """Aggregate: the decimal sum of the non-null values, 0 if there are none."""
-    return f"coalesce(sum({exact(number, times)}), 0)"
+    The ``whole`` part and the ``fraction`` are decimals. A value that they cannot hold, from 1e18
+    up or with digits beyond the 22nd place, is not cut but added to the ``rest`` as a double.
+    """
+
+    whole: str
+    fraction: str
+    rest: str
+
+    @classmethod
+    def of(cls, number: str, times: str = "1") -> "Exact":
+        """A double, multiplied by a whole number."""
+        number, times = f"({number})", f"({times})"
+        spelled = f"try_cast({number} AS DECIMAL(38, 22))"
+        is_whole = f"{number} = rint({number})"
+        fits = (
+            f"greatest(abs({number}), 1D) * greatest(abs({times}), 1) < 1e18 "
+            f"AND ({is_whole} OR abs({times}) < 1e12 AND double({spelled}) = {number})"
+        )
+        fraction = f"{spelled} % 1 * CAST({times} AS DECIMAL(14, 0))"
+        return cls(
+            f"if({fits}, CAST(bigint({number}) * bigint({times}) AS DECIMAL(38, 0)), 0)",
+            f"if(NOT {is_whole} AND {fits}, {fraction}, 0)",
+            f"if(NOT ({fits}), {number} * {times}, 0D)",
+        )
+
+    @classmethod
+    def stored(cls, column: str) -> "Exact":
+        """The number in a column that ``packed`` made."""
+        return cls(*(f"{column}.{part}" for part in cls._fields))
+
+    def summed(self, window: str = "") -> "Exact":
+        """Aggregate, or with an OVER clause a window function: the sum, in which null is 0."""
+        return Exact(*(f"coalesce(sum({part}) {window}, 0)" for part in self))
+
+    def packed(self) -> str:
+        """The number as one value of type ``EXACT``, for further sums."""
+        return f"struct({', '.join(map('{} AS {}'.format, self, self._fields))})"
+
+    def rounded(self) -> str:
+        """The nearest double."""
+        whole, fraction, rest = self
+        joined = f"try_cast({whole} AS DECIMAL(15, 0)) + try_cast({fraction} AS DECIMAL(37, 22))"
+        return f"(coalesce(double({joined}), double({whole}) + double({fraction})) + {rest})"
+
+
+def exact_sum(number: str, times: str = "1") -> str:
+    """Aggregate: the sum of the non-null values, rounded only once; 0 if there are none."""
+    return Exact.of(number, times).summed().rounded()
 
 
 def sum_or_zero(number: str) -> str:
@@ -32,8 +73,15 @@ def positive(number: str) -> str:
 
 
 def machines_for(demand: str, capacity: str) -> str:
-    """Whole machines that hold a pooled demand; null without a positive capacity."""
-    return f"ceil(double({demand}) / double({positive(capacity)}))"
+    """Whole machines that hold a pooled demand; null without a positive capacity or past a bigint.
+
+    Whether the nearest whole number is enough is decided in decimals, as 2.1 / 0.3 is above 7.
+    """
+    quotient = f"{demand} / double({positive(capacity)})"
+    room = f"try_cast(rint({quotient}) AS DECIMAL(12, 0)) * try_cast({capacity} AS DECIMAL(25, 18))"
+    is_short = f"try_cast({demand} AS DECIMAL(38, 18)) > nullif({room}, 0)"
+    is_short = f"coalesce({is_short}, {quotient} > rint({quotient}))"
+    return f"(try_cast(rint({quotient}) AS bigint) + int({is_short}))"
 
 
 def plain_length(number: str) -> str:

@@ -70,8 +70,8 @@ def _step(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, float]:
     classes = aggregate(
         derive(points, nearest=_nearest(centers)),
         ["nearest"],
-        x=f"double({exact_sum('x', 'rows')}) / sum(rows)",
-        y=f"double({exact_sum('y', 'rows')}) / sum(rows)",
+        x=f"{exact_sum('x', 'rows')} / sum(rows)",
+        y=f"{exact_sum('y', 'rows')} / sum(rows)",
         error=f"double({exact_sum(f'array_min({_distances(centers)})', 'rows')})",
     )
     found = np.array(sorted(classes.collect()))

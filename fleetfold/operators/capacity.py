@@ -46,14 +46,10 @@ def consolidated_count(
     ``capacity`` and ``dedicated`` are expressions over the keys. Demand is pooled, not packed.
     Further aggregate measures are computed in the same pass.
     """
-    total, members = exact_sum(quoted(demand), weight), f"sum({weight})"
-    return aggregate(
-        df,
-        keys,
-        **{demand: f"double({total})"},
-        server_count=members,
-        consolidated_count=machines_needed(total, members, capacity, dedicated),
-        **measures,
+    totals = {demand: exact_sum(quoted(demand), weight), "server_count": f"sum({weight})"}
+    needed = machines_needed(quoted(demand), "server_count", capacity, dedicated)
+    return aggregate(df, keys, **totals, **measures).selectExpr(
+        *map(quoted, [*keys, *totals]), f"{needed} AS consolidated_count", *map(quoted, measures)
     )
 
 

@@ -124,7 +124,7 @@ class _Packer:
         """Pack the loads of the shards' last machines like servers, and renumber each pool."""
         load = {name: f"max({name})" for name in self.inputs}
         # Rounding down keeps the load of a full machine from outgrowing that machine.
-        load |= {name: f"double({exact_sum(f'floor({name}, 12)')})" for name in ("cores", "ram_gb")}
+        load |= {name: exact_sum(f"double(floor({name}, 12))") for name in ("cores", "ram_gb")}
         machines = aggregate(placed.dropna(subset="_shard"), [*self.shard, "machine_no"], **load)
         tails = keep_last(machines, self.shard, ["machine_no"]).selectExpr(
             *self.pool, *self.inputs, "_shard AS _tail", "machine_no - 1 AS _kept"

@@ -5,7 +5,7 @@ A record's edits take effect in the order in which they were made, whenever they
 
 from pyspark.sql import DataFrame
 
-from fleetfold.functions.numbers import exact_sum
+from fleetfold.functions.numbers import Exact, exact_sum
 from fleetfold.functions.sql import literal, quoted, struct_of
 from fleetfold.functions.text import folded_or_blank
 from fleetfold.operators.aggregates import aggregate
@@ -123,7 +123,6 @@ def plan_drift(estate: Estate, policy: Policy) -> DataFrame:
     )
     changed = derive(
         pools.where("old_servers != new_servers OR old_cores != new_cores"),
-        **{f"{plan}_cores": f"double({plan}_cores)" for plan in weights},
         **{
             f"{plan}_machines": pool_machines(policy, f"{plan}_cores", f"{plan}_servers")
             for plan in weights
@@ -170,15 +169,15 @@ def _demand_by_month(server_list: DataFrame, edits: DataFrame, months: range) ->
         steps.where(f"month < {months.stop}"),
         ["data_center", "month"],
         server_count="sum(sign)",
-        cores=exact_sum("sign * cores"),
-        ram_gb=exact_sum("sign * ram_gb"),
+        cores=Exact.of("cores", "sign").summed().packed(),
+        ram_gb=Exact.of("ram_gb", "sign").summed().packed(),
     )
-    level = "sum({}) OVER (PARTITION BY data_center ORDER BY month)"
+    so_far = "OVER (PARTITION BY data_center ORDER BY month)"
     levels = derive(
         changes,
-        server_count=level.format("server_count"),
-        cores=f"double({level.format('cores')})",
-        ram_gb=f"double({level.format('ram_gb')})",
+        server_count=f"sum(server_count) {so_far}",
+        cores=Exact.stored("cores").summed(so_far).rounded(),
+        ram_gb=Exact.stored("ram_gb").summed(so_far).rounded(),
         ends=ends.format("data_center ORDER BY month"),
     )
     occupied = levels.where("server_count > 0")

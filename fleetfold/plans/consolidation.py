@@ -5,10 +5,12 @@ divided by the target's cores, rounded up; a 'One' server needs a machine to its
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame
 
-from fleetfold.functions.numbers import exact, exact_sum, machines_for, positive
+from fleetfold.functions.numbers import Exact, exact_sum, machines_for, positive
 from fleetfold.functions.text import folded
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.capacity import consolidated_count, machines_needed
@@ -55,7 +57,7 @@ def consolidation_plan(fleet: Fleet, policy: Policy) -> DataFrame:
 def memory_aware_plan(fleet: Fleet, policy: Policy) -> DataFrame:
     """The plan beside the machines needed if a pool must also hold its servers' memory."""
     census = plan_census(fleet, policy, ["ram_gb"])
-    plan = size_plan(census, policy, ram_gb=f"double({exact_sum('ram_gb', 'copies')})")
+    plan = size_plan(census, policy, ram_gb=exact_sum("ram_gb", "copies"))
     for_memory = f"if({DEDICATED}, NULL, {machines_for('ram_gb', policy.target_memory_gb)})"
     return derive(plan, machines=f"greatest(consolidated_count, {for_memory})").selectExpr(
         *PLAN_KEYS,
@@ -70,10 +72,12 @@ def ratio_adjusted_plan(fleet: Fleet, policy: Policy) -> DataFrame:
     """The plan beside the machines needed once old cores are discounted by their generation."""
     census = plan_census(fleet, policy, ["server_model"])
     rated = core_ratio(census, "server_model", policy.core_ratios)
-    discounted = f"{exact('cores', 'copies')} * CAST(core_ratio AS DECIMAL(8, 6))"
-    return size_plan(rated, policy, adjusted=exact_sum(discounted)).selectExpr(
+    # Over their common denominator, the ratios are whole numbers.
+    unit = lcm(*(Fraction(str(ratio)).denominator for ratio in policy.core_ratios.values()))
+    discounted = exact_sum("cores", f"copies * rint(core_ratio * {unit}D)")
+    return size_plan(rated, policy, adjusted=f"{discounted} / {unit}D").selectExpr(
         *PLAN_KEYS,
-        "double(adjusted) AS adjusted_cores",
+        "adjusted AS adjusted_cores",
         "consolidated_count",
         f"{pool_machines(policy, 'adjusted', 'server_count')} AS adjusted_count",
     )
@@ -120,18 +124,22 @@ def pooling_savings(fleet: Fleet, policy: Policy) -> DataFrame:
     census = settle(plan_census(fleet, policy), "consolidate", "target")
     shared = census.where(f"NOT {DEDICATED} AND target != ''")
     finest = POOLINGS["site_tier"]
-    demand = aggregate(shared, ["target", *finest], cores=exact_sum("cores", "copies"))
+    cores = Exact.of("cores", "copies").summed().packed()
+    demand = aggregate(shared, ["target", *finest], cores=cores)
     memberships = ", ".join(
         f"'{pooling}', array({', '.join(key if key in keys else 'NULL' for key in finest)})"
         for pooling, keys in POOLINGS.items()
     )
     members = demand.selectExpr("*", f"explode(map({memberships})) AS (pooling, pool)")
-    pools = aggregate(members, ["pooling", "target", "pool"], cores="sum(cores)")
-    machines = f"sum({machines_for('cores', policy.target_cores)})"
+    total = Exact.stored("cores").summed()
+    pools = aggregate(
+        members, ["pooling", "target", "pool"], cores=total.packed(), demand=total.rounded()
+    )
+    machines = f"sum({machines_for('demand', policy.target_cores)})"
     return aggregate(
         pools,
         ["pooling", "target"],
         pool_count="count(*)",
         machines=machines,
-        idle_cores=f"{machines} * {policy.target_cores} - double(sum(cores))",
+        idle_cores=f"{machines} * {policy.target_cores} - {total.rounded()}",
     )

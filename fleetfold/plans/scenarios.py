@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fleetfold.functions.numbers import exact_sum, sum_or_zero
+from fleetfold.functions.numbers import Exact, sum_or_zero
 from fleetfold.functions.sql import first_match, literal
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.capacity import Target, machines_needed
@@ -120,18 +120,20 @@ class Scenarios:
 
 def scenario_plans(fleet: Fleet, scenarios: Scenarios, policy: Policy) -> DataFrame:
     """Per scenario and offered model: the servers, cores and machines that it would get."""
+    cores = Exact.of("cores", "copies").summed()
     pools = aggregate(
         scenarios.assign(fleet, policy, keep="data_center"),
         ["scenario", "target_name", "data_center", "app_tier", "consolidate"],
         servers="sum(copies)",
-        cores=exact_sum("cores", "copies"),
+        cores=cores.packed(),
+        demand=cores.rounded(),
     )
-    needed = machines_needed("cores", "servers", "target_cores", DEDICATED)
+    needed = machines_needed("demand", "servers", "target_cores", DEDICATED)
     return aggregate(
         scenarios.with_sizes(pools),
         ["scenario", "target_name"],
         server_count="sum(servers)",
-        cores="double(sum(cores))",
+        cores=Exact.stored("cores").summed().rounded(),
         machines=f"sum(if(target_name != '' AND target_cores > 0, {needed}, NULL))",
     )
 

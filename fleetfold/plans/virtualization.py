@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from fleetfold.functions.numbers import exact, exact_sum, positive
+from fleetfold.functions.numbers import Exact, exact_sum, positive
 from fleetfold.functions.text import folded_or_null
 from fleetfold.operators.aggregates import aggregate
+from fleetfold.operators.columns import derive
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach
-from fleetfold.operators.windows import OrderedGroups, running_total
+from fleetfold.operators.windows import OrderedGroups, row_number, running_total
 from fleetfold.workspace import materialize
 
 
@@ -26,8 +27,8 @@ def host_overcommit(vm_servers: DataFrame, vm_hosts: DataFrame) -> DataFrame:
         guests.withColumnRenamed("parent_host", "host_name"),
         ["host_name"],
         guest_count="count(*)",
-        guest_cpu=f"double({exact_sum('cpu')})",
-        guest_memory_gb=f"double({exact_sum('memory_gb')})",
+        guest_cpu=exact_sum("cpu"),
+        guest_memory_gb=exact_sum("memory_gb"),
     )
     load_columns = loads.columns[1:]
     return hosts.join(loads, "host_name", "full").na.fill(0, load_columns).selectExpr(
@@ -49,30 +50,31 @@ def cluster_failover_headroom(overcommit: DataFrame) -> DataFrame:
         overcommit.where("cluster_name IS NOT NULL").selectExpr(
             "cluster_name",
             "host_name",
-            f"{exact(memory)} AS memory",
-            f"{exact('guest_memory_gb')} AS load",
+            f"{memory} AS memory",
+            "guest_memory_gb",
         )
     )
     clusters = aggregate(
         hosts,
         ["cluster_name"],
         host_count="count(*)",
-        capacity="sum(memory)",
-        demand="sum(load)",
-        largest="max(memory)",
+        capacity_gb=exact_sum("memory"),
+        demand_gb=exact_sum("guest_memory_gb"),
+    )
+    smallest_first = OrderedGroups(hosts, ["cluster_name"], ["memory", "host_name"])
+    totals = {part: running_total(sql) for part, sql in Exact.of("memory")._asdict().items()}
+    survivors = derive(
+        smallest_first.scan(hosts, survivors=row_number(), **totals),
+        memory_left=Exact(*totals).rounded(),
     )
-    largest_first = OrderedGroups(hosts, ["cluster_name"], ["-memory", "host_name"])
-    losses = largest_first.scan(hosts, lost=running_total("memory"))
     bearable = aggregate(
-        attach(losses, clusters, ["cluster_name"], "inner"),
+        attach(survivors, clusters, ["cluster_name"], "inner"),
         clusters.columns,
-        spare="count_if(lost <= capacity - demand)",
+        without_largest="max(if(survivors = host_count - 1, memory_left, 0))",
+        spare="count_if(survivors < host_count AND memory_left >= demand_gb) + int(demand_gb <= 0)",
     )
     return bearable.selectExpr(
-        "cluster_name",
-        "host_count",
-        "double(capacity) AS capacity_gb",
-        "double(demand) AS demand_gb",
-        "double(capacity - largest - demand) AS headroom_gb",
-        "if(demand > capacity, NULL, spare) AS spare_hosts",
+        *clusters.columns,
+        "without_largest - demand_gb AS headroom_gb",
+        "if(demand_gb > capacity_gb, NULL, spare) AS spare_hosts",
     )

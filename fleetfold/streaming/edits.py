@@ -5,7 +5,7 @@ Edits may come late, out of order and more than once. None of that shows in any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfold.functions.numbers import EXACT, exact_sum
+from fleetfold.functions.numbers import EXACT, Exact
 from fleetfold.functions.text import folded_or_blank
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import add_constants, derive, pick, union_by_name
@@ -125,20 +125,20 @@ class LivePlan(Consumer):
 
     @staticmethod
     def _pools(census: DataFrame, weight: str) -> DataFrame:
-        return aggregate(
-            census, PLAN_KEYS, exact_cores=exact_sum("cores", weight), server_count=f"sum({weight})"
-        )
+        cores = Exact.of("cores", weight).summed().packed()
+        return aggregate(census, PLAN_KEYS, exact_cores=cores, server_count=f"sum({weight})")
 
     def _store(self, parts: DataFrame, version: int) -> None:
+        cores = Exact.stored("exact_cores").summed()
         pools = aggregate(
-            parts, PLAN_KEYS, exact_cores="sum(exact_cores)", server_count="sum(server_count)"
-        )
-        sized = derive(
-            pools.where("server_count > 0"),
-            cores="double(exact_cores)",
-            consolidated_count=pool_machines(self.policy, "exact_cores", "server_count"),
+            parts,
+            PLAN_KEYS,
+            exact_cores=cores.packed(),
+            server_count="sum(server_count)",
+            cores=cores.rounded(),
         )
-        self.plan.write(sized, version)
+        needed = pool_machines(self.policy, "cores", "server_count")
+        self.plan.write(derive(pools.where("server_count > 0"), consolidated_count=needed), version)
 
 
 class TargetChanges(Consumer):

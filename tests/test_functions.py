@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 
 from fleetfold.functions import numbers, parsing, text
 from fleetfold.functions.sql import literal, one_of, quoted
-from tests.support import frame
+from fleetfold.operators.aggregates import aggregate
+from tests.support import assert_rows, frame
 
 
 def evaluate(spark, function, values, data_type="string"):
@@ -81,13 +82,25 @@ def test_plain_length_is_that_of_the_shortest_spelling(spark, values):
 
 
 def test_exact_sums_do_not_round_a_full_machine_up(spark):
-    tenths = spark.range(480).selectExpr("0.1D AS cores")
-    assert tenths.selectExpr(numbers.machines_for(numbers.exact_sum("cores"), "48")).first()[0] == 1
+    pools = {0.1: 480, 0.8: 60, 48 / 7: 7, 2 / 3: 72, 8 / 3: 18, 48 / 13: 13, 1e-13: 1, 1e-300: 1}
+    servers = frame(spark, "cores double", *([size] for size, n in pools.items() for _ in range(n)))
+    summed = aggregate(servers, ["cores"], demand=numbers.exact_sum("cores"))
+    assert_rows(summed.selectExpr(numbers.machines_for("demand", "48")), *[[1]] * len(pools))
 
 
 def test_exact_products_cover_large_weights_and_large_values(spark):
-    products = (numbers.exact("0.1D", "3000000001"), numbers.exact("4e15D", "-2"))
-    assert list(map(str, spark.range(1).selectExpr(*products).first())) == [
-        "300000000.100000000000",
-        "-8000000000000000.000000000000",
-    ]
+    products = {("0.1D", "3000000001"): 300000000.1, ("4e15D", "-2"): -8e15, ("1e26D", "2"): 2e26}
+    sums = spark.range(1).selectExpr(*(numbers.exact_sum(*factors) for factors in products))
+    assert list(sums.first()) == list(products.values())
+
+
+def test_a_huge_value_that_is_taken_back_leaves_the_rest_of_a_sum(spark):
+    sizes = frame(spark, "size double", [0.1], [1e26], [0.2], [None], [-1e26], [-4.0])
+    assert sizes.selectExpr(numbers.exact_sum("size")).first()[0] == -3.7
+
+
+def test_machines_are_rounded_up_in_decimals(spark):
+    cases = [(2.1, 0.3, 7), (48.00000000000001, 48.0, 2), (0.0, 48.0, 0), (-50.0, 48.0, -1)]
+    cases += [(72.0, 48.0, 2), (4.8e15, 48.0, 10**14), (1e26, 48.0, None), (1.0, 0.0, None)]
+    pools = frame(spark, "demand double, capacity double", *(case[:2] for case in cases))
+    assert_rows(pools.selectExpr("*", numbers.machines_for("demand", "capacity")), *cases)
