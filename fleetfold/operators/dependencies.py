@@ -2,23 +2,18 @@
 
 Nodes are bigint numbers. ``edges`` has the columns ``src`` and ``dst``, without repeats or
 self-loops. Both searches peel the graph from its ends by joins, which shrinks a shallow graph
-quickly. Where peeling stalls, walks that double in length take over. Once what is left fits in a
-chunk, a task finishes it. Every pass is stored, so neither plans nor lineage grow with the depth.
+quickly. Where peeling stalls, walks that double in length take over. Every pass is stored, so
+neither plans nor lineage grow with the depth.
 """
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.joins import attach, semi_join
-from fleetfold.operators.tasks import chunk_rows, map_chunks, ship_by_value
-from fleetfold.workspace import concurrently, materialize_counting
-
-ship_by_value(__name__)
+from fleetfold.workspace import concurrently, materialize_counting, release
 
 # Peeling has stalled when a pass leaves more than this share of the edges.
 STALLED_SHARE = 0.9
@@ -26,19 +21,21 @@ STALLED_SHARE = 0.9
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """The nodes that lie on a cycle, each with a ``label`` for its strongly connected group."""
-    found, before = [], float("inf")
+    label = "struct({} AS attempt, label AS member) AS label".format
+    found = [derive(edges.limit(0), label="0L").selectExpr("src AS node", label(0))]
+    before, spent = float("inf"), []
     for attempt in count():
-        label = f"struct({attempt} AS attempt, label AS member) AS label"
         inner = semi_join(_without_sinks(edges), edges.selectExpr("dst AS src"), ["src"])
         edges, left = materialize_counting(inner)
-        if left <= chunk_rows(edges.sparkSession):
-            rest = _finish(edges).where("members > 1").selectExpr("node", label)
-            return union_by_name(*found, rest)
+        release(*spent)
+        spent = [edges]
         if left > STALLED_SHARE * before:
             colored, left = materialize_counting(_colored(edges, attempt), "label != origin")
             closed = colored.where("label = origin")
-            found.append(closed.selectExpr("src AS node", label).distinct())
+            found.append(closed.selectExpr("src AS node", label(attempt)).distinct())
             edges = colored.where("label != origin").select("src", "dst")
+        if not left:
+            return union_by_name(*found)
         before = left
 
 
@@ -48,10 +45,10 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     for peeled in count(1):
         bounds.append(edges.selectExpr("src AS node", f"{peeled} AS length"))
         edges, left = materialize_counting(_without_sinks(edges))
-        fits = left <= chunk_rows(edges.sparkSession)
-        if fits or left > STALLED_SHARE * before:
-            rest = _finish(edges) if fits else _best_walks(edges, gain=1)
+        if has_stalled := left > STALLED_SHARE * before:
+            rest = _best_walks(edges, gain=1)
             bounds.append(rest.selectExpr("node", f"length + {peeled} AS length"))
+        if has_stalled or not left:
             return aggregate(union_by_name(*bounds), ["node"], length="max(length)")
         before = left
 
@@ -87,7 +84,7 @@ def _best_walks(edges: DataFrame, gain: int) -> DataFrame:
     pass a node looks through its edges and also through the end of its best walk so far.
     """
     nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    walks = derive(nodes, best="struct(0L AS length, node AS end)")
+    walks, spent = derive(nodes, best="struct(0L AS length, node AS end)"), []
     while True:
         links = union_by_name(
             edges.selectExpr("src", "dst AS node", f"{gain} AS gain"),
@@ -97,46 +94,11 @@ def _best_walks(edges: DataFrame, gain: int) -> DataFrame:
             "src AS node", "struct(gain + best.length AS length, best.end AS end) AS best"
         )
         offers = union_by_name(longer, derive(walks, held="best"))
-        walks, improved = materialize_counting(
+        stored, improved = materialize_counting(
             aggregate(offers, ["node"], best="max(best)", improved="max(best) != max(held)"),
             "improved",
         )
-        walks = walks.drop("improved")
+        release(*spent)
+        walks, spent = stored.drop("improved"), [stored]
         if not improved:
             return walks.selectExpr("node", "best.length", "best.end")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Solve a remainder that has been counted to fit in one chunk."""
-    schema = "node bigint, label bigint, members bigint, length bigint"
-    return map_chunks(edges.coalesce(1), _condense, schema)
-
-
-def _condense(edges: pa.Table) -> pa.RecordBatch:
-    """Each node's group, that group's size and its depth among groups, by Kosaraju's searches."""
-    onward, backward = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        onward[src].append(dst)
-        backward[dst].append(src)
-
-    finished, entered = [], set()
-    pending = [(node, False) for node in backward]
-    while pending:
-        node, is_leaving = pending.pop()
-        if is_leaving:
-            finished.append(node)
-        elif node not in entered:
-            entered.add(node)
-            pending += [(node, True), *((src, False) for src in backward[node])]
-
-    # In this order, every group is found after all the groups that it leads to.
-    rows, lengths = [], {}
-    for leader in (node for node in reversed(finished) if node not in lengths):
-        group, length, lengths[leader] = [leader], 0, -1
-        for dst in (dst for node in group for dst in onward[node]):
-            if dst not in lengths:
-                group.append(dst)
-            length = max(length, lengths.setdefault(dst, -1) + 1)
-        lengths.update(dict.fromkeys(group, length))
-        rows += [(node, leader, len(group), length) for node in group]
-    return pa.record_batch(list(map(list, zip(*rows))), ["node", "label", "members", "length"])
