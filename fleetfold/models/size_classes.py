@@ -1,81 +1,91 @@
 """Natural size classes, by k-means on the logarithms of cores and memory.
 
-Spark counts the distinct sizes and runs Lloyd's steps over them. Only the starting centers come
-from a small sample. Sums are exact, so the classes do not depend on how the rows are stored.
+Spark counts the distinct sizes, draws the starting centers from all of them by k-means++, and runs
+Lloyd's steps. Several restarts share each pass. Draws are hashes and sums are exact, so the classes
+do not depend on how the rows are stored.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fleetfold.functions.numbers import exact_sum
 from fleetfold.functions.sql import literal
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
 from fleetfold.workspace import materialize
 
 CLASS_COUNT = 5
-SAMPLE_POINTS = 2_000
 RESTARTS = 12
 MOST_STEPS = 100
-# The search ends when a step lowers the squared error by less than this share.
+# A restart ends when a step lowers its squared error by less than this share.
 TOLERANCE = 1e-3
 CENTER_PLACES = 10
 
+_DISTANCES = "transform(centers, center -> pow(x - center[0], 2) + pow(y - center[1], 2))"
+_NEAREST = "int(array_position(distances, array_min(distances))) - 1"
 
-def _distances(centers: np.ndarray) -> str:
-    squares = (
-        f"pow(x - {literal(x)}, 2) + pow(y - {literal(y)}, 2)" for x, y in centers.tolist()
-    )
-    return f"array({', '.join(squares)})"
-
-
-def _nearest(centers: np.ndarray) -> str:
-    return f"int(array_position({_distances(centers)}, array_min({_distances(centers)}))) - 1"
-
-
-def _starting_centers(points: DataFrame, classes: int) -> np.ndarray:
-    """Distinct points near the best centers of a sample that favors common sizes."""
-    uniform = f"(pmod(xxhash64(x, y), {2**30}) + 1) / {2**30}"
-    ranked = derive(points, priority=f"rows / ({uniform})")
-    drawn = ranked.orderBy(["priority", "x", "y"], ascending=False).take(SAMPLE_POINTS + 1)
-    sample = np.array(drawn[:SAMPLE_POINTS]).reshape(-1, 4)
-    # In a priority sample, a light point stands for as many rows as the first priority left out.
-    floor = drawn[-1].priority if len(drawn) > SAMPLE_POINTS else 0
-    places, weights = sample[:, :2], np.maximum(sample[:, 2], floor)
-    if len(places) <= classes:
-        return places
-
-    def squared(centers: np.ndarray) -> np.ndarray:
-        return ((places[:, None] - centers) ** 2).sum(axis=2)
-
-    def attempt(seed: int) -> np.ndarray:
-        random, centers, odds = np.random.default_rng(seed), places[:0], weights
-        for _ in range(classes):
-            centers = np.vstack([centers, random.choice(places, p=odds / odds.sum())])
-            odds = weights * squared(centers).min(axis=1)
-        for _ in range(MOST_STEPS):
-            shares = weights * (squared(centers).argmin(axis=1) == np.arange(classes)[:, None])
-            moved = shares @ places / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(moved, centers) or len(set(squared(moved).argmin(axis=1))) < classes:
-                break
-            centers = moved
-        return centers
-
-    attempts = map(attempt, range(RESTARTS))
-    return min(attempts, key=lambda centers: weights @ squared(centers).min(axis=1))
-
-
-def _step(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the points nearest to each center, and the squared error of the centers."""
+
+def _spelled(centers: np.ndarray) -> str:
+    places = ", ".join(f"array({literal(x)}, {literal(y)})" for x, y in centers.tolist())
+    return f"CAST(array({places}) AS array<array<double>>)"
+
+
+def _with_distances(points: DataFrame, restarts: Mapping[int, np.ndarray]) -> DataFrame:
+    """Each point once per ``restart``, with its squared ``distances`` to that one's centers."""
+    listed = ", ".join(f"{restart}, {_spelled(centers)}" for restart, centers in restarts.items())
+    tried = points.selectExpr("*", f"explode(map({listed})) AS (restart, centers)")
+    return derive(tried, distances=_DISTANCES)
+
+
+def _starting_centers(points: DataFrame, classes: int) -> dict[int, np.ndarray]:
+    """Per restart, distinct points, each drawn by its rows times its distance from those before."""
+    restarts = dict.fromkeys(range(RESTARTS), np.empty((0, 2)))
+    for draw in range(classes):
+        uniform = f"(pmod(xxhash64(restart, {draw}, x, y), {2**30}) + 0.5D) / {2**30}"
+        weighed = derive(_with_distances(points, restarts), gap="coalesce(array_min(distances), 1)")
+        # Of exponential waiting times, each is the shortest in proportion to its rate.
+        first = f"min(struct(-ln({uniform}) / (rows * gap) AS wait, x, y))"
+        for restart, drawn in aggregate(weighed.where("gap > 0"), ["restart"], it=first).collect():
+            restarts[restart] = np.vstack([restarts[restart], drawn[1:]])
+    return restarts
+
+
+def _step(
+    points: DataFrame, restarts: Mapping[int, np.ndarray]
+) -> dict[int, tuple[np.ndarray, float]]:
+    """Per restart, the means of the points nearest to each center, and the centers' error."""
+    total = "double(sum(CAST({} * rows AS DECIMAL(38, 18))))".format
     classes = aggregate(
-        derive(points, nearest=_nearest(centers)),
-        ["nearest"],
-        x=f"{exact_sum('x', 'rows')} / sum(rows)",
-        y=f"{exact_sum('y', 'rows')} / sum(rows)",
-        error=f"double({exact_sum(f'array_min({_distances(centers)})', 'rows')})",
+        derive(_with_distances(points, restarts), nearest=_NEAREST),
+        ["restart", "nearest"],
+        x=f"{total('x')} / sum(rows)",
+        y=f"{total('y')} / sum(rows)",
+        error=total("array_min(distances)"),
     )
-    found = np.array(sorted(classes.collect()))
-    return found[:, 1:3], found[:, 3].sum()
+    found = defaultdict(list)
+    for restart, _, *values in sorted(classes.collect()):
+        found[restart].append(values)
+    return {n: (np.array(rows)[:, :2], np.array(rows)[:, 2].sum()) for n, rows in found.items()}
+
+
+def _best_classes(
+    points: DataFrame, moving: Mapping[int, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of the best restart, and the means of the points nearest to each of them."""
+    errors, classes = dict.fromkeys(moving, np.inf), {}
+    for _ in range(MOST_STEPS):
+        anchors, moving = moving, {}
+        for restart, (means, error) in _step(points, anchors).items():
+            if len(means) == len(anchors[restart]):
+                if errors[restart] - error > TOLERANCE * error:
+                    moving[restart] = means
+                errors[restart], classes[restart] = error, (anchors[restart], means)
+        best = min(errors, key=errors.get)
+        if best not in moving:
+            break
+    return classes[best]
 
 
 def server_size_classes(server_list: DataFrame, classes: int = CLASS_COUNT) -> DataFrame:
@@ -83,22 +93,10 @@ def server_size_classes(server_list: DataFrame, classes: int = CLASS_COUNT) -> D
     sized = server_list.where("cores > 0 AND ram_gb > 0").select("row_id", "cores", "ram_gb")
     servers = derive(sized, x="log2(cores)", y="log2(ram_gb)")
     points = materialize(aggregate(servers, ["x", "y"], rows="count(*)"))
-    anchors = _starting_centers(points, classes)
-    if not len(anchors):
+    if points.isEmpty():
         return derive(sized, size_class="0", center_cores="cores", center_ram_gb="ram_gb")
 
-    # Servers belong to their nearest anchor, and the means are those of exactly these classes.
-    means, error = _step(points, anchors)
-    for _ in range(MOST_STEPS):
-        if np.allclose(means, anchors, rtol=0, atol=10**-CENTER_PLACES):
-            break
-        next_means, next_error = _step(points, means)
-        if len(next_means) < len(means):
-            break
-        anchors, means, gain, error = means, next_means, error - next_error, next_error
-        if gain <= TOLERANCE * error:
-            break
-
+    anchors, means = _best_classes(points, _starting_centers(points, classes))
     centers = (2 ** means.round(CENTER_PLACES)).tolist()
     in_order = sorted(range(len(centers)), key=centers.__getitem__)
     described = ", ".join(
@@ -106,5 +104,6 @@ def server_size_classes(server_list: DataFrame, classes: int = CLASS_COUNT) -> D
                    {literal(ram_gb)} AS center_ram_gb)"""
         for anchor, (cores, ram_gb) in enumerate(centers)
     )
-    classed = derive(servers, found=f"array({described})[{_nearest(anchors)}]")
+    measured = derive(derive(servers, centers=_spelled(anchors)), distances=_DISTANCES)
+    classed = derive(measured, found=f"array({described})[{_NEAREST}]")
     return classed.select(*sized.columns, "found.*")
