@@ -2,10 +2,12 @@
 
 The model backs off from specific to general evidence: the tiers of servers with the same purpose
 and size, then of those with the same purpose, then hints, which are the purpose's words, the size
-and the overall mix. Each level is smoothed with the one after it, so a purpose never seen still
+and the commonest tier. Each level is smoothed with the one after it, so a purpose never seen still
 gets an answer. The model is a table of counts, and predicting is a join.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from fleetfold.functions.numbers import positive
@@ -13,7 +15,7 @@ from fleetfold.functions.sql import literal
 from fleetfold.functions.text import folded_or_blank, folded_or_null
 from fleetfold.models import held_out
 from fleetfold.operators.aggregates import aggregate
-from fleetfold.operators.columns import derive
+from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach
 from fleetfold.workspace import materialize
@@ -22,6 +24,7 @@ from fleetfold.workspace import materialize
 # settle ties but never overrule a purpose's commonest tier.
 HINT_ROWS = 0.5
 PURPOSE_ROWS = 20
+LAST_RESORT_VOTE = 1e-3
 WORD = r"[\p{L}\p{N}]+"
 
 
@@ -31,26 +34,42 @@ def _clues(cases: DataFrame, *keep: str) -> DataFrame:
     clues = f"""concat(
         array(struct('case' AS level, case_id AS clue),
               struct('purpose' AS level, xxhash64('purpose', purpose) AS clue),
-              struct('hint' AS level, xxhash64('size', size) AS clue),
-              struct('hint' AS level, xxhash64('any') AS clue)),
+              struct('hint' AS level, xxhash64('size', size) AS clue)),
         transform({words}, word -> struct('hint' AS level, xxhash64('word', word) AS clue)))"""
     return cases.selectExpr(*keep, f"inline({clues})")
 
 
-def fit(examples: DataFrame) -> DataFrame:
+class TierModel(NamedTuple):
     """Per clue and tier, the labelled ``rows`` that have both and the ``vote`` cast as a hint."""
-    seen = _clues(examples.where("tier IS NOT NULL"), "tier", "rows")
+
+    counts: DataFrame
+    commonest_tier: str | None
+
+
+def fit(examples: DataFrame) -> TierModel:
+    """Count the clues of the labelled examples."""
+    labelled = examples.where("tier IS NOT NULL")
+    sizes = aggregate(labelled, ["tier"], rows="sum(rows)")
+    seen = _clues(labelled, "tier", "rows")
     counts = aggregate(seen, ["clue", "tier"], rows="sum(rows)")
     # A clue has one row per tier. It counts the more, the more rows it has and the more they agree.
     total, top = (f"{function}(rows) OVER (PARTITION BY clue)" for function in ("sum", "max"))
-    return derive(counts, vote=f"rows / ({total} + 1) * pow({top} / {total}, 4)")
+    votes = derive(counts, vote=f"rows / ({total} + 1) * pow({top} / {total}, 4)")
+    return TierModel(votes, sizes.selectExpr("max(struct(rows, tier)).tier").first()[0])
 
 
-def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
+def predict(model: TierModel, examples: DataFrame) -> DataFrame:
     """The likeliest tier of each distinct case among the examples, and its probability."""
     cases = examples.select("case_id", "purpose", "size").distinct()
+    last_resort = cases.selectExpr(
+        "case_id",
+        "'hint' AS level",
+        f"string({literal(model.commonest_tier)}) AS tier",
+        f"{literal(LAST_RESORT_VOTE)} AS vote",
+    ).dropna()
+    matches = attach(_clues(cases, "case_id"), model.counts, ["clue"], "inner")
     evidence = aggregate(
-        attach(_clues(cases, "case_id"), model, ["clue"], "inner"),
+        union_by_name(matches, last_resort),
         ["case_id", "tier"],
         same_case="sum(if(level = 'case', rows, 0))",
         same_purpose="sum(if(level = 'purpose', rows, 0))",
