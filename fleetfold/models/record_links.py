@@ -6,6 +6,8 @@ can learn from those pairs what similar names, models, sizes and dates are worth
 the pairs that serial numbers leave open.
 """
 
+from itertools import combinations
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,29 +21,26 @@ from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach
 from fleetfold.operators.similarity import one_edit_pairs
-from fleetfold.operators.windows import OrderedGroups, previous
+from fleetfold.operators.windows import OrderedGroups, row_number
 from fleetfold.plans.records import identified_records
 from fleetfold.sources.tables import Estate
 from fleetfold.workspace import materialize
 
 TEXTS = ("server_model", "cpu_model", "environment", "os")
 SIZES = ("cores", "ram_gb")
-# Rows that agree in one of these and follow each other in time are candidates, whatever their
-# names. There are several because any value may be missing.
-BUILDS = (
-    ("cpu_model", "cores", "ram_gb"),
-    ("cpu_model", "cores", "os"),
-    ("cpu_model", "ram_gb", "os"),
-    ("server_model", "cores", "ram_gb"),
-    ("server_model", "cpu_model", "cores"),
-    ("server_model", "cpu_model", "ram_gb"),
-)
+# Rows that agree in one of these and are close in time are candidates, whatever their names. There
+# are several because any value may be missing or wrong.
+BUILDS = tuple(combinations(("server_model", "cpu_model", "cores", "ram_gb", "os"), 3))
 # Bounds, in days, on how long after its first record a server enters the inventory.
 DELAYS = (7, 30, 90, 365)
+BAND_DAYS = 90
+# A block is crowded if pairing its rows would give more than this many pairs for each of them.
+PAIRS_PER_ROW = 32
 FEATURES = (
     "similar_name",
     "NOT similar_name AND listed.short_name != inventoried.short_name",
-    *(f"shared_builds > {count}" for count in (0, 1, 3)),
+    *(f"shared_builds > {count}" for count in (0, 1, 4)),
+    *(f"rivals <= {count}" for count in (0, 2, 8)),
     *(f"listed.{name} {test} inventoried.{name}" for name in TEXTS + SIZES for test in ("=", "!=")),
     *(f"datediff(inventoried.created_at, listed.created_at) BETWEEN 0 AND {d}" for d in DELAYS),
 )
@@ -50,10 +49,14 @@ REGULARIZATION = 1e-4
 MOST_ITERATIONS = 30
 
 
-def _unnamed_elsewhere(estate: Estate) -> DataFrame:
+def unmatched_records(estate: Estate) -> DataFrame:
     """The list and inventory rows whose name the other table lacks, marking shared serials."""
     records = identified_records(
-        estate, ["server_list", "inventory"], [*TEXTS, *SIZES, "created_at"]
+        estate,
+        ["server_list", "inventory"],
+        [*TEXTS, *SIZES, "created_at"],
+        written_name="short_name",
+        written_serial="serial_number",
     )
     records = derive(records, is_listed="table_name = 'server_list'").drop("table_name")
 
@@ -86,32 +89,71 @@ def _similar_names(records: DataFrame) -> DataFrame:
     return pairs.selectExpr("list_row", "inventory_row", "true AS similar_name")
 
 
-def _neighbors_in_time(records: DataFrame) -> DataFrame:
-    """Each list row that, among the rows of the same build, an inventory row directly follows."""
+def _same_build_and_time(records: DataFrame) -> DataFrame:
+    """Each list row with the rows of its build that entered the inventory within ``BAND_DAYS``.
+
+    Rows meet in blocks of one build and band of time. A crowded block is split by all other
+    attributes, and if still crowded by the day. Nothing tells apart the rows that crowd a block
+    even then, so they are paired off in order. ``rivals`` counts the other rows of a pair's block.
+    """
 
     def key(build: tuple[str, ...]) -> str:
         incomplete = " OR ".join(f"{name} IS NULL" for name in build)
-        return f"if({incomplete}, NULL, xxhash64({', '.join(build)}))"
-
-    builds = ", ".join(map(key, BUILDS))
-    dated = records.selectExpr(
-        "created_at", "is_listed", "row_id", f"explode(array({builds})) AS build"
+        return f"if({incomplete}, NULL, xxhash64({BUILDS.index(build)}, {', '.join(build)}))"
+
+    rows = records.selectExpr(
+        "is_listed",
+        "row_id",
+        "unix_date(date(created_at)) AS day",
+        f"xxhash64({', '.join(TEXTS + SIZES)}) AS profile",
+        f"explode(array({', '.join(map(key, BUILDS))})) AS block",
     ).dropna()
-    in_time = OrderedGroups(dated, ["build"], ["created_at", "NOT is_listed", "row_id"])
-    rows = in_time.scan(dated, before=previous("struct(is_listed, row_id)"))
-    return rows.where("before.is_listed AND NOT is_listed").selectExpr(
-        "before.row_id AS list_row", "row_id AS inventory_row", "false AS similar_name"
+    band = f"floor(day / {BAND_DAYS})"
+    rows = derive(rows, band=f"explode(sequence({band}, {band} + int(is_listed)))")
+
+    settled = []
+    for further in ("band", "profile", "day"):
+        rows = derive(rows.drop("rivals", "is_crowded"), block=f"xxhash64(block, {further})")
+        blocks = aggregate(
+            rows, ["block"], rows="count(*)", pairs="count_if(is_listed) * sum(double(!is_listed))"
+        )
+        blocks = blocks.where("pairs > 0").selectExpr(
+            "block", "rows - 2 AS rivals", f"pairs > {PAIRS_PER_ROW} * rows AS is_crowded"
+        )
+        rows = materialize(attach(rows, blocks, ["block"], "inner"))
+        settled.append(rows.where("NOT is_crowded"))
+        rows = rows.where("is_crowded")
+    in_order = OrderedGroups(rows, ["block", "is_listed"], ["row_id"])
+    ranked = in_order.finish(in_order.scan(rows, rank=row_number()))
+    rows = union_by_name(*settled, derive(ranked, block="xxhash64(block, rank)"))
+
+    listed = rows.where("is_listed").selectExpr("block", "rivals", "row_id AS list_row", "day")
+    inventoried = rows.where("NOT is_listed").selectExpr(
+        "block", "row_id AS inventory_row", "day AS later_day"
+    )
+    pairs = listed.join(inventoried, "block").where(f"later_day - day BETWEEN 0 AND {BAND_DAYS}")
+    return pairs.selectExpr("list_row", "inventory_row", "false AS similar_name", "rivals")
+
+
+def serial_pairs(records: DataFrame) -> DataFrame:
+    """The pairs of differently named rows that a serial number proves to be one machine."""
+    rows = records.select("serial_number", "row_id", "written_name", "is_listed")
+    sides = (
+        rows.where(test).drop("is_listed").toDF("serial_number", f"{side}_row", side)
+        for side, test in (("list", "is_listed"), ("inventory", "NOT is_listed"))
     )
+    pairs = attach(*sides, ["serial_number"], "inner")
+    return pairs.where("(list = inventory) IS NOT TRUE").select("list_row", "inventory_row")
 
 
-def candidate_pairs(estate: Estate) -> DataFrame:
+def candidate_pairs(records: DataFrame) -> DataFrame:
     """The candidates with their ``features``, and a ``label`` where both have a serial number."""
-    records = _unnamed_elsewhere(estate)
     pairs = aggregate(
-        union_by_name(_similar_names(records), _neighbors_in_time(records)),
+        union_by_name(_similar_names(records), _same_build_and_time(records)),
         ["list_row", "inventory_row"],
         similar_name="bool_or(similar_name)",
         shared_builds="count_if(NOT similar_name)",
+        rivals="min(rivals)",
     )
     for side, key, test in (
         ("listed", "list_row", "is_listed"),
@@ -119,15 +161,16 @@ def candidate_pairs(estate: Estate) -> DataFrame:
     ):
         rows = records.where(test).selectExpr(f"row_id AS {key}", f"struct(*) AS {side}")
         pairs = attach(pairs, rows, [key], "inner")
-    return pairs.selectExpr(
+    same = "(listed.written_{0} = inventoried.written_{0}) IS TRUE".format
+    return pairs.where(f"NOT {same('name')}").selectExpr(
         "list_row",
         "inventory_row",
-        "listed.short_name AS list_name",
-        "inventoried.short_name AS inventory_name",
+        "listed.written_name AS list_name",
+        "inventoried.written_name AS inventory_name",
         "similar_name",
         f"array({', '.join(f'double(({test}) IS TRUE)' for test in FEATURES)}) AS features",
         "double(listed.serial_number = inventoried.serial_number) AS label",
-        "NOT (listed.serial_shared OR inventoried.serial_shared) AS is_open",
+        f"NOT (listed.serial_shared OR inventoried.serial_shared OR {same('serial')}) AS is_open",
     )
 
 
@@ -146,19 +189,23 @@ def _fit(patterns: DataFrame) -> str:
 def learn_record_links(estate: Estate) -> tuple[DataFrame, DataFrame]:
     """The likely links, at most one per row, and the precision and recall on held-out pairs.
 
+    Recall counts every pair that a serial number proves, whether or not it became a candidate.
     Without both right and wrong pairs to learn from, no link is proposed.
     """
-    pairs = materialize(candidate_pairs(estate))
+    records = unmatched_records(estate)
+    pairs = materialize(candidate_pairs(records))
     labelled = derive(pairs.where("label IS NOT NULL"), held_out=held_out("list_row"))
     patterns = materialize(aggregate(labelled, ["features", "label", "held_out"], pairs="count(*)"))
     probability = _fit(patterns.where("NOT held_out"))
     linked = f"match_probability >= {LINK_PROBABILITY}"
 
+    true_pairs = serial_pairs(records).where(held_out("list_row")).count()
     found = f"sum(if({linked}, label * pairs, 0))"
     quality = derive(patterns.where("held_out"), match_probability=probability).selectExpr(
         f"{sum_or_zero('pairs')} AS held_out_pairs",
         f"try_divide({found}, sum(if({linked}, pairs, 0))) AS precision",
-        f"try_divide({found}, sum(label * pairs)) AS recall",
+        f"try_divide({found}, {true_pairs}) AS recall",
+        f"try_divide(sum(label * pairs), {true_pairs}) AS candidate_recall",
     )
     # Two different serial numbers outweigh anything but a nearly equal name.
     unsettled = pairs.where("is_open AND (label IS NULL OR similar_name)")

@@ -59,14 +59,15 @@ def named_records(estate: Estate, tables: Sequence[str], columns: Sequence[str]
 
 
 def identified_records(
-    estate: Estate, tables: Sequence[str], columns: Sequence[str] = ()
+    estate: Estate, tables: Sequence[str], columns: Sequence[str] = (), **beforehand: str
 ) -> DataFrame:
     """Host records whose ``short_name`` and ``serial_number`` are null where they identify nothing.
 
-    No remaining name or serial number is on more than ``MOST_ROWS_PER_IDENTIFIER`` rows.
+    No remaining name or serial number is on more than ``MOST_ROWS_PER_IDENTIFIER`` rows. Further
+    columns can be derived ``beforehand``, from the identifiers as they are written.
     """
     records = host_records(estate, tables, ["serial_number", *columns])
-    records = derive(records, serial_number=folded_or_null("serial_number"))
+    records = derive(derive(records, serial_number=folded_or_null("serial_number")), **beforehand)
     uses = records.selectExpr(f"posexplode(array({', '.join(IDENTIFIERS)})) AS (kind, identifier)")
     counts = aggregate(uses.dropna(), ["kind", "identifier"], rows="count(*)")
     crowded = materialize(counts.where(f"rows > {MOST_ROWS_PER_IDENTIFIER}"))
