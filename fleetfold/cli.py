@@ -27,6 +27,13 @@ OPTIONS = {
     "policy": {"type": _policy_file, "metavar": "FILE", "help": "JSON with rules, targets, ..."},
     "format": {"choices": list(WRITE_OPTIONS), "help": "file format of the reports"},
     "strict": {"action": "store_true", "help": "stop on a CPU speed that cannot be read"},
+    "trial": {
+        "type": lambda path: _policy_file(path).importing,
+        "metavar": "FILE",
+        "help": "policy whose import settings are tried",
+    },
+    "extra_columns": {"action": "store_true", "help": "carry undeclared columns into the report"},
+    "rows_per_shard": {"type": int, "help": "servers that one task packs together"},
     "seed": {"type": int, "help": "draw another sample"},
 }
 
@@ -57,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output_dir", help="folder in which each dataset gets a subfolder")
         for option in OPTIONS:
             if option in inspect.signature(job).parameters:
-                command.add_argument(f"--{option}", default=argparse.SUPPRESS, **OPTIONS[option])
+                flag = f"--{option.replace('_', '-')}"
+                command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
     return parser
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfold.plans import applications, virtualization
+from fleetfold.plans import applications, deliveries, virtualization
+from fleetfold.policy import STANDARD_POLICY, Policy
 from fleetfold.sources.tables import Estate
 
 
@@ -33,6 +34,13 @@ def migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.migration_waves(Estate.load(spark, data_dir)["prod_master"])
 
 
+def wave_delivery_schedule(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Tell how many machines of each target must reach each data center before each wave."""
+    return deliveries.wave_delivery_schedule(Estate.load(spark, data_dir), policy)
+
+
 def outage_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the applications that suffer, at any remove, while each one is down for its move."""
     return applications.outage_reach(Estate.load(spark, data_dir)["prod_master"])

@@ -17,9 +17,14 @@ def consolidation_plan(
     data_dir: str,
     output_dir: str | None = None,
     policy: Policy = STANDARD_POLICY,
+    strict: bool = False,
 ) -> DataFrame:
-    """Store how many machines of each target model every data center and tier has to order."""
-    plan = consolidation.consolidation_plan(Fleet.load(spark, data_dir), policy)
+    """Store how many machines of each target model every data center and tier has to order.
+
+    If ``strict``, a CPU speed that cannot be read stops the job before it writes anything.
+    """
+    fleet = Fleet.load(spark, data_dir, policy).strictly(strict)
+    plan = consolidation.consolidation_plan(fleet, policy)
     return write_table(plan, output_dir, "consolidation_plan")
 
 
@@ -29,10 +34,14 @@ def publish_reports(
     output_dir: str | None = None,
     policy: Policy = STANDARD_POLICY,
     format: str = "parquet",
+    strict: bool = False,
 ) -> DataFrame:
-    """Store all nine report datasets in one repeatable run, and return their control totals."""
-    published = reports.publish(Fleet.load(spark, data_dir), policy, output_dir, format)
-    return reports.control_totals(published)
+    """Store all nine report datasets in one repeatable run, and return their control totals.
+
+    If ``strict``, a CPU speed that cannot be read stops the job before it writes anything.
+    """
+    fleet = Fleet.load(spark, data_dir, policy).strictly(strict)
+    return reports.control_totals(reports.publish(fleet, policy, output_dir, format))
 
 
 def combine_vm_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +55,21 @@ def merge_inventories(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.merge_inventories(*sheets)
 
 
-def reconcile_servers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def reconcile_servers(
+    spark: SparkSession, data_dir: str, strict: bool = False, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Fill the server list's gaps from the known hosts, clean it and mark dedicated servers.
 
     A CPU speed that cannot be read becomes null or, if ``strict``, stops the job.
     """
-    fleet = Fleet.load(spark, data_dir)
-    if strict:
-        reconcile.require_usable_speeds(fleet.server_list)
-    return fleet.reconciled()
+    return Fleet.load(spark, data_dir, policy).strictly(strict).reconciled()
 
 
 def classify_servers(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Give each reconciled server its target model, and list all the rules that match it."""
-    return Fleet.load(spark, data_dir).classified(policy.rules)
+    return Fleet.load(spark, data_dir, policy).classified(policy.rules)
 
 
 def clean_prod_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +80,12 @@ def clean_prod_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cpu_speed_rejects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Quarantine the listed servers whose CPU speed would stop a strict import."""
-    rejects = reconcile.cpu_speed_rejects(Estate.load(spark, data_dir)["server_list"])
+    server_list = Estate.load(spark, data_dir)["server_list"]
+    rejects = reconcile.cpu_speed_rejects(server_list, policy.importing)
     return write_table(rejects, output_dir, "cpu_speed_rejects")

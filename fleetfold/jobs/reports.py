@@ -16,7 +16,7 @@ def server_report(
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store every classified server, numbered in name order, without the hidden columns."""
-    report = reports.server_report(Fleet.load(spark, data_dir), policy)
+    report = reports.server_report(Fleet.load(spark, data_dir, policy), policy)
     return write_table(report, output_dir, "servers")
 
 
@@ -27,14 +27,15 @@ def export_site_reports(
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Hand each data center its servers as CSV files that read back without loss."""
-    return reports.export_by_site(Fleet.load(spark, data_dir).classified(policy.rules), output_dir)
+    servers = Fleet.load(spark, data_dir, policy).classified(policy.rules)
+    return reports.export_by_site(servers, output_dir)
 
 
 def report_column_widths(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Tell how wide each column of the server sheet must be, and whether it is hidden."""
-    return reports.column_layout(Fleet.load(spark, data_dir).classified(policy.rules), policy)
+    return reports.column_layout(Fleet.load(spark, data_dir, policy), policy)
 
 
 def target_counts(
@@ -44,7 +45,7 @@ def target_counts(
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store the number of servers per target model, with a total row."""
-    census = Fleet.load(spark, data_dir).census(["target"], policy.rules)
+    census = Fleet.load(spark, data_dir, policy).census(["target"], policy.rules)
     return write_table(reports.target_counts(census), output_dir, "target_counts")
 
 
@@ -52,7 +53,7 @@ def demand_summary(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Sum servers and cores per data center, tier, mode and target, with a total row."""
-    return reports.demand_summary(plan_census(Fleet.load(spark, data_dir), policy))
+    return reports.demand_summary(plan_census(Fleet.load(spark, data_dir, policy), policy))
 
 
 def _stored_crosstab(name: str, fleet: Fleet, output_dir: str | None, policy: Policy) -> DataFrame:
@@ -68,7 +69,7 @@ def crosstab_purpose_size(
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store the counts of fully sized servers by purpose, cores and memory against target."""
-    fleet = Fleet.load(spark, data_dir)
+    fleet = Fleet.load(spark, data_dir, policy)
     return _stored_crosstab("crosstab_purpose_size", fleet, output_dir, policy)
 
 
@@ -79,7 +80,7 @@ def crosstab_tier_purpose(
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store the counts of servers by tier and purpose against target."""
-    fleet = Fleet.load(spark, data_dir)
+    fleet = Fleet.load(spark, data_dir, policy)
     return _stored_crosstab("crosstab_tier_purpose", fleet, output_dir, policy)
 
 
@@ -90,7 +91,8 @@ def crosstab_tier(
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store the counts of servers by tier against target."""
-    return _stored_crosstab("crosstab_tier", Fleet.load(spark, data_dir), output_dir, policy)
+    fleet = Fleet.load(spark, data_dir, policy)
+    return _stored_crosstab("crosstab_tier", fleet, output_dir, policy)
 
 
 def crosstab_model(
@@ -100,21 +102,22 @@ def crosstab_model(
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store the counts of servers by the list's own model name against target."""
-    return _stored_crosstab("crosstab_model", Fleet.load(spark, data_dir), output_dir, policy)
+    fleet = Fleet.load(spark, data_dir, policy)
+    return _stored_crosstab("crosstab_model", fleet, output_dir, policy)
 
 
 def targets_first_seen(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """List the targets as the server report first shows them, with that server and their cores."""
-    return reports.targets_first_seen(Fleet.load(spark, data_dir), policy)
+    return reports.targets_first_seen(Fleet.load(spark, data_dir, policy), policy)
 
 
 def cores_by_site_tier_target(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Sum present cores per data center, tier and target, shared and dedicated alike."""
-    return hardware.cores_by_site_tier_target(Fleet.load(spark, data_dir), policy)
+    return hardware.cores_by_site_tier_target(Fleet.load(spark, data_dir, policy), policy)
 
 
 def fleet_total_cores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +127,7 @@ def fleet_total_cores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_ratio(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Discount each server's cores by the generation of its model."""
-    return hardware.adjusted_cores(Fleet.load(spark, data_dir).reconciled(), policy)
+    return hardware.adjusted_cores(Fleet.load(spark, data_dir, policy).reconciled(), policy)
 
 
 def specint_by_model(
@@ -158,18 +161,20 @@ def target_utilization(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Show what share of one target machine each server's cores and memory take."""
-    return audits.target_utilization(Fleet.load(spark, data_dir).classified(policy.rules), policy)
+    servers = Fleet.load(spark, data_dir, policy).classified(policy.rules)
+    return audits.target_utilization(servers, policy)
 
 
 def rule_coverage(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Count how often each rule matches, decides, stands alone and is overruled."""
-    return audits.rule_coverage(Fleet.load(spark, data_dir), policy)
+    return audits.rule_coverage(Fleet.load(spark, data_dir, policy), policy)
 
 
 def placement_exceptions(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """List the servers for a planner to look at: those with no target or too big for theirs."""
-    return audits.placement_exceptions(Fleet.load(spark, data_dir).classified(policy.rules), policy)
+    servers = Fleet.load(spark, data_dir, policy).classified(policy.rules)
+    return audits.placement_exceptions(servers, policy)

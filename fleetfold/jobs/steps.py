@@ -20,7 +20,7 @@ from fleetfold.operators import (
 )
 from fleetfold.plans import intake, reconcile, reports
 from fleetfold.plans.consolidation import DEDICATED
-from fleetfold.policy import STANDARD_POLICY
+from fleetfold.policy import STANDARD_IMPORT, STANDARD_POLICY
 from fleetfold.sources import sinks, workbooks
 from fleetfold.sources.tables import Estate
 
@@ -245,13 +245,13 @@ def lower_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each listed speed text, taken from the CPU model where there is none."""
     server_list = _sheet(spark, data_dir, "server_list")
-    filled = cleaning.fill_from(server_list, {"cpu_speed": reconcile.FALLBACKS["cpu_mhz"]})
+    filled = cleaning.fill_from(server_list, {"cpu_speed": STANDARD_IMPORT.fallbacks["cpu_mhz"]})
     return filled.select("row_id", "cpu_speed")
 
 
 def recode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each speed text once the known spellings are replaced by MHz."""
-    return cleaning.recode(fill_from(spark, data_dir), "cpu_speed", reconcile.KNOWN_SPEEDS)
+    return reconcile.recode_speeds(fill_from(spark, data_dir), "cpu_speed")
 
 
 def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:

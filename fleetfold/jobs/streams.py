@@ -15,11 +15,14 @@ def _feed(spark: SparkSession, data_dir: str, table: str = "server_edits") -> Da
 
 
 def stream_workbook_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Append each arriving workbook to the five source tables once, and count what it gave."""
     folder = f"{output_folder(spark, output_dir)}/workbook_intake"
-    return WorkbookIntake(spark, folder).catch_up(_feed(spark, data_dir, "workbooks"))
+    return WorkbookIntake(spark, folder, policy).catch_up(_feed(spark, data_dir, "workbooks"))
 
 
 def stream_classify_edits(

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetfold.operators.packing import ROWS_PER_SHARD
 from fleetfold.plans import consolidation, placement, scenarios
 from fleetfold.plans.reconcile import Fleet
 from fleetfold.plans.scenarios import Scenarios, orderable_models
-from fleetfold.policy import STANDARD_POLICY, Policy
+from fleetfold.policy import STANDARD_POLICY, TRIAL_IMPORT, ImportSettings, Policy
 from fleetfold.sources.sinks import write_table
 from fleetfold.sources.tables import Estate
 from fleetfold.workspace import output_folder
@@ -15,42 +16,42 @@ def memory_aware_plan(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Show where pooling by cores alone orders too few machines for the memory."""
-    return consolidation.memory_aware_plan(Fleet.load(spark, data_dir), policy)
+    return consolidation.memory_aware_plan(Fleet.load(spark, data_dir, policy), policy)
 
 
 def ratio_adjusted_plan(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Size the plan with the cores of older generations discounted."""
-    return consolidation.ratio_adjusted_plan(Fleet.load(spark, data_dir), policy)
+    return consolidation.ratio_adjusted_plan(Fleet.load(spark, data_dir, policy), policy)
 
 
 def peak_usage_plan(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Choose targets and count machines by observed peak use instead of installed size."""
-    return consolidation.peak_usage_plan(Fleet.load(spark, data_dir), policy)
+    return consolidation.peak_usage_plan(Fleet.load(spark, data_dir, policy), policy)
 
 
 def deduplicated_plan(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Make the plan with each server counted once, however often the sheets repeat it."""
-    return consolidation.deduplicated_plan(Fleet.load(spark, data_dir), policy)
+    return consolidation.deduplicated_plan(Fleet.load(spark, data_dir, policy), policy)
 
 
 def site_move_plan(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Make the plan for where the servers will stand after their planned moves."""
-    return consolidation.site_move_plan(Fleet.load(spark, data_dir), policy)
+    return consolidation.site_move_plan(Fleet.load(spark, data_dir, policy), policy)
 
 
 def pooling_savings(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Compare pooling shared servers per site and tier, per site, per tier and fleet-wide."""
-    return consolidation.pooling_savings(Fleet.load(spark, data_dir), policy)
+    return consolidation.pooling_savings(Fleet.load(spark, data_dir, policy), policy)
 
 
 def scenario_plans(
@@ -63,7 +64,7 @@ def scenario_plans(
     estate, folder = Estate.load(spark, data_dir), output_folder(spark, output_dir)
     what_if = Scenarios.of(estate)
     write_table(what_if.findings_table(spark), folder, "scenario_findings")
-    plans = scenarios.scenario_plans(Fleet.of(estate), what_if, policy)
+    plans = scenarios.scenario_plans(Fleet.of(estate, policy), what_if, policy)
     return write_table(plans, folder, "scenario_plans")
 
 
@@ -72,7 +73,7 @@ def scenario_target_moves(
 ) -> DataFrame:
     """Show where each what-if rule set sends the servers of each target, and the misfits."""
     estate = Estate.load(spark, data_dir)
-    return scenarios.scenario_target_moves(Fleet.of(estate), Scenarios.of(estate), policy)
+    return scenarios.scenario_target_moves(Fleet.of(estate, policy), Scenarios.of(estate), policy)
 
 
 def smallest_fitting_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,22 +83,45 @@ def smallest_fitting_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.smallest_fitting_target(Fleet.of(estate).reconciled(), models)
 
 
-def pack_servers(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def import_settings_impact(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    trial: ImportSettings = TRIAL_IMPORT,
+) -> DataFrame:
+    """List the servers that other fallbacks, speed spellings or purpose words would change."""
+    return scenarios.import_settings_impact(Fleet.load(spark, data_dir, policy), trial, policy)
+
+
+def pack_servers(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
     """Put each shareable server on one machine of its pool, within cores and memory."""
-    return placement.pack_servers(Fleet.load(spark, data_dir).classified(policy.rules), policy)
+    servers = Fleet.load(spark, data_dir, policy).classified(policy.rules)
+    return placement.pack_servers(servers, policy, rows_per_shard)
 
 
 def optimize_hardware_mix(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Place each data center's servers on a mix of offered models that leaves little idle."""
     estate = Estate.load(spark, data_dir)
     models = orderable_models(estate["scenario_targets"])
-    return placement.optimize_hardware_mix(Fleet.of(estate).classified(policy.rules), models)
+    servers = Fleet.of(estate, policy).classified(policy.rules)
+    return placement.optimize_hardware_mix(servers, models, rows_per_shard)
 
 
 def hardware_order(
-    spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Sum the optimized mix into an order per data center and model, with its idle capacity."""
-    return placement.hardware_order(optimize_hardware_mix(spark, data_dir, policy))
+    return placement.hardware_order(optimize_hardware_mix(spark, data_dir, policy, rows_per_shard))

@@ -6,7 +6,8 @@ The data folder holds either a ``workbooks`` table or the .xlsx files themselves
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.operators.columns import union_by_name
-from fleetfold.plans import intake, reports
+from fleetfold.plans import intake, reports, teams
+from fleetfold.plans.extras import FleetWithExtras
 from fleetfold.plans.intake import delivered_files
 from fleetfold.plans.reconcile import Fleet
 from fleetfold.policy import STANDARD_POLICY, Policy
@@ -20,15 +21,55 @@ def plan_from_workbooks(
     output_dir: str | None = None,
     policy: Policy = STANDARD_POLICY,
     format: str = "parquet",
+    strict: bool = False,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Go from delivered spreadsheets to the nine stored reports, and return the plan.
 
     Exact copies of a file count once. The imported tables and the quarantine of what could not be
     used are stored under ``imported``, which other jobs accept as a data folder.
+
+    If ``strict``, a CPU speed that cannot be read stops the job before it writes any report. With
+    ``extra_columns``, which needs Parquet, the server report also lists the undeclared cells.
     """
-    folder = output_folder(spark, output_dir)
-    estate = intake.import_estate(delivered_files(spark, data_dir), f"{folder}/imported")
-    return reports.publish(Fleet.of(estate), policy, folder, format)["consolidation_plan"]
+    if extra_columns and format != "parquet":
+        raise ValueError("Extra columns are lists, which only Parquet can hold")
+    folder, files = output_folder(spark, output_dir), delivered_files(spark, data_dir)
+    estate = intake.import_estate(files, f"{folder}/imported", policy.importing, extra_columns)
+    fleet = (FleetWithExtras if extra_columns else Fleet).of(estate, policy).strictly(strict)
+    return reports.publish(fleet, policy, folder, format)["consolidation_plan"]
+
+
+def servers_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
+) -> DataFrame:
+    """Store every classified server of the spreadsheets, with its source rows and extra cells.
+
+    The policy names the sheets. Columns that no schema declares come along as lists of headers and
+    values. The imported tables and the quarantine are stored under ``imported``.
+    """
+    folder, files = output_folder(spark, output_dir), delivered_files(spark, data_dir)
+    estate = intake.import_estate(files, f"{folder}/imported", policy.importing, origins=True)
+    servers = FleetWithExtras.of(estate, policy).traced(policy.rules)
+    return write_table(servers, folder, "full_servers")
+
+
+def strict_team_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
+    format: str = "parquet",
+) -> DataFrame:
+    """Publish the reports of each team whose latest workbooks are sound, and the others' faults.
+
+    A team is the folder in a file's name. Each dataset has a subfolder for every team that passed.
+    """
+    files = delivered_files(spark, data_dir)
+    return teams.run_teams(files, policy, output_folder(spark, output_dir), format)
 
 
 def scan_workbook_cells(
@@ -39,40 +80,54 @@ def scan_workbook_cells(
 
 
 def load_server_list_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store the first tab of every server list as one typed table, quarantining the unusable."""
     files, datasets = delivered_files(spark, data_dir), {"server_list": ["server_list"]}
-    stored = intake.load_workbooks(files, "server_list", datasets, output_dir)
+    stored = intake.load_workbooks(files, "server_list", datasets, output_dir, policy.importing)
     return stored["server_list"].drop("sheet_name")
 
 
 def load_inventory_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store the rows with a text name of all inventory and production master sheets."""
     datasets = {table: [table] for table in intake.BOOKS["inventory"]}
     files = delivered_files(spark, data_dir)
-    stored = intake.load_workbooks(files, "inventory", datasets, output_dir)
+    stored = intake.load_workbooks(files, "inventory", datasets, output_dir, policy.importing)
     return union_by_name(*stored.values()).drop("hostname__type")
 
 
 def load_vm_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store all guest and host sheets, stacked by header, quarantining the unusable."""
     files, datasets = delivered_files(spark, data_dir), {"vm": intake.VM_TABLES}
-    return intake.load_workbooks(files, "vm", datasets, output_dir)["vm"]
+    return intake.load_workbooks(files, "vm", datasets, output_dir, policy.importing)["vm"]
 
 
 def validate_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store whether each file has the sheets and name headers it owes, and which it copies."""
-    findings = intake.validate_workbooks(delivered_files(spark, data_dir))
+    findings = intake.validate_workbooks(delivered_files(spark, data_dir), policy.importing)
     return write_table(findings, output_dir, "workbook_findings")
 
 
-def infer_sheet_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_sheet_schemas(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Find out which columns the delivered sheets really have, and of which types."""
-    return intake.infer_sheet_schemas(delivered_files(spark, data_dir))
+    return intake.infer_sheet_schemas(delivered_files(spark, data_dir), policy.importing)

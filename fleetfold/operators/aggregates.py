@@ -1,7 +1,8 @@
 """Grouped reports: sums, counts, totals and crosstabs.
 
 All of them combine rows before the shuffle, so a dominant group costs no more than any other.
-Where there is a ``weight``, it is the number of rows that an input row stands for.
+Where there is a ``weight``, it is the number of rows that an input row stands for. Where there are
+``scopes``, a report is made for each row of that table, from the input rows with the same values.
 """
 
 from collections.abc import Mapping, Sequence
@@ -63,14 +64,15 @@ def first_value(
 
 
 def summarize_with_total(
-    df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
+    df: DataFrame, keys: Sequence[str], measures: Mapping[str, str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Aggregate per group and over all rows in one pass, without subtotals.
 
     The grand total has ``is_total`` set and 'Total' in its first text key. Empty input has none.
+    Given columns to stay ``within``, there is a total for each combination of their values.
     """
-    columns = _key_columns(keys)
-    summary = df.groupingSets([columns, []], *columns).agg(
+    columns = _key_columns([*within, *keys])
+    summary = df.groupingSets([columns, columns[: len(within)]], *columns).agg(
         *_named({**measures, "is_total": "grouping_id() != 0"})
     )
     text_keys = [key for key in keys if (key, "string") in df.dtypes]
@@ -80,22 +82,32 @@ def summarize_with_total(
 
 
 def _tally(
-    df: DataFrame, keys: Sequence[str], weight: str, out: str, cells: Mapping[str, str]
+    df: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    out: str,
+    cells: Mapping[str, str],
+    scopes: DataFrame | None,
 ) -> DataFrame:
     """Count all rows, and those meeting each cell's condition, with a total even for no rows."""
-    weightless_row = df.sparkSession.sql("SELECT bigint(NULL) AS _weight")
-    rows = union_by_name(derive(df, _weight=f"bigint({weight})"), weightless_row)
+    scopes = df.sparkSession.sql("SELECT 1").select() if scopes is None else scopes
+    weightless_rows = derive(scopes, _weight="bigint(NULL)")
+    rows = union_by_name(derive(df, _weight=f"bigint({weight})"), weightless_rows)
     measures = {name: f"sum(if({test}, _weight, NULL))" for name, test in cells.items()}
-    counts = summarize_with_total(rows, keys, {**measures, out: "sum(_weight)"})
+    counts = summarize_with_total(rows, keys, {**measures, out: "sum(_weight)"}, scopes.columns)
     counts = counts.where(f"is_total OR {quoted(out)} IS NOT NULL")
     return derive(counts, **{out: f"coalesce({quoted(out)}, 0)"})
 
 
 def count_with_total(
-    df: DataFrame, key: str, out: str = "row_count", weight: str = "1"
+    df: DataFrame,
+    key: str,
+    out: str = "row_count",
+    weight: str = "1",
+    scopes: DataFrame | None = None,
 ) -> DataFrame:
     """Count the rows per key, with a total row."""
-    return _tally(df, [key], weight, out, {})
+    return _tally(df, [key], weight, out, {}, scopes)
 
 
 def count_values_with_total(
@@ -119,6 +131,7 @@ def crosstab(
     col: str,
     values: Mapping[Scalar, str] | None = None,
     weight: str = "1",
+    scopes: DataFrame | None = None,
 ) -> DataFrame:
     """Count rows by some keys against the values of a column, with totals across and down.
 
@@ -132,7 +145,7 @@ def crosstab(
     names = [name.lower() for name in (*rows, *values.values(), "total", "is_total")]
     if len(set(names)) < len(names):
         raise ValueError(f"The crosstab's columns need distinct names: {', '.join(names)}")
-    return _tally(taken, rows, weight, "total", cells)
+    return _tally(taken, rows, weight, "total", cells, scopes)
 
 
 def _longest(name: str, data_type: str) -> str:

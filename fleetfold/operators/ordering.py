@@ -6,13 +6,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfold.functions.sql import quoted
+from fleetfold.functions.sql import quoted, struct_of
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
+from fleetfold.operators.skew import shuffle_partitions
+from fleetfold.operators.windows import slice_number
 from fleetfold.workspace import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 ROW_BITS = 33
+LEAST_ROWS_PER_RANGE = 5_000
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,6 +23,11 @@ def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*(F.asc_nulls_last(quoted(key)) for key in keys))
 
 
+def sort_key(keys: Sequence[str]) -> str:
+    """One value that orders rows as ``sort_rows`` does by some expressions."""
+    return struct_of(part for key in keys for part in (f"{key} IS NULL", key))
+
+
 def add_ordinal(df: DataFrame, keys: Sequence[str], out: str = "ordinal") -> DataFrame:
     """Number all rows from 0, without gaps, in the order of ``sort_rows``.
 
@@ -28,8 +36,26 @@ def add_ordinal(df: DataFrame, keys: Sequence[str], out: str = "ordinal") -> Dat
     """
     numbered = materialize(derive(sort_rows(df, keys), _id="monotonically_increasing_id()"))
     part = f"int(shiftright(_id, {ROW_BITS}))"
-    # One row per shuffle partition, however many rows there are.
-    sizes = dict(aggregate(derive(numbered, _part=part), ["_part"], size="count(*)").collect())
+    ordinal = f"{_rows_before(numbered, part)} + _id % {2**ROW_BITS}"
+    return derive(numbered, **{out: ordinal}).drop("_id")
+
+
+def number_stored_rows(stored: DataFrame, keys: Sequence[str], out: str = "ordinal") -> DataFrame:
+    """Like ``add_ordinal``, without a second copy, for a stored table whose keys are unique.
+
+    The range bounds are fixed once, from the keys alone, so the sort can wait for its consumer.
+    """
+    position, rows = sort_key([*map(quoted, keys)]), stored.count()
+    ranges = min(shuffle_partitions(stored.sparkSession), rows // LEAST_ROWS_PER_RANGE + 1)
+    ranged = derive(stored, _range=slice_number(stored, position, rows, ranges))
+    order = ", ".join(f"{quoted(key)} NULLS LAST" for key in keys)
+    in_range = f"row_number() OVER (PARTITION BY _range ORDER BY {order}) - 1"
+    ordinal = f"{_rows_before(ranged, '_range')} + {in_range}"
+    return derive(ranged.repartitionById(2 * ranges + 1, "_range"), **{out: ordinal}).drop("_range")
+
+
+def _rows_before(df: DataFrame, part: str) -> str:
+    """An expression for the rows in all parts before a row's own, of which each task has one."""
+    sizes = dict(aggregate(derive(df, _part=part), ["_part"], size="count(*)").collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    start = f"array({', '.join(f'{start}L' for start in starts)})[{part}]"
-    return derive(numbered, **{out: f"{start} + _id % {2**ROW_BITS}"}).drop("_id")
+    return f"array({', '.join(f'{start}L' for start in starts)})[{part}]"

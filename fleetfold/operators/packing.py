@@ -81,19 +81,24 @@ class _Packer:
     added: Sequence[str]
     rows_per_shard: int
 
+    def __post_init__(self):
+        if self.rows_per_shard < 2:
+            raise ValueError("A shard must hold at least two rows")
+
     @property
     def shard(self) -> list[str]:
         return [*self.pool, "_shard"]
 
     def pack(self, df: DataFrame, row_key: Sequence[str]) -> DataFrame:
-        pools = aggregate(df, self.pool, _rows="count(*)")
-        total, largest = pools.selectExpr("sum(_rows)", "max(_rows)").na.fill(0).first()
-        if largest <= self.rows_per_shard:
-            whole_pools = derive(df, _shard="bigint(NULL)")
-            return self._place_shards(whole_pools, row_key, total).drop("_shard")
-        large = materialize(pools.where(f"_rows > {self.rows_per_shard}"))
-        deal = f"pmod(xxhash64({', '.join(row_key)}), ceil(_rows / {self.rows_per_shard}))"
-        dealt = derive(attach(df, large, self.pool, null_safe=True), _shard=deal).drop("_rows")
+        """Pack the shards, and then in the same way their last machines, until none is left."""
+        pools = materialize(aggregate(df, self.pool, _rows="count(*)"))
+        total = pools.selectExpr("sum(_rows)").first()[0]
+        if not total:
+            return derive(df, **dict.fromkeys(self.added, "bigint(NULL)"))
+        # The only shard of a pool has no number, as there is nothing to join it with.
+        shards = f"nullif(ceil(_rows / {self.rows_per_shard}), 1)"
+        deal = f"pmod(xxhash64({', '.join(row_key)}), {shards})"
+        dealt = derive(attach(df, pools, self.pool, null_safe=True), _shard=deal).drop("_rows")
         return self._join_shards(materialize(self._place_shards(dealt, row_key, total)))
 
     def _place_shards(self, dealt: DataFrame, row_key: Sequence[str], total: int) -> DataFrame:

@@ -88,7 +88,8 @@ class OrderedGroups:
         if heavy := heavy_keys(sampled.selectExpr(group)):
             is_hot = one_of(group, (f"{row.key}L" for row in heavy))
             hot_rows = sum(row.left_rows for row in heavy)
-            slice_no = _slice_number(sampled.where(is_hot), struct_of([group, *order_by]), hot_rows)
+            position, slices = struct_of([group, *order_by]), piece_count(sampled.sparkSession)
+            slice_no = slice_number(sampled.where(is_hot), position, hot_rows, slices)
             self._slicing = {"_hot": is_hot, "_slice": f"if({is_hot}, {slice_no}, 0)"}
 
     def scan(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
@@ -126,11 +127,11 @@ def _window(keys: Sequence[str], order: str) -> str:
     return f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {order}"
 
 
-def _slice_number(hot: DataFrame, position: str, hot_rows: float) -> str:
+def slice_number(df: DataFrame, position: str, rows: float, slices: int) -> str:
     """An expression that counts the sampled cuts at or before a position, by bisection."""
-    wanted = SAMPLED_PER_SLICE * min(piece_count(hot.sparkSession), MOST_SLICES)
-    positions = hot.selectExpr(f"{position} AS position")
-    sample = positions.sample(fraction=min(1.0, wanted / hot_rows), seed=1)
+    wanted = SAMPLED_PER_SLICE * min(slices, MOST_SLICES)
+    positions = df.selectExpr(f"{position} AS position")
+    sample = positions.sample(fraction=min(1.0, wanted / max(rows, 1)), seed=1)
     ordered = sample.orderBy("position").limit(2 * wanted)
     drawn = ordered.selectExpr(f"to_json(position, {_PRECISE_TIMES})").collect()
     texts = [row[0] for row in drawn[:: max(1, len(drawn) * SAMPLED_PER_SLICE // wanted)]]

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from fleetfold.functions.numbers import sum_or_zero
 from fleetfold.operators import capacity
+from fleetfold.functions.sql import first_match
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, pick, settle
-from fleetfold.plans.reconcile import FALLBACKS, SERVER_ROWS, Fleet
+from fleetfold.plans.reconcile import SERVER_ROWS, Fleet
 from fleetfold.plans.reports import rules_table
 from fleetfold.policy import Policy
 
@@ -68,17 +69,18 @@ def placement_exceptions(classified: DataFrame, policy: Policy) -> DataFrame:
 def fill_provenance(fleet: Fleet) -> DataFrame:
     """Per data center, how many servers took their cores or memory from each source."""
     listed = {f"listed_{field}": f"{field} IS NOT NULL" for field in SIZE_FIELDS}
-    fallbacks = [source for field in SIZE_FIELDS for source in FALLBACKS[field]]
+    chains = {field: fleet.settings.fallbacks.get(field, ()) for field in SIZE_FIELDS}
+    fallbacks = [source for chain in chains.values() for source in chain]
     census = fleet.with_list_columns(**listed).census(
         ["data_center", *SIZE_FIELDS, *listed, *fallbacks]
     )
 
     def reading(field: str) -> str:
-        from_vm, from_inventory = FALLBACKS[field]
-        origin = f"""CASE WHEN listed_{field} THEN 'list'
-                          WHEN {from_vm} IS NOT NULL THEN 'vm'
-                          WHEN {from_inventory} IS NOT NULL THEN 'inventory'
-                          ELSE 'missing' END"""
+        sources = [
+            (f"{name} IS NOT NULL", "'inventory'" if name in fleet.inventory.columns else "'vm'")
+            for name in chains[field]
+        ]
+        origin = first_match([(f"listed_{field}", "'list'"), *sources], "'missing'")
         return f"struct('{field}' AS size_field, {origin} AS origin, {field} AS size)"
 
     readings = f"inline(array({', '.join(map(reading, SIZE_FIELDS))}))"

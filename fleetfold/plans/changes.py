@@ -113,7 +113,8 @@ def plan_drift(estate: Estate, policy: Policy) -> DataFrame:
     both = union_by_name(
         add_constants(exported, {"is_new": False}), add_constants(edited, {"is_new": True})
     )
-    census = plan_census(Fleet.of(estate.replacing(server_list=both)), policy, ["is_new"])
+    fleet = Fleet.of(estate.replacing(server_list=both), policy)
+    census = plan_census(fleet, policy, ["is_new"])
     weights = {"old": "if(is_new, 0, copies)", "new": "if(is_new, copies, 0)"}
     pools = aggregate(
         census,

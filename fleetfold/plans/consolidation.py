@@ -37,10 +37,12 @@ def plan_census(fleet: Fleet, policy: Policy, extra: Sequence[str] = ()) -> Data
     return fleet.census([*PLAN_KEYS, "cores", *extra], policy.rules)
 
 
-def size_plan(census: DataFrame, policy: Policy, **measures: str) -> DataFrame:
+def size_plan(
+    census: DataFrame, policy: Policy, within: Sequence[str] = (), **measures: str
+) -> DataFrame:
     """Per pool of a census: its cores, servers and machines, and any further measures."""
     return consolidated_count(
-        census, PLAN_KEYS, "cores", policy.target_cores, DEDICATED, "copies", **measures
+        census, [*within, *PLAN_KEYS], "cores", policy.target_cores, DEDICATED, "copies", **measures
     )
 
 

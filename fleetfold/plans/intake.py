@@ -9,9 +9,9 @@ from fleetfold.functions.sql import first_match, literal, one_of
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.cleaning import filter_text_cells
 from fleetfold.operators.columns import derive, pick
-from fleetfold.operators.duplicates import keep_last
-from fleetfold.operators.joins import attach
+from fleetfold.operators.joins import attach, semi_join
 from fleetfold.operators.windows import OrderedGroups, row_number
+from fleetfold.policy import STANDARD_IMPORT, ImportSettings
 from fleetfold.sources import workbooks
 from fleetfold.sources.schemas import (
     HEADER_REWRITES,
@@ -25,13 +25,13 @@ from fleetfold.sources.tables import Estate, table_path
 from fleetfold.sources.xlsx import decode_workbooks
 from fleetfold.workspace import materialize, output_folder, path_exists
 
-# The tables that each kind of workbook supplies, with their sheets. None is the first tab.
+# The tables that each kind of workbook supplies.
 BOOKS = {
-    "server_list": {"server_list": None},
-    "inventory": {"inventory": "Inventory", "prod_master": "Prod Master"},
-    "vm": {"vm_servers": "Production Servers", "vm_hosts": "Production Hosts"},
+    "server_list": ("server_list",),
+    "inventory": ("inventory", "prod_master"),
+    "vm": ("vm_servers", "vm_hosts"),
 }
-VM_TABLES = tuple(BOOKS["vm"])
+VM_TABLES = BOOKS["vm"]
 FILE_COLUMNS = ("file_id", "file_name", "book_kind")
 DIGEST = "sha2(file_bytes, 256)"
 DELIVERY = ["digest", "book_kind"]
@@ -57,31 +57,42 @@ def sheet_fields(table: str) -> list[Field]:
     return list({f.name: f for name in tables for f in TABLES[name] if f.header}.values())
 
 
-def distinct_deliveries(files: DataFrame, taken: DataFrame | None = None) -> DataFrame:
-    """Of files with the same kind and bytes, the first and its ``digest``, unless already taken."""
-    digested = derive(pick(files, [*FILE_COLUMNS, "file_bytes"]), digest=DIGEST)
-    originals = keep_last(digested, DELIVERY, ["~file_id"])
+def delivery_index(files: DataFrame) -> DataFrame:
+    """Each file's ``digest``, and as its ``original`` the first of its kind with the same."""
+    digests = materialize(files.selectExpr("file_id", "book_kind", f"{DIGEST} AS digest"))
+    return attach(digests, aggregate(digests, DELIVERY, original="min(file_id)"), DELIVERY)
+
+
+def distinct_deliveries(
+    files: DataFrame, index: DataFrame, taken: DataFrame | None = None
+) -> DataFrame:
+    """The files with their ``digest``, less the copies and any deliveries already taken."""
+    skipped = index.where("file_id != original").select("file_id")
     if taken is not None:
-        originals = originals.join(taken, DELIVERY, "anti")
-    return originals.coalesce(workbooks.decoding_tasks(files))
+        skipped = skipped.union(semi_join(index, taken, DELIVERY).select("file_id"))
+    spread = workbooks.spread_files(pick(files, [*FILE_COLUMNS, "file_bytes"]))
+    return derive(workbooks.join_files(spread, skipped, "file_id", "anti"), digest=DIGEST)
 
 
-def required_sheets(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def required_sheets(
+    files: DataFrame, settings: ImportSettings, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per file and ``table_name`` that it must supply, with the sheet and its ``status``.
 
     A file of an unknown kind has one row, without a table.
     """
+    tabs = {**STANDARD_IMPORT.sheets, **settings.sheets}
 
-    def demands(tables: Mapping[str, str | None]) -> str:
+    def demands(tables: Sequence[str]) -> str:
         rows = (
-            f"""struct('{table}' AS table_name, string({literal(tab)}) AS tab,
+            f"""struct('{table}' AS table_name, string({literal(tabs[table])}) AS tab,
                        {literal(name_header(table))} AS name_header)"""
-            for table, tab in tables.items()
+            for table in tables
         )
         return f"array({', '.join(rows)})"
 
     due = first_match((f"book_kind = '{kind}'", demands(tables)) for kind, tables in BOOKS.items())
-    decoded = decode_workbooks(files, [*FILE_COLUMNS, *keep])
+    decoded = decode_workbooks(files, [*FILE_COLUMNS, *keep], {tab or 0 for tab in tabs.values()})
     sheets = decoded.selectExpr("*", f"inline_outer({due})")
     sheets = workbooks.with_headers(derive(sheets, sheet=workbooks.find_sheet("tab")))
     status = """CASE WHEN error IS NOT NULL THEN 'unreadable'
@@ -98,19 +109,29 @@ def unusable_sheets(sheets: DataFrame) -> DataFrame:
     return pick(sheets.where("status != 'ok'"), [*FILE_COLUMNS, "table_name", "status", "error"])
 
 
-def table_rows(sheets: DataFrame, tables: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def table_rows(
+    sheets: DataFrame, tables: Sequence[str], keep: Sequence[str] = (), extras: bool = False
+) -> DataFrame:
     """The typed rows of the usable sheets of one table, or of both virtualisation tables."""
     usable = sheets.where(f"status = 'ok' AND {one_of('table_name', map(literal, tables))}")
     tagged = ["hostname"] if tables[0] in TYPED_NAME_TABLES else []
-    rows = workbooks.sheet_rows(usable, sheet_fields(tables[0]), ["file_id", *keep], tagged)
+    rows = workbooks.sheet_rows(usable, sheet_fields(tables[0]), ["file_id", *keep], tagged, extras)
     return filter_text_cells(rows, "hostname") if tagged else rows
 
 
-def source_rows(sheets: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
-    """A table's sheet rows as that source table. ``row_id`` joins the file's id and the row's."""
-    row_id = f"shiftleft(file_id, {SHEET_ROW_BITS}) | sheet_row"
-    rows = derive(table_rows(sheets, [table], keep), row_id=row_id)
-    return rows.drop("file_id", "sheet_name", "sheet_row")
+def source_rows(
+    sheets: DataFrame, table: str, keep: Sequence[str] = (), origins: bool = False
+) -> DataFrame:
+    """A table's sheet rows as that source table. ``row_id`` joins the file's id and the row's.
+
+    With ``origins``, a column ``<kind of book>_origin`` holds the row's place and its extra cells.
+    """
+    place = ["file_id", "sheet_name", "sheet_row", "extras"]
+    added = {"row_id": f"shiftleft(file_id, {SHEET_ROW_BITS}) | sheet_row"}
+    if origins:
+        kind = next(kind for kind, tables in BOOKS.items() if table in tables)
+        added[f"{kind}_origin"] = f"struct({', '.join(place)})"
+    return derive(table_rows(sheets, [table], keep, origins), **added).drop(*place)
 
 
 @contextmanager
@@ -123,22 +144,29 @@ def decoded_once(decoded: DataFrame) -> Iterator[DataFrame]:
 
 
 def load_workbooks(
-    files: DataFrame, kind: str, datasets: Mapping[str, Sequence[str]], output_dir: str | None
+    files: DataFrame,
+    kind: str,
+    datasets: Mapping[str, Sequence[str]],
+    output_dir: str | None,
+    settings: ImportSettings,
 ) -> dict[str, DataFrame]:
     """Store the rows of one kind of workbook, each dataset from its tables, and a quarantine."""
     folder = output_folder(files.sparkSession, output_dir)
     of_kind = workbooks.spread_files(files.where(f"book_kind = {literal(kind)}"))
-    with decoded_once(required_sheets(of_kind)) as sheets:
+    with decoded_once(required_sheets(of_kind, settings)) as sheets:
         write_table(unusable_sheets(sheets), folder, f"{kind}_quarantine")
         rows = {name: table_rows(sheets, tables) for name, tables in datasets.items()}
         return write_reports(rows, folder)
 
 
-def import_estate(files: DataFrame, folder: str) -> Estate:
+def import_estate(
+    files: DataFrame, folder: str, settings: ImportSettings, origins: bool = False
+) -> Estate:
     """Store the distinct deliveries as a data folder of five source tables, with a quarantine."""
-    with decoded_once(required_sheets(distinct_deliveries(files))) as sheets:
+    originals = distinct_deliveries(files, delivery_index(files))
+    with decoded_once(required_sheets(originals, settings)) as sheets:
         write_table(unusable_sheets(sheets), folder, "quarantine")
-        tables = {f"{table}.parquet": source_rows(sheets, table) for table in NAME_COLUMNS}
+        tables = {f"{t}.parquet": source_rows(sheets, t, origins=origins) for t in NAME_COLUMNS}
         return Estate.of(**dict(zip(NAME_COLUMNS, write_reports(tables, folder).values())))
 
 
@@ -151,25 +179,20 @@ def scan_cells(files: DataFrame, output_dir: str | None) -> DataFrame:
         return write_table(workbooks.sheet_cells(sheets, ["file_id"]), folder, "workbook_cells")
 
 
-def validate_workbooks(files: DataFrame) -> DataFrame:
+def validate_workbooks(files: DataFrame, settings: ImportSettings) -> DataFrame:
     """Per file and required table: its status, its data rows, and the file that it copies."""
     known = files.where(one_of("book_kind", map(literal, BOOKS)))
-    verdicts = required_sheets(distinct_deliveries(known), ["digest"]).selectExpr(
-        "digest",
-        "book_kind",
-        "file_id AS original",
-        "table_name",
-        "status",
-        "bigint(array_size(sheet.rows)) AS data_rows",
+    index = delivery_index(known)
+    verdicts = required_sheets(distinct_deliveries(known, index), settings).selectExpr(
+        "file_id AS original", "table_name", "status", "bigint(array_size(sheet.rows)) AS data_rows"
     )
     # Copies share the verdict of their original and are not decoded.
-    digests = known.selectExpr("file_id", "book_kind", f"{DIGEST} AS digest")
-    return attach(digests, verdicts, DELIVERY, "inner").selectExpr(
+    return attach(index, verdicts, ["original"], "inner").selectExpr(
         "file_id", "table_name", "status", "data_rows", "nullif(original, file_id) AS copy_of"
     )
 
 
-def infer_sheet_schemas(files: DataFrame) -> DataFrame:
+def infer_sheet_schemas(files: DataFrame, settings: ImportSettings) -> DataFrame:
     """Per table, the columns that its usable sheets really have, their types and how full."""
 
     def rewritten(header: str) -> str:
@@ -177,7 +200,7 @@ def infer_sheet_schemas(files: DataFrame) -> DataFrame:
             header = f"replace({header}, {literal(old)}, {literal(new)})"
         return header
 
-    usable = required_sheets(workbooks.spread_files(files)).where("status = 'ok'")
+    usable = required_sheets(workbooks.spread_files(files), settings).where("status = 'ok'")
     cells = workbooks.sheet_cells(usable, ["file_id", "table_name", "name_header"])
     per_sheet = aggregate(
         cells, ["file_id", "table_name", "name_header", "header", "cell_type"], cells="count(*)"

@@ -8,7 +8,7 @@ from fleetfold.functions.sql import first_match, literal
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.capacity import Target, target_size
 from fleetfold.operators.columns import derive, pick, settle, union_by_name
-from fleetfold.operators.packing import pack_best_mix, pack_first_fit
+from fleetfold.operators.packing import ROWS_PER_SHARD, pack_best_mix, pack_first_fit
 from fleetfold.plans.consolidation import DEDICATED
 from fleetfold.plans.reconcile import SERVER_ROWS
 from fleetfold.policy import Policy
@@ -18,7 +18,9 @@ POOL_KEYS = ("data_center", "app_tier", "target")
 SIZED = "cores > 0 AND ram_gb > 0"
 
 
-def pack_servers(classified: DataFrame, policy: Policy) -> DataFrame:
+def pack_servers(
+    classified: DataFrame, policy: Policy, rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
     """Each shareable server that fits its target, with the number of its machine in its pool."""
     shared = pick(
         settle(classified, "consolidate").where(f"NOT {DEDICATED} AND {SIZED}"),
@@ -28,10 +30,12 @@ def pack_servers(classified: DataFrame, policy: Policy) -> DataFrame:
     fitting = derive(materialize(shared), **limits).where(
         "cores <= target_cores AND ram_gb <= target_memory_gb"
     )
-    return pack_first_fit(fitting, POOL_KEYS, SERVER_ROWS).drop(*limits)
+    return pack_first_fit(fitting, POOL_KEYS, SERVER_ROWS, rows_per_shard).drop(*limits)
 
 
-def optimize_hardware_mix(classified: DataFrame, models: Sequence[Target]) -> DataFrame:
+def optimize_hardware_mix(
+    classified: DataFrame, models: Sequence[Target], rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
     """Every server with its machine and that machine's model, chosen per data center.
 
     ``placement`` is 'placed', or else 'unsized' or 'too_big', and then there is no machine.
@@ -52,7 +56,7 @@ def optimize_hardware_mix(classified: DataFrame, models: Sequence[Target]) -> Da
         )
     )
     placeable = servers.where("placement = 'placed'")
-    placed = pack_best_mix(placeable, ["data_center"], SERVER_ROWS, models)
+    placed = pack_best_mix(placeable, ["data_center"], SERVER_ROWS, models, rows_per_shard)
     everything = union_by_name(placed, servers.where("placement != 'placed'"))
     names = f"array({', '.join(literal(model.name) for model in models)})"
     named = derive(everything, target_name=f"string(get({names}, int(model_no)))")

@@ -6,11 +6,12 @@ are merged into a table of known hosts, which fills the list's gaps.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.functions.parsing import SPEED_NUMBER
-from fleetfold.functions.sql import quoted
+from fleetfold.functions.sql import quoted, struct_of
 from fleetfold.operators import cleaning
 from fleetfold.operators.columns import (
     derive,
@@ -24,6 +25,7 @@ from fleetfold.operators.duplicates import drop_repeated_keys, keep_last
 from fleetfold.operators.joins import outer_merge, patch_missing
 from fleetfold.operators.rules import Rule, classify, matched_rules, rule_inputs
 from fleetfold.operators.skew import HotKeys, fold_rows, hot_join_keys, is_among
+from fleetfold.policy import STANDARD_IMPORT, STANDARD_POLICY, ImportSettings, Policy
 from fleetfold.sources.schemas import NUMBER_SIGN
 from fleetfold.sources.tables import Estate
 
@@ -37,30 +39,12 @@ PLATFORM_LABELS = (
     (f"hardware_abstraction = '' AND server_model = '{VIRTUAL_MODEL}'", "Vmguest"),
     ("hardware_abstraction = ''", "Bare-metal"),
 )
-# Where a missing value is looked for, most trusted source first.
-FALLBACKS = {
-    "cores": ("cpu", "num_cores"),
-    "ram_gb": ("memory_gb", "installed_ram_gb"),
-    "environment": ("environment_dup",),
-    "server_model": ("hardware_model",),
-    "cpu_mhz": ("cpu_model_alt",),
-}
-# The source columns, besides its own, on which a reconciled column depends.
+# The source columns, besides its own and its fallbacks, on which a reconciled column depends.
 DERIVED_FROM = {
-    **FALLBACKS,
-    "cpu_mhz": ("cpu_speed", *FALLBACKS["cpu_mhz"]),
+    "cpu_mhz": ("cpu_speed",),
     "hardware_abstraction": ("server_model",),
     "consolidate": ("purpose",),
 }
-# The spellings of a CPU speed that the import accepts besides a number, with their MHz.
-KNOWN_SPEEDS = {
-    "2.40GHz": "2400",
-    "2.50GHz": "2500",
-    "2.13GHz": "2130",
-    "Intel(R) Xeon(R) CPU E7- 4870  @ 2.40GHz": "2400",
-}
-# Words that, in a cleaned purpose, mark a server as needing a machine to itself.
-DEDICATED_PURPOSES = ("Customer", "drm")
 # What is left at the end of text that was pasted from a list.
 DANGLING_COMMA = ", "
 
@@ -105,16 +89,25 @@ def merge_inventories(
     return order_columns(hosts, HOST_ROWS)
 
 
-def read_speeds(df: DataFrame, col: str) -> DataFrame:
+def recode_speeds(df: DataFrame, col: str, settings: ImportSettings = STANDARD_IMPORT) -> DataFrame:
+    """Replace the known spellings in a column of speed texts by their MHz."""
+    return cleaning.recode(df, col, {text: str(mhz) for text, mhz in settings.known_speeds.items()})
+
+
+def read_speeds(df: DataFrame, col: str, settings: ImportSettings = STANDARD_IMPORT) -> DataFrame:
     """Turn a column of speed texts into MHz, null where the import cannot use the text."""
-    recoded = cleaning.recode(df, col, KNOWN_SPEEDS)
+    recoded = recode_speeds(df, col, settings)
     return cleaning.cast_strict(recoded, col, on_error="null", pattern=SPEED_NUMBER)
 
 
-def cpu_speed_rejects(server_list: DataFrame) -> DataFrame:
+def cpu_speed_rejects(
+    server_list: DataFrame, settings: ImportSettings = STANDARD_IMPORT
+) -> DataFrame:
     """The listed servers whose CPU speed would stop a strict import, with the reason."""
-    speed = "coalesce(cpu_speed, cpu_model_alt)"
-    speeds = read_speeds(derive(server_list, speed_text=speed, cpu_mhz=speed), "cpu_mhz")
+    chain = ("cpu_speed", *settings.fallbacks.get("cpu_mhz", ()))
+    texts = (f"string({quoted(name)})" for name in chain if name in server_list.columns)
+    speed = f"coalesce({', '.join(texts)})"
+    speeds = read_speeds(derive(server_list, speed_text=speed, cpu_mhz=speed), "cpu_mhz", settings)
     return speeds.where("cpu_mhz IS NULL").selectExpr(
         "row_id",
         "system_name",
@@ -125,45 +118,39 @@ def cpu_speed_rejects(server_list: DataFrame) -> DataFrame:
     )
 
 
-def require_usable_speeds(server_list: DataFrame) -> None:
-    """Stop at once if any listed server has a CPU speed that the import cannot use."""
-    reject = cpu_speed_rejects(server_list).first()
-    if reject:
-        raise ValueError(
-            f"Unusable CPU speed {reject.speed_text!r} in server_list row {reject.row_id}; "
-            "the job cpu_speed_rejects lists all such rows"
-        )
-
-
 def tidy_text(df: DataFrame) -> DataFrame:
     """Spell all text alike: '' for missing values, and a capital only at the start."""
     return cleaning.blank_missing_text(cleaning.sentence_case(df))
 
 
-def mark_dedicated(df: DataFrame) -> DataFrame:
+def mark_dedicated(df: DataFrame, settings: ImportSettings = STANDARD_IMPORT) -> DataFrame:
     """Set ``consolidate`` from the tidied purpose: 'One' server to a machine, or 'Many'."""
     return cleaning.flag_by_substring(
-        df, "purpose", DEDICATED_PURPOSES, hit="One", miss="Many", out="consolidate"
+        df, "purpose", settings.dedicated_purposes, hit="One", miss="Many", out="consolidate"
     )
 
 
-def reconcile_servers(
+def patch_servers(
     server_list: DataFrame, hosts: DataFrame, hot: tuple[HotKeys, HotKeys] | None = None
 ) -> DataFrame:
-    """Patch the list from the known hosts and clean it. Unknown columns pass through.
+    """Patch the list from the known hosts. Unknown columns pass through.
 
     A listed server comes once for every host row that has exactly its name.
     """
     # The known hosts grow with the list, so they are never worth broadcasting.
-    servers = patch_missing(
+    return patch_missing(
         rename_columns(server_list, {"row_id": "list_row", "cpu_speed": "cpu_mhz"}),
         rename_columns(hosts, {"hostname": "system_name"}).hint("merge"),
         "system_name",
         how="left",
         hot=hot,
     )
-    servers = read_speeds(cleaning.fill_from(servers, FALLBACKS), "cpu_mhz")
-    return order_columns(mark_dedicated(tidy_text(servers)), SERVER_ROWS)
+
+
+def clean_servers(patched: DataFrame, settings: ImportSettings = STANDARD_IMPORT) -> DataFrame:
+    """Fill the gaps of patched servers, read their speeds, tidy them and mark dedicated ones."""
+    servers = read_speeds(cleaning.fill_from(patched, settings.fallbacks), "cpu_mhz", settings)
+    return order_columns(mark_dedicated(tidy_text(servers), settings), SERVER_ROWS)
 
 
 def classify_servers(servers: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -174,48 +161,82 @@ def classify_servers(servers: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Fleet:
-    """A server list and the inventories that patch it, with the hot names of both sides."""
+    """A server list and the inventories that patch it, with the hot names of both joins.
+
+    ``hot_listed`` and ``hot_inventoried`` belong to the join of the list with the lower-cased host
+    names, and ``hot_as_typed`` to the merge of the inventories before it.
+    """
 
     server_list: DataFrame
     inventory: DataFrame
-    vm_servers: DataFrame
-    vm_hosts: DataFrame
+    vm_servers: DataFrame | None
+    vm_hosts: DataFrame | None
     hot_listed: Mapping[str, int]
     hot_inventoried: Mapping[str, int]
+    hot_as_typed: Mapping[str, int]
+    settings: ImportSettings
 
     @classmethod
-    def of(cls, estate: Estate) -> "Fleet":
-        """The fleet of an estate. One sample of the raw names finds the hot ones for both joins."""
-        server_list, inventory, vm_servers, vm_hosts = estate.open(*FLEET_TABLES)
-        hot = hot_join_keys(
-            server_list.select("system_name"), named_inventory(inventory).select("hostname")
-        )
-        return cls(server_list, inventory, vm_servers, vm_hosts, *hot)
+    def of(cls, estate: Estate, policy: Policy = STANDARD_POLICY) -> Self:
+        """The fleet of an estate, whose hot names a sample finds."""
+        tables = server_list, inventory, *_ = estate.open(*FLEET_TABLES)
+        names = named_inventory(inventory).select("hostname")
+        hot = hot_join_keys(server_list.select("system_name"), names.selectExpr("lower(hostname)"))
+        # A spelling can be hot only if its lower-cased name is.
+        as_typed = hot_join_keys(names)[0] if any(hot) else {}
+        return cls(*tables, *hot, as_typed, policy.importing)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Fleet":
+    def load(cls, spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> Self:
         """The fleet of the estate whose tables lie in a folder."""
-        return cls.of(Estate.load(spark, data_dir))
+        return cls.of(Estate.load(spark, data_dir), policy)
+
+    @classmethod
+    def of_hosts(cls, server_list: DataFrame, hosts: DataFrame, policy: Policy) -> Self:
+        """The fleet of a list and of known hosts that have been merged before."""
+        hot = hot_join_keys(server_list.select("system_name"), hosts.select("hostname"))
+        inventory = rename_columns(hosts, {"inventory_row": "row_id"})
+        return cls(server_list, inventory, None, None, *hot, {}, policy.importing)
 
     @property
     def hot(self) -> tuple[HotKeys, HotKeys]:
         """The hot keys of the join between the list and the known hosts."""
-        lowered = {f"lower({name})": pieces for name, pieces in self.hot_inventoried.items()}
-        return HotKeys(self.hot_listed, ["list_row"]), HotKeys(lowered, ["inventory_row"])
+        return (
+            HotKeys(self.hot_listed, ["list_row"]),
+            HotKeys(self.hot_inventoried, ["inventory_row"]),
+        )
 
-    def with_list_columns(self, **expressions: str) -> "Fleet":
+    def is_hot(self, name: str) -> str:
+        """The condition that a listed or lower-cased name is hot on either side."""
+        return is_among(name, [*self.hot_listed, *self.hot_inventoried])
+
+    def strictly(self, strict: bool = True) -> Self:
+        """The same fleet, or if ``strict`` an error when a server has no usable CPU speed."""
+        if strict and not self.census(["cpu_mhz"]).where("cpu_mhz IS NULL").isEmpty():
+            reject = cpu_speed_rejects(self.server_list, self.settings).first()
+            raise ValueError(
+                f"Unusable CPU speed {reject.speed_text!r} in server_list row {reject.row_id}; "
+                "the job cpu_speed_rejects lists all such rows"
+            )
+        return self
+
+    def with_list_columns(self, **expressions: str) -> Self:
         """The same fleet with columns added to the raw list, which pass through to its servers."""
         return replace(self, server_list=derive(self.server_list, **expressions))
 
     def hosts(self) -> DataFrame:
         """The known hosts, whether listed or not."""
-        return merge_inventories(
-            self.inventory, self.vm_servers, self.vm_hosts, self.hot_inventoried
-        )
+        if self.vm_servers is None:
+            return rename_columns(self.inventory, {"row_id": "inventory_row"})
+        return merge_inventories(self.inventory, self.vm_servers, self.vm_hosts, self.hot_as_typed)
+
+    def patched(self) -> DataFrame:
+        """Every listed server with the values of its host, before any cleaning."""
+        return patch_servers(self.server_list, self.hosts(), self.hot)
 
     def reconciled(self) -> DataFrame:
         """Every listed server, patched and cleaned."""
-        return reconcile_servers(self.server_list, self.hosts(), self.hot)
+        return clean_servers(self.patched(), self.settings)
 
     def classified(self, rules: Sequence[Rule]) -> DataFrame:
         """Every reconciled server with its target."""
@@ -228,11 +249,10 @@ class Fleet:
         name that agree in all that matters are folded before any shuffle, so a name that fills
         both tables costs a multiplication instead of one row per pair.
         """
-        hot_names = [name for side in self.hot for name in side.pieces]
 
         def folded(df: DataFrame, name: str, weight: str) -> DataFrame:
-            inputs = _input_columns(df, columns, rules or ())
-            return fold_rows(df, is_among(name, hot_names), inputs, "row_id", weight)
+            inputs = self._input_columns(df, columns, rules or ())
+            return fold_rows(df, self.is_hot(name), inputs, "row_id", weight)
 
         fleet = replace(
             self,
@@ -244,25 +264,53 @@ class Fleet:
         copies = "_listed * coalesce(_inventoried, 1) AS copies"
         return servers.selectExpr(*map(quoted, shown), copies)
 
-    def with_latest_inventory(self, columns: Sequence[str], rules: Sequence[Rule]) -> "Fleet":
+    def with_latest_inventory(self, columns: Sequence[str], rules: Sequence[Rule]) -> Self:
         """The fleet with one inventory row per name, holding what the columns and rules need."""
-        inputs = ["row_id", *_input_columns(self.inventory, columns, rules)]
+        inputs = ["row_id", *self._input_columns(self.inventory, columns, rules)]
         named = pick(cleaning.filter_text_cells(self.inventory, "hostname"), inputs)
         latest = keep_last(named, ["hostname"], ["row_id"])
         # No name is hot in the inventory any more, but the list may hold as many rows of it.
-        listed, inventoried = self.hot
         return replace(
             self,
             inventory=union_by_name(self.inventory.limit(0), latest),
-            hot_listed={**inventoried.pieces, **listed.pieces},
+            hot_listed={**self.hot_inventoried, **self.hot_listed},
             hot_inventoried={},
+            hot_as_typed={},
         )
 
+    def specimens(self, rules: Sequence[Rule]) -> DataFrame:
+        """Classified rows in which each column has all its values, without all pairs of a hot name.
 
-def _input_columns(source: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> list[str]:
-    """The columns of a raw source that bear on some reconciled columns or on the rules."""
-    reconciled_names = {name: name.replace(*NUMBER_SIGN) for name in source.columns}
-    needed = {*columns, *rule_inputs(rules, [*reconciled_names.values(), *DERIVED_FROM])}
-    needed |= {origin for name in needed for origin in DERIVED_FROM.get(name, ())}
-    needed |= {"system_name", "hostname", "hostname__type"}
-    return [name for name, reconciled in reconciled_names.items() if reconciled in needed]
+        A cell comes from the list row, or from the host row where the list has a gap. So each list
+        row needs only one host, and each host only one list row per pattern of gaps. What the rules
+        make of both sides together is taken from the census.
+        """
+        if self.is_hot("system_name") == "false":
+            return self.classified(rules)
+
+        def firsts(df: DataFrame, name: str, kinds: Sequence[str]) -> DataFrame:
+            hot = derive(df.where(self.is_hot(name)), _kind=struct_of(kinds))
+            kept = keep_last(hot, ["_kind"], ["~row_id"]).drop("_kind")
+            return union_by_name(df.where(f"NOT {self.is_hot(name)}"), kept)
+
+        named = cleaning.filter_text_cells(self.inventory, "hostname")
+        chained = {name for chain in self.settings.fallbacks.values() for name in chain}
+        patchable = {*self.hosts().columns, *self.settings.fallbacks, *chained, "cpu_speed"}
+        gaps = [f"{quoted(name)} IS NULL" for name in self.server_list.columns if name in patchable]
+        few_hosts = replace(self, inventory=firsts(named, "lower(hostname)", ["hostname"]))
+        listed = self.server_list.where(self.is_hot("system_name"))
+        listed = firsts(listed, "system_name", ["system_name", *gaps])
+        verdicts = self.census(["rules", "target"], rules).select("rules", "target")
+        few_listed = replace(self, server_list=listed)
+        return union_by_name(few_hosts.classified(rules), few_listed.classified(rules), verdicts)
+
+    def _input_columns(
+        self, source: DataFrame, columns: Sequence[str], rules: Sequence[Rule]
+    ) -> list[str]:
+        """The columns of a raw source that bear on some reconciled columns or on the rules."""
+        reconciled_names = {name: name.replace(*NUMBER_SIGN) for name in source.columns}
+        origins = [*DERIVED_FROM.items(), *self.settings.fallbacks.items()]
+        tested = rule_inputs(rules, [*reconciled_names.values(), *dict(origins)])
+        needed = {*columns, *tested, "system_name", "hostname", "hostname__type"}
+        needed |= {origin for name, chain in origins if name in needed for origin in chain}
+        return [name for name, reconciled in reconciled_names.items() if reconciled in needed]

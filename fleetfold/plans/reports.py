@@ -1,11 +1,12 @@
 """The reports that go out with a plan, and their publication as one set."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fleetfold.functions.numbers import sum_or_zero
-from fleetfold.functions.sql import literal, one_of
+from fleetfold.functions.sql import literal, one_of, struct_of
 from fleetfold.operators import aggregates
 from fleetfold.operators.columns import (
     add_constants,
@@ -15,15 +16,16 @@ from fleetfold.operators.columns import (
     union_by_name,
     visible_columns,
 )
-from fleetfold.operators.joins import natural_join
-from fleetfold.operators.ordering import add_ordinal
+from fleetfold.operators.ordering import number_stored_rows, sort_key
 from fleetfold.plans.consolidation import PLAN_KEYS, size_plan
 from fleetfold.plans.reconcile import SERVER_ROWS, Fleet
 from fleetfold.policy import Policy
-from fleetfold.sources.sinks import write_csv_by, write_reports
+from fleetfold.sources.sinks import write_by, write_reports
 from fleetfold.sources.tables import dimension_table
 from fleetfold.workspace import materialize
 
+# The order of the server report's rows.
+REPORT_ORDER = ("_typed_name", *SERVER_ROWS)
 # The order of the server report's columns. Any others that are not hidden follow them.
 SERVER_REPORT_ORDER = (
     "ordinal",
@@ -84,53 +86,74 @@ def rules_table(spark: SparkSession, policy: Policy) -> DataFrame:
     return dimension_table(spark, policy.rules, "condition string, target string", "rule_no")
 
 
-def numbered_servers(fleet: Fleet, policy: Policy, wanted: Callable[[str], bool]) -> DataFrame:
-    """The wanted columns of the classified servers, numbered in order of their names as typed."""
-    # As bytes, the name escapes cleaning and still sorts by code point.
-    servers = fleet.with_list_columns(_typed_name="binary(system_name)").classified(policy.rules)
-    order = ["_typed_name", *SERVER_ROWS]
-    kept = pick(servers, [name for name in servers.columns if name in order or wanted(name)])
-    # A sort reads its input twice, first to choose ranges, so the joins are run ahead of it.
-    return add_ordinal(materialize(kept), order).drop("_typed_name")
+def with_typed_names(fleet: Fleet) -> Fleet:
+    """The fleet with the raw name as bytes, which escape cleaning and still sort by code point."""
+    return fleet.with_list_columns(_typed_name="binary(system_name)")
 
 
-def _as_shown(numbered: DataFrame, policy: Policy) -> DataFrame:
-    shown = visible_columns(numbered, policy.hidden_columns)
+def stored_servers(fleet: Fleet, policy: Policy) -> DataFrame:
+    """One stored copy of the classified servers, with what reports show, count or check."""
+    servers = with_typed_names(fleet).classified(policy.rules)
+    needed = {*REPORT_ORDER, *PLAN_KEYS, "system_name", "cpu_mhz"}.union(*CROSSTABS.values())
+    return materialize(visible_columns(servers, set(policy.hidden_columns) - needed))
+
+
+def as_shown(numbered: DataFrame, policy: Policy) -> DataFrame:
+    """Numbered servers in the columns of the server report."""
+    shown = visible_columns(numbered, [*policy.hidden_columns, "_typed_name"])
     return order_columns(shown, [name for name in SERVER_REPORT_ORDER if name in shown.columns])
 
 
 def server_report(fleet: Fleet, policy: Policy) -> DataFrame:
     """Every classified server, numbered in name order, without the hidden columns."""
-    numbered = numbered_servers(fleet, policy, lambda name: name not in policy.hidden_columns)
-    return _as_shown(numbered, policy)
+    return as_shown(number_stored_rows(stored_servers(fleet, policy), REPORT_ORDER), policy)
 
 
-def column_layout(classified: DataFrame, policy: Policy) -> DataFrame:
+def column_layout(fleet: Fleet, policy: Policy) -> DataFrame:
     """The width of each column of the server sheet, and whether it is hidden."""
-    widths = aggregates.profile_widths(visible_columns(classified, SERVER_ROWS))
+    widths = aggregates.profile_widths(visible_columns(fleet.specimens(policy.rules), SERVER_ROWS))
     return derive(widths, is_hidden=one_of("column_name", map(literal, policy.hidden_columns)))
 
 
 def targets_first_seen(fleet: Fleet, policy: Policy) -> DataFrame:
-    """The targets in the order in which the server report shows them, with their first server."""
-    report = numbered_servers(fleet, policy, lambda name: name in ("system_name", "target"))
-    seen = natural_join(
-        aggregates.distinct_values(report, "target", "ordinal"),
-        aggregates.first_value(report, "system_name", ["ordinal"], ["target"]),
-    )
-    # There is one row per target of the policy, so the window is as small as the catalog.
-    return seen.selectExpr(
-        "target",
-        "row_number() OVER (ORDER BY first_seen) - 1 AS seen_order",
-        "first_seen AS first_ordinal",
-        "system_name AS first_server",
-        f"{policy.target_cores} AS target_cores",
-    )
-
-
-def target_counts(census: DataFrame) -> DataFrame:
+    """The targets in the order in which the server report shows them, with their first server.
+
+    Nothing is sorted: one census finds each target's first server, and another counts those before.
+    """
+    fleet = with_typed_names(fleet)
+    census = fleet.census(["target", "system_name", *REPORT_ORDER], policy.rules)
+    first = f"min_by(struct(system_name, {', '.join(REPORT_ORDER)}), {sort_key(REPORT_ORDER)})"
+    # One row per target of the policy.
+    firsts = aggregates.aggregate(census, ["target"], it=first).select("target", "it.*").collect()
+    ordinals = _servers_before(fleet, firsts) if firsts else []
+    seen = sorted((n, server.target, server.system_name) for n, server in zip(ordinals, firsts))
+    schema = "first_ordinal bigint, target string, first_server string"
+    table = dimension_table(census.sparkSession, seen, schema, "seen_order")
+    return derive(order_columns(table, ["target"]), target_cores=policy.target_cores)
+
+
+def _servers_before(fleet: Fleet, servers: Sequence[Row]) -> Row:
+    """For each of a few servers, how many precede it in the server report."""
+
+    def side(row_number: str) -> str:
+        """Hot rows are folded only with rows on the same side of all these servers' own."""
+        numbers = [f"bigint({literal(server[row_number])})" for server in servers]
+        return struct_of(f"row_id {test} {number}" for number in numbers for test in "<>")
+
+    def place(server: Row) -> str:
+        name = "binary(NULL)" if server._typed_name is None else f"X'{server._typed_name.hex()}'"
+        return sort_key([name, *(f"bigint({literal(server[row])})" for row in SERVER_ROWS)])
+
+    parted = replace(fleet, inventory=derive(fleet.inventory, _host_side=side("inventory_row")))
+    parted = parted.with_list_columns(_list_side=side("list_row"))
+    census = parted.census(["_list_side", "_host_side", *REPORT_ORDER])
+    counts = (f"sum(if(_place < {place(server)}, copies, 0))" for server in servers)
+    return derive(census, _place=sort_key(REPORT_ORDER)).selectExpr(*counts).first()
+
+
+def target_counts(census: DataFrame, scopes: DataFrame | None = None) -> DataFrame:
     """Servers per target, with a total row."""
-    return aggregates.count_with_total(census, "target", "server_count", "copies")
+    return aggregates.count_with_total(census, "target", "server_count", "copies", scopes)
 
 
 def demand_summary(census: DataFrame) -> DataFrame:
@@ -145,32 +168,41 @@ def demand_summary(census: DataFrame) -> DataFrame:
     return summary.where("server_count > 0").drop("sized_count")
 
 
-def target_crosstab(census: DataFrame, rows: Sequence[str], policy: Policy) -> DataFrame:
+def target_crosstab(
+    census: DataFrame, rows: Sequence[str], policy: Policy, scopes: DataFrame | None = None
+) -> DataFrame:
     """Servers by some columns against their target, with totals across and down."""
-    table = aggregates.crosstab(census, rows, "target", policy.target_columns, "copies")
+    table = aggregates.crosstab(census, rows, "target", policy.target_columns, "copies", scopes)
     # A table by size covers only the sized servers, and without any it has no total either.
     return table.where("total > 0") if "cores" in rows else table
 
 
 def export_by_site(classified: DataFrame, output_dir: str | None) -> DataFrame:
     """Store classified servers as CSV, in one folder per data center, and read them back."""
-    return write_csv_by(pick(classified, SITE_COLUMNS), "data_center", output_dir, "site_reports")
+    servers = pick(classified, SITE_COLUMNS)
+    return write_by(servers, "data_center", output_dir, "site_reports", "csv")
+
+
+def count_reports(
+    servers: DataFrame, policy: Policy, scopes: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The plan and the five counts of some classified servers, or of each scope among them."""
+    census = add_constants(servers, {"copies": 1})
+    return {
+        "target_counts": target_counts(census, scopes),
+        "consolidation_plan": size_plan(census, policy, () if scopes is None else scopes.columns),
+        **{name: target_crosstab(census, rows, policy, scopes) for name, rows in CROSSTABS.items()},
+    }
 
 
 def report_set(fleet: Fleet, policy: Policy) -> dict[str, DataFrame]:
     """The nine published datasets, all derived from one stored copy of the classified servers."""
-    counted = sorted({*PLAN_KEYS, "cores"}.union(*CROSSTABS.values()))
-    numbered = numbered_servers(
-        fleet, policy, lambda name: name in counted or name not in policy.hidden_columns
-    )
-    census = add_constants(pick(numbered, counted), {"copies": 1})
+    servers = stored_servers(fleet, policy)
     return {
-        "servers": _as_shown(numbered, policy),
-        "targets": targets_table(numbered.sparkSession, policy),
-        "rules": rules_table(numbered.sparkSession, policy),
-        "target_counts": target_counts(census),
-        "consolidation_plan": size_plan(census, policy),
-        **{name: target_crosstab(census, rows, policy) for name, rows in CROSSTABS.items()},
+        "servers": as_shown(number_stored_rows(servers, REPORT_ORDER), policy),
+        "targets": targets_table(servers.sparkSession, policy),
+        "rules": rules_table(servers.sparkSession, policy),
+        **count_reports(servers, policy),
     }
 
 

@@ -1,27 +1,30 @@
-"""What-if rule sets and alternative hardware, both kept as tables by the planners."""
+"""What-if rule sets, alternative hardware and other import settings.
+
+Rules and offers are hand-written tables that do not grow with the estate, so they are read into the
+query plan.
+"""
 
 import logging
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.functions.numbers import Exact, sum_or_zero
 from fleetfold.functions.sql import first_match, literal
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.capacity import Target, machines_needed
-from fleetfold.operators.columns import derive
+from fleetfold.operators.columns import derive, settle
 from fleetfold.operators.joins import lookup
 from fleetfold.operators.rules import Rule, winning_label
 from fleetfold.plans.consolidation import DEDICATED
-from fleetfold.plans.reconcile import SERVER_ROWS, Fleet
-from fleetfold.policy import Policy
+from fleetfold.plans.reconcile import SERVER_ROWS, Fleet, classify_servers, clean_servers
+from fleetfold.policy import ImportSettings, Policy
 from fleetfold.sources.tables import Estate, dimension_table
 
 log = logging.getLogger(__name__)
 
-# Rules and offers are hand-written settings that become part of the query plan.
-MOST_SETTING_ROWS = 10_000
+IMPORTED_VALUES = ("cores", "ram_gb", "cpu_mhz", "consolidate", "target")
 TESTED_SIZES = ("cores", "ram_gb")
 TESTED_TEXTS = ("app_tier", "environment", "consolidate")
 _NUMBER = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
@@ -45,17 +48,10 @@ def safe_condition(predicate: str) -> str | None:
     )
 
 
-def _setting_rows(table: DataFrame, order_by: str) -> list[Row]:
-    rows = table.orderBy(order_by).take(MOST_SETTING_ROWS + 1)
-    if len(rows) > MOST_SETTING_ROWS:
-        raise ValueError(f"A table of rules or offers may have {MOST_SETTING_ROWS} rows at most")
-    return rows
-
-
 def _offers(scenario_targets: DataFrame) -> list[Target]:
     """The first row of each offered name, in catalog order."""
     offers: dict[str, Target] = {}
-    for row in _setting_rows(scenario_targets, "target_id"):
+    for row in scenario_targets.orderBy("target_id").collect():
         name = row.target_name
         offers.setdefault(name, Target(name, row.target_cores, row.target_memory_gb))
     return list(offers.values())
@@ -81,7 +77,7 @@ class Scenarios:
         stored_rules, offers = estate.open("scenario_rules", "scenario_targets")
         offered = {model.name for model in _offers(offers)}
         rules, findings = {}, []
-        for row in _setting_rows(stored_rules, "rule_id"):
+        for row in stored_rules.orderBy("rule_id").collect():
             rule_set = rules.setdefault(row.scenario, [])
             if condition := safe_condition(row.predicate):
                 rule_set.append(Rule(condition, row.target_name))
@@ -165,3 +161,24 @@ def smallest_fitting_target(reconciled: DataFrame, models: list[Target]) -> Data
         "model.cores - cores AS spare_cores",
         "model.memory_gb - ram_gb AS spare_ram_gb",
     )
+
+
+def import_settings_impact(fleet: Fleet, trial: ImportSettings, policy: Policy) -> DataFrame:
+    """The servers whose size, speed, mode or target other import settings would change.
+
+    The sources are joined once. Each row is then cleaned twice, with a copy set aside in between.
+    """
+
+    def imported(rows: DataFrame, settings: ImportSettings) -> DataFrame:
+        return classify_servers(clean_servers(rows, settings), policy.rules)
+
+    values = f"struct({', '.join(IMPORTED_VALUES)})"
+    names = "struct(system_name, data_center) AS _names"
+    old = imported(fleet.patched().selectExpr("*", "struct(*) AS _raw"), fleet.settings)
+    new = imported(old.selectExpr("_raw.*", f"{values} AS _old", names), trial)
+    compared = settle(derive(new, _new=values), "_old", "_new")
+    return compared.where("_old != _new").selectExpr(
+        *SERVER_ROWS,
+        "_names.*",
+        *(f"_{run}.{name} AS {run}_{name}" for name in IMPORTED_VALUES for run in ("old", "new")),
+    )

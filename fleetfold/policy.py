@@ -1,4 +1,4 @@
-"""What planners decide: the machines on offer, the placement rules and the report layout."""
+"""What planners decide: the import, the machines on offer, the rules and the report layout."""
 
 import json
 import re
@@ -11,6 +11,22 @@ from fleetfold.operators.rules import Rule
 UNASSIGNED = ""
 
 
+@dataclass(frozen=True)
+class ImportSettings:
+    """How the sources are read and cleaned.
+
+    ``sheets`` names the tab of each table in a workbook, None being the first. ``fallbacks`` says
+    where a missing value is looked for, most trusted column first. ``known_speeds`` are the MHz of
+    the speed texts that are no number. ``dedicated_purposes`` are the words that, in a cleaned
+    purpose, mark a server as needing a machine to itself.
+    """
+
+    sheets: Mapping[str, str | None]
+    fallbacks: Mapping[str, Sequence[str]]
+    known_speeds: Mapping[str, int]
+    dedicated_purposes: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Policy:
     """The parameters of a consolidation. Derive variants with ``dataclasses.replace``."""
@@ -19,6 +35,7 @@ class Policy:
     rules: Sequence[Rule]
     core_ratios: Mapping[str, float]
     hidden_columns: Sequence[str]
+    importing: ImportSettings
 
     @property
     def target_cores(self) -> str:
@@ -38,6 +55,43 @@ class Policy:
         return {UNASSIGNED: "unassigned", **columns}
 
 
+# The standard sheet names, fallback chains, speed spellings and purpose words.
+STANDARD_IMPORT = ImportSettings(
+    sheets={
+        "server_list": None,
+        "inventory": "Inventory",
+        "prod_master": "Prod Master",
+        "vm_servers": "Production Servers",
+        "vm_hosts": "Production Hosts",
+    },
+    fallbacks={
+        "cores": ("cpu", "num_cores"),
+        "ram_gb": ("memory_gb", "installed_ram_gb"),
+        "environment": ("environment_dup",),
+        "server_model": ("hardware_model",),
+        "cpu_mhz": ("cpu_model_alt",),
+    },
+    known_speeds={
+        "2.40GHz": 2400,
+        "2.50GHz": 2500,
+        "2.13GHz": 2130,
+        "Intel(R) Xeon(R) CPU E7- 4870  @ 2.40GHz": 2400,
+    },
+    dedicated_purposes=("Customer", "drm"),
+)
+# A variant to try: it trusts the inventory first, knows two more speeds, and finds the purpose
+# words wherever they stand.
+TRIAL_IMPORT = replace(
+    STANDARD_IMPORT,
+    fallbacks={
+        **STANDARD_IMPORT.fallbacks,
+        "cores": ("num_cores", "cpu"),
+        "ram_gb": ("installed_ram_gb", "memory_gb"),
+    },
+    known_speeds={**STANDARD_IMPORT.known_speeds, "2.60GHz": 2600, "3.00GHz": 3000},
+    dedicated_purposes=("Customer", "customer", "Drm", "drm"),
+)
+
 STANDARD_POLICY = Policy(
     # The standard machines, with cores and GB of memory. The last row stands for no machine.
     targets=(
@@ -86,16 +140,22 @@ STANDARD_POLICY = Policy(
         "specint",
         "target_data_center",
     ),
+    importing=STANDARD_IMPORT,
 )
 
 
 def policy_from_json(text: str) -> Policy:
     """Read a policy from a JSON object. Parts that it leaves out keep their standard values."""
     given = json.loads(text)
-    unknown = sorted(set(given) - {field.name for field in fields(Policy)})
-    if unknown:
-        raise ValueError(f"Unknown policy parts: {', '.join(unknown)}")
     for part, row_type in (("targets", Target), ("rules", Rule)):
         if part in given:
             given[part] = tuple(row_type(**row) for row in given[part])
-    return replace(STANDARD_POLICY, **given)
+    given["importing"] = _with_parts(STANDARD_IMPORT, given.get("importing", {}))
+    return _with_parts(STANDARD_POLICY, given)
+
+
+def _with_parts[Settings](standard: Settings, parts: Mapping[str, object]) -> Settings:
+    unknown = sorted(set(parts) - {field.name for field in fields(standard)})
+    if unknown:
+        raise ValueError(f"Unknown policy parts: {', '.join(unknown)}")
+    return replace(standard, **parts)

@@ -8,14 +8,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfold.functions.sql import quoted
-from fleetfold.operators.columns import derive
+from fleetfold.functions.parsing import matches_whole
+from fleetfold.functions.sql import literal, quoted
+from fleetfold.operators.columns import derive, map_columns
 from fleetfold.workspace import concurrently, hadoop_path, output_folder, path_exists
 
 # The subfolder of an output folder that lists the datasets written there.
 CLAIMS = "_fleetfold"
 # A CSV file with line breaks in its cells is read by one task, so files are kept short.
 CSV_ROWS_PER_FILE = 500_000
+# Null text is written as this marker. Text that looks like it gets one more backslash.
+CSV_NULL_TEXT = r"\N"
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 WRITE_OPTIONS = {
     "parquet": {},
@@ -44,10 +47,25 @@ def _claim(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def _store(df: DataFrame, path: str, format: str, folder: str | None = None) -> DataFrame:
     if format not in WRITE_OPTIONS:
         raise ValueError(f"The format must be one of {', '.join(WRITE_OPTIONS)}, not {format!r}")
+    if format == "csv":
+        df = map_columns(df, ["string"], _marking_nulls)
     df.write.save(path, format, "overwrite", folder, **WRITE_OPTIONS[format])
     stored = df.sparkSession.read.load(path, format, df.schema, **READ_OPTIONS[format])
-    # CSV has one spelling for null and '', which for text is taken to mean ''.
-    return stored.na.fill("") if format == "csv" else stored
+    return map_columns(stored, ["string"], _restoring_nulls) if format == "csv" else stored
+
+
+def _marking_nulls(text: str) -> str:
+    escaped = f"if({_is_like_marker(text)}, left({text}, 1) || {text}, {text})"
+    return f"coalesce({escaped}, {literal(CSV_NULL_TEXT)})"
+
+
+def _restoring_nulls(cell: str) -> str:
+    unescaped = f"substr(nullif({cell}, {literal(CSV_NULL_TEXT)}), 2)"
+    return f"if({_is_like_marker(cell)}, {unescaped}, coalesce({cell}, ''))"
+
+
+def _is_like_marker(text: str) -> str:
+    return f"endswith({text}, {literal(CSV_NULL_TEXT)}) AND {matches_whole(text, r'\\+N')}"
 
 
 def write_table(
@@ -69,8 +87,10 @@ def write_reports(
     return dict(zip(tables, stored))
 
 
-def write_csv_by(df: DataFrame, col: str, output_dir: str | None, name: str) -> DataFrame:
-    """Store rows as CSV, in one folder per value of a text column, and return them as read back.
+def write_by(
+    df: DataFrame, col: str, output_dir: str | None, name: str, format: str = "parquet"
+) -> DataFrame:
+    """Store rows in one folder per value of a text column, and return them as read back.
 
     A folder is named by a plain spelling of its value and a digest. That suits any file system,
     even for values that are blank, very long or differ only in case. Large values are written by
@@ -79,4 +99,4 @@ def write_csv_by(df: DataFrame, col: str, output_dir: str | None, name: str) ->
     plain = f"left(regexp_replace(lower({quoted(col)}), '[^a-z0-9]+', '-'), 40)"
     foldered = derive(df, folder=f"{plain} || '-' || left(sha2({quoted(col)}, 256), 20)")
     path = _claim(df.sparkSession, output_dir, name)
-    return _store(foldered.hint("rebalance", "folder"), path, "csv", "folder").drop("folder")
+    return _store(foldered.hint("rebalance", "folder"), path, format, "folder").drop("folder")

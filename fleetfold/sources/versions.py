@@ -4,10 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetfold.functions.sql import one_of
+from fleetfold.operators.columns import derive, union_by_name
+from fleetfold.operators.joins import semi_join
 from fleetfold.sources.tables import dimension_table
-from fleetfold.workspace import hadoop_path
+from fleetfold.workspace import hadoop_path, path_exists
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# So many runs of one size are merged into one.
+MERGED_RUNS = 4
+BUCKETS = 16_384
 
 
 class VersionedTable:
@@ -30,6 +36,10 @@ class VersionedTable:
         numbers = sorted(int(marker.getPath().getParent().getName()[1:]) for marker in found)
         return [number for number in numbers if before is None or number < before]
 
+    def has(self, version: int) -> bool:
+        """Whether one version is finished."""
+        return path_exists(self._spark, f"{self._path}/v{version}/_SUCCESS")
+
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions together. Reading none needs a declared schema."""
         if not versions:
@@ -50,3 +60,53 @@ class VersionedTable:
         path = f"{self._path}/v{version}"
         df.write.save(path, "parquet", "overwrite", **_MARK_SUCCESS)
         return self._spark.read.load(path, "parquet", self._schema or df.schema)
+
+
+class KeyedHistory:
+    """What the steps 0, 1, 2, ... have added, kept for looking up the rows of some keys.
+
+    Every fourth step also takes in the three runs before it, every sixteenth the three larger ones
+    before those, and so on. The runs that cover a history follow from its length, so none are
+    listed, and there are at most three per digit of that length in base four. Rows are sorted by a
+    bucket of their key's hash, so Parquet skips the pages that a look-up does not touch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        self._runs = VersionedTable(spark, path, f"{schema}, _bucket int")
+        self._key = key
+        self._bucket = f"int(pmod(xxhash64({key}), {BUCKETS}))"
+
+    def has(self, step: int) -> bool:
+        """Whether a step has been added."""
+        return self._runs.has(step)
+
+    def add(self, rows: DataFrame, step: int) -> None:
+        """Store a step's rows. Adding the last step again replaces it."""
+        run = derive(rows, _bucket=self._bucket)
+        if absorbed := sorted(set(_covering_runs(step)) - set(_covering_runs(step + 1))):
+            run = union_by_name(run, self._runs.read(absorbed)).hint("rebalance", "_bucket")
+        self._runs.write(run.sortWithinPartitions("_bucket"), step)
+
+    def rows(self, before: int) -> DataFrame:
+        """All rows of the earlier steps."""
+        return self._runs.read(_covering_runs(before)).drop("_bucket")
+
+    def matching(self, others: DataFrame, before: int) -> DataFrame:
+        """The rows of the earlier steps whose key occurs in another table."""
+        if not before:
+            return self.rows(before)
+        history = self._runs.read(_covering_runs(before))
+        touched = others.selectExpr(self._bucket).distinct().collect()
+        in_buckets = history.where(one_of("_bucket", (str(row[0]) for row in touched)))
+        return semi_join(in_buckets.drop("_bucket"), others, [self._key])
+
+
+def _covering_runs(steps: int) -> list[int]:
+    """The last steps of the runs that together hold so many steps."""
+    runs, size = [], 1
+    while steps:
+        while steps % (size * MERGED_RUNS) == 0:
+            size *= MERGED_RUNS
+        runs.append(steps - 1)
+        steps -= size
+    return runs

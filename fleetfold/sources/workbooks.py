@@ -8,13 +8,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.functions.parsing import matches_whole
-from fleetfold.functions.sql import literal, quoted
+from fleetfold.functions.sql import literal, one_of, quoted
 from fleetfold.operators.cleaning import PLAIN_NUMBER
 from fleetfold.operators.columns import derive
 from fleetfold.operators.ordering import add_ordinal
 from fleetfold.sources.schemas import Field
 from fleetfold.sources.xlsx import decode_workbooks
 
+MOST_BROADCAST_FILES = 500_000
+
 
 def workbook_folder(spark: SparkSession, path: str, kinds: Iterable[str] = ()) -> DataFrame:
     """The .xlsx files in and below a folder, numbered in path order.
@@ -25,7 +27,8 @@ def workbook_folder(spark: SparkSession, path: str, kinds: Iterable[str] = ()) -
         str(path), "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True
     )
     kind = literal(rf".*/({'|'.join(kinds)})(?![a-z])")
-    return files.join(add_ordinal(files.select("path"), ["path"], "file_id"), "path").selectExpr(
+    numbers = add_ordinal(files.select("path"), ["path"], "file_id")
+    return join_files(files, numbers, "path").selectExpr(
         "file_id",
         "path AS file_name",
         f"regexp_extract(lower(path), {kind}, 1) AS book_kind",
@@ -34,9 +37,13 @@ def workbook_folder(spark: SparkSession, path: str, kinds: Iterable[str] = ()) -
     )
 
 
-def decoding_tasks(files: DataFrame) -> int:
-    """How many tasks should decode some scanned files: those of the scan, or one per core."""
-    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+def join_files(files: DataFrame, facts: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join files to a stored table with one short row per file, without sorting their bytes.
+
+    The bytes stay where they are if that table is counted to be small enough to broadcast.
+    """
+    is_small = facts.count() <= MOST_BROADCAST_FILES
+    return files.join(facts.hint("broadcast" if is_small else "shuffle_hash"), on, how)
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -44,8 +51,8 @@ def spread_files(files: DataFrame) -> DataFrame:
 
     Decoding costs far more than reading. A large scan has tasks enough and is left unshuffled.
     """
-    tasks = decoding_tasks(files)
-    return files if files.rdd.getNumPartitions() == tasks else files.repartition(tasks, "file_id")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
 
 
 def find_sheet(name: str) -> str:
@@ -92,12 +99,17 @@ def _typed(cell: str, data_type: str) -> str:
 
 
 def sheet_rows(
-    sheets: DataFrame, fields: Sequence[Field], keep: Sequence[str], tagged: Sequence[str] = ()
+    sheets: DataFrame,
+    fields: Sequence[Field],
+    keep: Sequence[str],
+    tagged: Sequence[str] = (),
+    extras: bool = False,
 ) -> DataFrame:
     """One typed row per data row of sheets that have their headers.
 
     Each field is read from the column with exactly its header, wherever that stands. For the
-    fields in ``tagged``, ``<name>__type`` also tells how the cell was stored.
+    fields in ``tagged``, ``<name>__type`` also tells how the cell was stored. If asked for,
+    ``extras`` lists the header, type and text of the other filled cells, from left to right.
     """
     places = {field.name: f"_column{number}" for number, field in enumerate(fields)}
     located = derive(
@@ -109,9 +121,13 @@ def sheet_rows(
             for field in fields
         },
     )
+    is_declared = one_of("other.headers", (literal(field.header) for field in fields))
+    others = f"filter(arrays_zip(headers, sheet.columns), other -> NOT {is_declared}) AS _others"
     rows = located.selectExpr(
-        *keep, "sheet.name AS sheet_name", *places.values(), "inline(sheet.rows)"
+        *keep, "sheet.name AS sheet_name", *places.values(), others, "inline(sheet.rows)"
     )
+    extra = "struct(other.headers AS header, cells[other.columns].type, cells[other.columns].text)"
+    filled = f"filter(transform(_others, other -> {extra}), cell -> cell.type IS NOT NULL)"
     cells = {name: f"cells[{place}]" for name, place in places.items()}
     return rows.selectExpr(
         *keep,
@@ -119,6 +135,7 @@ def sheet_rows(
         "sheet_row",
         *(f"{_typed(cells[field.name], field.type)} AS {quoted(field.name)}" for field in fields),
         *(f"{cells[name]}.type AS {quoted(f'{name}__type')}" for name in tagged),
+        *([f"{filled} AS extras"] if extras else []),
     )
 
 
@@ -127,5 +144,5 @@ def scan_workbooks(
 ) -> DataFrame:
     """One sheet of every readable file as a single typed table, by its name or tab position."""
     chosen = f"get(sheets, {sheet})" if isinstance(sheet, int) else find_sheet(literal(sheet))
-    sheets = derive(decode_workbooks(spread_files(files), ["file_id"]), sheet=chosen)
+    sheets = derive(decode_workbooks(spread_files(files), ["file_id"], [sheet]), sheet=chosen)
     return sheet_rows(with_headers(sheets), fields, ["file_id"], tagged)

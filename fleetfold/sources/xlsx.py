@@ -9,8 +9,9 @@ import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -44,23 +45,28 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
 
-def decode_workbooks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, keep: Sequence[str], tabs: Collection[str | int] | None = None
+) -> DataFrame:
     """One row per file: the columns to keep, and its ``sheets`` in tab order or else an ``error``.
 
     A sheet has its ``name``, the numbers of its used ``columns``, their row-1 ``titles``, and the
-    ``rows`` below that have a filled cell.
+    ``rows`` below that have a filled cell. Given the names or positions of some ``tabs``, all other
+    sheets are left empty.
     """
     schema = files.select(*keep).schema.add("error", "string")
     schema = schema.add("sheets", from_arrow_type(_SHEETS))
-    return files.select(*keep, "file_bytes").mapInArrow(_decode_batches, schema)
+    return files.select(*keep, "file_bytes").mapInArrow(partial(_decode_batches, tabs), schema)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    tabs: Collection[str | int] | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         errors, sheets, size = [], [], 0
         for done, content in enumerate(batch["file_bytes"], start=1):
             try:
-                sheets.append(pa.array([_Workbook(content.as_py()).sheets()], _SHEETS))
+                sheets.append(pa.array([_Workbook(content.as_py()).sheets(tabs)], _SHEETS))
                 errors.append(None)
             except MemoryError:
                 raise
@@ -94,11 +100,14 @@ class _Workbook:
         if "styles" in self.links:
             self.date_styles = self._date_styles(self._xml(self.links["styles"]))
 
-    def sheets(self) -> list[tuple]:
+    def sheets(self, wanted: Collection[str | int] | None) -> list[tuple]:
         sheets = []
-        for tab in self.book.find(f"{self.ns}sheets"):
+        for position, tab in enumerate(self.book.find(f"{self.ns}sheets")):
             link = next(value for key, value in tab.items() if key.endswith("}id"))
-            rows = self._rows(self._xml(self.links[link]))
+            # Every sheet is parsed, since damage in any of them makes the file unreadable.
+            sheet = self._xml(self.links[link])
+            is_wanted = wanted is None or position in wanted or tab.get("name") in wanted
+            rows = self._rows(sheet) if is_wanted else {}
             columns = sorted(set().union(*rows.values()))
             top = rows.pop(1, {})
             titles = [top[column][1] if column in top else None for column in columns]

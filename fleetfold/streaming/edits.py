@@ -3,6 +3,8 @@
 Edits may come late, out of order and more than once. None of that shows in any result.
 """
 
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.functions.numbers import EXACT, Exact
@@ -10,44 +12,61 @@ from fleetfold.functions.text import folded_or_blank
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import add_constants, derive, pick, union_by_name
 from fleetfold.operators.duplicates import keep_last
-from fleetfold.operators.joins import attach, semi_join
+from fleetfold.operators.joins import attach
 from fleetfold.operators.rules import classify
 from fleetfold.operators.windows import OrderedGroups, previous
 from fleetfold.plans import changes
 from fleetfold.plans.changes import EDIT_ORDER, IS_DELETE
 from fleetfold.plans.consolidation import PLAN_COLUMNS, PLAN_KEYS, plan_census, pool_machines
-from fleetfold.plans.reconcile import FLEET_TABLES, HOST_ROWS, Fleet, mark_dedicated, tidy_text
+from fleetfold.plans.reconcile import (
+    FLEET_TABLES,
+    HOST_ROWS,
+    Fleet,
+    mark_dedicated,
+    merge_inventories,
+    tidy_text,
+)
 from fleetfold.policy import Policy
 from fleetfold.sources.schemas import EDITED_COLUMNS, TABLES, ddl
 from fleetfold.sources.tables import Estate
-from fleetfold.streaming.feeds import Consumer, first_deliveries, within_range_of
-from fleetfold.workspace import materialize
+from fleetfold.sources.versions import KeyedHistory
+from fleetfold.streaming.feeds import Consumer
+from fleetfold.workspace import concurrently, materialize
 
 _EDITED_SCHEMA = ddl(field for field in TABLES["server_edits"] if field.name in EDITED_COLUMNS)
 
 
-def _fleet_of(records: DataFrame, estate: Estate) -> Fleet:
-    """The fleet of a few list records, with the inventories cut down to their names.
+class _FleetConsumer(Consumer):
+    """A consumer that patches records from the inventories as they were when its stream began."""
 
-    The records are stored first. Spark then knows whether their names can be broadcast, in which
-    case only the matching inventory rows are ever shuffled.
-    """
-    records = materialize(records)
-    names = records.selectExpr("system_name AS _name")
-    inventories = FLEET_TABLES[1:]
-    narrowed = {
-        table: semi_join(derive(df, _name="lower(hostname)"), names, ["_name"]).drop("_name")
-        for table, df in zip(inventories, estate.open(*inventories))
-    }
-    return Fleet.of(Estate.of(server_list=records, **narrowed))
+    def __init__(self, estate: Estate, folder: str, policy: Policy):
+        super().__init__(estate.spark, folder)
+        self.estate, self.policy = estate, policy
+
+    def standing(self, name: str, rows: DataFrame, key: str) -> KeyedHistory:
+        """A table that stands still, stored once per stream as a history of one step."""
+        table = self.history(name, rows.schema.toNullable().toDDL(), key)
+        if not table.has(0):
+            table.add(rows, 0)
+        return table
+
+    @cached_property
+    def hosts(self) -> KeyedHistory:
+        """The merged inventories."""
+        merged = merge_inventories(*self.estate.open(*FLEET_TABLES[1:]))
+        return self.standing("known_hosts", merged, "hostname")
+
+    def fleet_of(self, records: DataFrame) -> Fleet:
+        """The fleet of a few stored list records, with only the hosts that have their names."""
+        hosts = self.hosts.matching(records.selectExpr("system_name AS hostname"), before=1)
+        return Fleet.of_hosts(records, hosts, self.policy)
 
 
-class ClassifiedEdits(Consumer):
+class ClassifiedEdits(_FleetConsumer):
     """Appends each new or changed server, patched from the inventories and given a target."""
 
     def __init__(self, estate: Estate, folder: str, policy: Policy):
-        super().__init__(estate.spark, folder)
-        self.estate, self.policy = estate, policy
+        super().__init__(estate, folder, policy)
         self.classified = self.table(
             "classified",
             f"""edit_id bigint, inventory_row bigint, guest_row bigint, host_row bigint,
@@ -56,7 +75,7 @@ class ClassifiedEdits(Consumer):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         upserts = pick(batch.where(f"NOT {IS_DELETE}"), ["edit_id", "row_id", *EDITED_COLUMNS])
-        fresh = first_deliveries(upserts, self.classified, number)
+        fresh = self.first_deliveries(upserts, number)
         absent = [field for field in TABLES["server_list"] if field.name not in fresh.columns]
         # Every edit counts as a listed server of its own.
         records = derive(
@@ -65,7 +84,7 @@ class ClassifiedEdits(Consumer):
             record="row_id",
             **{field.name: f"CAST(NULL AS {field.type})" for field in absent},
         )
-        servers = _fleet_of(records, self.estate).classified(self.policy.rules)
+        servers = self.fleet_of(records).classified(self.policy.rules)
         shown = ["record AS row_id", *EDITED_COLUMNS, "consolidate", "rules", "target"]
         self.classified.write(servers.selectExpr("edit_id", *HOST_ROWS, *shown), number)
 
@@ -73,7 +92,7 @@ class ClassifiedEdits(Consumer):
         return self.classified.appended()
 
 
-class LivePlan(Consumer):
+class LivePlan(_FleetConsumer):
     """Keeps the consolidation plan current.
 
     Only the records that a batch touches are classified, once as they were and once as they are.
@@ -83,12 +102,12 @@ class LivePlan(Consumer):
     START = -1
 
     def __init__(self, estate: Estate, folder: str, policy: Policy):
-        super().__init__(estate.spark, folder)
-        self.estate, self.policy = estate, policy
-        self.edits = self.table(
+        super().__init__(estate, folder, policy)
+        self.edits = self.history(
             "deciding_edits",
             f"""row_id bigint, modified_at timestamp_ntz, edit_id bigint, edit_kind string,
                 {_EDITED_SCHEMA}""",
+            "row_id",
         )
         self.plan = self.table(
             "plan",
@@ -96,22 +115,25 @@ class LivePlan(Consumer):
                 server_count bigint, cores double, consolidated_count bigint""",
         )
 
+    @cached_property
+    def exported(self) -> KeyedHistory:
+        """The list before any edit."""
+        return self.standing("exported_list", self.estate["server_list"], "row_id")
+
     def apply(self, batch: DataFrame, number: int) -> None:
         self._start()
-        edits = self.edits.write(changes.last_edits(batch), number)
-        exported = semi_join(self.estate["server_list"], edits, ["row_id"])
-        before = changes.unedited(exported)
-        if earlier := self.edits.versions(before=number):
-            before = changes.merge_edits(
-                before, semi_join(self.edits.read(earlier), edits, ["row_id"])
-            )
+        edits = materialize(changes.last_edits(batch))
+        before = changes.unedited(self.exported.matching(edits, before=1))
+        if number:
+            before = changes.merge_edits(before, self.edits.matching(edits, before=number))
         records = union_by_name(
             add_constants(changes.live_records(before), {"sign": -1}),
             add_constants(changes.live_records(changes.merge_edits(before, edits)), {"sign": 1}),
         )
-        census = plan_census(_fleet_of(records, self.estate), self.policy, ["sign"])
+        census = plan_census(self.fleet_of(materialize(records)), self.policy, ["sign"])
         moves = self._pools(census, "sign * copies")
-        self._store(union_by_name(self.plan.latest(before=number), moves), number)
+        self.edits.add(edits, number)
+        self._store(union_by_name(self.plan.read([number - 1]), moves), number)
 
     def result(self) -> DataFrame:
         self._start()
@@ -119,9 +141,10 @@ class LivePlan(Consumer):
 
     def _start(self) -> None:
         """Store the plan of the exported list, unless there is a plan already."""
-        if not self.plan.versions():
-            census = plan_census(Fleet.of(self.estate), self.policy)
-            self._store(self._pools(census, "copies"), self.START)
+        if not self.plan.has(self.START):
+            tables = concurrently(self.spark, partial(getattr, self), ["exported", "hosts"])
+            fleet = Fleet.of_hosts(*(table.rows(before=1) for table in tables), self.policy)
+            self._store(self._pools(plan_census(fleet, self.policy), "copies"), self.START)
 
     @staticmethod
     def _pools(census: DataFrame, weight: str) -> DataFrame:
@@ -152,18 +175,20 @@ class TargetChanges(Consumer):
         super().__init__(spark, folder)
         self.policy = policy
         edit = "edit_id bigint, row_id bigint, modified_at timestamp_ntz"
-        self.targets = self.table("targets", f"{edit}, new_target string")
+        self.targets = self.history("targets", f"{edit}, new_target string", "row_id")
         self.verdicts = self.table(
             "verdicts", f"{edit}, old_target string, new_target string, batch bigint"
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        servers = mark_dedicated(tidy_text(derive(batch, is_delete=IS_DELETE)))
+        servers = tidy_text(derive(batch, is_delete=IS_DELETE))
+        servers = mark_dedicated(servers, self.policy.importing)
         targets = classify(servers, self.policy.rules, "target").selectExpr(
             "edit_id", "row_id", "modified_at", "if(is_delete, NULL, target) AS new_target"
         )
-        fresh = self.targets.write(first_deliveries(targets, self.targets, number), number)
-        earlier = semi_join(self.targets.appended(before=number), fresh, ["row_id"])
+        fresh = self.first_deliveries(targets, number)
+        self.targets.add(fresh, number)
+        earlier = self.targets.matching(fresh, before=number)
         history = union_by_name(
             add_constants(fresh, {"is_fresh": True}), add_constants(earlier, {"is_fresh": False})
         )
@@ -199,9 +224,7 @@ class EditActivity(Consumer):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         keys = "edit_day date, account string"
-        self.edits = self.table(
-            "edits", f"edit_id bigint, {keys}, row_id bigint, is_delete boolean, is_late boolean"
-        )
+        self.records = self.history("counted_records", f"{keys}, row_id bigint", "row_id")
         counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
         self.increments = self.table("increments", f"{keys}, {counts}")
 
@@ -214,7 +237,7 @@ class EditActivity(Consumer):
             f"{IS_DELETE} AS is_delete",
             f"received_at > modified_at + {self.LATE_AFTER} AS is_late",
         )
-        fresh = self.edits.write(first_deliveries(described, self.edits, number), number)
+        fresh = self.first_deliveries(described, number)
         record = [*self.KEYS, "row_id"]
         touched = aggregate(
             fresh,
@@ -223,9 +246,10 @@ class EditActivity(Consumer):
             delete_count="count_if(is_delete)",
             late_count="count_if(is_late)",
         )
-        history = within_range_of(self.edits.appended(before=number), fresh, "edit_day")
-        counted = add_constants(pick(history, record).distinct(), {"counted": True})
-        added = derive(attach(touched, counted, record), record_count="int(counted IS NULL)")
+        counted = add_constants(self.records.matching(fresh, before=number), {"counted": True})
+        marked = materialize(attach(touched, counted, record))
+        self.records.add(pick(marked.where("counted IS NULL"), record), number)
+        added = derive(marked, record_count="int(counted IS NULL)")
         self.increments.write(self._summed(added), number)
 
     def result(self) -> DataFrame:

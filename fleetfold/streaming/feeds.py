@@ -11,12 +11,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetfold.functions.sql import literal
 from fleetfold.operators.joins import anti_join
 from fleetfold.sources.schemas import TABLES, ddl
 from fleetfold.sources.tables import conform
-from fleetfold.sources.versions import VersionedTable
-from fleetfold.workspace import path_exists
+from fleetfold.sources.versions import KeyedHistory, VersionedTable
+from fleetfold.workspace import materialize, path_exists, scratch_scope
 
 # Input per micro-batch, so that a backlog is worked off in steps that each survive a failure.
 BYTES_PER_BATCH = 64 * 2**30
@@ -54,9 +53,18 @@ class Consumer(ABC):
         """One of this consumer's tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema)
 
+    def history(self, name: str, schema: str, key: str) -> KeyedHistory:
+        """One of the tables in which this consumer looks up what earlier batches held."""
+        return KeyedHistory(self.spark, f"{self.folder}/{name}", schema, key)
+
     def follow(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start consuming where the last run stopped, under a ``DataStreamWriter`` trigger."""
-        writer = feed.writeStream.foreachBatch(self.apply)
+
+        def apply_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(batch, number)
+
+        writer = feed.writeStream.foreachBatch(apply_and_tidy)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
@@ -66,19 +74,10 @@ class Consumer(ABC):
         self.follow(feed, availableNow=True).awaitTermination()
         return self.result()
 
-
-def within_range_of(history: DataFrame, batch: DataFrame, col: str) -> DataFrame:
-    """The history between a batch's least and greatest value, so that older files are skipped."""
-    data_type = dict(batch.dtypes)[col]
-    bounds = batch.selectExpr(f"string(min({col}))", f"string(max({col}))").first()
-    low, high = (f"CAST({literal(bound)} AS {data_type})" for bound in bounds)
-    return history.where(f"{col} BETWEEN {low} AND {high}")
-
-
-def first_deliveries(edits: DataFrame, taken: VersionedTable, number: int) -> DataFrame:
-    """A batch's edits, each once, without those whose ``edit_id`` an earlier batch has stored."""
-    earlier = taken.versions(before=number)
-    if not earlier:
-        return edits.distinct()
-    seen = within_range_of(taken.read(earlier), edits, "edit_id")
-    return anti_join(edits.distinct(), seen, ["edit_id"])
+    def first_deliveries(self, edits: DataFrame, number: int) -> DataFrame:
+        """A batch's edits, each once, without those whose ``edit_id`` an earlier batch had."""
+        delivered = self.history("delivered_ids", "edit_id bigint", "edit_id")
+        seen = delivered.matching(edits, before=number)
+        fresh = materialize(anti_join(edits.distinct(), seen, ["edit_id"]))
+        delivered.add(fresh.select("edit_id"), number)
+        return fresh

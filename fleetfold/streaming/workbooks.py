@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import union_by_name
 from fleetfold.plans import intake
+from fleetfold.policy import STANDARD_POLICY, Policy
 from fleetfold.sources.schemas import NAME_COLUMNS, TABLES, ddl
 from fleetfold.sources.tables import Estate
 from fleetfold.streaming.feeds import Consumer
@@ -17,9 +18,10 @@ class WorkbookIntake(Consumer):
     A file that has been taken in before is known by its digest and is not decoded again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY):
         super().__init__(spark, folder)
-        self.deliveries = self.table("deliveries", "digest string, book_kind string")
+        self.settings = policy.importing
+        self.deliveries = self.history("deliveries", "digest string, book_kind string", "digest")
         self.quarantine = self.table(
             "quarantine",
             """file_id bigint, file_name string, book_kind string, table_name string,
@@ -31,14 +33,16 @@ class WorkbookIntake(Consumer):
             self.sources[name] = self.table(name, f"digest string, {ddl(fields.values())}")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        fresh = intake.distinct_deliveries(batch, taken=self.deliveries.appended(before=number))
-        with intake.decoded_once(intake.required_sheets(fresh, ["digest"])) as sheets:
+        index = intake.delivery_index(batch)
+        fresh = intake.distinct_deliveries(batch, index, self.deliveries.matching(index, number))
+        decoded = intake.required_sheets(fresh, self.settings, ["digest"])
+        with intake.decoded_once(decoded) as sheets:
             self.quarantine.write(intake.unusable_sheets(sheets), number)
             parts = {
                 table: intake.source_rows(sheets, name, ["digest"])
                 for name, table in self.sources.items()
             }
-            parts[self.deliveries] = sheets.select(*intake.DELIVERY).distinct()
+            self.deliveries.add(sheets.select(*intake.DELIVERY).distinct(), number)
             concurrently(self.spark, lambda table: table.write(parts[table], number), parts)
 
     def estate(self) -> Estate:

@@ -2,8 +2,10 @@
 
 import os
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -18,6 +20,7 @@ CONCURRENT_JOBS = 8
 LOCAL_FOLDER_VARIABLE = "FLEETFOLD_LOCAL_DIR"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,7 +68,21 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A new path in the shared folder, for files that need not outlive the application."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _scope_folder.get() or _scratch_folder(spark, shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of a block, all scratch tables that this thread makes within it."""
+    folder = scratch_path(spark)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

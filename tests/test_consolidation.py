@@ -7,6 +7,7 @@ from fleetfold.jobs import planning
 from fleetfold.operators.columns import derive
 from fleetfold.plans import consolidation, reconcile
 from fleetfold.plans.scenarios import Scenarios, safe_condition
+from fleetfold.policy import policy_from_json
 from fleetfold.sources.tables import Estate, conform
 from tests.support import assert_rows, estate, frame, write_estate
 
@@ -99,6 +100,24 @@ def test_strict_mode_stops_on_an_unusable_speed(spark, tmp_path):
     bad = write_estate(tmp_path / "bad", server_list=[{"cpu_speed": "3.00GHz"}])
     with pytest.raises(ValueError, match="'3.00GHz' in server_list row 1"):
         planning.reconcile_servers(spark, bad, strict=True)
+    for job in (planning.consolidation_plan, planning.publish_reports):
+        with pytest.raises(ValueError, match="3.00GHz"):
+            job(spark, bad, tmp_path / "reports", strict=True)
+    assert not (tmp_path / "reports").exists()
+
+
+def test_a_policy_sets_fallbacks_speeds_and_dedicated_purposes(spark, tmp_path):
+    policy = policy_from_json(
+        """{"importing": {"fallbacks": {"cores": ["max_cores_used"]},
+                          "known_speeds": {"3.00GHz": 3000}, "dedicated_purposes": ["Vault"]}}"""
+    )
+    data = write_estate(
+        tmp_path,
+        server_list=[{"system_name": "a", "cpu_speed": "3.00GHz", "purpose": "vault"}],
+        inventory=[{"hostname": "a", "num_cores": 8.0, "max_cores_used": 3.0}],
+    )
+    plan = planning.consolidation_plan(spark, data, policy=policy, strict=True)
+    assert_rows(plan, ("", "", "One", "DL580-10-high", 3.0, 1, 1))
 
 
 def test_sixty_discounted_cores_fill_exactly_one_machine(spark):

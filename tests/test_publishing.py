@@ -11,12 +11,13 @@ from fleetfold import cli, workspace
 from fleetfold.jobs import planning
 from fleetfold.plans.reports import CROSSTABS
 from fleetfold.policy import policy_from_json
-from fleetfold.sources.sinks import CLAIMS, write_csv_by, write_table
+from fleetfold.sources.sinks import CLAIMS, write_by, write_table
 from tests.support import assert_matches_sql, assert_rows, frame, write_estate
 
 AWKWARD_TEXTS = [
     *("", " ", " a ", "007", "#x", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"),
     *("null", "NaN", "\ufeffa", "\t", "\0", "🔧移", "A/../b=c", "a/../b=c", "x" * 30_000),
+    *(None, "N", "\\N", "\\\\N", "\\N\n", "a\\N"),
 ]
 
 
@@ -62,7 +63,8 @@ def test_csv_loses_nothing(spark, texts):
 def test_every_site_gets_a_folder_of_its_own(spark, tmp_path):
     rows = list(enumerate(AWKWARD_TEXTS))
     for _ in range(2):
-        stored = write_csv_by(frame(spark, "no int, site string", *rows), "site", tmp_path, "sites")
+        sites = frame(spark, "no int, site string", *rows)
+        stored = write_by(sites, "site", tmp_path, "sites", "csv")
     assert_rows(stored, *rows)
     assert len(list((tmp_path / "sites").glob("folder=*"))) == len(rows)
 

@@ -2,18 +2,20 @@
 
 import random
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetfold import STANDARD_POLICY, workspace
 from fleetfold.jobs import changes, streams
-from fleetfold.sources.versions import VersionedTable
-from fleetfold.streaming.edits import EditActivity
+from fleetfold.sources.versions import KeyedHistory, VersionedTable
+from fleetfold.streaming.edits import EditActivity, TargetChanges
 from fleetfold.streaming.feeds import Consumer, read_feed
 from fleetfold.streaming.workbooks import WorkbookIntake
 from tests.spreadsheets import workbook
-from tests.support import arrow_table, assert_matches_sql, assert_rows, stored_records
+from tests.support import arrow_table, assert_matches_sql, assert_rows, final_plan, stored_records
 
 
 @pytest.fixture
@@ -86,10 +88,44 @@ def test_a_running_stream_works_off_a_backlog_in_steps(spark, odd_dir, live_dir,
         query.processAllAvailable()
     finally:
         query.stop()
-    assert activity.edits.versions() == [0, 1, 2, 3]
+    assert activity.increments.versions() == [0, 1, 2, 3]
     assert_matches_sql(activity.result().toArrow(), "stream_edit_activity", odd_dir)
 
 
+def test_work_and_scratch_space_stay_bounded_over_twenty_batches(
+    spark, odd_dir, live_dir, pieces, tmp_path, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    scratch = Path(workspace.scratch_path(session).removeprefix("file:")).parent
+    edits, runs_read, read = sum(pieces, []), [], VersionedTable.read
+
+    def counting_read(table, versions):
+        runs_read.append(len(versions))
+        return read(table, versions)
+
+    monkeypatch.setattr(VersionedTable, "read", counting_read)
+    for numbers in (range(9), range(9, 20)):
+        for number in numbers:
+            deliver(live_dir, "server_edits", edits[number::20])
+        consumer = TargetChanges(session, str(tmp_path), STANDARD_POLICY)
+        feed = read_feed(session, live_dir / "server_edits.parquet", "server_edits", 1)
+        consumer.follow(feed, availableNow=True).awaitTermination()
+    assert consumer.verdicts.versions() == list(range(20))
+    assert max(runs_read) == 6 and max(runs_read[-8:]) == 4
+    assert not list(scratch.iterdir())
+    assert_matches_sql(consumer.result().toArrow(), "stream_target_changes", odd_dir)
+
+
+def test_a_look_up_is_pushed_down_to_the_buckets_of_its_keys(spark, tmp_path):
+    history = KeyedHistory(spark, str(tmp_path), "id bigint", "id")
+    for step in range(5):
+        history.add(spark.range(step, 100, 5), step)
+    found = history.matching(spark.range(7, 12), before=4)
+    assert_rows(found, [7], [8], [10], [11])
+    assert "PushedFilters: [In(_bucket" in final_plan(found).replace("IsNotNull(_bucket), ", "")
+
+
 def test_a_missing_feed_is_an_error_not_an_empty_result(spark, live_dir):
     with pytest.raises(FileNotFoundError, match="server_edits"):
         streams.stream_edit_activity(spark, live_dir)

@@ -8,11 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetfold.jobs import planning, steps, streams, workbooks
+from fleetfold.plans import intake
 from fleetfold.plans.intake import BOOKS, name_header, sheet_fields
+from fleetfold.policy import STANDARD_IMPORT, policy_from_json
 from fleetfold.sources.schemas import NAME_COLUMNS, TYPED_NAME_TABLES, Field
 from fleetfold.sources.workbooks import scan_workbooks
 from tests.spreadsheets import Xml, read_sample_workbook, workbook
-from tests.support import assert_matches_sql, assert_rows, estate, stored_records, write_estate
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    estate,
+    final_plan,
+    stored_records,
+    write_estate,
+)
 
 SERVER_LIST = workbook(
     {
@@ -138,6 +147,98 @@ def test_a_folder_of_files_becomes_a_plan(spark, tmp_path):
     assert_rows(planning.consolidation_plan(spark, tmp_path / "out/imported"), plan)
 
 
+@pytest.mark.parametrize("broadcast_files", [0, 1_000])
+def test_copies_are_dropped_without_sorting_or_grouping_bytes(
+    spark, sample_dir, monkeypatch, broadcast_files
+):
+    monkeypatch.setattr("fleetfold.sources.workbooks.MOST_BROADCAST_FILES", broadcast_files)
+    delivered = intake.delivered_files(spark, sample_dir)
+    originals = intake.distinct_deliveries(delivered, intake.delivery_index(delivered))
+    plan = final_plan(originals)
+    assert "Sort" not in plan and not re.search("Aggregate.*file_bytes", plan)
+    assert originals.count() == delivered.select("book_kind", "file_bytes").distinct().count()
+
+
+def test_own_sheet_names_and_extra_columns_reach_the_servers(spark, tmp_path):
+    listed = [["System name", "Owner", "Num U", None], ["a", "ADA, ", None, 7.5], ["b"], ["c"]]
+    known = [["Server Name", "Owner", "# U", "Num U", "Old Server Name", "Rack", "# Cores"]]
+    known += [["a", "bob", 1, 2, "X", None, 8], ["elsewhere", *[None] * 4, "r1"], [7, *"xxxxx"]]
+    guests = [["Hostname", "Rack", "Pool #", "Owner"], ["b", "R2", "gold"]]
+    delivered = files(
+        ("server_list", workbook({"Notes": [["x"]], "Scope": listed})),
+        ("inventory", workbook({"Assets": known})),
+        ("vm", workbook({"Production Servers": guests})),
+        ("vm", workbook({"Production Servers": guests})),
+    )
+    data = write_estate(tmp_path / "data", workbooks=delivered)
+    sheets = '{"server_list": "Scope", "inventory": "Assets"}'
+    policy = policy_from_json(f'{{"importing": {{"sheets": {sheets}}}}}')
+    servers = workbooks.servers_from_workbooks(spark, data, tmp_path, policy).orderBy("list_row")
+    extras = [
+        {"Num U": "1", "Old Hostname": "X", "Owner": "Ada", "Unnamed: 3": "7.5"},
+        {"Pool Num": "Gold", "Rack_dup": "R2"},
+        {},
+    ]
+    assert [(*row[:8], row.cores) for row in servers.collect()] == [
+        (1, 2, 2, 2, None, None, None, "A", 8.0),
+        (1, 3, None, None, 3, "Production Servers", 2, "B", None),
+        (1, 4, None, None, None, None, None, "C", None),
+    ]
+    assert [row[-2:] for row in servers.collect()] == [([*e], [*e.values()]) for e in extras]
+
+    with pytest.raises(ValueError, match="Unusable CPU speed"):
+        workbooks.plan_from_workbooks(spark, data, tmp_path, policy, strict=True)
+    assert not (tmp_path / "servers").exists()
+    workbooks.plan_from_workbooks(spark, data, tmp_path, policy, extra_columns=True)
+    report = pq.read_table(tmp_path / "servers").sort_by("ordinal")
+    assert report["extra_values"].to_pylist() == [[*e.values()] for e in extras]
+
+
+def test_each_team_passes_or_fails_by_its_own_latest_files(spark, tmp_path):
+    def listed(*rows):
+        return workbook({"s": [["System name", "CPU Speed", "Present State RAM GB"], *rows]})
+
+    def known(*rows):
+        return workbook(
+            {"Inventory": [["Server Name", "# Cores"], *rows], "Prod Master": [["ServerName"]]}
+        )
+
+    vm = workbook({"Production Servers": [["Hostname"]], "Production Hosts": [["Hostname"]]})
+    sent = {
+        "x/North/": (listed(["b", 2400, 8], ["a", 2400, 8]), known(["a", 40], ["b", 9]), vm),
+        "x/north/": (listed(["a", "2.40GHz", 8]), known(["a", 4]), vm),
+        "": (listed(), known(), vm),
+        "slow/": (listed(["a", "fast", 8], ["b", 2400]), known(["a", 4], ["a", 5]), vm),
+        "unsized/": (listed(["a", 2400, 8]), known(), vm),
+        "broken/": (listed(["a"]), b"cut off", vm),
+        "late/": (b"cut off",),
+    }
+    delivered = [{"file_name": "x/north/old.xlsx", "book_kind": "vm", "file_bytes": b"cut off"}]
+    for team, contents in sent.items():
+        delivered += [one | {"file_name": f"{team}f.xlsx"} for one in files(*zip(BOOKS, contents))]
+    data = write_estate(tmp_path / "data", workbooks=delivered)
+    assert_rows(
+        workbooks.strict_team_runs(spark, data, tmp_path),
+        ("x/North", "ok", 0, 2, 49.0, 2),
+        ("x/north", "ok", 0, 1, 4.0, 1),
+        ("", "ok", 0, 0, 0.0, 0),
+        ("slow", "bad_speed", 2, None, None, None),
+        ("unsized", "no_target", 1, None, None, None),
+        ("broken", "bad_sheet", 2, None, None, None),
+        ("late", "missing_file", 2, None, None, None),
+    )
+
+    def stored(dataset, *columns):
+        return sorted(zip(*pq.read_table(tmp_path / dataset).select(columns).to_pydict().values()))
+
+    assert len(list(tmp_path.glob("team_*"))) == 10
+    numbered = [("x/North", 0, "A"), ("x/North", 1, "B"), ("x/north", 0, "A")]
+    assert stored("team_servers", "team", "ordinal", "system_name") == numbered
+    totals = [(True, "", 0), (True, "x/North", 2), (True, "x/north", 1)]
+    assert stored("team_target_counts", "is_total", "team", "server_count")[2:] == totals
+    assert len(stored("team_rules", "team")) == 3 * 6
+
+
 class Owed(NamedTuple):
     """A sheet that a sample file has to supply, as the naive reader finds it."""
 
@@ -183,8 +284,8 @@ def owed(sample_files):
         digest = hashlib.sha256(file["file_bytes"]).hexdigest()
         copy_of = originals.get((digest, file["book_kind"]))
         originals.setdefault((digest, file["book_kind"]), file["file_id"])
-        for table, tab in BOOKS[file["book_kind"]].items():
-            tab = tab or next(iter(sheets or [None]))
+        for table in BOOKS[file["book_kind"]]:
+            tab = STANDARD_IMPORT.sheets[table] or next(iter(sheets or [None]))
             headers, rows = (sheets or {}).get(tab, ([], None))
             faults = {
                 "unreadable": sheets is None,
