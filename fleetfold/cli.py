@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from fleetfold import jobs
 from fleetfold.policy import Policy, policy_from_json
 from fleetfold.sources.sinks import WRITE_OPTIONS, write_table
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 
 def _policy_file(path: str) -> Policy:
     try:
@@ -38,25 +41,31 @@ OPTIONS = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> Jobs:
     """Every public function of the job modules, by name."""
     modules = [
         import_module(f"{jobs.__name__}.{module.name}")
         for module in pkgutil.iter_modules(jobs.__path__)
         if not module.ispkg
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of some modules that return a table, by name."""
     return {
         name: job
         for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        if inspect.signature(job).return_annotation is DataFrame
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fleetfold", description=__doc__)
+def _parser(offered: Jobs, about: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fleetfold", description=about)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -69,9 +78,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, offered: Jobs | None = None, about: str = __doc__
+) -> None:
     """Run one job, store its result unless the job does that itself, and print the first rows."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(offered or all_jobs(), about).parse_args(argv))
     job, output_dir = options.pop("job"), options.pop("output_dir")
     logging.basicConfig()
     logging.getLogger("fleetfold").setLevel(logging.INFO)
