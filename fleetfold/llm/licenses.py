@@ -47,16 +47,16 @@ def scan_licenses(
     diagonals = aggregate(
         derive(hits, diagonal="position - template_position"),
         [*_DOCUMENT, *_TEMPLATE, "diagonal"],
-        votes="collect_set(struct(template_position, position))",
+        votes="collect_set(struct(position, template_position))",
         rows="count_if(position < 0)",
     )
     bands = _merge_neighbours(diagonals.repartition(*DOCUMENT_KEY), max_drift)
-    found = f"score >= if(verbatim, 1, {literal(float(min_score))})"
+    bands = derive(bands, min_score=f"if(verbatim, 1, {literal(float(min_score))})")
     span = "struct(start_word, end_word, template, label, score)"
     scanned = aggregate(
         _verify(bands, gram_words),
         _DOCUMENT,
-        spans=f"sort_array(collect_list({span}) FILTER (WHERE {found}))",
+        spans=f"sort_array(collect_list({span}) FILTER (WHERE score >= min_score))",
         rows="sum(rows)",
     )
     return repeat_rows(scanned, "rows").select("doc_id", "n_words", "spans")
@@ -115,23 +115,26 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
 def _verify(bands: DataFrame, gram_words: int) -> DataFrame:
     """Score each band by its best chain of votes that advances in both document and template.
 
-    Votes alone would also accept a template's clauses in another order.
+    Votes alone would also accept a template's clauses in another order. Only chains that are still
+    short enough to reach ``min_score`` are extended, so the work is linear in a band's votes.
     """
     width = f"least({gram_words}L, template_words)"
     step = "least(vote.position - chain.position, vote.template_position - chain.template_position)"
     link = "struct({} AS aligned, {} AS start, vote.position, vote.template_position)".format
+    is_short = f"(vote.position + {width} - chain.start) * min_score <= template_words"
+    short = f"filter(chains, chain -> {is_short})"
     extended = (
-        f"transform(filter(chains, chain -> {step} > 0), "
+        f"transform(filter({short}, chain -> {step} > 0), "
         f"chain -> {link(f'chain.aligned + least({step}, {width})', 'chain.start')})"
     )
     best_ending_here = f"array_max(array_append({extended}, {link(width, 'vote.position')}))"
     chain_type = "struct<aligned long, start long, position long, template_position long>"
     best = (
         f"aggregate(votes, CAST(array() AS array<{chain_type}>), "
-        f"(chains, vote) -> array_append(chains, {best_ending_here}), chains -> array_max(chains))"
+        f"(chains, vote) -> concat({short}, array(array_max(chains), {best_ending_here})), "
+        "chains -> array_max(chains))"
     )
-    spans = derive(
-        derive(bands, best=best), start_word="best.start", end_word=f"best.position + {width}"
-    )
-    aligned = "if(template IS NULL, NULL, best.aligned)"
-    return derive(spans, score=f"{aligned} / greatest(template_words, end_word - start_word)")
+    most_aligned = f"size(array_distinct(votes.template_position)) * {width}"
+    chained = derive(bands, best=f"if({most_aligned} >= min_score * template_words, {best}, NULL)")
+    spans = derive(chained, start_word="best.start", end_word=f"best.position + {width}")
+    return derive(spans, score="best.aligned / greatest(template_words, end_word - start_word)")
