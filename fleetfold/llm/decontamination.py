@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetfold.llm.corpus import boxed, texts_of, unboxed
 from fleetfold.llm.latent_space import LatentSpace, fit_latent_space
-from fleetfold.llm.passages import Words, cut_passages, hash_words, small_batches
+from fleetfold.llm.passages import Passages, Words, cut_passages, hash_words, small_batches
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import union_by_name
 from fleetfold.operators.joins import attach
@@ -45,6 +45,7 @@ class LeakSearch(NamedTuple):
     Passages have ``2 * stride`` words, and become candidates from ``min_cosine`` on. A candidate's
     overlap is its longest common subsequence of words with the item, as a share of the item. It is
     a leak from ``min_overlap`` on, or from ``min_overlap_with_answer`` if it also has the answer.
+    An item of more than ``4 * stride`` words leaks if one of its passages of that length does.
     An item without an answer takes its last ``answer_words`` as one. At least ``min_words`` must be
     shared, since fewer agree by chance, so shorter items are never found.
 
@@ -64,13 +65,13 @@ class LeakSearch(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Some items, with one row of ``probes`` for each of their passages."""
+    """Some items, with one row of ``probes`` for each of their ``passages``."""
 
     keys: np.ndarray
     words: Words
     answers: Words
+    passages: Passages
     probes: np.ndarray
-    probe_items: np.ndarray
 
 
 def find_leaks(
@@ -129,7 +130,7 @@ def _block(items: DataFrame, space: LatentSpace, search: LeakSearch) -> _Block:
     vectors = space.project(passages)
     # The space keeps only part of a vector's length. Scaled thus, a copy still has cosine 1.
     probes = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
-    return _Block(table["item_key"].to_numpy(), words, answers, probes, passages.text_no)
+    return _Block(table["item_key"].to_numpy(), words, answers, passages, probes)
 
 
 def _scan(
@@ -137,12 +138,13 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words, best = hash_words(batch["text"]), {}
-        for text_no, item_no, start_word, cosine in _candidates(words, space, block, search):
-            text, item = words.of(text_no), block.words.of(item_no)
-            answer = block.answers.of(item_no)
+        for text_no, probe, start_word, cosine in _candidates(words, space, block, search):
+            text, item_no = words.of(text_no), block.passages.text_no[probe]
+            whole_item, answer = block.words.of(item_no), block.answers.of(item_no)
+            item = whole_item[block.passages.start_word[probe] :][: 4 * search.stride]
             start = max(start_word - len(item), 0)
             end = min(start_word + 2 * search.stride + len(item) + len(answer), len(text))
-            answer = answer if len(answer) else item[-search.answer_words :]
+            answer = answer if len(answer) else whole_item[-search.answer_words :]
             has_answer = answer.tobytes() in text[start:end].tobytes()
             common = common_subsequence(item.tolist(), text[start:end].tolist())
             share = search.min_overlap_with_answer if has_answer else search.min_overlap
@@ -157,7 +159,7 @@ def _scan(
 def _candidates(
     words: Words, space: LatentSpace, block: _Block, search: LeakSearch
 ) -> Iterator[tuple[int, int, int, float]]:
-    """The text, item, first word and cosine of each passage that is close to one of an item."""
+    """The text, probe, first word and cosine of each passage that is close to a probe."""
     passages = cut_passages(words, search.stride)
     vectors = space.project(passages)
     n_probes = max(len(block.probes), 1)
@@ -167,7 +169,7 @@ def _candidates(
         passage, probe = first + close // n_probes, close % n_probes
         yield from zip(
             passages.text_no[passage].tolist(),
-            block.probe_items[probe].tolist(),
+            probe.tolist(),
             passages.start_word[passage].tolist(),
             cosines[close].astype(float).clip(max=1).round(3).tolist(),
         )
