@@ -20,8 +20,8 @@ from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
 
 MIN_BLOCK_ROWS = 128
-# The matrix and the table of cells are broadcast, and neither has more entries than this.
-MAX_MATRIX_ENTRIES = 2**20
+# The matrix and the table of cells are broadcast. Each has at most one entry per block and lane.
+MAX_BLOCKS, MAX_LANES = 2**16, 16
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -31,39 +31,48 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     on the rows and the seed but not on how the input is split, so a retried task repeats its work
     exactly. Null, empty and repeated rows are placed like any others.
 
-    A shard is permuted in cells that are sorted side by side, so no task holds a whole shard.
+    A shard is permuted in cells that are sorted side by side, so no task holds a whole shard. Up to
+    16 shards are the matrix's columns, its lanes. More shards are dealt from 16 shuffled lanes in
+    turn, which is just as uniform. The input is read more than once, and must not change meanwhile.
     """
-    if not 1 <= n_shards <= MAX_MATRIX_ENTRIES:
-        raise ValueError(f"n_shards must be from 1 to {MAX_MATRIX_ENTRIES}")
-    n_rows = docs.count()
-    n_blocks = max(1, min(n_rows // MIN_BLOCK_ROWS, MAX_MATRIX_ENTRIES // n_shards))
+    if n_shards < 1:
+        raise ValueError("There must be at least one shard")
+    n_rows, n_lanes = docs.count(), min(n_shards, MAX_LANES)
+    n_blocks = max(1, min(n_rows // MIN_BLOCK_ROWS, MAX_BLOCKS))
     rows = boxed(docs)
     rows = derive(rows, draw=f"xxhash64({seed}L, {row_hash(rows)})")
     rows = derive(rows, block=f"int(pmod(xxhash64(draw), {n_blocks}))")
 
     counted = dict(aggregate(rows, ["block"], size="count(*)").collect())
     block_sizes = [counted.get(block, 0) for block in range(n_blocks)]
-    shard_sizes = [len(range(shard, n_rows, n_shards)) for shard in range(n_shards)]
-    matrix = communication_matrix(block_sizes, shard_sizes, random.Random(seed))
+    lane_sizes = [len(range(lane, n_rows, n_lanes)) for lane in range(n_lanes)]
+    matrix = communication_matrix(block_sizes, lane_sizes, random.Random(seed))
     ends = constant([list(accumulate(sent)) for sent in matrix], "array<array<long>>")
     quotas = docs.sparkSession.sql(f"SELECT posexplode({ends}) AS (block, ends)")
 
     # Where a row goes follows from its block and rank, so cells are sized without reading a row.
     redraw = f"xxhash64({seed}L, block, rank)"
     route = {
-        "shard": "size(filter(ends, end -> end < rank))",
+        "lane": "size(filter(ends, end -> end < rank))",
         "cell": f"int(pmod(xxhash64({redraw}), {n_blocks}))",
     }
     ranks = quotas.repartition("block").where("element_at(ends, -1) > 0")
     ranks = ranks.selectExpr("*", "explode(sequence(1L, element_at(ends, -1))) AS rank")
     cells = aggregate(derive(ranks, **route), list(route), size="count(*)")
-    cells = derive(cells, before="sum(size) OVER (PARTITION BY shard ORDER BY cell) - size")
+    cells = derive(cells, before="sum(size) OVER (PARTITION BY lane ORDER BY cell) - size")
 
     permuted = derive(rows, rank="bigint(row_number() OVER (PARTITION BY block ORDER BY draw))")
     routed = derive(permuted.join(F.broadcast(quotas), "block"), **route)
-    in_cell = f"row_number() OVER (PARTITION BY shard, cell ORDER BY {redraw}, block, rank) - 1"
+    in_cell = f"row_number() OVER (PARTITION BY lane, cell ORDER BY {redraw}, block, rank) - 1"
     received = derive(routed, in_cell=in_cell).join(F.broadcast(cells), list(route))
-    return unboxed(received, {"shard": "shard", "slot": "before + in_cell"})
+    place = f"((before + in_cell) * {n_lanes} + lane)"
+    dealt = {"shard": f"int({place} % {n_shards})", "slot": f"{place} DIV {n_shards}"}
+    return unboxed(received, dealt)
+
+
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Store placed rows in a new folder, with a subfolder of files in slot order for each shard."""
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def communication_matrix(
