@@ -163,7 +163,8 @@ def _learn_insults(sample: DataFrame, base: ToxicityModel, max_candidates: int)
 def _candidates(sample: DataFrame, base: ToxicityModel) -> DataFrame:
     """The known insults, then the words and stems (ending in ``*``) that mark toxic texts.
 
-    Each ``term`` has its ``uses`` per toxic text and its number of distinct ``contexts`` there.
+    Each ``term`` has its ``uses`` per toxic text and its ``contexts`` there: the distinct words
+    before it or those after it, whichever are fewer.
     """
     known = [literal(word) for word in base.words.get(Kind.INSULT, ())]
     texts = derive(sample, words=f"regexp_extract_all({_folded('text')}, {literal(WORD)}, 0)")
@@ -176,12 +177,13 @@ def _candidates(sample: DataFrame, base: ToxicityModel) -> DataFrame:
     uses = words.where("word != before").selectExpr("*", f"explode({terms}) AS term")
     uses = uses.where("term IS NOT NULL")
 
-    in_text = {"uses": "count(*)", "contexts": "collect_set(hash(before, after))"}
+    in_text = {"uses": "count(*)", "before": "collect_set(before)", "after": "collect_set(after)"}
+    distinct = "size(array_distinct(flatten(collect_list({}))))".format
     toxic = aggregate(
         aggregate(uses.where("label = 1"), ["term", "text"], **in_text),
         ["term"],
         uses="map_from_entries(collect_list(struct(text, uses)))",
-        contexts="size(array_distinct(flatten(collect_list(contexts))))",
+        contexts=f"least({distinct('before')}, {distinct('after')})",
     ).where(f"size(uses) >= {MIN_TOXIC_TEXTS}")
     clean = aggregate(uses.where("label = 0"), ["term"], clean="count(*)")
 
