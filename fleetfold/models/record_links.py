@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from fleetfold.functions.numbers import sum_or_zero
 from fleetfold.functions.sql import literal
-from fleetfold.functions.text import folded_or_null
+from fleetfold.functions.text import folded_or_null, short_name
 from fleetfold.models import held_out
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
@@ -54,8 +54,8 @@ def unmatched_records(estate: Estate) -> DataFrame:
     records = identified_records(
         estate,
         ["server_list", "inventory"],
-        [*TEXTS, *SIZES, "created_at"],
-        written_name="short_name",
+        [*TEXTS, *SIZES, "created_at", "hostname"],
+        written_name=short_name("hostname"),
         written_serial="serial_number",
     )
     records = derive(records, is_listed="table_name = 'server_list'").drop("table_name")

@@ -15,7 +15,11 @@ from fleetfold.workspace import materialize
 SHEET_TABLES = tuple(NAME_COLUMNS)
 # Each sheet's own name for a column that the sheets have in common.
 OWN_NAMES = {
-    "server_list": {"server_model": "server_model_alt", "cpu_model": "cpu_model_alt"},
+    "server_list": {
+        "hostname": "system_name",
+        "server_model": "server_model_alt",
+        "cpu_model": "cpu_model_alt",
+    },
     "inventory": {"cores": "num_cores", "ram_gb": "installed_ram_gb", "created_at": "added_at"},
     "vm_servers": {"cores": "cpu", "ram_gb": "memory_gb"},
     "vm_hosts": {"cores": "cpu", "ram_gb": "memory_gb"},

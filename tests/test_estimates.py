@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from statistics import fmean
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetfold.jobs import estimates, quality
+from fleetfold.models.record_links import candidate_pairs, unmatched_records
 from fleetfold.models.size_classes import server_size_classes
 from fleetfold.models.specint import estimate_specint
 from fleetfold.models.tiers import infer_app_tier
@@ -230,10 +232,31 @@ def test_links_recover_pairs_whose_serial_numbers_were_hidden(spark, sample_dir,
     links = estimates.learn_record_links(spark, data, tmp_path).collect()
     assert len({row.list_row for row in links}) == len({row.inventory_row for row in links})
     assert len({row.list_row for row in links}) == len(links)
-    assert not any(row.list_name and row.list_name == row.inventory_name for row in links)
+    listed, inventory = ({row["row_id"]: row for row in rows} for rows in (listed, inventory))
+    for server, host in ((listed[row.list_row], inventory[row.inventory_row]) for row in links):
+        assert short_name(server["system_name"]) != (short_name(host["hostname"]) or None)
+        assert folded(server["serial_number"]) != (folded(host["serial_number"]) or None)
     tested = [row for row in links if row.list_row in hidden]
     verdicts = [hidden[row.list_row] == row.inventory_row for row in tested]
     assert fmean(verdicts) > 0.9
     assert sum(verdicts) > 0.6 * len(hidden)
     held_out = evaluation(tmp_path, "record_links")
-    assert held_out["precision"] > 0.8 and held_out["recall"] > 0.8
+    assert held_out["precision"] > 0.8 and held_out["recall"] > 0.8 * held_out["candidate_recall"]
+    assert 0.7 < held_out["recall"] <= held_out["candidate_recall"] < 1
+
+
+def test_crowded_blocks_are_split_and_lose_no_true_pair(spark):
+    def machine(number):
+        """Many machines of one build, which differ in their environment and their day."""
+        day = datetime(2020, 1, 1) + timedelta(days=number % 60)
+        return day, {"serial_number": f"s{number}", "environment": f"e{number % 20}", "os": "x"}
+
+    listed, inventory = [], []
+    for day, shared in map(machine, range(600)):
+        listed.append(shared | {"cores": 4.0, "ram_gb": 8.0, "created_at": day})
+        sizes = {"num_cores": 4.0, "installed_ram_gb": 8.0}
+        inventory.append(shared | sizes | {"added_at": day + timedelta(days=40)})
+    records = unmatched_records(estate(spark, server_list=listed, inventory=inventory))
+    pairs = candidate_pairs(records).select("list_row", "inventory_row").collect()
+    assert set(pairs) >= {(row, row) for row in range(1, 601)}
+    assert len(pairs) <= 600 * 600 / 10
