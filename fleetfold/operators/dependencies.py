@@ -6,34 +6,49 @@ quickly. Where peeling stalls, walks that double in length take over. Every pass
 neither plans nor lineage grow with the depth.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.joins import attach, semi_join
+from fleetfold.operators.tasks import map_chunks, ship_by_value
 from fleetfold.workspace import concurrently, materialize_counting, release
 
+ship_by_value(__name__)
+
 # Peeling has stalled when a pass leaves more than this share of the edges.
 STALLED_SHARE = 0.9
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
-    """The nodes that lie on a cycle, each with a ``label`` for its strongly connected group."""
-    label = "struct({} AS attempt, label AS member) AS label".format
-    found = [derive(edges.limit(0), label="0L").selectExpr("src AS node", label(0))]
-    before, spent = float("inf"), []
+    """The nodes that lie on a cycle, each with a ``label`` for its strongly connected group.
+
+    While peeling, each task also settles the groups whose every way out it can see, much as a
+    partial aggregation does. Coloring cuts the graph into parts that no cycle leaves, and a part's
+    edges are then kept together.
+    """
+    found, before, edges = [], float("inf"), derive(edges, part="src")
     for attempt in count():
-        inner = semi_join(_without_sinks(edges), edges.selectExpr("dst AS src"), ["src"])
-        edges, left = materialize_counting(inner)
-        release(*spent)
-        spent = [edges]
+        label = f"struct({attempt} AS attempt, {{}} AS by_color, label AS member) AS label".format
+        inner = semi_join(edges, edges.selectExpr("dst AS src"), ["src"])
+        exits = aggregate(edges, ["src"], exits="count(*)")
+        counted = attach(attach(inner, exits, ["src"]), exits.toDF("dst", "dst_exits"), ["dst"])
+        gathered = counted.hint("rebalance", "part").sortWithinPartitions("part", "src")
+        judged = map_chunks(gathered, _settle_chunk, "src bigint, dst bigint, label bigint")
+        judged, left = materialize_counting(judged, "label IS NULL")
+        found.append(judged.where("label IS NOT NULL").selectExpr("src AS node", label("false")))
+        edges = judged.where("label IS NULL").selectExpr("src", "dst", "src AS part")
         if left > STALLED_SHARE * before:
             colored, left = materialize_counting(_colored(edges, attempt), "label != origin")
             closed = colored.where("label = origin")
-            found.append(closed.selectExpr("src AS node", label(attempt)).distinct())
-            edges = colored.where("label != origin").select("src", "dst")
+            found.append(closed.selectExpr("src AS node", label("true")).distinct())
+            parted = derive(colored.where("label != origin"), part="xxhash64(label, origin)")
+            edges = parted.select("src", "dst", "part")
         if not left:
             return union_by_name(*found)
         before = left
@@ -102,3 +117,51 @@ def _best_walks(edges: DataFrame, gain: int) -> DataFrame:
         walks, spent = stored.drop("improved"), [stored]
         if not improved:
             return walks.selectExpr("node", "best.length", "best.end")
+
+
+def _settle_chunk(edges: pa.Table) -> pa.RecordBatch:
+    """The members of the cycles that a chunk settles, with a ``label``, and the edges still open.
+
+    A group is settled if the chunk has all its ``exits`` and they lead only to settled groups.
+    """
+    onward, exits = defaultdict(list), {}
+    columns = edges.select(["src", "dst", "exits", "dst_exits"]).to_pydict()
+    for src, dst, src_exits, dst_exits in zip(*columns.values()):
+        onward[src].append(dst)
+        exits[src], exits[dst] = src_exits, dst_exits or 0
+    settled, rows = set(), []
+    for group in _groups_in_order(onward):
+        unsettled = [(src, dst, None) for src in group for dst in onward[src] if dst not in settled]
+        is_complete = all(len(onward[node]) == exits[node] for node in group)
+        if is_complete and {dst for _, dst, _ in unsettled} <= set(group):
+            settled.update(group)
+            rows += [(node, None, group[0]) for node in group if len(group) > 1]
+        else:
+            rows += unsettled
+    row_type = pa.struct(dict.fromkeys(("src", "dst", "label"), pa.int64()))
+    return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+
+def _groups_in_order(onward: defaultdict[int, list[int]]) -> Iterator[list[int]]:
+    """The strongly connected groups, each after all that it leads to, by Kosaraju's searches."""
+    backward = defaultdict(list)
+    for src, ends in onward.items():
+        for dst in ends:
+            backward[dst].append(src)
+    finished, ungrouped = [], set()
+    pending = [(node, False) for node in backward]
+    while pending:
+        node, is_leaving = pending.pop()
+        if is_leaving:
+            finished.append(node)
+        elif node not in ungrouped:
+            ungrouped.add(node)
+            pending += [(node, True), *((src, False) for src in backward[node])]
+
+    for leader in (node for node in reversed(finished) if node in ungrouped):
+        ungrouped.remove(leader)
+        group = [leader]
+        for dst in (dst for node in group for dst in onward[node] if dst in ungrouped):
+            ungrouped.remove(dst)
+            group.append(dst)
+        yield group
