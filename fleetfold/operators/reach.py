@@ -1,6 +1,9 @@
 """Counting what reaches each node of a directed graph, without listing the pairs.
 
 Nodes are bigint numbers from 0 up. ``edges`` has the columns ``src`` and ``dst``.
+
+Exact distances within a large, well-mixed core take a search from every node of it. That work is
+done in as many batches as keep the stored rows in proportion to the graph.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +11,11 @@ from pyspark.sql import DataFrame
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.joins import attach
-from fleetfold.workspace import concurrently, materialize, materialize_counting
+from fleetfold.workspace import concurrently, materialize, materialize_counting, release
+
+# A batch of searches is halved when its state outgrows this many rows per node and edge.
+STATE_PER_GRAPH_ROW = 4
+SHARES = 2**40
 
 
 def reach_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,8 +29,8 @@ def reach_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     if edge_count and paths_through > edge_count:
         return _reach_around(hub, nodes, edges)
-    found = _search(derive(nodes, block="node DIV 64"), edges)
-    return aggregate(found, ["node"], reached_by="sum(bit_count(seen)) - 1", max_hops="max(hops)")
+    found = _search(derive(nodes, level="0"), edges)
+    return found.selectExpr("node", "starts - 1 AS reached_by", "hops AS max_hops")
 
 
 def _reach_around(hub: int, nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -35,19 +42,13 @@ def _reach_around(hub: int, nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     def from_hub(ends: tuple[str, str]) -> DataFrame:
         onward = edges.select(*ends).toDF("src", "dst").where(f"dst != {hub}")
-        start = derive(nodes.where(f"node = {hub}"), block="0")
+        start = derive(nodes.where(f"node = {hub}"), level="0")
         return _search(start, onward).select("node", "hops")
 
     before, after = concurrently(edges.sparkSession, from_hub, [("dst", "src"), ("src", "dst")])
     levels = before.toDF("node", "level")
     ancestors, top = levels.selectExpr("count(*)", "max(level)").first()
-    starts = derive(nodes.join(levels, "node", "left"), block="struct(level, node DIV 64 AS word)")
-    bypassing = aggregate(
-        derive(_search(starts, edges.where(f"{hub} NOT IN (src, dst)")), level="block.level"),
-        ["node", "level"],
-        starts="sum(bit_count(seen))",
-        hops="max(hops)",
-    )
+    bypassing = _search(nodes.join(levels, "node", "left"), edges.where(f"{hub} NOT IN (src, dst)"))
     bypassing = attach(bypassing, aggregate(levels, ["level"], width="count(*)"), ["level"])
     totals = aggregate(
         bypassing.join(after.toDF("node", "beyond"), "node", "left"),
@@ -66,27 +67,58 @@ def _reach_around(hub: int, nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _search(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Search breadth-first from many nodes at once, up to 64 of them in the bit mask of a block.
+    """Per ``node`` and ``level`` of start: the ``starts`` that reach it, and the most ``hops``.
 
-    Returns, per ``node`` and ``block``, the starts ``seen`` and the ``hops`` of the farthest. The
-    stride doubles once the passes made at one stride have cost as much as longer jumps would, which
-    on a chain is at once.
+    Up to 64 starts of a level share the bit mask of a block. Each batch takes the blocks whose hash
+    lies in the next range of shares, and only its totals are kept.
     """
     own_bit = "shiftleft(1L, int(node % 64))"
-    state = starts.selectExpr(
+    blocks = derive(starts, block="struct(level, node DIV 64 AS word)").selectExpr(
         "node", "block", f"{own_bit} AS seen", f"{own_bit} AS front", "0 AS hops"
     )
-    jumps, stride, depth, waiting = derive(edges, length="1"), 1, 0, None
+    budget = STATE_PER_GRAPH_ROW * (starts.count() + edges.count())
+    done, width, totals = 0, SHARES, []
+    while done < SHARES:
+        share = f"pmod(xxhash64(block), {SHARES}) - {done}"
+        batch = blocks.where(f"{share} BETWEEN 0 AND {width - 1}")
+        state, width = _explore(batch, edges, share, width, budget)
+        found = state.selectExpr("node", "block.level", "bit_count(seen) AS starts", "hops")
+        summed = aggregate(
+            union_by_name(found, *totals), ["node", "level"], starts="sum(starts)", hops="max(hops)"
+        )
+        spent, totals = [state, *totals], [materialize(summed)]
+        release(*spent)
+        done += width
+    return totals[0]
+
+
+def _explore(
+    state: DataFrame, edges: DataFrame, share: str, width: int, budget: int
+) -> tuple[DataFrame, int]:
+    """Search breadth-first to the end, from as wide a range of shares as fits the budget.
+
+    The stride doubles once the passes made at one stride have cost as much as longer jumps would,
+    which on a chain is at once.
+    """
+    jumps = materialize(derive(edges, length="1"))
+    stride, depth, waiting, spent = 1, 0, None, []
     while True:
         state, moving = materialize_counting(_advance(state, jumps, stride, depth), "front != 0")
+        release(*spent)
         if not moving:
-            return state
+            release(jumps)
+            return state, width
+        spent = [state]
+        if state.count() > budget:
+            width = max(width // 2, 1)
+            state = state.where(f"{share} < {width}")
         depth += stride
         if waiting is None:
             degrees = _degrees(jumps, f"length = {stride}")
             waiting = degrees.selectExpr("sum(paths) / sum(leaving)").first()[0]
         waiting -= 1
         if waiting <= 1:
+            spent.append(jumps)
             jumps, stride, waiting = _doubled(jumps, stride), 2 * stride, None
 
 

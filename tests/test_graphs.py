@@ -51,6 +51,16 @@ def tangle(nodes, edges):
     return {tuple(chance.sample(range(nodes), 2)) for _ in range(edges)}
 
 
+def ladder(depth):
+    """Layers of four nodes, each of which needs two of the next layer."""
+    chance = random.Random(depth)
+    return {
+        (node, (node // 4 + 1) * 4 + place)
+        for node in range(4 * depth)
+        for place in chance.sample(range(4), 2)
+    }
+
+
 def distances(edges):
     """The hops from every node to each that it reaches."""
     onward = defaultdict(list)
@@ -116,19 +126,28 @@ def test_a_long_cycle_is_one_group(spark):
     assert groups(found) == {frozenset(range(1_000, 4_000))}
 
 
+def test_a_cycle_that_no_task_sees_whole_takes_few_passes(scattered_spark, passes):
+    edges = {(node, (node + 1) % 300) for node in range(300)}
+    found = dependencies.cycle_groups(edge_frame(scattered_spark, edges))
+    assert groups(found) == {frozenset(range(300))}
+    assert len(passes) <= 50
+
+
 @pytest.mark.parametrize(
-    "edges", [chain(300), {tuple(sorted(edge)) for edge in tangle(60, 200)}], ids=["chain", "dense"]
+    "edges",
+    [chain(300), {tuple(sorted(edge)) for edge in tangle(60, 200)}, ladder(200)],
+    ids=["chain", "dense", "deep and branching"],
 )
-def test_longest_paths(scattered_spark, passes, edges):
+def test_longest_paths(spark, passes, edges):
     needs, lengths = defaultdict(set), {}
     for src, dst in edges:
         needs[src].add(dst)
     for node in list(TopologicalSorter(needs).static_order()):
         lengths[node] = max((lengths[dst] + 1 for dst in needs[node]), default=0)
-    assert_rows(dependencies.longest_paths(edge_frame(scattered_spark, edges)), *lengths.items())
-    # No graph needs more passes than it is deep, and a chain needs only the logarithm of that.
+    assert_rows(dependencies.longest_paths(edge_frame(spark, edges)), *lengths.items())
+    # No graph needs more passes than it is deep, and these deep ones need only the logarithm.
     depth = max(lengths.values())
-    assert len(passes) <= 3 + (depth if len(edges) > depth else 1 + depth.bit_length())
+    assert len(passes) <= 3 + (depth if depth < 100 else 1 + depth.bit_length())
 
 
 @pytest.mark.parametrize(
@@ -141,6 +160,22 @@ def test_reach_takes_few_passes(spark, passes, edges):
     assert len(passes) <= 13
 
 
+def test_the_stored_state_of_a_well_mixed_graph_stays_in_proportion(spark, monkeypatch):
+    sizes, store = [], reach.materialize_counting
+
+    def measured(*arguments):
+        stored, counted = store(*arguments)
+        sizes.append(stored.count())
+        return stored, counted
+
+    monkeypatch.setattr(reach, "materialize_counting", measured)
+    monkeypatch.setattr(reach, "STATE_PER_GRAPH_ROW", 2)
+    # With numbers this far apart, no two of the 60 nodes share a bit mask.
+    edges = {(64 * src, 64 * dst) for src, dst in tangle(60, 420)}
+    assert_reach(spark, edges)
+    assert max(sizes) < 0.7 * 60 * 60
+
+
 def test_paths_that_bypass_a_hub_shorten_the_farthest_reach(spark):
     spokes = {(n, 0) for n in range(1, 8)} | {(0, n) for n in range(11, 18)}
     farthest = {(20, 21), (21, 1)}
