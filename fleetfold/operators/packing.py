@@ -132,17 +132,17 @@ class _Packer:
         load |= {name: exact_sum(f"double(floor({name}, 12))") for name in ("cores", "ram_gb")}
         machines = aggregate(placed.dropna(subset="_shard"), [*self.shard, "machine_no"], **load)
         tails = keep_last(machines, self.shard, ["machine_no"]).selectExpr(
-            *self.pool, *self.inputs, "_shard AS _tail", "machine_no - 1 AS _kept"
+            *self.pool, *self.inputs, "_shard AS _tail", "machine_no - 1 AS _full"
         )
         # These windows hold one row per shard.
         in_pool = f"PARTITION BY {', '.join(self.pool)}"
         moves = derive(
             self.pack(materialize(tails), ["_tail"]),
-            machine_no=f"machine_no + sum(_kept) OVER ({in_pool})",
-            _shift=f"sum(_kept) OVER ({in_pool} ORDER BY _tail) - _kept",
+            machine_no=f"machine_no + sum(_full) OVER ({in_pool})",
+            _shift=f"sum(_full) OVER ({in_pool} ORDER BY _tail) - _full",
         )
         moved = f"struct({', '.join(self.added)}) AS _moved"
-        moves = moves.selectExpr(*self.pool, "_tail AS _shard", "_kept", "_shift", moved)
+        moves = moves.selectExpr(*self.pool, "_tail AS _shard", "_full AS _kept", "_shift", moved)
         stays = {name: name for name in self.added}
         stays["machine_no"] = "machine_no + coalesce(_shift, 0)"
         final = {name: f"if(machine_no > _kept, _moved.{name}, {stays[name]})" for name in stays}

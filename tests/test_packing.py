@@ -100,6 +100,21 @@ def test_the_mix_finds_a_placement_without_waste(spark):
     assert_rows(machines, (0, 10), (1, 10))
 
 
+def test_sharding_costs_the_mix_little(spark):
+    models, chance = [Target("lean", 32, 256), Target("rich", 48, 1024)], random.Random(4)
+    sizes = [(2 ** chance.randrange(5), 2 ** chance.randrange(2, 9)) for _ in range(3_000)]
+    df = servers(spark, {"a": sizes}, dedicated=False)
+
+    def bought(rows_per_shard):
+        rows = pack_best_mix(df, ["pool"], ["id"], models, rows_per_shard).collect()
+        assert len(rows) == len(sizes)
+        checked_machines(rows, lambda row: models[row.model_no][1:])
+        machines = {row.machine_no: models[row.model_no] for row in rows}.values()
+        return sum(model.cores / 80 + model.memory_gb / 1280 for model in machines)
+
+    assert bought(500) <= 1.02 * bought(3_000)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_the_mix_is_valid_and_wastes_less_than_simple_choices(spark, request, data):
     data_dir = request.getfixturevalue(data)
