@@ -84,4 +84,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     rows = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     pairs = aggregate(rows, ["doc_id", "label"], text="min(text)").select("text", "label")
     # Learning costs far more than reading, so even a small sample is spread over all cores.
-    return pairs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
+    return pairs.distinct().repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
