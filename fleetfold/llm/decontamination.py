@@ -43,9 +43,10 @@ class LeakSearch(NamedTuple):
     """The settings of a search.
 
     Passages have ``2 * stride`` words, and become candidates from ``min_cosine`` on. A candidate's
-    overlap is its longest common subsequence of words with the item, as a share of the item. It is
-    a leak from ``min_overlap`` on, or from ``min_overlap_with_answer`` if it also has the answer.
-    An item of more than ``4 * stride`` words leaks if one of its passages of that length does.
+    overlap is its longest common subsequence of words with the item, as a share of the item; a long
+    item is judged in passages of ``4 * stride`` words. It is a leak from ``min_overlap`` on, from
+    ``min_overlap_with_answer`` if it also has the answer, or if it has ``quoted_words`` in a row.
+
     An item without an answer takes its last ``answer_words`` as one. At least ``min_words`` must be
     shared, since fewer agree by chance, so shorter items are never found.
 
@@ -57,6 +58,7 @@ class LeakSearch(NamedTuple):
     min_cosine: float = 0.35
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.45
+    quoted_words: int = 20
     answer_words: int = 3
     min_words: int = 8
     rank: int = 96
@@ -145,17 +147,28 @@ def _scan(
             start = max(start_word - len(item), 0)
             end = min(start_word + 2 * search.stride + len(item) + len(answer), len(text))
             answer = answer if len(answer) else whole_item[-search.answer_words :]
-            has_answer = answer.tobytes() in text[start:end].tobytes()
-            common = common_subsequence(item.tolist(), text[start:end].tolist())
-            share = search.min_overlap_with_answer if has_answer else search.min_overlap
-            if common >= max(share * len(item), search.min_words):
-                match = (common / len(item), has_answer, cosine, start, end)
+            if verdict := _verdict(text[start:end], item, answer, search):
+                match = (*verdict, cosine, start, end)
                 pair = (batch["text_key"][text_no].as_py(), block.keys[item_no])
                 best[pair] = max(best.get(pair, match), match)
         rows = [dict(zip(_MATCH.names, pair + match)) for pair, match in best.items()]
         yield pa.RecordBatch.from_pylist(rows, _MATCH)
 
 
+def _verdict(
+    words: np.ndarray, item: np.ndarray, answer: np.ndarray, search: LeakSearch
+) -> tuple[float, bool] | None:
+    """If some words leak an item: their overlap with it, and whether they have its answer."""
+    spelled, run = words.tobytes(), search.quoted_words
+    common = common_subsequence(item.tolist(), words.tolist())
+    has_answer = answer.tobytes() in spelled
+    share = search.min_overlap_with_answer if has_answer else search.min_overlap
+    quotes = (item[at : at + run].tobytes() in spelled for at in range(len(item) - run + 1))
+    if common >= max(share * len(item), search.min_words) or (common >= run and any(quotes)):
+        return common / len(item), has_answer
+    return None
+
+
 def _candidates(
     words: Words, space: LatentSpace, block: _Block, search: LeakSearch
 ) -> Iterator[tuple[int, int, int, float]]:
