@@ -17,8 +17,10 @@ from tests.spreadsheets import Xml, read_sample_workbook, workbook
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    bag,
     estate,
     final_plan,
+    sql_result,
     stored_records,
     write_estate,
 )
@@ -362,6 +364,33 @@ def test_sample_plan(spark, sample_dir, owed, tmp_path):
     assert_matches_sql(plan, "consolidation_plan", write_estate(tmp_path, **tables))
 
 
+def test_sample_servers(spark, sample_dir, owed, tmp_path):
+    tables, extras = defaultdict(list), {}
+    for sheet in (sheet for sheet in owed if sheet.status == "ok" and sheet.copy_of is None):
+        declared = {field.header for field in sheet_fields(sheet.table)}
+        for record in sheet.records():
+            tables[sheet.table].append(record)
+            cells = sorted((*cell, name) for name, cell in sheet.rows[record["sheet_row"]].items())
+            tab = sheet.tab if sheet.table in BOOKS["vm"] else sheet.table
+            extras[sheet.file_id, tab, record["sheet_row"]] = [
+                (name, text.capitalize().removesuffix(", ") if kind == "text" else text)
+                for _, kind, text, name in cells
+                if name not in declared
+            ]
+    taken = {name for key, cells in extras.items() if key[1] == "inventory" for name, _ in cells}
+
+    servers = workbooks.servers_from_workbooks(spark, sample_dir).collect()
+    for row in servers:
+        guest = extras.get((row.vm_file, row.vm_sheet, row.vm_row), [])
+        host = extras.get((row.inventory_file, "inventory", row.inventory_row), [])
+        host = [*host, *((name + "_dup" * (name in taken), text) for name, text in guest)]
+        cells = extras[row.list_file, "server_list", row.list_row]
+        cells = [*cells, *((name.replace("#", "Num"), text) for name, text in host)]
+        assert [*zip(row.extra_headers, row.extra_values)] == sorted(dict(cells[::-1]).items())
+    wanted = sql_result("classify_servers", write_estate(tmp_path, **tables)).to_pylist()
+    assert bag(row[7:-2] for row in servers) == bag([*row.values()][4:] for row in wanted)
+
+
 def test_sample_intake(spark, sample_dir, owed):
     expected = []
     for sheet in owed:
