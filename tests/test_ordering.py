@@ -4,7 +4,7 @@ from statistics import median_low
 
 from fleetfold.operators import windows
 from fleetfold.operators.duplicates import duplicate_rows
-from fleetfold.operators.ordering import add_ordinal, sort_rows
+from fleetfold.operators.ordering import add_ordinal, number_stored_rows, sort_rows
 from fleetfold.operators.statistics import group_median, stratified_sample
 from tests.support import assert_rows, frame
 
@@ -68,6 +68,15 @@ def test_medians_are_exact(either_spark):
     assert_rows(group_median(df, ["k"], "v", "median"), *expected)
 
 
+def test_stored_rows_are_numbered_across_ranges(spark):
+    name = "CASE WHEN id < 12000 THEN binary('hot') WHEN id < 29000 THEN binary('é' || id) END"
+    rows = spark.range(30_000).selectExpr("id", f"{name} AS name")
+    numbered = number_stored_rows(rows, ["name", "id"]).selectExpr("*", "spark_partition_id() task")
+    found = numbered.collect()
+    assert len(found) == 30_000 and all(row.ordinal == row.id for row in found)
+    assert max(Counter(row.task for row in found).values()) < 9_000
+
+
 def test_samples_are_exact_repeatable_and_even(skewed_spark):
     df = skewed_spark.range(20_042).selectExpr(
         "id",

@@ -1,16 +1,18 @@
 """The properties of the query plans on which running at scale depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
-from fleetfold import STANDARD_POLICY, Estate, Fleet
+from fleetfold import STANDARD_POLICY, Estate, Fleet, workspace
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
 from fleetfold.operators.joins import attach, outer_merge
 from fleetfold.plans.consolidation import consolidation_plan, deduplicated_plan
+from fleetfold.plans.reports import column_layout, report_set, targets_first_seen
 from fleetfold.sources.schemas import TABLES
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, estate, final_plan
 
 
 @pytest.fixture
@@ -40,18 +42,27 @@ def test_the_plan_stays_in_the_jvm_and_reads_only_what_it_needs(large_spark, sam
     assert plan.count("Exchange hashpartitioning") == 5
 
 
-def test_a_name_that_fills_both_tables_is_never_paired_row_by_row(spark):
-    name, rows = "if(id % 3 = 0, 'template', 'host' || id)", 300_000
-    fleet = Fleet.of(
+def cloned_fleet(spark, spelling="'template'"):
+    """A fleet in which one name is on a third of the list and a third of the inventory."""
+    name, rows = "if(id % 3 = 0, {}, 'host' || id)".format, 300_000
+    inventory = {"hostname": name(spelling), "hostname__type": "'text'", "num_cores": "6"}
+    return Fleet.of(
         Estate.of(
-            server_list=generated(spark, "server_list", rows, system_name=name, ram_gb="8"),
-            inventory=generated(
-                spark, "inventory", rows, hostname=name, hostname__type="'text'", num_cores="6"
+            server_list=generated(
+                spark, "server_list", rows, system_name=name("'template'"), ram_gb="8"
             ),
+            inventory=generated(spark, "inventory", rows, **inventory),
             vm_servers=generated(spark, "vm_servers", 0),
             vm_hosts=generated(spark, "vm_hosts", 0),
         )
     )
+
+
+@pytest.mark.parametrize(
+    "spelling", ["'template'", "'TEMPLATE'", "if(id % 2 = 0, 'Template', 'tempLATE')"]
+)
+def test_a_name_that_fills_both_tables_is_never_paired_row_by_row(spark, spelling):
+    fleet = cloned_fleet(spark, spelling)
     servers = 100_000**2 + 200_000
     pool = ("", "", "Many", "DL360-10-low")
     plan = consolidation_plan(fleet, STANDARD_POLICY)
@@ -59,6 +70,42 @@ def test_a_name_that_fills_both_tables_is_never_paired_row_by_row(spark):
     assert_rows(deduplicated_plan(fleet, STANDARD_POLICY), (*pool, 1_200_006.0, 200_001, 25_001))
 
 
+def test_a_name_is_hot_by_its_pairs_however_the_inventory_spells_it(spark):
+    tables = {
+        "server_list": [{"system_name": "goldimage"}] * 3_000,
+        "inventory": [{"hostname": "GOLDIMAGE"}, {"hostname": "GoldImage"}] * 1_500,
+    }
+    fleet = Fleet.of(estate(spark, **tables))
+    assert [*fleet.hot_listed, *fleet.hot_inventoried] == ["'goldimage'"]
+
+
+def test_first_servers_and_widths_are_found_without_pairing_a_hot_name(spark):
+    fleet = cloned_fleet(spark).with_list_columns(
+        ram_gb="if(row_id = 30, NULL, 8D)", os="if(row_id = 60, NULL, 'own')"
+    )
+    inventory = derive(
+        fleet.inventory,
+        installed_ram_gb="if(row_id = 21, 2000.25D, 8D)",
+        os="if(row_id = 99, 'from a clone', if(row_id = 1, 'hidden by the list', NULL))",
+        remarks="'clone ' || row_id",
+    )
+    fleet = replace(fleet, inventory=inventory)
+    assert_rows(
+        targets_first_seen(fleet, STANDARD_POLICY),
+        ("DL360-10-low", 0, 0, "Host1", 48.0),
+        ("DL580-10-high", 1, 200_000 + 10 * 100_000 + 7, "Template", 96.0),
+    )
+    widths = {row.column_name: row.width for row in column_layout(fleet, STANDARD_POLICY).collect()}
+    assert [widths[name] for name in ("os", "ram_gb", "remarks", "target")] == [12, 7, 12, 13]
+
+
+def test_the_reports_share_one_stored_copy_of_the_servers(spark, sample_dir, monkeypatch):
+    made, new_path = [], workspace.scratch_path
+    monkeypatch.setattr(workspace, "scratch_path", lambda s: made.append(s) or new_path(s))
+    report_set(Fleet.load(spark, sample_dir), STANDARD_POLICY)
+    assert len(made) == 1
+
+
 @pytest.mark.parametrize("hot_key", ["'template'", "NULL"])
 def test_an_outer_merge_spreads_a_hot_key(large_spark, hot_key):
     left = large_spark.range(300_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, string(id)) k")
