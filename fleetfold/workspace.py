@@ -91,7 +91,17 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Spark also learns the true size of the
     rows, so it broadcasts them in later joins if, and only if, they are small.
     """
-    path = scratch_path(df.sparkSession)
+    return _store(df, scratch_path(df.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a step returns, and free the scratch tables that it needed on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(step(), path)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _scratch_tables[stored] = path
