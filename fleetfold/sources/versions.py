@@ -14,6 +14,8 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # So many runs of one size are merged into one.
 MERGED_RUNS = 4
 BUCKETS = 16_384
+# A look-up that touches more buckets than this reads nearly every page anyway.
+MOST_LISTED_BUCKETS = BUCKETS // 4
 
 
 class VersionedTable:
@@ -96,9 +98,10 @@ class KeyedHistory:
         if not before:
             return self.rows(before)
         history = self._runs.read(_covering_runs(before))
-        touched = others.selectExpr(self._bucket).distinct().collect()
-        in_buckets = history.where(one_of("_bucket", (str(row[0]) for row in touched)))
-        return semi_join(in_buckets.drop("_bucket"), others, [self._key])
+        touched = others.selectExpr(f"collect_set({self._bucket})").first()[0]
+        if len(touched) <= MOST_LISTED_BUCKETS:
+            history = history.where(one_of("_bucket", map(str, touched)))
+        return semi_join(history.drop("_bucket"), others, [self._key])
 
 
 def _covering_runs(steps: int) -> list[int]:
