@@ -23,8 +23,9 @@ def _share_of_characters(characters: str) -> str:
     return f"(n_chars - {rest}) / greatest(n_chars, 1)"
 
 
-def _share_repeated(items: str) -> str:
-    return f"(size({items}) - size(array_distinct({items}))) / greatest(size({items}), 1)"
+def _repetition(items: str) -> str:
+    """One minus Herdan's measure of variety, which unlike a share hardly moves with length."""
+    return f"1 - ln(size(array_distinct({items})) + 2) / ln(size({items}) + 2)"
 
 
 STATISTICS = {
@@ -35,8 +36,11 @@ STATISTICS = {
     "digit_share": _share_of_characters("[0-9]"),
     "symbol_share": _share_of_characters(r"[#$%&*+<=>@\\^_|~]"),
     "punctuation_share": _share_of_characters("[!,.:;?]"),
-    "repeated_word_share": _share_repeated("words"),
-    "repeated_line_share": _share_repeated("lines"),
+    "word_repetition": _repetition("words"),
+    "stutter_share": (
+        "size(filter(words, (word, at) -> word = get(words, at - 1))) / greatest(size(words), 1)"
+    ),
+    "line_repetition": _repetition("lines"),
     "unfinished_line_share": (
         """size(filter(lines, line -> right(rtrim(line), 1) NOT IN ('.', '!', '?', '"')))"""
         " / greatest(size(lines), 1)"
@@ -86,7 +90,7 @@ def fit_quality(
     max_rows: int = 10_000,
     n_trees: int = 20,
     depth: int = 3,
-    lasso: float = 0.001,
+    lasso: float = 0.0003,
     seed: int = 0,
 ) -> QualityModel:
     """Learn rules from at most ``max_rows`` documents, labelled 1 if good and else 0.
