@@ -98,7 +98,7 @@ def fit_toxicity(
     """Extend a model from at most ``max_rows`` documents, labelled 1 if toxic and else 0.
 
     The ``max_candidates`` most frequent words and stems that clean texts hardly use compete to be
-    insults. Without labelled rows, the base model is returned as it is.
+    insults. Without labels of both kinds, the base model is returned as it is.
     """
     sample = materialize(labelled_sample(docs, labels, max_rows))
     terms = _learn_insults(sample, base, max_candidates)
@@ -108,7 +108,7 @@ def fit_toxicity(
 
     examples = sorted(_scored(sample, model).select("features", "label").collect())
     release(sample)
-    if not examples:
+    if len({example.label for example in examples}) < 2:
         return base
     features, outcomes = (np.array(column, float) for column in zip(*examples))
     offset = features @ base.coefficients
