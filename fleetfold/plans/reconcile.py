@@ -294,8 +294,10 @@ class Fleet:
             return union_by_name(df.where(f"NOT {self.is_hot(name)}"), kept)
 
         named = cleaning.filter_text_cells(self.inventory, "hostname")
-        chained = {name for chain in self.settings.fallbacks.values() for name in chain}
-        patchable = {*self.hosts().columns, *self.settings.fallbacks, *chained, "cpu_speed"}
+        patchable = set(self.hosts().columns)
+        for name, chain in self.settings.fallbacks.items():
+            if patchable.intersection([name, *chain]):
+                patchable |= {name, *chain, *DERIVED_FROM.get(name, ())}
         gaps = [f"{quoted(name)} IS NULL" for name in self.server_list.columns if name in patchable]
         few_hosts = replace(self, inventory=firsts(named, "lower(hostname)", ["hostname"]))
         listed = self.server_list.where(self.is_hot("system_name"))
