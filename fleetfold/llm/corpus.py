@@ -1,6 +1,6 @@
 """Reading documents, telling their rows apart, and drawing labelled samples of them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,13 @@ from fleetfold.functions.sql import quoted
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import require_columns
 from fleetfold.operators.joins import attach, semi_join
+from fleetfold.operators.skew import shuffle_partitions
 from fleetfold.sources.tables import table_path
 
 # Rows that agree in these are the same document, so findings about one hold for all of them.
 DOCUMENT_KEY = ("doc_id", "text_key")
+# The copies of a row are dealt to the tasks in runs of this length.
+COPIES_AT_ONCE = 2**12
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -66,6 +69,15 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return wanted.selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS copy_no")
 
 
+def spread_copies(rows: DataFrame, copies: str, keys: Sequence[str]) -> DataFrame:
+    """As ``repeat_rows``, for counts too large for one task. The ``keys`` tell the rows apart."""
+    firsts = f"explode(sequence(0L, {copies} - 1, {COPIES_AT_ONCE})) AS first_copy"
+    runs = rows.where(f"{copies} > 0").selectExpr("*", firsts)
+    dealt = runs.repartition(shuffle_partitions(rows.sparkSession), *keys, "first_copy")
+    numbers = f"sequence(first_copy, least(first_copy + {COPIES_AT_ONCE}, {copies}) - 1)"
+    return dealt.selectExpr("* EXCEPT (first_copy)", f"explode({numbers}) AS copy_no")
+
+
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows whose key hashes lowest, which is the same sample in every run."""
     return rows.orderBy(F.expr(f"xxhash64('sample', {key})")).limit(size)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfold.functions.sql import literal
-from fleetfold.llm.corpus import DOCUMENT_KEY, repeat_rows, texts_of
+from fleetfold.llm.corpus import DOCUMENT_KEY, spread_copies, texts_of
 from fleetfold.llm.expressions import ascii_lower, split_words
 from fleetfold.llm.license_templates import STANDARD_TEMPLATES, Template
 from fleetfold.operators.aggregates import aggregate
@@ -59,7 +59,7 @@ def scan_licenses(
         spans=f"sort_array(collect_list({span}) FILTER (WHERE score >= min_score))",
         rows="sum(rows)",
     )
-    return repeat_rows(scanned, "rows").select("doc_id", "n_words", "spans")
+    return spread_copies(scanned, "rows", DOCUMENT_KEY).select("doc_id", "n_words", "spans")
 
 
 def _grams(texts: DataFrame, gram_words: int) -> DataFrame:

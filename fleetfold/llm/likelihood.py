@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfold.functions.sql import literal
-from fleetfold.llm.corpus import DOCUMENT_KEY, repeat_rows, texts_of
+from fleetfold.llm.corpus import DOCUMENT_KEY, spread_copies, texts_of
 from fleetfold.llm.expressions import ascii_lower, split_words
 from fleetfold.llm.lattice import Vocabulary
 from fleetfold.operators.aggregates import aggregate
@@ -73,7 +73,8 @@ def score_likelihood(
         lexicon.selectExpr("token", entry), "token", "left"
     )
     sums = {name: f"sum(coalesce({name}, uses * ({sql})))" for name, sql in values.items()}
-    return repeat_rows(aggregate(completed, DOCUMENT_KEY, **sums), "rows").selectExpr(
+    totals = aggregate(completed, DOCUMENT_KEY, **sums)
+    return spread_copies(totals, "rows", DOCUMENT_KEY).selectExpr(
         "doc_id",
         "n_tokens DIV rows AS n_tokens",
         "n_known DIV rows AS n_known",
