@@ -8,20 +8,25 @@ receives (Gustedt, "Efficient sampling of random permutations", 2008).
 
 import math
 import random
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfold.llm.corpus import boxed, row_hash, unboxed
+from fleetfold.functions.sql import one_of
+from fleetfold.llm.corpus import DOCUMENT_KEY, boxed, row_hash, spread_copies, unboxed
 from fleetfold.llm.expressions import constant
 from fleetfold.operators.aggregates import aggregate
-from fleetfold.operators.columns import derive
+from fleetfold.operators.columns import derive, union_by_name
+from fleetfold.workspace import materialize
 
 MIN_BLOCK_ROWS = 128
 # The matrix and the table of cells are broadcast. Each has at most one entry per block and lane.
 MAX_BLOCKS, MAX_LANES = 2**16, 16
+# Only repeated rows, which hash alike, make a block this many times as large as the mean.
+CROWDED = 2
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -39,12 +44,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
         raise ValueError("There must be at least one shard")
     n_rows, n_lanes = docs.count(), min(n_shards, MAX_LANES)
     n_blocks = max(1, min(n_rows // MIN_BLOCK_ROWS, MAX_BLOCKS))
-    rows = boxed(docs)
-    rows = derive(rows, draw=f"xxhash64({seed}L, {row_hash(rows)})")
-    rows = derive(rows, block=f"int(pmod(xxhash64(draw), {n_blocks}))")
+    rows, block_sizes = _deal_into_blocks(boxed(docs), n_blocks, seed)
 
-    counted = dict(aggregate(rows, ["block"], size="count(*)").collect())
-    block_sizes = [counted.get(block, 0) for block in range(n_blocks)]
     lane_sizes = [len(range(lane, n_rows, n_lanes)) for lane in range(n_lanes)]
     matrix = communication_matrix(block_sizes, lane_sizes, random.Random(seed))
     ends = constant([list(accumulate(sent)) for sent in matrix], "array<array<long>>")
@@ -61,7 +62,10 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     cells = aggregate(derive(ranks, **route), list(route), size="count(*)")
     cells = derive(cells, before="sum(size) OVER (PARTITION BY lane ORDER BY cell) - size")
 
-    permuted = derive(rows, rank="bigint(row_number() OVER (PARTITION BY block ORDER BY draw))")
+    # Equal rows are neighbours by their draw, so the positions in that order are hashed again.
+    numbered = derive(rows, position="row_number() OVER (PARTITION BY block ORDER BY draw)")
+    by_chance = "PARTITION BY block ORDER BY xxhash64(draw, position), position"
+    permuted = derive(numbered, rank=f"bigint(row_number() OVER ({by_chance}))")
     routed = derive(permuted.join(F.broadcast(quotas), "block"), **route)
     in_cell = f"row_number() OVER (PARTITION BY lane, cell ORDER BY {redraw}, block, rank) - 1"
     received = derive(routed, in_cell=in_cell).join(F.broadcast(cells), list(route))
@@ -70,6 +74,31 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     return unboxed(received, dealt)
 
 
+def _deal_into_blocks(rows: DataFrame, n_blocks: int, seed: int) -> tuple[DataFrame, list[int]]:
+    """Boxed rows with a random ``draw`` and ``block``, and the size of each block.
+
+    The rows of a crowded block are folded into counts, and each copy then draws anew by its number.
+    """
+
+    def dealt(rows: DataFrame, draw: str) -> tuple[DataFrame, Counter[int]]:
+        drawn = rows.selectExpr(*DOCUMENT_KEY, "document", f"{draw} AS draw")
+        drawn = derive(drawn, block=f"int(pmod(xxhash64(draw), {n_blocks}))")
+        return drawn, Counter(dict(aggregate(drawn, ["block"], size="count(*)").collect()))
+
+    rows, sizes = dealt(rows, f"xxhash64({seed}L, {row_hash(rows)})")
+    most = CROWDED * sizes.total() / n_blocks
+    if crowded := Counter({block: size for block, size in sizes.items() if size > most}):
+        is_crowded, identity = one_of("block", map(str, crowded)), [*DOCUMENT_KEY, "draw"]
+        folded = aggregate(
+            rows.where(is_crowded), identity, document="any_value(document)", copies="count(*)"
+        )
+        copies = spread_copies(materialize(folded), "copies", identity)
+        copies, added = dealt(copies, "xxhash64(draw, copy_no)")
+        rows = union_by_name(rows.where(f"NOT {is_crowded}"), copies)
+        sizes = sizes - crowded + added
+    return rows, [sizes[block] for block in range(n_blocks)]
+
+
 def write_shards(placed: DataFrame, path: str) -> None:
     """Store placed rows in a new folder, with a subfolder of files in slot order for each shard."""
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from fleetfold.llm import jobs
+from fleetfold.llm import jobs, sharding
 from fleetfold.llm.sharding import (
     communication_matrix,
     hypergeometric,
@@ -61,6 +61,33 @@ def test_the_shuffle_is_uniform_and_ignores_how_the_input_is_split(spark):
     assert "Python" not in plan and "RDD" not in plan and "SinglePartition" not in plan
 
 
+def test_repeated_rows_share_a_shard_only_by_chance(spark):
+    docs = spark.range(4_000).selectExpr("id DIV 2 AS doc_id", "'the same text' AS text")
+    rows = sorted(shuffle_into_shards(docs, 8).collect())
+    assert_even_and_gapless(rows, 8)
+    together = statistics.mean(a.shard == b.shard for a, b in zip(rows[::2], rows[1::2]))
+    assert together == pytest.approx(1 / 8, abs=0.03)
+
+
+def test_a_row_that_fills_a_third_of_the_table_swamps_no_block(spark, monkeypatch):
+    largest = []
+
+    def measured(block_sizes, *others):
+        largest.append(max(block_sizes))
+        return communication_matrix(block_sizes, *others)
+
+    monkeypatch.setattr(sharding, "communication_matrix", measured)
+    ids = spark.range(6_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    docs = ids.selectExpr("doc_id", "string(doc_id) AS text", "map('id', doc_id) AS tags")
+    rows = shuffle_into_shards(docs, 4).orderBy("shard", "slot").collect()
+    assert largest[0] < 2 * sharding.MIN_BLOCK_ROWS
+    assert_even_and_gapless(rows, 4)
+    assert Counter(str(row[:3]) for row in rows) == Counter(str(row[:]) for row in docs.collect())
+    copies = Counter(row.shard for row in rows if row.doc_id is None)
+    assert list(copies.values()) == pytest.approx([500] * 4, abs=60)
+    assert shuffle_into_shards(docs.repartition(5), 4).orderBy("shard", "slot").collect() == rows
+
+
 def test_many_shards_are_written_in_slot_order(spark, tmp_path):
     docs = spark.range(1_000).selectExpr("id AS doc_id", "string(id) AS text")
     write_shards(shuffle_into_shards(docs, 23), f"{tmp_path}/shards")
