@@ -1,5 +1,6 @@
 import math
 import os
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -45,6 +46,23 @@ def test_a_model_file_gives_a_distribution_that_prefers_real_words():
     assert real > jumbled + 10
 
 
+def test_a_unigram_model_file_keeps_the_ratios_of_its_scores(tmp_path):
+    def entry(piece, score, kind):
+        """One piece of a model file, as a protocol buffer: kind 1 is normal and 2 unknown."""
+        spelled = piece.encode()
+        fields = bytes([10, len(spelled)]) + spelled + struct.pack("<BfBB", 21, score, 24, kind)
+        return bytes([10, len(fields)]) + fields
+
+    entries = [entry("<unk>", 0, 2), *(entry(piece, math.log(p), 1) for piece, p in PIECES.items())]
+    (tmp_path / "unigram.model").write_bytes(b"".join(entries))
+    rarest = min(PIECES.values())
+    total = sum(PIECES.values()) + 256 * rarest
+    scores = {piece: math.log(p / total) for piece, p in PIECES.items()}
+    wanted = Vocabulary.of(scores, [math.log(rarest / total)] * 256)
+    loaded, words = Vocabulary.load(tmp_path / "unigram.model"), ["abba", "abé", "🙂"]
+    assert loaded.log_marginals(words) == pytest.approx(wanted.log_marginals(words), rel=1e-6)
+
+
 @pytest.mark.parametrize("common_tokens", [0, 2, 100])
 def test_documents_score_alike_whichever_tokens_are_broadcast(spark, common_tokens):
     rows = [(1, "ab AB\tabba"), (1, "ab AB\tabba"), (2, "ab b"), (3, "bé ab"), (4, None)]
