@@ -17,7 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetfold.llm.corpus import boxed, texts_of, unboxed
 from fleetfold.llm.latent_space import LatentSpace, fit_latent_space
-from fleetfold.llm.passages import Passages, Words, cut_passages, hash_words, small_batches
+from fleetfold.llm.passages import (
+    Passages,
+    Words,
+    cut_passages,
+    hash_words,
+    small_batches,
+    tf_idf_norms,
+)
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import union_by_name
 from fleetfold.operators.joins import attach
@@ -47,6 +54,9 @@ class LeakSearch(NamedTuple):
     item is judged in passages of ``4 * stride`` words. It is a leak from ``min_overlap`` on, from
     ``min_overlap_with_answer`` if it also has the answer, or if it has ``quoted_words`` in a row.
 
+    The more items share the space, the more passages are close to one by chance. A candidate must
+    therefore also reach ``min_term_cosine`` in the full TF-IDF space, which is cheap to test.
+
     An item without an answer takes its last ``answer_words`` as one. At least ``min_words`` must be
     shared, since fewer agree by chance, so shorter items are never found.
 
@@ -56,6 +66,7 @@ class LeakSearch(NamedTuple):
 
     stride: int = 16
     min_cosine: float = 0.35
+    min_term_cosine: float = 0.15
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.45
     quoted_words: int = 20
@@ -67,13 +78,15 @@ class LeakSearch(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Some items, with one row of ``probes`` for each of their ``passages``."""
+    """Some items, with a row of ``probes``, ``terms`` and ``norms`` for each of their passages."""
 
     keys: np.ndarray
     words: Words
     answers: Words
     passages: Passages
     probes: np.ndarray
+    terms: np.ndarray
+    norms: np.ndarray
 
 
 def find_leaks(
@@ -132,7 +145,8 @@ def _block(items: DataFrame, space: LatentSpace, search: LeakSearch) -> _Block:
     vectors = space.project(passages)
     # The space keeps only part of a vector's length. Scaled thus, a copy still has cosine 1.
     probes = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
-    return _Block(table["item_key"].to_numpy(), words, answers, passages, probes)
+    keys, terms = table["item_key"].to_numpy(), passages.terms()
+    return _Block(keys, words, answers, passages, probes, terms, tf_idf_norms(terms, space.idf))
 
 
 def _scan(
@@ -177,15 +191,24 @@ def _candidates(
     vectors = space.project(passages)
     n_probes = max(len(block.probes), 1)
     for first in range(0, len(vectors), size := max(COSINES_AT_ONCE // n_probes, 1)):
-        cosines = (vectors[first : first + size] @ block.probes.T).ravel()
-        close = np.flatnonzero(cosines >= search.min_cosine)
-        passage, probe = first + close // n_probes, close % n_probes
-        yield from zip(
-            passages.text_no[passage].tolist(),
-            probe.tolist(),
-            passages.start_word[passage].tolist(),
-            cosines[close].astype(float).clip(max=1).round(3).tolist(),
-        )
+        cosines = vectors[first : first + size] @ block.probes.T
+        is_close = cosines >= search.min_cosine
+        rows = np.flatnonzero(is_close.any(axis=1))
+        for row, weights in zip(rows, _term_weights(passages.terms(first + rows), space.idf)):
+            close = np.flatnonzero(is_close[row])
+            by_terms = weights.take(block.terms[close]).sum(axis=1) / block.norms[close]
+            text_no, start = passages.text_no[first + row], passages.start_word[first + row]
+            for probe in close[by_terms >= search.min_term_cosine].tolist():
+                yield int(text_no), probe, int(start), round(min(cosines.item(row, probe), 1.0), 3)
+
+
+def _term_weights(terms: np.ndarray, idf: np.ndarray) -> Iterator[np.ndarray]:
+    """Each passage's TF-IDF vector of length 1, times the IDF, in one array that is reused."""
+    weights = np.zeros_like(idf)
+    for held, values in zip(terms, idf[terms] ** 2 / tf_idf_norms(terms, idf)[:, None]):
+        np.add.at(weights, held, values)
+        yield weights
+        weights[held] = 0
 
 
 def common_subsequence(a: Sequence[int], b: Sequence[int]) -> int:

@@ -39,10 +39,10 @@ class Passages(NamedTuple):
     text_no: np.ndarray
     start_word: np.ndarray
 
-    def terms(self) -> np.ndarray:
-        """One sorted row of terms per passage."""
-        halves = self.blocks[self.first_block], self.blocks[self.first_block + 1]
-        return np.sort(np.hstack(halves), axis=1)
+    def terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """One sorted row of terms for each passage, or for the chosen ones."""
+        first = self.first_block[chosen]
+        return np.sort(np.hstack([self.blocks[first], self.blocks[first + 1]]), axis=1)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
