@@ -8,6 +8,7 @@ neither plans nor lineage grow with the depth.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from graphlib import TopologicalSorter
 from itertools import count
 
 import pyarrow as pa
@@ -55,23 +56,30 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of an acyclic graph, the ``length`` of the longest path from it."""
-    bounds, before = [edges.selectExpr("dst AS node", "0L AS length")], float("inf")
-    for peeled in count(1):
-        bounds.append(edges.selectExpr("src AS node", f"{peeled} AS length"))
-        edges, left = materialize_counting(_without_sinks(edges))
+    """For each ``node`` of an acyclic graph, the ``length`` of the longest path from it.
+
+    An edge to a node whose length is final becomes a lower bound on the length of its source. Each
+    task does this for as many levels as it sees whole, and so each pass for at least one.
+    """
+    found, before = [], float("inf")
+    facts = aggregate(edges, ["src"], exits="count(*)", bound="0L")
+    while True:
+        counted = attach(edges, facts, ["src"])
+        counted = attach(counted, facts.toDF("dst", "dst_exits", "dst_bound"), ["dst"])
+        gathered = counted.hint("rebalance", "src").sortWithinPartitions("src")
+        judged = map_chunks(gathered, _measure_chunk, "src bigint, dst bigint, length bigint")
+        judged, left = materialize_counting(judged, "length IS NULL")
+        found.append(judged.where("length IS NOT NULL").selectExpr("src AS node", "length"))
+        edges = judged.where("length IS NULL").select("src", "dst")
+        facts = aggregate(judged, ["src"], exits="count(dst)", bound="max(length)")
         if has_stalled := left > STALLED_SHARE * before:
-            rest = _best_walks(edges, gain=1)
-            bounds.append(rest.selectExpr("node", f"length + {peeled} AS length"))
+            bounds = facts.selectExpr("src AS node", "bound")
+            found.append(_best_walks(edges, gain=1, bounds=bounds).drop("end"))
         if has_stalled or not left:
-            return aggregate(union_by_name(*bounds), ["node"], length="max(length)")
+            return aggregate(union_by_name(*found), ["node"], length="max(length)")
         before = left
 
 
-def _without_sinks(edges: DataFrame) -> DataFrame:
-    return semi_join(edges, edges.selectExpr("src AS dst"), ["dst"])
-
-
 def _colored(edges: DataFrame, seed: int) -> DataFrame:
     """The edges that may lie on a cycle, judged by ranking the nodes at random.
 
@@ -92,26 +100,30 @@ def _colored(edges: DataFrame, seed: int) -> DataFrame:
     return attach(colored, colors.withColumnRenamed("node", "b"), ["b", "label", "origin"], "inner")
 
 
-def _best_walks(edges: DataFrame, gain: int) -> DataFrame:
-    """For each ``node``, the greatest (length, end) of the walks that start at it.
+def _best_walks(edges: DataFrame, gain: int, bounds: DataFrame | None = None) -> DataFrame:
+    """For each ``node``, the greatest ``length`` of its walks, or without a gain their ``end``.
 
-    An edge adds ``gain`` to a walk's length, so with a gain the graph must have no cycle. In each
-    pass a node looks through its edges and also through the end of its best walk so far.
+    An edge adds ``gain`` to a walk's length, so with a gain the graph must have no cycle. Given
+    ``bounds`` for all nodes, the walk's end adds its ``bound``. In each pass a node looks through
+    its edges and also through the end of its best walk so far.
     """
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    walks, spent = derive(nodes, best="struct(0L AS length, node AS end)"), []
+    if bounds is None:
+        bounds = edges.selectExpr("explode(array(src, dst)) AS node", "0L AS bound").distinct()
+    start = "struct(bound AS length, 0L AS gained, node AS end) AS best"
+    walks, spent = bounds.selectExpr("node", start), []
+    is_better = "max(best).{0} != max(held).{0}".format("length" if gain else "end")
     while True:
         links = union_by_name(
             edges.selectExpr("src", "dst AS node", f"{gain} AS gain"),
-            walks.selectExpr("node AS src", "best.end AS node", "best.length AS gain"),
+            walks.selectExpr("node AS src", "best.end AS node", "best.gained AS gain"),
         )
         longer = attach(links, walks, ["node"], "inner").selectExpr(
-            "src AS node", "struct(gain + best.length AS length, best.end AS end) AS best"
+            "src AS node",
+            "struct(gain + best.length AS length, gain + best.gained AS gained, best.end) AS best",
         )
         offers = union_by_name(longer, derive(walks, held="best"))
         stored, improved = materialize_counting(
-            aggregate(offers, ["node"], best="max(best)", improved="max(best) != max(held)"),
-            "improved",
+            aggregate(offers, ["node"], best="max(best)", improved=is_better), "improved"
         )
         release(*spent)
         walks, spent = stored.drop("improved"), [stored]
@@ -124,11 +136,7 @@ def _settle_chunk(edges: pa.Table) -> pa.RecordBatch:
 
     A group is settled if the chunk has all its ``exits`` and they lead only to settled groups.
     """
-    onward, exits = defaultdict(list), {}
-    columns = edges.select(["src", "dst", "exits", "dst_exits"]).to_pydict()
-    for src, dst, src_exits, dst_exits in zip(*columns.values()):
-        onward[src].append(dst)
-        exits[src], exits[dst] = src_exits, dst_exits or 0
+    onward, exits = _onward(edges), _by_node(edges, "exits")
     settled, rows = set(), []
     for group in _groups_in_order(onward):
         unsettled = [(src, dst, None) for src in group for dst in onward[src] if dst not in settled]
@@ -138,7 +146,39 @@ def _settle_chunk(edges: pa.Table) -> pa.RecordBatch:
             rows += [(node, None, group[0]) for node in group if len(group) > 1]
         else:
             rows += unsettled
-    row_type = pa.struct(dict.fromkeys(("src", "dst", "label"), pa.int64()))
+    return _judged(rows, "label")
+
+
+def _measure_chunk(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of a chunk with the greatest ``length`` known for it, and the edges still open."""
+    onward, exits, lengths = _onward(edges), _by_node(edges, "exits"), _by_node(edges, "bound")
+    final, rows = set(), []
+    for node in list(TopologicalSorter(onward).static_order()):
+        beyond = [lengths[dst] + 1 for dst in onward[node] if dst in final]
+        lengths[node] = max([lengths[node], *beyond])
+        rows += [(node, dst, None) for dst in onward[node] if dst not in final]
+        rows.append((node, None, lengths[node]))
+        if len(beyond) == exits[node]:
+            final.add(node)
+    return _judged(rows, "length")
+
+
+def _onward(edges: pa.Table) -> defaultdict[int, list[int]]:
+    onward = defaultdict(list)
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
+        onward[src].append(dst)
+    return onward
+
+
+def _by_node(edges: pa.Table, fact: str) -> dict[int, int]:
+    """A number that the edges carry for both their ends, 0 where it is missing."""
+    nodes = edges["src"].to_pylist() + edges["dst"].to_pylist()
+    values = edges[fact].to_pylist() + edges[f"dst_{fact}"].fill_null(0).to_pylist()
+    return dict(zip(nodes, values))
+
+
+def _judged(rows: list[tuple], verdict: str) -> pa.RecordBatch:
+    row_type = pa.struct(dict.fromkeys(("src", "dst", verdict), pa.int64()))
     return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 

@@ -82,6 +82,15 @@ def cycles(edges):
     return {group for group in mutual if len(group) > 1}
 
 
+def path_lengths(edges):
+    needs, lengths = defaultdict(set), {}
+    for src, dst in edges:
+        needs[src].add(dst)
+    for node in list(TopologicalSorter(needs).static_order()):
+        lengths[node] = max((lengths[dst] + 1 for dst in needs[node]), default=0)
+    return lengths
+
+
 def assert_reach(spark, edges):
     incoming = distances({(dst, src) for src, dst in edges}) | {999: {999: 0}}
     nodes = frame(spark, "node bigint", *([node] for node in incoming))
@@ -138,18 +147,24 @@ def test_a_cycle_that_no_task_sees_whole_takes_few_passes(scattered_spark, passe
     [chain(300), {tuple(sorted(edge)) for edge in tangle(60, 200)}, ladder(200)],
     ids=["chain", "dense", "deep and branching"],
 )
-def test_longest_paths(spark, passes, edges):
-    needs, lengths = defaultdict(set), {}
-    for src, dst in edges:
-        needs[src].add(dst)
-    for node in list(TopologicalSorter(needs).static_order()):
-        lengths[node] = max((lengths[dst] + 1 for dst in needs[node]), default=0)
+def test_longest_paths(spark, scattered_spark, passes, edges):
+    lengths = path_lengths(edges)
     assert_rows(dependencies.longest_paths(edge_frame(spark, edges)), *lengths.items())
+    assert len(passes) == 1
+    passes.clear()
+    assert_rows(dependencies.longest_paths(edge_frame(scattered_spark, edges)), *lengths.items())
     # No graph needs more passes than it is deep, and these deep ones need only the logarithm.
     depth = max(lengths.values())
     assert len(passes) <= 3 + (depth if depth < 100 else 1 + depth.bit_length())
 
 
+def test_a_peeled_branch_still_counts_once_peeling_has_stalled(scattered_spark):
+    branches = {(node, 100 + node) for node in range(60, 64)} | {(161, 200), (200, 201), (201, 202)}
+    edges = set(pairwise(range(64))) | branches
+    found = dependencies.longest_paths(edge_frame(scattered_spark, edges))
+    assert_rows(found, *path_lengths(edges).items())
+
+
 @pytest.mark.parametrize(
     "edges",
     [chain(200), tangle(150, 170) | {(0, n) if n % 2 else (n, 0) for n in range(1, 100)}],
