@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -74,7 +74,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free, at the end of a block, all scratch tables that this thread makes within it."""
+    """Free, at the end of a block, all scratch tables that its code makes."""
     folder = scratch_path(spark)
     outer = _scope_folder.set(folder)
     try:
@@ -124,7 +124,10 @@ def materialize_counting(df: DataFrame, condition: str = "true") -> tuple[DataFr
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run one Spark action per item side by side, under the caller's job group."""
+    """Run one Spark action per item side by side, in the caller's job group and scratch scope."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]

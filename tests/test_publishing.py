@@ -95,6 +95,13 @@ def test_a_local_session_uses_the_folder_that_its_caller_names(monkeypatch):
     assert workspace.shared_folder(session) == "/scratch"
 
 
+def test_a_scope_frees_the_tables_of_concurrent_actions_too(spark):
+    with workspace.scratch_scope(spark):
+        tables = workspace.concurrently(spark, workspace.materialize, [spark.range(1)] * 2)
+        files = [file for table in tables for file in table.inputFiles()]
+    assert files and not any(workspace.path_exists(spark, file) for file in files)
+
+
 def test_only_scratch_tables_can_be_released(spark, tmp_path):
     stored = workspace.materialize(spark.range(5))
     files = stored.inputFiles()
