@@ -4,6 +4,7 @@ Edits may come late, out of order and more than once. None of that shows in any
 """
 
 from functools import cached_property, partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -121,30 +122,37 @@ class LivePlan(_FleetConsumer):
         return self.standing("exported_list", self.estate["server_list"], "row_id")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._start()
-        edits = materialize(changes.last_edits(batch))
-        before = changes.unedited(self.exported.matching(edits, before=1))
-        if number:
-            before = changes.merge_edits(before, self.edits.matching(edits, before=number))
-        records = union_by_name(
-            add_constants(changes.live_records(before), {"sign": -1}),
-            add_constants(changes.live_records(changes.merge_edits(before, edits)), {"sign": 1}),
-        )
-        census = plan_census(self.fleet_of(materialize(records)), self.policy, ["sign"])
-        moves = self._pools(census, "sign * copies")
-        self.edits.add(edits, number)
+        stores = [partial(materialize, changes.last_edits(batch)), self._standing_tables]
+        edits, _ = concurrently(self.spark, call, stores)
+        steps = [partial(step, edits, number) for step in (self._moves, self.edits.add)]
+        moves, *_ = concurrently(self.spark, call, [*steps, self._start])
         self._store(union_by_name(self.plan.read([number - 1]), moves), number)
 
     def result(self) -> DataFrame:
         self._start()
         return pick(self.plan.latest(), PLAN_COLUMNS)
 
+    def _standing_tables(self) -> list[KeyedHistory]:
+        return concurrently(self.spark, partial(getattr, self), ["exported", "hosts"])
+
     def _start(self) -> None:
         """Store the plan of the exported list, unless there is a plan already."""
         if not self.plan.has(self.START):
-            tables = concurrently(self.spark, partial(getattr, self), ["exported", "hosts"])
-            fleet = Fleet.of_hosts(*(table.rows(before=1) for table in tables), self.policy)
-            self._store(self._pools(plan_census(fleet, self.policy), "copies"), self.START)
+            tables = (table.rows(before=1) for table in self._standing_tables())
+            census = plan_census(Fleet.of_hosts(*tables, self.policy), self.policy)
+            self._store(self._pools(census, "copies"), self.START)
+
+    def _moves(self, edits: DataFrame, number: int) -> DataFrame:
+        """The cores and servers that a batch's edits add to each pool, or take from it."""
+        before = changes.unedited(self.exported.matching(edits, before=1))
+        if number:
+            before = changes.merge_edits(before, self.edits.matching(edits, before=number))
+        records = union_by_name(
+            add_constants(changes.live_records(before), {"sign": -1}),
+            add_constants(changes.live_records(changes.merge_edits(before, edits)), {"sign": 1}),
+        )
+        census = plan_census(self.fleet_of(materialize(records)), self.policy, ["sign"])
+        return self._pools(census, "sign * copies")
 
     @staticmethod
     def _pools(census: DataFrame, weight: str) -> DataFrame:
