@@ -21,21 +21,28 @@ from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import attach
 from fleetfold.operators.similarity import one_edit_pairs
-from fleetfold.operators.windows import OrderedGroups, row_number
+from fleetfold.operators.skew import shuffle_partitions
 from fleetfold.plans.records import identified_records
 from fleetfold.sources.tables import Estate
 from fleetfold.workspace import materialize
 
 TEXTS = ("server_model", "cpu_model", "environment", "os")
 SIZES = ("cores", "ram_gb")
+PARTS = ("server_model", "cpu_model", "cores", "ram_gb", "os")
 # Rows that agree in one of these and are close in time are candidates, whatever their names. There
 # are several because any value may be missing or wrong.
-BUILDS = tuple(combinations(("server_model", "cpu_model", "cores", "ram_gb", "os"), 3))
+BUILDS = tuple(combinations(PARTS, 3))
+# The numbers of the builds that two rows share, by the bit mask of the parts in which they agree.
+SHARED_BUILDS = tuple(
+    [n for n, build in enumerate(BUILDS) if all(mask >> PARTS.index(part) & 1 for part in build)]
+    for mask in range(2 ** len(PARTS))
+)
 # Bounds, in days, on how long after its first record a server enters the inventory.
 DELAYS = (7, 30, 90, 365)
 BAND_DAYS = 90
-# A block is crowded if pairing its rows would give more than this many pairs for each of them.
-PAIRS_PER_ROW = 32
+# A block is paired in tiles of about this many rows a side, which changes only how work is spread.
+TILE_ROWS = 512
+TILE_KEY = ("build", "block", "list_strip", "inventory_strip")
 FEATURES = (
     "similar_name",
     "NOT similar_name AND listed.short_name != inventoried.short_name",
@@ -86,16 +93,11 @@ def _similar_names(records: DataFrame) -> DataFrame:
     )
     pairs = attach(pairs, listed, ["list_name"], "inner")
     pairs = attach(pairs, inventoried, ["inventory_name"], "inner")
-    return pairs.selectExpr("list_row", "inventory_row", "true AS similar_name")
-
+    return pairs.select("list_row", "inventory_row").distinct()
 
-def _same_build_and_time(records: DataFrame) -> DataFrame:
-    """Each list row with the rows of its build that entered the inventory within ``BAND_DAYS``.
 
-    Rows meet in blocks of one build and band of time. A crowded block is split by all other
-    attributes, and if still crowded by the day. Nothing tells apart the rows that crowd a block
-    even then, so they are paired off in order. ``rivals`` counts the other rows of a pair's block.
-    """
+def _block_members(records: DataFrame) -> DataFrame:
+    """Each row in its blocks of one build and band of time, with the block's rows on each side."""
 
     def key(build: tuple[str, ...]) -> str:
         incomplete = " OR ".join(f"{name} IS NULL" for name in build)
@@ -105,34 +107,42 @@ def _same_build_and_time(records: DataFrame) -> DataFrame:
         "is_listed",
         "row_id",
         "unix_date(date(created_at)) AS day",
-        f"xxhash64({', '.join(TEXTS + SIZES)}) AS profile",
-        f"explode(array({', '.join(map(key, BUILDS))})) AS block",
+        f"posexplode(array({', '.join(map(key, BUILDS))})) AS (build, block)",
     ).dropna()
     band = f"floor(day / {BAND_DAYS})"
     rows = derive(rows, band=f"explode(sequence({band}, {band} + int(is_listed)))")
+    rows = rows.selectExpr("is_listed", "row_id", "build", "xxhash64(block, band) AS block")
+    sizes = aggregate(
+        rows, ["block"], list_rows="count_if(is_listed)", inventory_rows="count_if(NOT is_listed)"
+    )
+    sizes = sizes.where("list_rows > 0 AND inventory_rows > 0")
+    return materialize(attach(rows, sizes, ["block"], "inner"))
+
 
-    settled = []
-    for further in ("band", "profile", "day"):
-        rows = derive(rows.drop("rivals", "is_crowded"), block=f"xxhash64(block, {further})")
-        blocks = aggregate(
-            rows, ["block"], rows="count(*)", pairs="count_if(is_listed) * sum(double(!is_listed))"
-        )
-        blocks = blocks.where("pairs > 0").selectExpr(
-            "block", "rows - 2 AS rivals", f"pairs > {PAIRS_PER_ROW} * rows AS is_crowded"
-        )
-        rows = materialize(attach(rows, blocks, ["block"], "inner"))
-        settled.append(rows.where("NOT is_crowded"))
-        rows = rows.where("is_crowded")
-    in_order = OrderedGroups(rows, ["block", "is_listed"], ["row_id"])
-    ranked = in_order.finish(in_order.scan(rows, rank=row_number()))
-    rows = union_by_name(*settled, derive(ranked, block="xxhash64(block, rank)"))
-
-    listed = rows.where("is_listed").selectExpr("block", "rivals", "row_id AS list_row", "day")
-    inventoried = rows.where("NOT is_listed").selectExpr(
-        "block", "row_id AS inventory_row", "day AS later_day"
+def _fewest_rivals(members: DataFrame) -> DataFrame:
+    """Per inventory row and mask of agreeing parts, the other rows in the smallest shared block."""
+    fewest = (
+        f"min(rivals) FILTER (WHERE build IN ({', '.join(map(str, builds))}))" if builds else "NULL"
+        for builds in SHARED_BUILDS
+    )
+    rows = members.where("NOT is_listed").selectExpr(
+        "row_id AS inventory_row", "build", "list_rows + inventory_rows - 2 AS rivals"
     )
-    pairs = listed.join(inventoried, "block").where(f"later_day - day BETWEEN 0 AND {BAND_DAYS}")
-    return pairs.selectExpr("list_row", "inventory_row", "false AS similar_name", "rivals")
+    return aggregate(rows, ["inventory_row"], fewest_rivals=f"array({', '.join(fewest)})")
+
+
+def _tiled(members: DataFrame, rows: DataFrame, side: str, other: str) -> DataFrame:
+    """One side's rows, each dealt to one strip of its block and copied to that strip's tiles."""
+    key = f"{side}_row"
+    tiles = attach(members.withColumnRenamed("row_id", key), rows, [key], "inner").selectExpr(
+        *rows.columns,
+        "build",
+        "block",
+        f"pmod(xxhash64({key}), ceil({side}_rows / {TILE_ROWS})) AS {side}_strip",
+        f"explode(sequence(0L, ceil({other}_rows / {TILE_ROWS}) - 1)) AS {other}_strip",
+    )
+    # A tile has few rows but many pairs, so adaptive execution must not merge these partitions.
+    return tiles.repartition(shuffle_partitions(rows.sparkSession), *TILE_KEY)
 
 
 def serial_pairs(records: DataFrame) -> DataFrame:
@@ -147,20 +157,41 @@ def serial_pairs(records: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The candidates with their ``features``, and a ``label`` where both have a serial number."""
-    pairs = aggregate(
-        union_by_name(_similar_names(records), _same_build_and_time(records)),
-        ["list_row", "inventory_row"],
-        similar_name="bool_or(similar_name)",
-        shared_builds="count_if(NOT similar_name)",
-        rivals="min(rivals)",
+    """The candidates with their ``features``, and a ``label`` where both have a serial number.
+
+    A list row meets every row with a similar name, and every row of one of its builds that entered
+    the inventory within ``BAND_DAYS``, however many there are. Their number grows with the square
+    of a block, so each pair is described in the task that makes it, without a shuffle.
+    """
+    similar, members = materialize(_similar_names(records)), _block_members(records)
+    listed = records.where("is_listed").selectExpr("row_id AS list_row", "struct(*) AS listed")
+    namesakes = aggregate(similar, ["list_row"], namesakes="collect_set(inventory_row)")
+    listed = materialize(attach(listed, namesakes, ["list_row"]))
+    inventoried = records.where("NOT is_listed").selectExpr(
+        "row_id AS inventory_row", "struct(*) AS inventoried"
+    )
+    inventoried = materialize(attach(inventoried, _fewest_rivals(members), ["inventory_row"]))
+
+    by_name = attach(similar, listed, ["list_row"], "inner")
+    by_name = attach(by_name, inventoried, ["inventory_row"], "inner")
+    across = _tiled(members.where("is_listed"), listed, "list", "inventory")
+    down = _tiled(members.where("NOT is_listed"), inventoried, "inventory", "list")
+    in_band = f"datediff(inventoried.created_at, listed.created_at) BETWEEN 0 AND {BAND_DAYS}"
+    bits = (f"if(listed.{part} = inventoried.{part}, {2**n}, 0)" for n, part in enumerate(PARTS))
+    agreed = f"if({in_band}, {' + '.join(bits)}, 0)"
+    # A pair counts once: under its names if they are similar, or else under its first shared build.
+    firsts = ", ".join(str(min(builds, default=-1)) for builds in SHARED_BUILDS)
+    by_build = (
+        across.join(down.hint("merge"), list(TILE_KEY))
+        .where(f"build = array({firsts})[{agreed}]")
+        .where("array_contains(namesakes, inventory_row) IS NOT TRUE")
+    )
+    pairs = union_by_name(
+        derive(by_name, similar_name="true", agreed=agreed),
+        derive(by_build.drop(*TILE_KEY), similar_name="false", agreed=agreed),
     )
-    for side, key, test in (
-        ("listed", "list_row", "is_listed"),
-        ("inventoried", "inventory_row", "NOT is_listed"),
-    ):
-        rows = records.where(test).selectExpr(f"row_id AS {key}", f"struct(*) AS {side}")
-        pairs = attach(pairs, rows, [key], "inner")
+    counts = ", ".join(str(len(builds)) for builds in SHARED_BUILDS)
+    pairs = derive(pairs, shared_builds=f"array({counts})[agreed]", rivals="fewest_rivals[agreed]")
     same = "(listed.written_{0} = inventoried.written_{0}) IS TRUE".format
     return pairs.where(f"NOT {same('name')}").selectExpr(
         "list_row",
@@ -193,7 +224,8 @@ def learn_record_links(estate: Estate) -> tuple[DataFrame, DataFrame]:
     Without both right and wrong pairs to learn from, no link is proposed.
     """
     records = unmatched_records(estate)
-    pairs = materialize(candidate_pairs(records))
+    # The pairs are made twice, to learn and to score, which keeps them off the disk.
+    pairs = candidate_pairs(records)
     labelled = derive(pairs.where("label IS NOT NULL"), held_out=held_out("list_row"))
     patterns = materialize(aggregate(labelled, ["features", "label", "held_out"], pairs="count(*)"))
     probability = _fit(patterns.where("NOT held_out"))

@@ -259,4 +259,26 @@ def test_crowded_blocks_are_split_and_lose_no_true_pair(spark):
     records = unmatched_records(estate(spark, server_list=listed, inventory=inventory))
     pairs = candidate_pairs(records).select("list_row", "inventory_row").collect()
     assert set(pairs) >= {(row, row) for row in range(1, 601)}
-    assert len(pairs) <= 600 * 600 / 10
+    in_band = [
+        (a + 1, b + 1) for a in range(600) for b in range(600) if 0 <= b % 60 + 40 - a % 60 <= 90
+    ]
+    assert sorted(pairs) == in_band
+
+
+def test_a_crowded_block_keeps_pairs_that_differ_in_day_and_attributes(spark, monkeypatch):
+    listed, inventory = [], []
+    for number in range(200):
+        day = datetime(2020, 1, 1) + timedelta(days=number % 5)
+        shared = {"serial_number": f"s{number}", "os": "x"}
+        own = {"cores": 4.0, "ram_gb": 8.0, "environment": "prod", "created_at": day}
+        listed.append(shared | own)
+        own = {"environment": ("prod", "test", None)[number % 3], "added_at": day + timedelta(20)}
+        inventory.append(shared | own | {"num_cores": 4.0, "installed_ram_gb": 8.0})
+    records = unmatched_records(estate(spark, server_list=listed, inventory=inventory[::-1]))
+    pairs = candidate_pairs(records).select("list_row", "inventory_row", "label", "features")
+    whole = sorted(pairs.collect())
+    assert sum(row.label for row in whole) == 200
+    assert [row[:2] for row in whole] == [(a, b) for a in range(1, 201) for b in range(1, 201)]
+
+    monkeypatch.setattr("fleetfold.models.record_links.TILE_ROWS", 30)
+    assert sorted(candidate_pairs(records).select(pairs.columns).collect()) == whole
