@@ -26,8 +26,8 @@ log = logging.getLogger(__name__)
 
 # A tokenizer-free estimate of a text's length in tokens.
 BYTES_PER_TOKEN = 4
-# Default weights ask no domain or source for more than this share of what it can give.
-HEADROOM = 0.8
+# The smallest domains or sources are negligible while together they hold this share of the tokens.
+NEGLIGIBLE = 0.01
 
 
 class Targets(NamedTuple):
@@ -38,7 +38,9 @@ class Targets(NamedTuple):
     ones as far as ``max_rate`` lets them go. The ``max_sources`` largest sources then have a weight
     each, and all others share one.
 
-    Without a budget of ``tokens``, the mean rate is 1, or half of ``max_rate`` if that is less.
+    Without a budget of ``tokens``, the mix is the largest in which every domain and source can give
+    its share within ``max_rate``, up to the size of the corpus. Under default weights, negligible
+    ones do not hold it back: they give what they can.
     """
 
     domains: Mapping[str, float] | None = None
@@ -49,6 +51,45 @@ class Targets(NamedTuple):
     max_sources: int = 256
 
 
+class _Demand(NamedTuple):
+    """The ``weights`` of the domains or of the sources, and the ``most`` tokens each can give.
+
+    If it ``is_elastic``, what the scarcest cannot give is spread over the others.
+    """
+
+    weights: np.ndarray
+    most: np.ndarray
+    is_elastic: bool
+
+    def largest_budget(self) -> float:
+        """The budget at which the first one that is not negligible gives all it can."""
+        weights, most = self._scarcest_first()
+        spared = NEGLIGIBLE * most.sum() if self.is_elastic else 0
+        limiting = np.searchsorted(most.cumsum(), spared, side="right")
+        return np.minimum(most, weights * most[limiting] / weights[limiting]).sum()
+
+    def tokens_per_weight(self, budget: float) -> float:
+        """What a weight of 1 gets of the budget, where it can be supplied."""
+        weights, most = self._scarcest_first()
+        levels = (budget - (most.cumsum() - most)) / weights[::-1].cumsum()[::-1]
+        return float(levels.max() if self.is_elastic else levels[0])
+
+    def wanted_tokens(self, budget: float) -> np.ndarray:
+        """The budget, divided among those that have any tokens."""
+        wanted = self.tokens_per_weight(budget) * self.weights * (self.most > 0)
+        return np.minimum(wanted, self.most) if self.is_elastic else wanted
+
+    def _scarcest_first(self) -> tuple[np.ndarray, np.ndarray]:
+        weights = self.weights * (self.most > 0)
+        if not (np.isfinite(weights).all() and weights.min() >= 0 and weights.any()):
+            raise ValueError(
+                "Weights must not be negative, and one with documents must be positive"
+            )
+        weights, most = weights[weights > 0], self.most[weights > 0]
+        order = np.argsort(most / weights)
+        return weights[order], most[order]
+
+
 def mixing_rates(
     docs: DataFrame,
     classifier: DomainClassifier,
@@ -136,13 +177,12 @@ def _descend(
     if not supply.any():
         return []
     by_domain, by_source = np.split(supply, [len(domains)])
-    budget = targets.tokens or by_source.sum() * min(1, targets.max_rate / 2)
-    wanted = np.concatenate(
-        [
-            _wanted_tokens(domains, by_domain, targets.domains, budget, targets),
-            _wanted_tokens(sources, by_source, targets.sources, budget, targets),
-        ]
+    sides = (
+        _demand(domains, by_domain, targets.domains, targets),
+        _demand(sources, by_source, targets.sources, targets),
     )
+    budget = targets.tokens or min(by_source.sum(), *(side.largest_budget() for side in sides))
+    wanted = np.concatenate([side.wanted_tokens(budget) for side in sides])
 
     whitening = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
     steps, gaps = [], wanted
@@ -170,27 +210,16 @@ def _rate_after(steps: Sequence[Sequence[float]], max_rate: float) -> str:
     return f"aggregate({taken}, 0D, (_rate, _step) -> {projected})"
 
 
-def _wanted_tokens(
+def _demand(
     names: Sequence[str | None],
     supply: np.ndarray,
     weights: Mapping[str, float] | None,
-    budget: float,
     targets: Targets,
-) -> np.ndarray:
-    """The budget, divided among the names that have any tokens."""
+) -> _Demand:
+    most = targets.max_rate * supply
     if weights is None:
-        shares, most = supply**targets.exponent, HEADROOM * targets.max_rate * supply
-    else:
-        shares, most = np.array([weights.get(name, 0.0) for name in names]), supply + math.inf
-    shares = shares * (supply > 0)
-    if not (np.isfinite(shares).all() and shares.min() >= 0 and shares.any()):
-        raise ValueError("Weights must not be negative, and one with documents must be positive")
-    # What the scarcest names cannot give is spread over the others.
-    wanted, waiting = np.zeros(len(names)), np.flatnonzero(shares)
-    for name in waiting[np.argsort(most[waiting] / shares[waiting])]:
-        wanted[name] = min(most[name], (budget - wanted.sum()) * shares[name] / shares.sum())
-        shares[name] = 0
-    return wanted
+        return _Demand(supply**targets.exponent, most, is_elastic=True)
+    return _Demand(np.array([weights.get(name, 0.0) for name in names]), most, is_elastic=False)
 
 
 def _gram_matrix(rows: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:

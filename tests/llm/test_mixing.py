@@ -71,6 +71,23 @@ def test_default_targets_lift_small_domains_within_the_rate_limit(docs, classifi
     assert totals["all"] > 0.3 * sum(supply.values())
 
 
+def test_a_corpus_already_on_target_keeps_all_its_documents(spark):
+    even = documents(spark, [(n, prose(n // 3, 40), "north", f"site{n % 3}") for n in range(90)])
+    one_domain = fit_domains(even, even.selectExpr("doc_id", "lang AS label"))
+    mixed = mix_documents(even, one_domain, Targets(max_rate=1))
+    assert sorted(row.doc_id for row in mixed.collect()) == list(range(90))
+
+
+@pytest.mark.parametrize("weights", [None, {"north": 2, "south": 1}])
+def test_without_a_budget_the_scarcest_domain_is_used_up(docs, classifier, weights):
+    rows = mixing_rates(docs, classifier, Targets(weights, max_rate=1)).collect()
+    supply = {lang: sum(row.n_tokens * row.posteriors[lang] for row in rows) for lang in SYLLABLES}
+    ratio = 2 if weights else (supply["north"] / supply["south"]) ** 0.7
+    totals = expected_tokens(rows)
+    assert totals["south"] == pytest.approx(supply["south"], rel=0.01)
+    assert totals["north"] == pytest.approx(ratio * supply["south"], rel=0.01)
+
+
 @pytest.mark.parametrize("weights", [{"north": -1}, {"east": 1}])
 def test_impossible_weights_are_refused(docs, classifier, weights):
     with pytest.raises(ValueError):
