@@ -6,13 +6,11 @@ between ``A r`` and the target totals, subject to ``0 <= r <= max_rate``.
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetfold.functions.sql import literal
 from fleetfold.llm.corpus import boxed, repeat_rows, unboxed
@@ -20,7 +18,8 @@ from fleetfold.llm.domains import DomainClassifier
 from fleetfold.llm.expressions import constant, uniform
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, require_columns
-from fleetfold.workspace import materialize
+from fleetfold.operators.joins import attach
+from fleetfold.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +34,7 @@ class Targets(NamedTuple):
 
     ``domains`` and ``sources`` map names to weights, and what they do not name gets weight 0. Left
     out, the weights are the present token shares to the power ``exponent``, which lifts the small
-    ones as far as ``max_rate`` lets them go. The ``max_sources`` largest sources then have a weight
-    each, and all others share one.
+    ones as far as ``max_rate`` lets them go. Every source has its own, however many there are.
 
     Without a budget of ``tokens``, the mix is the largest in which every domain and source can give
     its share within ``max_rate``, up to the size of the corpus. Under default weights, negligible
@@ -48,7 +46,6 @@ class Targets(NamedTuple):
     tokens: float | None = None
     max_rate: float = 4.0
     exponent: float = 0.7
-    max_sources: int = 256
 
 
 class _Demand(NamedTuple):
@@ -104,8 +101,8 @@ def mixing_rates(
     out of reach are approached as far as ``max_steps`` go, with a warning. ``copies`` is the rate
     rounded up or down by a hash of the document, so that the rate is its expected value.
 
-    A null or empty text is one token with the classifier's priors, and a null source is pooled with
-    those that have no weight of their own. Repeated rows count separately and are treated alike.
+    A null or empty text is one token with the classifier's priors, and all null sources count as
+    one source. Repeated rows count separately and are treated alike.
     """
     rows = _rated(docs, classifier, targets, seed, tolerance, max_steps)
     names = constant([str(domain) for domain in classifier.domains], "array<string>")
@@ -145,102 +142,161 @@ def _rated(
             f"{uniform(f'xxhash64({seed}L, doc_id, text_key)')} AS draw",
         )
     )
-    sources = list(targets.sources or _largest_sources(rows, targets.max_sources))
-    position = f"array_position({constant(sources, 'array<string>')}, source)"
-    rows = derive(rows, source_no=f"int(coalesce({position}, 0))")
-    steps = _descend(rows, classifier.domains, [None, *sources], targets, tolerance, max_steps)
-    rated = derive(rows, rate=_rate_after(steps, targets.max_rate))
+    rated = _descend(rows, classifier.domains, targets, tolerance, max_steps)
     return derive(rated, copies="floor(rate) + int(draw < rate - floor(rate))")
 
 
-def _largest_sources(rows: DataFrame, most: int) -> list[str]:
-    sizes = aggregate(rows.where("source IS NOT NULL"), ["source"], tokens="sum(n_tokens)")
-    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(most)]
-
-
 def _descend(
-    rows: DataFrame,
-    domains: Sequence[str],
-    sources: Sequence[str | None],
-    targets: Targets,
-    tolerance: float,
-    max_steps: int,
-) -> list[list[float]]:
-    """Projected gradient descent from rates of 0, with one aggregation over all rows per step.
+    rows: DataFrame, domains: Sequence[str], targets: Targets, tolerance: float, max_steps: int
+) -> DataFrame:
+    """Add a ``rate`` by projected gradient descent from 0, with one pass over the rows per step.
 
-    A row's gradient is its memberships times one number per domain and source. A step is those few
-    numbers, so the rates are never stored. The gaps are whitened by the memberships' Gram matrix,
-    which makes a step of length 1 safe, and exact while no rate meets a bound.
+    A row's gradient is its memberships times one number per domain and source. A step is those
+    numbers, so the rates are never stored; those of the sources stay in a table. The gaps are
+    whitened by the memberships' Gram matrix, which makes a step of length 1 safe, and exact while
+    no rate meets a bound. A row has one source, so the sources can be eliminated from that system.
     """
-    gram = _gram_matrix(rows, len(domains), len(sources))
-    supply = gram[:, len(domains) :].sum(axis=1)
-    if not supply.any():
-        return []
-    by_domain, by_source = np.split(supply, [len(domains)])
-    sides = (
-        _demand(domains, by_domain, targets.domains, targets),
-        _demand(sources, by_source, targets.sources, targets),
+    n_domains = len(domains)
+    sources = materialize(_source_supply(rows, n_domains, targets))
+    if sources.isEmpty():
+        return derive(rows, rate="0D")
+    supply, whitening = _domain_system(sources, n_domains)
+    by_domain = _domain_demand(domains, supply, targets)
+    by_source = _source_demand(sources, targets)
+    budget = targets.tokens or min(
+        supply.sum(), by_domain.largest_budget(), by_source.largest_budget()
+    )
+    wanted = by_domain.wanted_tokens(budget)
+    share = f"weight * {literal(by_source.tokens_per_weight(budget))}"
+    if by_source.is_elastic:
+        share = f"least({share}, tokens * {literal(float(targets.max_rate))})"
+    fit = sources.selectExpr(
+        "source",
+        "tokens",
+        "blend",
+        f"{share} AS wanted",
+        "cast(array() AS array<double>) AS source_steps",
+        f"array_repeat(0D, {n_domains}) AS expected",
+        f"{share} AS gap",
     )
-    budget = targets.tokens or min(by_source.sum(), *(side.largest_budget() for side in sides))
-    wanted = np.concatenate([side.wanted_tokens(budget) for side in sides])
 
-    whitening = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
-    steps, gaps = [], wanted
-    while np.abs(gaps).max() > tolerance * budget and len(steps) < max_steps:
+    steps, spent = [], []
+    expected, explained, source_miss, _ = _progress(derive(fit, moved="0D"), n_domains)
+    miss = max(np.abs(wanted).max(), source_miss)
+    while miss > tolerance * budget and len(steps) < max_steps:
         # Rounding hides the order in which Spark happened to add up the sums.
-        steps.append((whitening @ gaps).round(9).tolist())
-        rated = derive(rows, mass=f"n_tokens * {_rate_after(steps, targets.max_rate)}")
-        expected = _sums_by_source(rated, len(sources), _domain_masses("mass", len(domains)))
-        before, gaps = gaps, wanted - np.concatenate([expected.sum(0), expected.sum(1)])
-        if np.abs(gaps - before).max() < tolerance * budget / max_steps:
+        steps.append((whitening @ (wanted - expected - explained)).round(9).tolist())
+        fit = materialize(_take_step(rows, fit, steps, targets.max_rate))
+        release(*spent)
+        spent, before = [fit], expected
+        expected, explained, source_miss, moved = _progress(fit, n_domains)
+        miss = max(np.abs(wanted - expected).max(), source_miss)
+        if max(np.abs(expected - before).max(), moved) < tolerance * budget / max_steps:
             break
-    if (miss := np.abs(gaps).max() / budget) > tolerance:
-        log.warning("The mix misses a target by %.2f%% of its tokens", 100 * miss)
-    return steps
+    if miss > tolerance * budget:
+        log.warning("The mix misses a target by %.2f%% of its tokens", 100 * miss / budget)
+    return _with_rates(rows, fit, steps, targets.max_rate)
 
 
-def _rate_after(steps: Sequence[Sequence[float]], max_rate: float) -> str:
-    """SQL that replays the steps for one row, projecting its rate into bounds after each."""
-    products = "transform(posteriors, (_share, _domain) -> _share * _step[_domain])"
-    gradient = (
-        f"aggregate({products}, _step[size(posteriors) + source_no], (_sum, _one) -> _sum + _one)"
+def _source_supply(rows: DataFrame, n_domains: int, targets: Targets) -> DataFrame:
+    """Each source's ``tokens``, ``weight``, ``blend`` of domains and ``products`` of posteriors."""
+    products = [
+        product
+        for domain in range(n_domains)
+        for product in _domain_masses(f"n_tokens * posteriors[{domain}]", n_domains)
+    ]
+    sources = aggregate(
+        rows,
+        ["source"],
+        tokens="sum(n_tokens)",
+        masses=_sums(_domain_masses("n_tokens", n_domains)),
+        products=_sums(products),
     )
-    projected = f"greatest(0D, least({literal(float(max_rate))}, _rate + {gradient}))"
-    taken = constant(steps, "array<array<double>>")
-    return f"aggregate({taken}, 0D, (_rate, _step) -> {projected})"
+    sources = derive(sources, blend="transform(masses, _mass -> _mass / tokens)")
+    if targets.sources is None:
+        return derive(sources, weight=f"pow(tokens, {literal(float(targets.exponent))})")
+    named = [{"source": name, "weight": float(value)} for name, value in targets.sources.items()]
+    weights = rows.sparkSession.range(1).selectExpr(
+        f"inline({constant(named, 'array<struct<source: string, weight: double>>')})"
+    )
+    sources = attach(sources, weights, ["source"], null_safe=True)
+    return derive(sources, weight="coalesce(weight, 0D)")
 
 
-def _demand(
-    names: Sequence[str | None],
-    supply: np.ndarray,
-    weights: Mapping[str, float] | None,
-    targets: Targets,
-) -> _Demand:
+def _domain_system(sources: DataFrame, n_domains: int) -> tuple[np.ndarray, np.ndarray]:
+    """The domains' tokens, and the pseudo-inverse of their Gram matrix within the sources."""
+    within = [
+        f"products[{one * n_domains + other}] - masses[{one}] * blend[{other}]"
+        for one in range(n_domains)
+        for other in range(n_domains)
+    ]
+    masses = [f"masses[{domain}]" for domain in range(n_domains)]
+    supply, gram = map(np.array, sources.selectExpr(_sums(masses), _sums(within)).first())
+    values, vectors = np.linalg.eigh(gram.reshape(n_domains, n_domains))
+    # Where sources alone decide the domains, the whole matrix is rounding error.
+    kept = values > 1e-9 * supply.sum()
+    return supply, (vectors[:, kept] / values[kept]) @ vectors[:, kept].T
+
+
+def _domain_demand(domains: Sequence[str], supply: np.ndarray, targets: Targets) -> _Demand:
     most = targets.max_rate * supply
-    if weights is None:
+    if targets.domains is None:
         return _Demand(supply**targets.exponent, most, is_elastic=True)
-    return _Demand(np.array([weights.get(name, 0.0) for name in names]), most, is_elastic=False)
+    weights = np.array([targets.domains.get(name, 0.0) for name in domains])
+    return _Demand(weights, most, is_elastic=False)
 
 
-def _gram_matrix(rows: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
-    """The token-weighted products of all pairs of memberships, domains before sources."""
-    pairs = [
-        product
-        for domain in range(n_domains)
-        for product in _domain_masses(f"n_tokens * posteriors[{domain}]", n_domains)
-    ]
-    products = _sums_by_source(rows, n_sources, pairs).reshape(n_sources, n_domains, n_domains)
-    mixed = products.sum(axis=2)
-    return np.block([[products.sum(axis=0), mixed.T], [mixed, np.diag(mixed.sum(axis=1))]])
+def _source_demand(sources: DataFrame, targets: Targets) -> _Demand:
+    """Sources of equal size and weight fare alike, so only their sums are fetched.
+
+    A corpus of n tokens has fewer than ``sqrt(2 n)`` sizes, however many sources it has.
+    """
+    alike = aggregate(sources, ["weight", "tokens"], sources="count(*)").toArrow()
+    weights, tokens, counts = (column.to_numpy() for column in alike.columns)
+    return _Demand(weights * counts, targets.max_rate * tokens * counts, targets.sources is None)
+
+
+def _take_step(
+    rows: DataFrame, fit: DataFrame, steps: Sequence[Sequence[float]], max_rate: float
+) -> DataFrame:
+    """The sources with their own part of the last step, and the tokens that they then give."""
+    along = " + ".join(f"blend[{n}] * {literal(length)}" for n, length in enumerate(steps[-1]))
+    own = f"round(gap / tokens - ({along}), 9)"
+    fit = derive(fit, source_steps=f"array_append(source_steps, {own})")
+    rated = _with_rates(rows, fit, steps, max_rate)
+    masses = _sums(_domain_masses("n_tokens * rate", len(steps[-1])))
+    given = aggregate(rated, ["source"], expected=masses, given="sum(n_tokens * rate)")
+    fit = attach(given, fit.drop("expected"), ["source"], null_safe=True)
+    return derive(fit, gap="wanted - given", moved="abs(wanted - given - gap)").drop("given")
+
+
+def _progress(fit: DataFrame, n_domains: int) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """Per domain, its tokens and its part of the sources' gaps; then their largest gap and move."""
+    expected, explained, miss, moved = fit.selectExpr(
+        _sums([f"expected[{domain}]" for domain in range(n_domains)]),
+        _sums([f"gap * blend[{domain}]" for domain in range(n_domains)]),
+        "max(abs(gap))",
+        "max(moved)",
+    ).first()
+    return np.array(expected), np.array(explained), miss, moved
+
+
+def _with_rates(
+    rows: DataFrame, fit: DataFrame, steps: Sequence[Sequence[float]], max_rate: float
+) -> DataFrame:
+    """Replay the steps for each row, projecting its ``rate`` into bounds after each."""
+    products = "transform(posteriors, (_share, _domain) -> _share * _step[_domain])"
+    gradient = f"aggregate({products}, _own, (_sum, _one) -> _sum + _one)"
+    taken = constant(steps, "array<array<double>>")
+    gradients = f"zip_with({taken}, source_steps, (_step, _own) -> {gradient})"
+    projected = f"greatest(0D, least({literal(float(max_rate))}, _rate + _gradient))"
+    rows = attach(rows, fit.select("source", "source_steps"), ["source"], null_safe=True)
+    return derive(rows, rate=f"aggregate({gradients}, 0D, (_rate, _gradient) -> {projected})")
 
 
 def _domain_masses(mass: str, n_domains: int) -> list[str]:
     return [f"{mass} * posteriors[{domain}]" for domain in range(n_domains)]
 
 
-def _sums_by_source(rows: DataFrame, n_sources: int, values: Sequence[str]) -> np.ndarray:
-    sums = np.zeros((n_sources, len(values)))
-    measures = f"array({', '.join(f'sum({value})' for value in values)})"
-    for source_no, summed in aggregate(rows, ["source_no"], sums=measures).collect():
-        sums[source_no] = summed
-    return sums
+def _sums(values: Sequence[str]) -> str:
+    return f"array({', '.join(f'sum({value})' for value in values)})"

@@ -88,6 +88,19 @@ def test_without_a_budget_the_scarcest_domain_is_used_up(docs, classifier, weigh
     assert totals["north"] == pytest.approx(ratio * supply["south"], rel=0.01)
 
 
+def test_every_source_of_a_long_tail_has_its_own_target(spark):
+    sources = ["large"] * 400 + [f"small{n}" for n in range(1_000)] + [None]
+    tail = documents(spark, [(n, prose(n, 20), "north", name) for n, name in enumerate(sources)])
+    one_domain = fit_domains(tail, tail.selectExpr("doc_id", "lang AS label"), max_rows=10)
+    rows, supply = mixing_rates(tail, one_domain).collect(), Counter()
+    for row in rows:
+        supply[row.source] += row.n_tokens
+    level = supply.total() / sum(tokens**0.7 for tokens in supply.values())
+    wanted = [level * supply[row.source] ** -0.3 for row in rows]
+    assert [row.rate for row in rows] == pytest.approx(wanted)
+    assert all((row.rate > 1) == (row.source != "large") for row in rows)
+
+
 @pytest.mark.parametrize("weights", [{"north": -1}, {"east": 1}])
 def test_impossible_weights_are_refused(docs, classifier, weights):
     with pytest.raises(ValueError):
