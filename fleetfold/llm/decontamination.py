@@ -2,7 +2,8 @@
 
 Every passage of the corpus is compared with the items by cosine in a latent semantic space, which
 ignores word order and tolerates changed words. Each candidate is then checked on the words
-themselves: how long a subsequence it shares with the item, and whether it gives the answer.
+themselves: how long a subsequence it shares with the item, and whether it gives the answer. Items
+too short to be told from chance in that way are looked for word by word.
 """
 
 import math
@@ -32,7 +33,10 @@ from fleetfold.workspace import materialize
 
 # A task holds about this many cosines at a time.
 COSINES_AT_ONCE = 2**21
+# Runs of words are sifted by this many leading bits of their hash before they are looked up.
+SIEVE_BITS = 22
 
+_RUN_BASE = np.uint64(0xD1342543DE82EF95)
 _MATCH = pa.schema(
     {
         "text_key": pa.int64(),
@@ -58,7 +62,8 @@ class LeakSearch(NamedTuple):
     therefore also reach ``min_term_cosine`` in the full TF-IDF space, which is cheap to test.
 
     An item without an answer takes its last ``answer_words`` as one. At least ``min_words`` must be
-    shared, since fewer agree by chance, so shorter items are never found.
+    shared, since fewer agree by chance. A shorter item leaks where a text has all its words in a
+    row and, if it has an answer, that too, anywhere outside them. Its cosine and overlap are 1.
 
     The space has ``rank`` dimensions and is fitted on ``fit_passages`` of the corpus and as many of
     the benchmark. Items are broadcast in blocks of about ``block_bytes``, one corpus scan each.
@@ -77,6 +82,14 @@ class LeakSearch(NamedTuple):
     block_bytes: int = 2**24
 
 
+class _ShortItems(NamedTuple):
+    """The ``numbers`` of the short items by the hash of their words, and the hashes' ``sieve``."""
+
+    numbers: dict[int, list[int]]
+    sieve: np.ndarray
+    most_words: int
+
+
 class _Block(NamedTuple):
     """Some items, with a row of ``probes``, ``terms`` and ``norms`` for each of their passages."""
 
@@ -87,6 +100,7 @@ class _Block(NamedTuple):
     probes: np.ndarray
     terms: np.ndarray
     norms: np.ndarray
+    short: _ShortItems
 
 
 def find_leaks(
@@ -146,7 +160,29 @@ def _block(items: DataFrame, space: LatentSpace, search: LeakSearch) -> _Block:
     # The space keeps only part of a vector's length. Scaled thus, a copy still has cosine 1.
     probes = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
     keys, terms = table["item_key"].to_numpy(), passages.terms()
-    return _Block(keys, words, answers, passages, probes, terms, tf_idf_norms(terms, space.idf))
+    norms, short = tf_idf_norms(terms, space.idf), _short_items(words, search.min_words)
+    return _Block(keys, words, answers, passages, probes, terms, norms, short)
+
+
+def _short_items(items: Words, min_words: int) -> _ShortItems:
+    lengths, numbers = np.diff(items.bounds), {}
+    most_words = int(lengths[lengths < min_words].max(initial=0))
+    sieve = np.zeros(2**SIEVE_BITS if most_words else 0, bool)
+    for length, runs in _run_hashes(items.hashes, most_words):
+        chosen = np.flatnonzero(lengths == length)
+        hashes = runs[items.bounds[chosen]]
+        sieve[hashes >> 64 - SIEVE_BITS] = True
+        for run, item_no in zip(hashes.tolist(), chosen.tolist()):
+            numbers.setdefault(run, []).append(item_no)
+    return _ShortItems(numbers, sieve, most_words)
+
+
+def _run_hashes(words: np.ndarray, most_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length up to ``most_words``, with the hash of so many words from every place on."""
+    runs = np.zeros(len(words) + 1, np.uint64)
+    for length in range(1, most_words + 1):
+        runs = runs[:-1] * _RUN_BASE + words[length - 1 :]
+        yield length, runs
 
 
 def _scan(
@@ -165,10 +201,39 @@ def _scan(
                 match = (*verdict, cosine, start, end)
                 pair = (batch["text_key"][text_no].as_py(), block.keys[item_no])
                 best[pair] = max(best.get(pair, match), match)
+        for text_no, item_no, start, end in _short_leaks(words, block):
+            pair = (batch["text_key"][text_no].as_py(), block.keys[item_no])
+            best[pair] = (1.0, True, 1.0, start, end)
         rows = [dict(zip(_MATCH.names, pair + match)) for pair, match in best.items()]
         yield pa.RecordBatch.from_pylist(rows, _MATCH)
 
 
+def _short_leaks(words: Words, block: _Block) -> Iterator[tuple[int, int, int, int]]:
+    """The text, item, start and end word of the first quotation of each short item that leaks."""
+    quoting = set()
+    for _, runs in _run_hashes(words.hashes, block.short.most_words):
+        places = np.flatnonzero(block.short.sieve[runs >> 64 - SIEVE_BITS])
+        text_nos = np.searchsorted(words.bounds, places, side="right") - 1
+        quoting.update(zip(text_nos.tolist(), runs[places].tolist()))
+    for text_no, run in quoting:
+        for item_no in block.short.numbers.get(run, ()):
+            text, item = words.of(text_no), block.words.of(item_no)
+            starts, answer = _occurrences(text, item), block.answers.of(item_no)
+            # A question may name its own answer, as one of several to choose from.
+            rest = text.copy()
+            rest[starts[:, None] + np.arange(len(item))] = 0
+            if len(starts) and (not len(answer) or len(_occurrences(rest, answer))):
+                yield text_no, item_no, int(starts[0]), int(starts[0]) + len(item)
+
+
+def _occurrences(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """The places from which some words spell a phrase."""
+    starts = np.arange(len(words) - len(phrase) + 1)
+    for offset, word in enumerate(phrase):
+        starts = starts[words[starts + offset] == word]
+    return starts
+
+
 def _verdict(
     words: np.ndarray, item: np.ndarray, answer: np.ndarray, search: LeakSearch
 ) -> tuple[float, bool] | None:
