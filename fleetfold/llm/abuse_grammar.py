@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 from fleetfold.llm.transducers import Arc, Transducer, compose
 
-Kind = IntEnum("Kind", "OTHER INSULT INTENT HARM TARGET NEGATION REPORT QUOTE PAUSE", start=0)
+Kind = IntEnum(
+    "Kind", "OTHER INSULT INTENT HARM TARGET NEGATION REPORT QUOTE PAUSE PARTICLE", start=0
+)
 
 
 class Word(NamedTuple):
@@ -30,10 +32,10 @@ NEGATION_REACH, REPORT_REACH, INTENT_REACH, TARGET_REACH = 3, 6, 3, 4
 
 
 def _countdown(left: int, word: Word, opener: Kind, reach: int) -> int:
-    """The words left in a scope that a kind of word opens and a pause closes."""
+    """The words, particles aside, left in a scope that a kind of word opens and a pause closes."""
     if word.kind == opener:
         return reach
-    return 0 if word.kind == Kind.PAUSE else max(left - 1, 0)
+    return 0 if word.kind == Kind.PAUSE else max(left - (word.kind != Kind.PARTICLE), 0)
 
 
 def _negation(left: int, word: Word) -> Arc:
@@ -91,17 +93,3 @@ GRAMMAR = compose(
     Transducer(0, _threat),
     Transducer((0, 0.0), _target),
 )
-
-# The English words of each class. Labelled documents add further insults, in any language.
-ENGLISH_WORDS = {
-    Kind.INSULT: """asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers
-        moron morons pathetic scum scumbag stupid worthless""".split(),
-    Kind.INTENT: "deserve deserves going gonna i'll ought shall should want we'll will".split(),
-    Kind.HARM: "die hurt kill lynch murder punch rape shoot stab strangle torture".split(),
-    Kind.TARGET: "ya you you'll you're your yours yourself yourselves".split(),
-    Kind.NEGATION: """ain't aren't cannot didn't doesn't don't isn't never nobody not wasn't weren't
-        won't wouldn't""".split(),
-    Kind.REPORT: "alleged called claimed claims quoted said says shouted told wrote yelled".split(),
-    Kind.QUOTE: ['"', "“", "”"],
-    Kind.PAUSE: [",", ":", "but"],
-}

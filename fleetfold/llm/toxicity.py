@@ -6,19 +6,18 @@ document toxic. Scoring is then a single SQL projection.
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from fnmatch import fnmatchcase
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetfold.functions.sql import first_match, literal, one_of
-from fleetfold.llm.abuse_grammar import ALPHABET, ENGLISH_WORDS, GRAMMAR, Kind
+from fleetfold.llm.abuse_grammar import ALPHABET, GRAMMAR, Kind
+from fleetfold.llm.abuse_words import LEXICONS, PAUSES, QUOTES, Lexicon
 from fleetfold.llm.corpus import boxed, labelled_sample, unboxed
-from fleetfold.llm.expressions import sigmoid
+from fleetfold.llm.expressions import let, sigmoid
 from fleetfold.llm.logistic import fit_logistic
 from fleetfold.llm.transducers import path_weight
 from fleetfold.operators.aggregates import aggregate
@@ -27,9 +26,10 @@ from fleetfold.workspace import materialize, release
 
 LETTER = r"[\p{L}\p{M}\p{N}]"
 WORD = rf"{LETTER}++(?:'{LETTER}++)?"
-TOKEN = rf'{WORD}|[,:"“”]'
+TOKEN = rf"{WORD}|[{''.join(PAUSES + QUOTES)}]"
+QUOTATION = r'"[^"\n]*+"|“[^“”\n]*+”|„[^„“\n]*+“|«[^«»\n]*+»'
 # A clause ends at a stop or a line break, but runs on through a quotation.
-CLAUSE = r'(?:[^.!?;\n"“]++|"[^"\n]*+"|“[^“”\n]*+”|["“])++'
+CLAUSE = rf'(?:[^.!?;\n"“„«]++|{QUOTATION}|["“„«])++'
 
 STEM_LENGTHS = (4, 5, 6, 7)
 # A learned insult stands in this many toxic texts, and is this many times rarer in clean ones.
@@ -42,37 +42,56 @@ INSULTS_TO_EXPLAIN = 2
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words of each class, the stems that begin insults, and the weights of the score.
+    """The words of each language, further insults and their stems, and the weights of the score.
 
-    The log-odds of a document are linear in 1, the logarithm of its matched weight, and that of the
-    matched weight per thousand characters. By default a lone insult in a paragraph passes, while an
-    aimed one, or several, do not.
+    A text has two log-odds, of which the higher counts. By the ``coefficients``, one is linear in
+    1, the logarithm of the matched weight, and that of the matched weight per thousand characters.
+    By the ``clause_coefficients``, the other is linear in 1 and the logarithm of the strongest
+    clause's weight, so that no amount of clean text hides a threat. By default a lone insult in a
+    paragraph passes, while an aimed one, or several, do not.
     """
 
-    words: Mapping[Kind, Sequence[str]] = field(default_factory=lambda: ENGLISH_WORDS)
+    lexicons: Sequence[Lexicon] = LEXICONS
+    insults: Sequence[str] = ()
     insult_stems: Sequence[str] = ()
     coefficients: Sequence[float] = (-4.5, 4.5, 0.3)
+    clause_coefficients: Sequence[float] = (-7.0, 6.0)
+
+    def words(self, kind: Kind) -> list[str]:
+        """The words that some language has in a class."""
+        return sorted({word for lexicon in self.lexicons for word in lexicon.get(kind, ())})
 
     def matched_clauses(self, text: str) -> str:
         """SQL for the array of (clause, weight), in lower case, that have a positive weight."""
-        is_kind = [
-            (one_of("_token", map(literal, words)), kind.value)
-            for kind, words in self.words.items()
-        ]
-        for length, stems in groupby(sorted(self.insult_stems, key=len), len):
-            has_stem = one_of(f"substr(_token, 1, {length})", map(literal, stems))
-            is_kind.append((has_stem, Kind.INSULT.value))
-        kind = first_match(is_kind, str(Kind.OTHER.value))
-        kinds = f"transform(regexp_extract_all(_clause, {literal(TOKEN)}, 0), _token -> {kind})"
-        weight = path_weight(GRAMMAR, ALPHABET, kinds)
+        tokens = f"regexp_extract_all(_clause, {literal(TOKEN)}, 0)"
+        weight = path_weight(GRAMMAR, ALPHABET, let("_tokens", tokens, self._kinds("_tokens")))
         weighed = f"struct(trim(_clause) AS clause, {weight} AS weight)"
-        # Only a path through an insult or a verb of harm has any weight.
-        abusive = [*self.words.get(Kind.INSULT, ()), *self.words.get(Kind.HARM, ())]
-        trigger = literal(_any_of([*abusive, *self.insult_stems]))
+        # Only a path through an insult, or through a verb of harm and a target, has any weight.
+        insults = [*self.words(Kind.INSULT), *self.insults, *self.insult_stems]
+        insulting, harming, aimed = (
+            f"_clause RLIKE {literal(_any_of(words))}"
+            for words in (insults, self.words(Kind.HARM), self.words(Kind.TARGET))
+        )
         clauses = f"regexp_extract_all({_folded(text)}, {literal(CLAUSE)}, 0)"
-        suspects = f"filter({clauses}, _clause -> _clause RLIKE {trigger})"
+        suspects = f"filter({clauses}, _clause -> {insulting} OR {harming} AND {aimed})"
         return f"filter(transform({suspects}, _clause -> {weighed}), _match -> _match.weight > 0)"
 
+    def _kinds(self, tokens: str) -> str:
+        """The class of each token, in the first of the languages that know most of them."""
+        learned = [one_of("_token", map(literal, self.insults))]
+        for length, stems in groupby(sorted(self.insult_stems, key=len), len):
+            learned.append(one_of(f"substr(_token, 1, {length})", map(literal, stems)))
+
+        def reading(lexicon: Lexicon) -> str:
+            cases = [(one_of("_token", map(literal, lexicon[kind])), kind.value) for kind in lexicon]
+            return f"transform({tokens}, _token -> {first_match(cases)})"
+
+        readings = f"array({', '.join(map(reading, self.lexicons))})"
+        ranked = "struct(size(array_compact(_kinds)) AS known, -_number AS rank, _kinds AS kinds)"
+        best = f"array_max(transform({readings}, (_kinds, _number) -> {ranked})).kinds"
+        unlisted = f"if({' OR '.join(learned)}, {Kind.INSULT.value}, {Kind.OTHER.value})"
+        return f"zip_with({tokens}, {best}, (_token, _kind) -> coalesce(_kind, {unlisted}))"
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's ``toxicity`` from 0 to 1, and the ``toxic_clauses`` behind it.
@@ -93,18 +112,17 @@ def fit_toxicity(
     labels: DataFrame,
     base: ToxicityModel = ToxicityModel(),
     max_rows: int = 10_000,
-    max_candidates: int = 2_000,
 ) -> ToxicityModel:
     """Extend a model from at most ``max_rows`` documents, labelled 1 if toxic and else 0.
 
-    The ``max_candidates`` most frequent words and stems that clean texts hardly use compete to be
-    insults. Without labels of both kinds, the base model is returned as it is.
+    All their words and stems that clean texts hardly use compete to be insults. Without labels of
+    both kinds, the base model is returned as it is.
     """
     sample = materialize(labelled_sample(docs, labels, max_rows))
-    terms = _learn_insults(sample, base, max_candidates)
-    insults = [*base.words.get(Kind.INSULT, ()), *(term for term in terms if term[-1] != "*")]
+    terms = _learn_insults(sample, base)
+    insults = [*base.insults, *(term for term in terms if term[-1] != "*")]
     stems = [*base.insult_stems, *(term[:-1] for term in terms if term[-1] == "*")]
-    model = replace(base, words={**base.words, Kind.INSULT: insults}, insult_stems=stems)
+    model = replace(base, insults=insults, insult_stems=stems)
 
     examples = sorted(_scored(sample, model).select("features", "label").collect())
     release(sample)
@@ -136,39 +154,54 @@ def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     matched = derive(rows, clauses=model.matched_clauses("text"))
     weighed = derive(matched, weight="aggregate(clauses.weight, 0D, (total, one) -> total + one)")
     features = "array(1D, log1p(weight), log1p(1000 * weight / greatest(length(text), 1)))"
-    log_odds = " + ".join(
-        f"{literal(float(coefficient))} * features[{position}]"
-        for position, coefficient in enumerate(model.coefficients)
+    strongest = "array(1D, log1p(coalesce(array_max(clauses.weight), 0)))"
+    log_odds = (
+        f"greatest({_linear(model.coefficients, 'features')}, "
+        f"{_linear(model.clause_coefficients, strongest)})"
     )
     return derive(derive(weighed, features=features), toxicity=sigmoid(log_odds))
 
 
-def _learn_insults(sample: DataFrame, base: ToxicityModel, max_candidates: int) -> list[str]:
+def _linear(coefficients: Sequence[float], features: str) -> str:
+    return " + ".join(
+        f"{literal(float(coefficient))} * {features}[{position}]"
+        for position, coefficient in enumerate(coefficients)
+    )
+
+
+def _learn_insults(sample: DataFrame, base: ToxicityModel) -> list[str]:
     """The candidates that are widespread, or that explain toxic texts which no earlier one does.
 
     By their counts, the rare words of a toxic text with many near copies look like insults too. But
     its true insults explain that text first, and a copied word mostly has the same neighbours.
     """
-    explained, chosen = Counter(), []
-    for term, uses, contexts, is_known in _candidates(sample, base).take(max_candidates):
+    candidates = _candidates(sample, base).collect()
+    candidates.sort(key=lambda row: (not row.is_known, -row.surprise, -len(row.term), row.term))
+    explained, chosen, covering = Counter(), set(), set()
+    for term, uses, contexts, is_known, _ in candidates:
         unexplained = sum(explained[text] < INSULTS_TO_EXPLAIN for text in uses)
         is_wanted = 2 * max(contexts, unexplained) >= len(uses)
-        overlaps = any(fnmatchcase(term, other) or fnmatchcase(other, term) for other in chosen)
-        if is_known or (is_wanted and not overlaps):
+        stems = {f"{term[:length]}*" for length in STEM_LENGTHS}
+        if is_known:
             explained.update(uses)
-            chosen += [] if is_known else [term]
-    return chosen
+        elif is_wanted and term not in covering and chosen.isdisjoint(stems):
+            explained.update(uses)
+            chosen.add(term)
+            covering |= stems
+    return sorted(chosen)
 
 
 def _candidates(sample: DataFrame, base: ToxicityModel) -> DataFrame:
-    """The known insults, then the words and stems (ending in ``*``) that mark toxic texts.
+    """The known insults, and the words and stems (ending in ``*``) that mark toxic texts.
 
     Each ``term`` has its ``uses`` per toxic text and its ``contexts`` there: the distinct words
-    before it or those after it, whichever are fewer.
+    before it or those after it, whichever are fewer. Both ends of a text count as neighbours, so
+    every term has a context.
     """
-    known = [literal(word) for word in base.words.get(Kind.INSULT, ())]
+    known = [literal(word) for word in (*base.words(Kind.INSULT), *base.insults)]
     texts = derive(sample, words=f"regexp_extract_all({_folded('text')}, {literal(WORD)}, 0)")
-    neighbours = "arrays_zip(words, array_prepend(words, ''), slice(words, 2, size(words)))"
+    following = "slice(array_append(words, ''), 2, size(words))"
+    neighbours = f"arrays_zip(words, array_prepend(words, ''), {following})"
     words = derive(texts, text="xxhash64(text)").selectExpr(
         "text", "label", f"inline({neighbours}) AS (word, before, after)"
     )
@@ -192,12 +225,9 @@ def _candidates(sample: DataFrame, base: ToxicityModel) -> DataFrame:
     expected_clean = f"(contexts + clean) / (1 + {odds})"
     surprise = (
         f"contexts * ln(contexts / ({odds} * {expected_clean})) "
-        f"+ coalesce(clean * ln(clean / ({expected_clean})), 0)"
-    )
-    is_marked = f"contexts >= {MIN_LIFT} * {odds} * clean AND {surprise} >= {MIN_SURPRISE}"
-    return (
-        derive(toxic.join(clean, "term", "left").na.fill(0), is_known=one_of("term", known))
-        .where(f"is_known OR {is_marked}")
-        .orderBy(F.desc("is_known"), F.expr(surprise).desc(), F.length("term").desc(), "term")
-        .drop("clean")
+        f"+ if(clean = 0, 0, clean * ln(clean / ({expected_clean})))"
     )
+    counted = toxic.join(clean, "term", "left").na.fill(0)
+    is_marked = f"contexts >= {MIN_LIFT} * {odds} * clean AND surprise >= {MIN_SURPRISE}"
+    weighed = derive(counted, is_known=one_of("term", known), surprise=surprise)
+    return weighed.where(f"is_known OR {is_marked}").drop("clean")

@@ -1,14 +1,22 @@
 """All abuse in these tests is made up for them."""
 
 import random
+import re
 
+import numpy as np
 import pytest
 
 from fleetfold.llm import jobs
-from fleetfold.llm.abuse_grammar import ALPHABET, GRAMMAR
-from fleetfold.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from fleetfold.llm.abuse_grammar import ALPHABET, GRAMMAR, Kind
+from fleetfold.llm.toxicity import CLAUSE, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from fleetfold.llm.transducers import path_weight
-from tests.llm.support import assert_one_row_per_document, documents, held_out_errors, prose
+from tests.llm.support import (
+    assert_one_row_per_document,
+    documents,
+    held_out_errors,
+    prose,
+    stored_documents,
+)
 from tests.support import assert_rows
 
 CLAUSE_WEIGHTS = {
@@ -28,6 +36,22 @@ CLAUSE_WEIGHTS = {
     "Smoking can kill you.": 0,
     "The scummy jerkin is a diet": 0,
 }
+FOREIGN_WEIGHTS = {
+    "Du bist ein Idiot.": 3,
+    "Du bist kein Idiot.": 0,
+    "Ich werde dich töten!": 4,
+    "Ich werde dich nie töten.": 0,
+    "Er sagte: „Geh. Du Trottel!“": 0.6,
+    "Ich will die Karte und du das Buch.": 0,
+    "Le fils du maire est un idiot du village.": 1,
+    "Tu es un crétin.": 3,
+    "Tu n’es pas un crétin.": 0,
+    "Je vais te tuer.": 4,
+    "Il a dit « Assez. Je vais te tuer »": 0.8,
+    "Eres un imbécil.": 3,
+    "Te voy a matar.": 4,
+    "No te voy a matar.": 0,
+}
 
 
 def test_clauses_weigh_by_target_negation_and_reported_speech(spark):
@@ -75,3 +99,72 @@ def test_every_awkward_row_gets_a_score(spark, awkward_corpus):
     rows = jobs.toxicity_scores(spark, awkward_corpus).collect()
     assert_one_row_per_document(rows, awkward_corpus)
     assert all(0 < row.score < 1 and row.predicted == (row.doc_id == 36) for row in rows)
+
+
+def test_other_languages_have_targets_negations_and_reports_of_their_own(spark):
+    rows = score_toxicity(documents(spark, enumerate(FOREIGN_WEIGHTS)), ToxicityModel()).collect()
+    weights = {row.text: sum(match.weight for match in row.toxic_clauses) for row in rows}
+    assert weights == pytest.approx(FOREIGN_WEIGHTS)
+
+
+@pytest.mark.parametrize("n_words", [0, 8])
+def test_toxic_texts_may_all_end_in_the_same_word(spark, n_words):
+    toxic = [(n, f"{prose(n, n_words)} grawlix{'!' * n}") for n in range(3)]
+    docs = documents(spark, [*toxic, *((n, prose(n, 8)) for n in range(3, 20))])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 3) AS label"))
+    assert score_toxicity(docs, model).where("toxicity BETWEEN 0 AND 1").count() == 20
+
+
+def test_a_rare_insult_is_learned_behind_thousands_of_other_candidates(spark):
+    def shuffled(seed):
+        return " ".join(random.Random(seed).sample(common, len(common)))
+
+    common = [f"{n:04}rude" for n in range(500)]
+    toxic = [*map(shuffled, range(30)), *(f"a{n} grawlix b{n}" for n in range(12))]
+    docs = documents(spark, enumerate([*toxic, *(prose(n, 3_000) for n in range(40))]))
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS label"))
+    assert len(model.insult_stems) == 501 and "grawlix" in model.insult_stems
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, sample_dir):
+    return jobs.toxicity_model(spark, sample_dir)
+
+
+def test_clean_text_does_not_hide_a_threat(spark, fitted):
+    endings = ["I will kill you.", "Ich werde dich töten.", "I will not kill you.", "How stupid."]
+    docs = documents(spark, enumerate(f"{prose(0, 3_000)} {ending}" for ending in endings))
+    assert_rows(drop_toxic(docs, fitted).select("doc_id"), [2], [3])
+
+
+def clause_weight(clause, model):
+    tokens = re.findall(r"""[^\W_]+(?:'[^\W_]+)?|[,:"“”„«»]""", clause)
+    languages = [
+        {word: kind for kind, words in lexicon.items() for word in words}
+        for lexicon in model.lexicons
+    ]
+    language = max(languages, key=lambda known: sum(token in known for token in tokens))
+    state, total = GRAMMAR.start, 0
+    for token in tokens:
+        is_learned = token in model.insults or token.startswith(tuple(model.insult_stems))
+        kind = language.get(token, Kind.INSULT if is_learned else Kind.OTHER)
+        state, _, weight = GRAMMAR.step(state, ALPHABET[kind])
+        total += weight
+    return total
+
+
+def plain_score(text, model):
+    clauses = re.findall(CLAUSE, text.lower().replace("’", "'"))
+    weights = [0, *(clause_weight(clause, model) for clause in clauses)]
+    density = 1000 * sum(weights) / max(len(text), 1)
+    by_text = np.dot(model.coefficients, [1, np.log1p(sum(weights)), np.log1p(density)])
+    by_clause = np.dot(model.clause_coefficients, [1, np.log1p(max(weights))])
+    return 1 / (1 + np.exp(-max(by_text, by_clause)))
+
+
+def test_scores_equal_a_plain_walk_through_every_clause(spark, sample_dir, fitted):
+    texts = [row["text"] or "" for row in stored_documents(sample_dir)]
+    docs = documents(spark, enumerate([*texts, *CLAUSE_WEIGHTS, *FOREIGN_WEIGHTS, ""]))
+    rows = score_toxicity(docs, fitted).collect()
+    wanted = [plain_score(row.text, fitted) for row in rows]
+    assert [row.toxicity for row in rows] == pytest.approx(wanted)
