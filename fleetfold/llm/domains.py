@@ -1,43 +1,45 @@
-"""A naive Bayes classifier that says how far a text belongs to each of a few domains."""
+"""A naive Bayes classifier that says how far a text belongs to each domain."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from fleetfold.llm.corpus import labelled_sample
-from fleetfold.llm.expressions import constant, let, split_words
+from fleetfold.llm.expressions import let, split_words
 from fleetfold.operators.aggregates import aggregate
+from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.workspace import materialize, release
 
-MAX_DOMAINS = 64
 SMOOTHING = 0.5
 # Words are not independent, so a text counts as this many average words of its own at most.
 EVIDENCE_WORDS = 8
 
 
 class DomainClassifier(NamedTuple):
-    """For each domain, its log prior and the log probability of each bucket of word hashes."""
+    """The sorted names of the domains, and a stored table whose one cell lists their weights.
+
+    For each domain that cell has the ``log_prior``, up to a constant, and the ``log_likelihoods``
+    of the ``n_buckets`` buckets of word hashes.
+    """
 
     domains: Sequence[str]
-    log_priors: Sequence[float]
-    log_likelihoods: Sequence[Sequence[float]]
+    weights: DataFrame
+    n_buckets: int
 
-    def posteriors(self, text: str) -> str:
-        """SQL for the array of a text's domain probabilities; the priors for a blank text."""
+    def with_posteriors(self, rows: DataFrame) -> DataFrame:
+        """Add the ``posteriors`` of each row's non-null ``text``; the priors for a blank text."""
         per_word = f"least({EVIDENCE_WORDS} / greatest(size(_buckets), 1), 1)"
-        summed = "aggregate(_buckets, 0D, (_sum, _bucket) -> _sum + _weights[_bucket])"
-        scores = let(
-            "_buckets",
-            _buckets(text, len(self.log_likelihoods[0])),
-            f"""zip_with({constant(self.log_priors, "array<double>")},
-                         {constant(self.log_likelihoods, "array<array<double>>")},
-                         (_prior, _weights) -> _prior + {per_word} * {summed})""",
-        )
-        odds = let("_scores", scores, "transform(_scores, _one -> exp(_one - array_max(_scores)))")
-        total = "aggregate(_odds, 0D, (_sum, _other) -> _sum + _other)"
-        return let("_odds", odds, f"transform(_odds, _one -> _one / {total})")
+        summed = "aggregate(_buckets, 0D, (_sum, _bucket) -> _sum + _likelihoods[_bucket])"
+        summed = let("_likelihoods", "_domain.log_likelihoods", summed)
+        scores = f"transform(_weights, _domain -> _domain.log_prior + {per_word} * {summed})"
+        scores = let("_buckets", _buckets("text", self.n_buckets), scores)
+        odds = let("_best", "array_max(_scores)", "transform(_scores, _one -> exp(_one - _best))")
+        total = "aggregate(_odds, 0D, (_sum, _one) -> _sum + _one)"
+        shares = let("_total", total, "transform(_odds, _one -> _one / _total)")
+        posteriors = let("_odds", let("_scores", scores, odds), shares)
+        weighed = rows.withColumn("_weights", self.weights.scalar())
+        return derive(weighed, posteriors=posteriors).drop("_weights")
 
 
 def fit_domains(
@@ -45,25 +47,32 @@ def fit_domains(
 ) -> DomainClassifier:
     """Learn from at most ``max_rows`` documents, whose ``label`` names their domain.
 
-    Without labelled rows there is one domain, ``''``, to which every text belongs.
+    There may be as many domains as rows, so the model, which every task gets, has at most
+    ``max_rows * n_buckets`` weights. Without labelled rows there is one domain, ``''``.
     """
     sample = materialize(labelled_sample(docs, labels, max_rows))
-    sizes = dict(aggregate(sample, ["label"], texts="count(*)").take(MAX_DOMAINS + 1)) or {"": 1}
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"The labels name more than {MAX_DOMAINS} domains")
-    uses = sample.selectExpr("label", f"explode({_buckets('text', n_buckets)}) AS bucket")
-    counts = {domain: [SMOOTHING] * n_buckets for domain in sorted(sizes)}
-    for domain, bucket, count in aggregate(uses, ["label", "bucket"], uses="count(*)").collect():
-        counts[domain][bucket] += count
+    examples = sample
+    if sample.isEmpty():
+        examples = docs.sparkSession.sql("SELECT '' AS text, '' AS label")
+    uses = examples.selectExpr("label", f"explode({_buckets('text', n_buckets)})", "1D")
+    domains = aggregate(examples, ["label"], texts="count(*)")
+    smoothing = domains.selectExpr("*", f"explode(sequence(0, {n_buckets - 1}))", f"{SMOOTHING}D")
+    entries = union_by_name(
+        uses.toDF("label", "bucket", "uses"), smoothing.toDF("label", "texts", "bucket", "uses")
+    )
+    counts = aggregate(
+        aggregate(entries, ["label", "bucket"], texts="max(texts)", uses="sum(uses)"),
+        ["label"],
+        log_prior="ln(max(texts))",
+        uses="sort_array(collect_list(struct(bucket, uses))).uses",
+        total="sum(uses)",
+    )
+    weights = derive(counts, log_likelihoods="transform(uses, _uses -> float(ln(_uses / total)))")
+    in_order = "sort_array(collect_list(struct(label, log_prior, log_likelihoods)))"
+    weights = materialize(weights.selectExpr(f"{in_order} AS domains"))
     release(sample)
-    priors = _log_shares([sizes[domain] for domain in counts])
-    return DomainClassifier(list(counts), priors, [_log_shares(row) for row in counts.values()])
+    return DomainClassifier(weights.select("domains.label").first()[0], weights, n_buckets)
 
 
 def _buckets(text: str, n_buckets: int) -> str:
-    return f"transform({split_words(text)}, _word -> pmod(hash(_word), {n_buckets}))"
-
-
-def _log_shares(counts: Sequence[float]) -> list[float]:
-    total = sum(counts)
-    return [round(math.log(count / total), 3) for count in counts]
+    return f"transform({split_words(text)}, _word -> int(pmod(xxhash64(_word), {n_buckets})))"

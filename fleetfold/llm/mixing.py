@@ -7,17 +7,19 @@ between ``A r`` and the target totals, subject to ``0 <= r <= max_rate``.
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetfold.functions.sql import literal
-from fleetfold.llm.corpus import boxed, repeat_rows, unboxed
+from fleetfold.llm.corpus import boxed, repeat_rows, row_hash, spread_copies, unboxed
 from fleetfold.llm.domains import DomainClassifier
-from fleetfold.llm.expressions import constant, uniform
+from fleetfold.llm.expressions import constant, let, uniform
 from fleetfold.operators.aggregates import aggregate
-from fleetfold.operators.columns import derive, require_columns
+from fleetfold.operators.columns import derive, require_columns, settle, union_by_name
 from fleetfold.operators.joins import attach
 from fleetfold.workspace import materialize, release
 
@@ -27,6 +29,11 @@ log = logging.getLogger(__name__)
 BYTES_PER_TOKEN = 4
 # The smallest domains or sources are negligible while together they hold this share of the tokens.
 NEGLIGIBLE = 0.01
+# Sources are equally scarce if the logarithms of their tokens per weight agree to these decimals.
+SCARCITY_DECIMALS = 4
+ROW_KEY = ("doc_id", "row_key")
+
+Steps = Sequence[Sequence[float]]
 
 
 class Targets(NamedTuple):
@@ -99,10 +106,10 @@ def mixing_rates(
 
     Fitting ends when no domain or source is off by more than ``tolerance`` of the budget. Targets
     out of reach are approached as far as ``max_steps`` go, with a warning. ``copies`` is the rate
-    rounded up or down by a hash of the document, so that the rate is its expected value.
+    rounded up or down by a hash of the row, so that the rate is its expected value.
 
     A null or empty text is one token with the classifier's priors, and all null sources count as
-    one source. Repeated rows count separately and are treated alike.
+    one source. Repeated rows count separately and share a rate, but each has a draw of its own.
     """
     rows = _rated(docs, classifier, targets, seed, tolerance, max_steps)
     names = constant([str(domain) for domain in classifier.domains], "array<string>")
@@ -133,34 +140,45 @@ def _rated(
     tolerance: float,
     max_steps: int,
 ) -> DataFrame:
-    rows = materialize(
-        boxed(require_columns(docs, ["source"], "the documents")).selectExpr(
-            "document",
-            "string(document.source) AS source",
-            f"octet_length(text) DIV {BYTES_PER_TOKEN} + 1 AS n_tokens",
-            f"{classifier.posteriors('text')} AS posteriors",
-            f"{uniform(f'xxhash64({seed}L, doc_id, text_key)')} AS draw",
-        )
+    rows = boxed(require_columns(docs, ["source"], "the documents"))
+    rows = derive(rows, row_key=row_hash(rows))
+    described = classifier.with_posteriors(rows).selectExpr(
+        *ROW_KEY,
+        "string(document.source) AS source",
+        f"octet_length(text) DIV {BYTES_PER_TOKEN} + 1 AS n_tokens",
+        "posteriors",
     )
-    rated = _descend(rows, classifier.domains, targets, tolerance, max_steps)
-    return derive(rated, copies="floor(rate) + int(draw < rate - floor(rate))")
+    members = materialize(aggregate(described, described.columns, repeats="count(*)"))
+    rates = _descend(members, classifier.domains, targets, tolerance, max_steps)
+    rates = rates.select(*ROW_KEY, "n_tokens", "posteriors", "rate", "repeats")
+
+    def with_documents(condition: str) -> DataFrame:
+        documents = rows.select(*ROW_KEY, "document")
+        return attach(documents, rates.where(condition), ROW_KEY, "inner", null_safe=True)
+
+    rated = derive(with_documents("repeats = 1"), copy_no="0L")
+    if not members.where("repeats > 1").isEmpty():
+        # Equal rows cannot be told apart, so they are folded and then numbered as they come back.
+        once = aggregate(with_documents("repeats > 1"), rates.columns, document="first(document)")
+        rated = union_by_name(rated, spread_copies(once, "repeats", ROW_KEY))
+    draw = uniform(f"xxhash64({seed}L, row_key, copy_no)")
+    return derive(rated, copies=f"floor(rate) + int({draw} < rate - floor(rate))").drop("copy_no")
 
 
 def _descend(
-    rows: DataFrame, domains: Sequence[str], targets: Targets, tolerance: float, max_steps: int
+    members: DataFrame, domains: Sequence[str], targets: Targets, tolerance: float, max_steps: int
 ) -> DataFrame:
-    """Add a ``rate`` by projected gradient descent from 0, with one pass over the rows per step.
+    """Add a ``rate`` by accelerated projected gradient descent from 0, one aggregation per step.
 
-    A row's gradient is its memberships times one number per domain and source. A step is those
-    numbers, so the rates are never stored; those of the sources stay in a table. The gaps are
-    whitened by the memberships' Gram matrix, which makes a step of length 1 safe, and exact while
-    no rate meets a bound. A row has one source, so the sources can be eliminated from that system.
+    A row's gradient is a ``lift`` for its source, plus one number per domain times how far its
+    posterior there exceeds the source's blend. A step is those numbers, so the rates are never
+    stored. The gaps are whitened by the memberships' Gram matrix, which makes a step of length 1
+    safe, and exact while no rate meets a bound.
     """
-    n_domains = len(domains)
-    sources = materialize(_source_supply(rows, n_domains, targets))
-    if sources.isEmpty():
-        return derive(rows, rate="0D")
-    supply, whitening = _domain_system(sources, n_domains)
+    sources = materialize(_source_supply(members, targets))
+    supply, whitening = _domain_system(members, sources, len(domains))
+    if not supply.any():
+        return derive(members, rate="0D")
     by_domain = _domain_demand(domains, supply, targets)
     by_source = _source_demand(sources, targets)
     budget = targets.tokens or min(
@@ -170,69 +188,130 @@ def _descend(
     share = f"weight * {literal(by_source.tokens_per_weight(budget))}"
     if by_source.is_elastic:
         share = f"least({share}, tokens * {literal(float(targets.max_rate))})"
-    fit = sources.selectExpr(
-        "source",
-        "tokens",
-        "blend",
-        f"{share} AS wanted",
-        "cast(array() AS array<double>) AS source_steps",
-        f"array_repeat(0D, {n_domains}) AS expected",
-        f"{share} AS gap",
-    )
+    unmoved = f"tokens, blend, {share} AS wanted, array_repeat(0D, 0) AS lifts"
 
-    steps, spent = [], []
-    expected, explained, source_miss, _ = _progress(derive(fit, moved="0D"), n_domains)
-    miss = max(np.abs(wanted).max(), source_miss)
-    while miss > tolerance * budget and len(steps) < max_steps:
+    measure, steps = partial(_measure, members, len(domains), targets.max_rate), []
+    state = measure(sources.selectExpr("source", f"struct({unmoved}) AS fit"), steps)
+    while state.miss(wanted) > tolerance * budget and len(steps) < max_steps:
         # Rounding hides the order in which Spark happened to add up the sums.
-        steps.append((whitening @ (wanted - expected - explained)).round(9).tolist())
-        fit = materialize(_take_step(rows, fit, steps, targets.max_rate))
-        release(*spent)
-        spent, before = [fit], expected
-        expected, explained, source_miss, moved = _progress(fit, n_domains)
-        miss = max(np.abs(wanted - expected).max(), source_miss)
-        if max(np.abs(expected - before).max(), moved) < tolerance * budget / max_steps:
+        steps.append((whitening @ (wanted - state.once_lifted)).round(9).tolist())
+        before, state = state, measure(state.lifted(), steps)
+        release(before.totals)
+        if state.distance(before) < tolerance * budget / max_steps:
             break
-    if miss > tolerance * budget:
+    if (miss := state.miss(wanted)) > tolerance * budget:
         log.warning("The mix misses a target by %.2f%% of its tokens", 100 * miss / budget)
-    return _with_rates(rows, fit, steps, targets.max_rate)
+    return _with_rates(members, state.totals.where("domain IS NULL"), steps, targets.max_rate)
 
 
-def _source_supply(rows: DataFrame, n_domains: int, targets: Targets) -> DataFrame:
-    """Each source's ``tokens``, ``weight``, ``blend`` of domains and ``products`` of posteriors."""
-    products = [
-        product
-        for domain in range(n_domains)
-        for product in _domain_masses(f"n_tokens * posteriors[{domain}]", n_domains)
-    ]
+class _State(NamedTuple):
+    """Where the descent stands.
+
+    The stored ``totals`` have a row for each source and each domain. The domains get ``given``
+    tokens, and would get ``once_lifted`` if all sources closed their gaps, of which the widest is
+    ``source_miss``.
+    """
+
+    totals: DataFrame
+    given: np.ndarray
+    once_lifted: np.ndarray
+    source_miss: float
+
+    def miss(self, wanted: np.ndarray) -> float:
+        """By how many tokens the worst domain or source is off."""
+        return max(np.abs(wanted - self.given).max(), self.source_miss)
+
+    def distance(self, other: "_State") -> float:
+        """By how many tokens the figures of another state differ at most."""
+        return np.abs([*(self.given - other.given), self.source_miss - other.source_miss]).max()
+
+    def lifted(self) -> DataFrame:
+        """The sources, each with one more lift: the rise of all its rates that closes its gap."""
+        lifts = "array_append(fit.lifts, round((fit.wanted - given) / fit.tokens, 9)) AS lifts"
+        fit = f"struct(fit.tokens, fit.blend, fit.wanted, {lifts}) AS fit"
+        return self.totals.where("domain IS NULL").selectExpr("source", fit)
+
+
+def _measure(
+    members: DataFrame, n_domains: int, max_rate: float, sources: DataFrame, steps: Steps
+) -> _State:
+    """Add up the tokens at the present rates. The steps are data, so the code is compiled once."""
+    rated = settle(_with_rates(members, sources, steps, max_rate), "rate")
+    own_row = "domain = size(posteriors)"
+    entries = rated.selectExpr("*", "explode(sequence(0, size(posteriors))) AS domain").selectExpr(
+        f"if({own_row}, source, NULL) AS source",
+        f"if({own_row}, fit, NULL) AS fit",
+        f"if({own_row}, NULL, domain) AS domain",
+        "repeats * n_tokens * rate * coalesce(get(posteriors, domain), 1) AS given",
+        "repeats * n_tokens * (fit.wanted / fit.tokens - rate) * get(fit.blend, domain) AS owed",
+    )
+    keys = ["source", "fit", "domain"]
+    totals = materialize(aggregate(entries, keys, given="sum(given)", owed="sum(owed)"))
+    gaps = totals.selectExpr("domain", "given", "owed", "abs(fit.wanted - given) AS gap")
+    *domains, worst = gaps.orderBy(F.asc_nulls_last("domain"), F.desc("gap")).take(n_domains + 1)
+    given, owed = np.array([(row.given, row.owed) for row in domains]).T
+    return _State(totals, given, given + owed, worst.gap)
+
+
+def _with_rates(members: DataFrame, sources: DataFrame, steps: Steps, max_rate: float) -> DataFrame:
+    """Replay the steps for each row, projecting its ``rate`` into bounds after each.
+
+    Step k also repeats (k - 1) / (k + 2) of the last move, which is Nesterov's momentum.
+    """
+    products = "zip_with(_excess, _step, (_share, _length) -> _share * _length)"
+    gradient = f"aggregate({products}, _lift, (_sum, _one) -> _sum + _one)"
+    taken = constant(steps, "array<array<double>>")
+    gradients = let(
+        "_excess",
+        "zip_with(posteriors, fit.blend, (_own, _usual) -> _own - _usual)",
+        f"zip_with(_steps, fit.lifts, (_step, _lift) -> {gradient})",
+    )
+    aim = "(_at.rate + _gradient)"
+    momentum = f"greatest(_at.step - 1, 0) / (_at.step + 2) * ({aim} - _at.aim)"
+    projected = f"greatest(0D, least({literal(float(max_rate))}, {aim} + {momentum}))"
+    replayed = f"""aggregate({let("_steps", taken, gradients)},
+        struct(0 AS step, 0D AS aim, 0D AS rate),
+        (_at, _gradient) -> struct(_at.step + 1 AS step, {aim} AS aim, {projected} AS rate)).rate"""
+    rows = attach(members, sources.select("source", "fit"), ["source"], null_safe=True)
+    return derive(rows, rate=replayed)
+
+
+def _source_supply(members: DataFrame, targets: Targets) -> DataFrame:
+    """Each source's ``tokens``, its ``blend`` of domains and its ``weight``."""
+    shares = members.selectExpr("*", "posexplode(posteriors) AS (domain, share)")
+    tokens = "repeats * n_tokens"
     sources = aggregate(
-        rows,
+        aggregate(shares, ["source", "domain"], n=f"sum({tokens})", mass=f"sum({tokens} * share)"),
         ["source"],
-        tokens="sum(n_tokens)",
-        masses=_sums(_domain_masses("n_tokens", n_domains)),
-        products=_sums(products),
+        tokens="max(n)",
+        blend="sort_array(collect_list(struct(domain, mass / n AS share))).share",
     )
-    sources = derive(sources, blend="transform(masses, _mass -> _mass / tokens)")
     if targets.sources is None:
         return derive(sources, weight=f"pow(tokens, {literal(float(targets.exponent))})")
     named = [{"source": name, "weight": float(value)} for name, value in targets.sources.items()]
-    weights = rows.sparkSession.range(1).selectExpr(
+    weights = members.sparkSession.range(1).selectExpr(
         f"inline({constant(named, 'array<struct<source: string, weight: double>>')})"
     )
     sources = attach(sources, weights, ["source"], null_safe=True)
     return derive(sources, weight="coalesce(weight, 0D)")
 
 
-def _domain_system(sources: DataFrame, n_domains: int) -> tuple[np.ndarray, np.ndarray]:
+def _domain_system(
+    members: DataFrame, sources: DataFrame, n_domains: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The domains' tokens, and the pseudo-inverse of their Gram matrix within the sources."""
-    within = [
-        f"products[{one * n_domains + other}] - masses[{one}] * blend[{other}]"
-        for one in range(n_domains)
-        for other in range(n_domains)
-    ]
-    masses = [f"masses[{domain}]" for domain in range(n_domains)]
-    supply, gram = map(np.array, sources.selectExpr(_sums(masses), _sums(within)).first())
-    values, vectors = np.linalg.eigh(gram.reshape(n_domains, n_domains))
+    vectors = union_by_name(
+        members.selectExpr("repeats * n_tokens AS mass", "posteriors AS shares"),
+        sources.selectExpr("-tokens AS mass", "blend AS shares"),
+    )
+    pairs = vectors.selectExpr("*", "posexplode(shares) AS (row, one)").selectExpr(
+        "mass", "row", "one", "posexplode(slice(shares, 1, row + 1)) AS (column, other)"
+    )
+    sums = {"within": "sum(mass * one * other)", "tokens": "sum(greatest(mass, 0) * one)"}
+    supply, gram = np.zeros(n_domains), np.zeros((n_domains, n_domains))
+    for row, column, within, tokens in aggregate(pairs, ["row", "column"], **sums).collect():
+        supply[row], gram[row, column] = tokens, within
+    values, vectors = np.linalg.eigh(gram, UPLO="L")
     # Where sources alone decide the domains, the whole matrix is rounding error.
     kept = values > 1e-9 * supply.sum()
     return supply, (vectors[:, kept] / values[kept]) @ vectors[:, kept].T
@@ -247,56 +326,12 @@ def _domain_demand(domains: Sequence[str], supply: np.ndarray, targets: Targets)
 
 
 def _source_demand(sources: DataFrame, targets: Targets) -> _Demand:
-    """Sources of equal size and weight fare alike, so only their sums are fetched.
+    """Equally scarce sources run out together, so only their sums are fetched.
 
-    A corpus of n tokens has fewer than ``sqrt(2 n)`` sizes, however many sources it has.
+    That is a histogram on a logarithmic scale, whose size does not depend on the number of sources.
     """
-    alike = aggregate(sources, ["weight", "tokens"], sources="count(*)").toArrow()
-    weights, tokens, counts = (column.to_numpy() for column in alike.columns)
-    return _Demand(weights * counts, targets.max_rate * tokens * counts, targets.sources is None)
-
-
-def _take_step(
-    rows: DataFrame, fit: DataFrame, steps: Sequence[Sequence[float]], max_rate: float
-) -> DataFrame:
-    """The sources with their own part of the last step, and the tokens that they then give."""
-    along = " + ".join(f"blend[{n}] * {literal(length)}" for n, length in enumerate(steps[-1]))
-    own = f"round(gap / tokens - ({along}), 9)"
-    fit = derive(fit, source_steps=f"array_append(source_steps, {own})")
-    rated = _with_rates(rows, fit, steps, max_rate)
-    masses = _sums(_domain_masses("n_tokens * rate", len(steps[-1])))
-    given = aggregate(rated, ["source"], expected=masses, given="sum(n_tokens * rate)")
-    fit = attach(given, fit.drop("expected"), ["source"], null_safe=True)
-    return derive(fit, gap="wanted - given", moved="abs(wanted - given - gap)").drop("given")
-
-
-def _progress(fit: DataFrame, n_domains: int) -> tuple[np.ndarray, np.ndarray, float, float]:
-    """Per domain, its tokens and its part of the sources' gaps; then their largest gap and move."""
-    expected, explained, miss, moved = fit.selectExpr(
-        _sums([f"expected[{domain}]" for domain in range(n_domains)]),
-        _sums([f"gap * blend[{domain}]" for domain in range(n_domains)]),
-        "max(abs(gap))",
-        "max(moved)",
-    ).first()
-    return np.array(expected), np.array(explained), miss, moved
-
-
-def _with_rates(
-    rows: DataFrame, fit: DataFrame, steps: Sequence[Sequence[float]], max_rate: float
-) -> DataFrame:
-    """Replay the steps for each row, projecting its ``rate`` into bounds after each."""
-    products = "transform(posteriors, (_share, _domain) -> _share * _step[_domain])"
-    gradient = f"aggregate({products}, _own, (_sum, _one) -> _sum + _one)"
-    taken = constant(steps, "array<array<double>>")
-    gradients = f"zip_with({taken}, source_steps, (_step, _own) -> {gradient})"
-    projected = f"greatest(0D, least({literal(float(max_rate))}, _rate + _gradient))"
-    rows = attach(rows, fit.select("source", "source_steps"), ["source"], null_safe=True)
-    return derive(rows, rate=f"aggregate({gradients}, 0D, (_rate, _gradient) -> {projected})")
-
-
-def _domain_masses(mass: str, n_domains: int) -> list[str]:
-    return [f"{mass} * posteriors[{domain}]" for domain in range(n_domains)]
-
-
-def _sums(values: Sequence[str]) -> str:
-    return f"array({', '.join(f'sum({value})' for value in values)})"
+    scarcity = f"round(ln(tokens / abs(weight)), {SCARCITY_DECIMALS})"
+    binned = derive(sources.where("weight != 0"), scarcity=scarcity, sign="sign(weight)")
+    bins = aggregate(binned, ["scarcity", "sign"], weight="sum(weight)", tokens="sum(tokens)")
+    weights, tokens = np.array([(0, 0), *bins.select("weight", "tokens").collect()], float).T
+    return _Demand(weights, targets.max_rate * tokens, targets.sources is None)

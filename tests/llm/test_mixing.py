@@ -1,6 +1,9 @@
+import uuid
 from collections import Counter
 
+import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from fleetfold.llm import jobs
 from fleetfold.llm.domains import fit_domains
@@ -113,3 +116,75 @@ def test_every_row_gets_a_rate(spark, any_corpus):
     for row in rows:
         assert 0 <= row.rate <= 4 and row.n_tokens > 0
         assert sum(row.posteriors.values()) == pytest.approx(1)
+
+
+def test_posteriors_equal_plain_naive_bayes(docs):
+    def buckets(text):
+        words = (text or "").encode().lower().split()
+        return np.bincount([xxh64_intdigest(word, 42) % 512 for word in words], minlength=512)
+
+    learned = fit_domains(docs, docs.selectExpr("doc_id", "lang AS label"), n_buckets=512)
+    rows = mixing_rates(docs, learned).collect()
+    examples = [[buckets(row.text) for row in rows if row.lang == lang] for lang in SYLLABLES]
+    counts = np.array([sum(texts) + 0.5 for texts in examples])
+    likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True))
+    for row in rows:
+        words = buckets(row.text)
+        odds = np.exp(likelihoods @ words * 8 / max(words.sum(), 8)) * [*map(len, examples)]
+        assert row.posteriors == pytest.approx(dict(zip(SYLLABLES, odds / odds.sum())), abs=1e-5)
+
+
+def test_totals_equal_those_of_bounded_least_squares_by_coordinates(docs, classifier):
+    wanted = {"north": 16, "south": 12, "large": 14, "small0": 7, "small1": 7, None: 0}
+    sources = {name: wanted[name] for name in ("large", "small0", "small1")}
+    targets = Targets({"north": 16, "south": 12}, sources, 28_000, max_rate=1.2)
+    rows = mixing_rates(docs, classifier, targets).collect()
+    shares = [[(row.posteriors | {row.source: 1}).get(name, 0) for name in wanted] for row in rows]
+    tokens = np.array(shares) * [[row.n_tokens] for row in rows]
+    rates, gaps = np.zeros(len(rows)), 1_000.0 * np.array([*wanted.values()])
+    for number in [*range(len(rows))] * 100:
+        own = tokens[number]
+        move = min(max(own @ gaps / (own @ own), -rates[number]), 1.2 - rates[number])
+        rates[number] += move
+        gaps -= move * own
+    assert any(row.rate == 1.2 for row in rows)
+    assert [row.rate for row in rows] @ tokens == pytest.approx(rates @ tokens, abs=28)
+
+
+def test_two_hundred_languages_meet_their_targets(spark):
+    rows = [
+        (" ".join(f"l{lang}w{(n + at) % 7}" for at in range(20)), f"lang{lang}")
+        for lang in range(200)
+        for n in range(2 + lang % 3)
+    ]
+    many = documents(spark, [(n, *row, f"site{n % 2}") for n, row in enumerate(rows)])
+    languages = fit_domains(many, many.selectExpr("doc_id", "lang AS label"))
+    targets = Targets(dict.fromkeys(languages.domains, 1), tokens=20_000)
+    totals = expected_tokens(mixing_rates(many, languages, targets, tolerance=1e-5).collect())
+    assert [totals[name] for name in languages.domains] == pytest.approx([100] * 200, abs=0.2)
+
+
+def test_each_repeated_row_has_its_own_draw(spark):
+    page = prose(0, 20)
+    rows = [(0, page, "north", "large")] * 9_000 + [(n, page, "north", "small") for n in range(900)]
+    repeated = documents(spark, rows)
+    one_domain = fit_domains(repeated, repeated.selectExpr("doc_id", "lang AS label"))
+    targets = Targets(sources={"large": 3, "small": 1}, max_rate=1)
+    kept = Counter(row.source for row in mix_documents(repeated, one_domain, targets).collect())
+    assert kept == {"large": pytest.approx(2_700, abs=150), "small": 900}
+
+
+def test_a_step_takes_a_few_jobs_and_no_new_code(spark, docs, classifier):
+    context = spark.sparkContext
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+
+    def cost(max_steps):
+        group, before = uuid.uuid4().hex, compiled.getCount()
+        context.setJobGroup(group, "mixing")
+        mixing_rates(docs, classifier, Targets(max_rate=1), tolerance=0, max_steps=max_steps)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group)), compiled.getCount() - before
+
+    short, long = cost(2), cost(12)
+    jobs_started, classes_compiled = np.subtract(long, short)
+    assert 0 < jobs_started <= 10 * 4 and classes_compiled < 10
