@@ -3,9 +3,11 @@
 Every passage of the corpus is compared with the items by cosine in a latent semantic space, which
 ignores word order and tolerates changed words. Each candidate is then checked on the words
 themselves: how long a subsequence it shares with the item, and whether it gives the answer. Items
-too short to be told from chance in that way are looked for word by word.
+too short to be told from chance in that way are looked for word by word, unless even their exact
+words are common.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -17,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetfold.llm.corpus import boxed, texts_of, unboxed
-from fleetfold.llm.latent_space import LatentSpace, fit_latent_space
+from fleetfold.llm.latent_space import LatentSpace, fit_latent_space, term_counts
 from fleetfold.llm.passages import (
+    N_TERMS,
     Passages,
     Words,
     cut_passages,
@@ -31,8 +34,10 @@ from fleetfold.operators.columns import union_by_name
 from fleetfold.operators.joins import attach
 from fleetfold.workspace import materialize
 
-# A task holds about this many cosines at a time.
-COSINES_AT_ONCE = 2**21
+log = logging.getLogger(__name__)
+
+# How many cosines, and how many full vectors of passages, a task holds at a time.
+COSINES_AT_ONCE, PASSAGES_AT_ONCE = 2**17, 64
 # Runs of words are sifted by this many leading bits of their hash before they are looked up.
 SIEVE_BITS = 22
 
@@ -59,28 +64,45 @@ class LeakSearch(NamedTuple):
     ``min_overlap_with_answer`` if it also has the answer, or if it has ``quoted_words`` in a row.
 
     The more items share the space, the more passages are close to one by chance. A candidate must
-    therefore also reach ``min_term_cosine`` in the full TF-IDF space, which is cheap to test.
+    therefore also reach ``min_term_cosine`` in the full TF-IDF space, which is cheap to test. Both
+    floors follow from the least overlap that counts.
 
     An item without an answer takes its last ``answer_words`` as one. At least ``min_words`` must be
     shared, since fewer agree by chance. A shorter item leaks where a text has all its words in a
-    row and, if it has an answer, that too, anywhere outside them. Its cosine and overlap are 1.
+    row and, if it has an answer, that too, anywhere outside them. Its cosine and overlap are 1. If
+    the corpus's word frequencies give a passage more than ``max_chance`` of that, the item proves
+    nothing: it flags no text, and ``untestable_items`` reports it.
 
     The space has ``rank`` dimensions and is fitted on ``fit_passages`` of the corpus and as many of
     the benchmark. Items are broadcast in blocks of about ``block_bytes``, one corpus scan each.
     """
 
     stride: int = 16
-    min_cosine: float = 0.35
-    min_term_cosine: float = 0.15
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.45
     quoted_words: int = 20
     answer_words: int = 3
     min_words: int = 8
+    max_chance: float = 1e-6
     rank: int = 96
     fit_passages: int = 2_000
     block_bytes: int = 2**24
 
+    @property
+    def edge_cosine(self) -> float:
+        """The usual cosine of a passage that only just leaks an item of twice its length."""
+        return min(self.min_overlap, self.min_overlap_with_answer) / math.sqrt(2)
+
+    @property
+    def min_cosine(self) -> float:
+        """The floor in the latent space, with room for what that space leaves out."""
+        return 0.6 * self.edge_cosine
+
+    @property
+    def min_term_cosine(self) -> float:
+        """The floor in the full space, with room for a leak that lacks the item's rarest words."""
+        return 0.45 * self.edge_cosine
+
 
 class _ShortItems(NamedTuple):
     """The ``numbers`` of the short items by the hash of their words, and the hashes' ``sieve``."""
@@ -133,6 +155,23 @@ def drop_leaks(
     return unboxed(attach(boxed(docs), leaking, ["text_key"], "left_anti"))
 
 
+def untestable_items(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
+    """The short items that are too common to look for, with their ``chance`` in a passage."""
+    counts = term_counts(texts_of(docs), search.stride)
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = hash_words(batch["text"])
+            chances = _chances(words, hash_words(batch["answer"]), counts, search)
+            is_common = _is_short(words, search) & (chances > search.max_chance)
+            yield batch.append_column("chance", pa.array(chances)).filter(is_common)
+
+    items = _items(benchmark).drop("item_key")
+    return items.mapInArrow(common, items.selectExpr("*", "0D AS chance").schema)
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
     answer = "coalesce(string(answer), '')" if "answer" in benchmark.columns else "''"
     items = benchmark.selectExpr("item_id", "coalesce(text, '') AS text", f"{answer} AS answer")
@@ -141,18 +180,20 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 def _matches(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     texts = texts_of(docs).select("text_key", "text")
-    space = fit_latent_space(texts, items, search.stride, search.rank, search.fit_passages)
+    counts = term_counts(texts, search.stride)
+    space = fit_latent_space(texts, items, counts, search.stride, search.rank, search.fit_passages)
     size = items.selectExpr("sum(octet_length(text) + octet_length(answer) + 8)").first()[0] or 1
     n_blocks = math.ceil(size / search.block_bytes)
     found = []
     for block_no in range(n_blocks):
-        block = _block(items.where(f"pmod(item_key, {n_blocks}) = {block_no}"), space, search)
+        of_block = items.where(f"pmod(item_key, {n_blocks}) = {block_no}")
+        block = _block(of_block, space, counts, search)
         scan = partial(_scan, space=space, block=block, search=search)
         found.append(materialize(texts.mapInArrow(scan, from_arrow_schema(_MATCH)).distinct()))
     return union_by_name(*found)
 
 
-def _block(items: DataFrame, space: LatentSpace, search: LeakSearch) -> _Block:
+def _block(items: DataFrame, space: LatentSpace, counts: np.ndarray, search: LeakSearch) -> _Block:
     table = items.toArrow()
     words, answers = (hash_words(table[name].combine_chunks()) for name in ("text", "answer"))
     passages = cut_passages(words, 2 * search.stride)
@@ -160,13 +201,35 @@ def _block(items: DataFrame, space: LatentSpace, search: LeakSearch) -> _Block:
     # The space keeps only part of a vector's length. Scaled thus, a copy still has cosine 1.
     probes = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
     keys, terms = table["item_key"].to_numpy(), passages.terms()
-    norms, short = tf_idf_norms(terms, space.idf), _short_items(words, search.min_words)
+    is_short = _is_short(words, search)
+    is_common = is_short & (_chances(words, answers, counts, search) > search.max_chance)
+    if is_common.any():
+        log.warning("%d items are too common to test; untestable_items lists them", is_common.sum())
+    norms, short = tf_idf_norms(terms, space.idf), _short_items(words, is_short & ~is_common)
     return _Block(keys, words, answers, passages, probes, terms, norms, short)
 
 
-def _short_items(items: Words, min_words: int) -> _ShortItems:
-    lengths, numbers = np.diff(items.bounds), {}
-    most_words = int(lengths[lengths < min_words].max(initial=0))
+def _is_short(items: Words, search: LeakSearch) -> np.ndarray:
+    lengths = np.diff(items.bounds)
+    return (lengths > 0) & (lengths < search.min_words)
+
+
+def _chances(items: Words, answers: Words, counts: np.ndarray, search: LeakSearch) -> np.ndarray:
+    """How likely a passage of independent words is to hold each item, and its answer if any."""
+    places = 2 * search.stride
+    # A word's own place lies in two passages, which say nothing of how common it is elsewhere.
+    shares = np.maximum(counts - 2, 1e-9) / max(counts[0] * places, 1)
+
+    def in_a_row(phrases: Words) -> np.ndarray:
+        sums = np.append(0, np.log(shares[phrases.terms()]).cumsum())
+        return np.minimum(places * np.exp(np.diff(sums[phrases.bounds])), 1)
+
+    return in_a_row(items) * in_a_row(answers)
+
+
+def _short_items(items: Words, is_wanted: np.ndarray) -> _ShortItems:
+    lengths, numbers = np.diff(items.bounds) * is_wanted, {}
+    most_words = int(lengths.max(initial=0))
     sieve = np.zeros(2**SIEVE_BITS if most_words else 0, bool)
     for length, runs in _run_hashes(items.hashes, most_words):
         chosen = np.flatnonzero(lengths == length)
@@ -254,26 +317,22 @@ def _candidates(
     """The text, probe, first word and cosine of each passage that is close to a probe."""
     passages = cut_passages(words, search.stride)
     vectors = space.project(passages)
-    n_probes = max(len(block.probes), 1)
-    for first in range(0, len(vectors), size := max(COSINES_AT_ONCE // n_probes, 1)):
+    terms = passages.terms()
+    values = space.idf[terms] ** 2 / tf_idf_norms(terms, space.idf)[:, None]
+    size = min(PASSAGES_AT_ONCE, COSINES_AT_ONCE // max(len(block.probes), 1) + 1)
+    # Each passage's TF-IDF vector of length 1, times the IDF, side by side in one reused array.
+    weights = np.zeros(size * N_TERMS, np.float32)
+    for first in range(0, len(vectors), size):
         cosines = vectors[first : first + size] @ block.probes.T
-        is_close = cosines >= search.min_cosine
-        rows = np.flatnonzero(is_close.any(axis=1))
-        for row, weights in zip(rows, _term_weights(passages.terms(first + rows), space.idf)):
-            close = np.flatnonzero(is_close[row])
-            by_terms = weights.take(block.terms[close]).sum(axis=1) / block.norms[close]
-            text_no, start = passages.text_no[first + row], passages.start_word[first + row]
-            for probe in close[by_terms >= search.min_term_cosine].tolist():
-                yield int(text_no), probe, int(start), round(min(cosines.item(row, probe), 1.0), 3)
-
-
-def _term_weights(terms: np.ndarray, idf: np.ndarray) -> Iterator[np.ndarray]:
-    """Each passage's TF-IDF vector of length 1, times the IDF, in one array that is reused."""
-    weights = np.zeros_like(idf)
-    for held, values in zip(terms, idf[terms] ** 2 / tf_idf_norms(terms, idf)[:, None]):
-        np.add.at(weights, held, values)
-        yield weights
+        rows, probes = np.nonzero(cosines >= search.min_cosine)
+        held = (terms[first : first + size] + N_TERMS * np.arange(len(cosines))[:, None]).ravel()
+        np.add.at(weights, held, values[first : first + size].ravel())
+        shared = weights.take(block.terms[probes] + N_TERMS * rows[:, None])
         weights[held] = 0
+        is_close = shared.sum(axis=1) >= search.min_term_cosine * block.norms[probes]
+        for row, probe in zip(rows[is_close].tolist(), probes[is_close].tolist()):
+            text_no, start = passages.text_no[first + row], passages.start_word[first + row]
+            yield int(text_no), probe, int(start), round(min(cosines.item(row, probe), 1.0), 3)
 
 
 def common_subsequence(a: Sequence[int], b: Sequence[int]) -> int:

@@ -16,8 +16,9 @@ BYTES_AT_ONCE = 2**19
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _LOW_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-# Latin-1, general and CJK punctuation and spaces.
-_OTHER_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
+# The scripts that are written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 class Words(NamedTuple):
@@ -30,6 +31,10 @@ class Words(NamedTuple):
         """The hashes of one text's words."""
         return self.hashes[self.bounds[text_no] : self.bounds[text_no + 1]]
 
+    def terms(self) -> np.ndarray:
+        """The term of each word."""
+        return (((self.hashes >> 32) * (N_TERMS - 1) >> 32) + 1).astype(np.int32)
+
 
 class Passages(NamedTuple):
     """Passage i is ``blocks[first_block[i]]`` and the next, from ``start_word`` of its text."""
@@ -54,8 +59,12 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def hash_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits in texts that are not null, whatever their case."""
+    """The runs of letters and digits in texts that are not null, whatever their case.
+
+    In a script without spaces, each character is a word.
+    """
     texts = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "))
+    texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
     texts = pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, " ")
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
     data = np.pad(np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1]), (0, 8))
@@ -81,7 +90,7 @@ def cut_passages(words: Words, stride: int) -> Passages:
     first_block = np.cumsum(n_blocks) - n_blocks
     terms = np.zeros(n_blocks.sum() * stride, np.int32)
     shift = np.repeat(first_block * stride - words.bounds[:-1], n_words)
-    terms[np.arange(len(shift)) + shift] = ((words.hashes >> 32) * (N_TERMS - 1) >> 32) + 1
+    terms[np.arange(len(shift)) + shift] = words.terms()
 
     text_no = np.repeat(np.arange(len(n_words)), n_blocks - 1)
     opening = np.arange(len(text_no)) + text_no
