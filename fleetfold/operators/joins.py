@@ -4,7 +4,7 @@ None of them forces a broadcast: Spark broadcasts a side whose size it has measu
 shuffles otherwise. Null keys match nothing unless stated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from fleetfold.functions.sql import quoted, struct_of
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, order_columns, pick, rename_columns
-from fleetfold.operators.skew import HotKeys, hot_join_keys, salted_join
+from fleetfold.operators.skew import HotKeys, hot_join_keys, key_hash, salted_join
 
 CLASH_SUFFIX = "_dup"
-SALTABLE_TYPES = ("string", "bigint", "int", "smallint", "tinyint", "boolean")
 
 
 def attach(
@@ -73,12 +72,23 @@ def lookup(
 def _balanced_join(
     left: DataFrame, right: DataFrame, on: str, how: str, hot: tuple[HotKeys, HotKeys] | None
 ) -> DataFrame:
-    if hot is None:
-        if dict(left.dtypes)[on] not in SALTABLE_TYPES:
-            return left.join(right, on, how)
-        left_keys, right_keys = hot_join_keys(pick(left, [on]), pick(right, [on]))
-        hot = HotKeys(left_keys, left.columns), HotKeys(right_keys, right.columns)
-    return salted_join(left, right, on, how, *hot)
+    if hot is not None:
+        return salted_join(left, right, on, how, *hot)
+    key, key_type = quoted(on), dict(left.dtypes)[on]
+    # Equal values hash alike only if they have the same type, and are spelled alike.
+    if key_type != dict(right.dtypes)[on]:
+        key_type = pick(left, [on]).union(pick(right, [on])).dtypes[0][1]
+        key = f"CAST({key} AS {key_type})"
+    if " collate " in key_type:
+        return left.join(right, on, how)
+    hashed = key_hash(key, key_type)
+    pieces = hot_join_keys(left.selectExpr(hashed), right.selectExpr(hashed))
+    hot = map(HotKeys, pieces, map(_hashable_columns, (left, right)))
+    return salted_join(left, right, on, how, *hot, known_by=hashed)
+
+
+def _hashable_columns(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
 
 
 def _clashing(left: DataFrame, right: DataFrame, on: str) -> list[str]:
@@ -96,7 +106,8 @@ def outer_merge(
 ) -> DataFrame:
     """Full outer join with one merged key; right-hand columns that clash get the suffix.
 
-    Hot text and integer keys are salted. They are found by sampling unless ``hot`` gives them.
+    Hot keys of any type, except text with a collation, are salted. Unless ``hot`` gives them, they
+    are found in a sample of their hashes.
     """
     clashes = {name: name + suffix for name in _clashing(left, right, on)}
     return _balanced_join(left, rename_columns(right, clashes), on, "full", hot)
@@ -115,8 +126,19 @@ def patch_missing(
     another column, and gets a suffix. ``how='left'`` keeps only the primary's keys. Hot keys are
     treated as in ``outer_merge``.
     """
+    fallback, spares = set_aside(primary, fallback, on)
+    joined = _balanced_join(primary, fallback, on, how, hot)
+    return order_columns(fill_from_spares(joined, spares), primary.columns)
+
+
+def set_aside(primary: DataFrame, fallback: DataFrame, on: str) -> tuple[DataFrame, dict[str, str]]:
+    """The fallback under names that the primary lacks, and the spare name of each shared column."""
     clashes = {name: name + CLASH_SUFFIX for name in _clashing(primary, fallback, on)}
-    spares = {name: f"_fallback_{name}" for name in primary.columns if name in clashes}
-    joined = _balanced_join(primary, rename_columns(fallback, clashes | spares), on, how, hot)
+    spares = {name: f"_spare_{name}" for name in primary.columns if name in clashes}
+    return rename_columns(fallback, clashes | spares), spares
+
+
+def fill_from_spares(joined: DataFrame, spares: Mapping[str, str]) -> DataFrame:
+    """Fill the nulls of shared columns from the columns that were set aside, and drop those."""
     patches = {name: f"coalesce({quoted(name)}, {quoted(spare)})" for name, spare in spares.items()}
-    return order_columns(derive(joined, **patches).drop(*spares.values()), primary.columns)
+    return derive(joined, **patches).drop(*spares.values())

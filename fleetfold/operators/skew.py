@@ -83,30 +83,51 @@ def heavy_keys(left: DataFrame, right: DataFrame | None = None) -> list[Row]:
 def hot_join_keys(
     left: DataFrame, right: DataFrame | None = None
 ) -> tuple[dict[str, int], dict[str, int]]:
-    """The hot keys of a join with their pieces, each under the side that has more of its rows.
+    """The hot keys of a join with their pieces, each under the side that has more of its rows."""
+    return cut_into_pieces(left.sparkSession, heavy_keys(left, right))
+
+
+def cut_into_pieces(
+    spark: SparkSession, heavy: Iterable[Row]
+) -> tuple[dict[str, int], dict[str, int]]:
+    """The pieces for each of some ``heavy_keys``, under the side that has more of its rows.
 
     A key has no more pieces than rows, so copying its partners never costs more than joining them.
     """
-    most, hot_rows = piece_count(left.sparkSession), _hot_rows(left.sparkSession)
+    most, hot_rows = piece_count(spark), _hot_rows(spark)
     on_left, on_right = {}, {}
-    for key, left_rows, right_rows, work in heavy_keys(left, right):
+    for key, left_rows, right_rows, work in heavy:
         pieces = min(most, PIECES_PER_HOT_KEY * work / hot_rows, max(left_rows, right_rows))
         (on_left if left_rows >= right_rows else on_right)[literal(key)] = math.ceil(pieces)
     return on_left, on_right
 
 
+def key_hash(key: str, data_type: str) -> str:
+    """A 64-bit hash by which a key of any type is known, or null for a null key."""
+    # Spark's hash skips the nulls in a nested value, so its spelling, less signs, is added.
+    shape = f", replace(string({key}), '-')" if "<" in data_type else ""
+    return f"if({key} IS NULL, NULL, xxhash64({key}{shape}))"
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, on: str, how: str, left_hot: HotKeys, right_hot: HotKeys
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    how: str,
+    left_hot: HotKeys,
+    right_hot: HotKeys,
+    known_by: str | None = None,
 ) -> DataFrame:
     """An inner or outer equi-join that spreads each hot key over the whole shuffle.
 
     The side on which a key is hot deals its rows into pieces, and the other side sends a copy to
     every piece. A copy that meets nothing in its piece is dropped: its row has a partner elsewhere.
+    The hot constants are values of the key, or else of the expression that it is ``known_by``.
     """
     pieces = {**right_hot.pieces, **left_hot.pieces}
     if not pieces:
         return left.join(right, on, how)
-    key = quoted(on)
+    key = known_by or quoted(on)
     left_deals = is_among(key, left_hot.pieces)
     right_deals = f"({is_among(key, right_hot.pieces)} AND NOT {left_deals})"
     # Null keys match nothing, so they are spread as widely as possible and never copied.

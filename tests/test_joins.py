@@ -83,6 +83,17 @@ def test_salting_never_changes_a_join(spark, how, left_keys, right_keys):
     assert_rows(salted, *left.join(right, "k", how).collect())
 
 
+@pytest.mark.parametrize(
+    "hot, other",
+    [("array(NULL, 1)", "array(1, NULL)"), ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE")],
+)
+def test_keys_that_hash_otherwise_than_they_compare_are_merged_right(skewed_spark, hot, other):
+    left = skewed_spark.range(40).selectExpr("id", f"{hot} AS k")
+    right = skewed_spark.range(1).selectExpr("id AS partner", f"{other} AS k")
+    wanted = left.join(right, "k", "full").drop("k").collect()
+    assert_rows(joins.outer_merge(left, right, "k").drop("k"), *wanted)
+
+
 def test_a_key_is_hot_by_its_rows_or_by_its_pairs(spark):
     def keys(hot):
         return spark.range(300_000).selectExpr(

@@ -8,7 +8,7 @@ import pytest
 from fleetfold import STANDARD_POLICY, Estate, Fleet, workspace
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
-from fleetfold.operators.joins import attach, outer_merge
+from fleetfold.operators.joins import attach, outer_merge, patch_missing
 from fleetfold.plans.consolidation import consolidation_plan, deduplicated_plan
 from fleetfold.plans.reports import column_layout, report_set, targets_first_seen
 from fleetfold.sources.schemas import TABLES
@@ -114,6 +114,39 @@ def test_an_outer_merge_spreads_a_hot_key(large_spark, hot_key):
     assert max(row.rows for row in aggregate(merged, ["task"], rows="count(*)").collect()) < 20_000
 
 
+@pytest.mark.parametrize(
+    "left_key, right_key",
+    [
+        ("date_from_unix_date(int(n))",) * 2,
+        ("timestamp_micros(n)",) * 2,
+        ("binary(string(n))",) * 2,
+        ("if(n = 0 AND id % 2 = 0, -0D, n / 7D)", "n / 7D"),
+        ("if(n = 0, double('NaN'), n)",) * 2,
+        ("CAST(n AS DECIMAL(9, 2))", "CAST(n AS DECIMAL(30, 5))"),
+        ("int(n)", "n"),
+    ],
+)
+def test_hot_keys_of_any_type_are_spread_and_still_matched(large_spark, left_key, right_key):
+    left = large_spark.range(300_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS n")
+    left = left.selectExpr("id", "map(1, id) AS tags", f"{left_key} AS k")
+    right = large_spark.range(-5, 1_000).toDF("n").selectExpr("n", f"{right_key} AS k")
+    merged = derive(outer_merge(left, right, "k"), task="spark_partition_id()")
+    tasks = aggregate(merged, ["task"], rows="count(*)", pairs="count(id + n)").collect()
+    assert max(task.rows for task in tasks) < 25_000
+    assert sum(task.pairs for task in tasks) == 100_000 + 666
+    assert sum(task.rows for task in tasks) == 300_000 + 5 + 333
+
+
+def test_a_patch_spreads_a_date_that_is_hot_in_its_fallback(large_spark):
+    day = "date_from_unix_date(int({})) AS day".format
+    primary = large_spark.range(1_000).selectExpr(day("id"), "nullif(id, 0) AS v")
+    fallback = large_spark.range(300_000).selectExpr(day("if(id % 3 = 0, 0, id)"), "-id AS v")
+    patched = derive(patch_missing(primary, fallback, "day", "left"), task="spark_partition_id()")
+    tasks = aggregate(patched, ["task"], rows="count(*)", filled="count_if(v <= 0)").collect()
+    assert max(task.rows for task in tasks) < 20_000
+    assert sum(task.filled for task in tasks) == 100_000
+
+
 def test_spark_can_split_a_join_between_aggregations_on_its_own_key(large_spark):
     rows = large_spark.range(0, 200_000, 1, 8).selectExpr(
         "if(id % 2 = 0, -1, id) AS k", "md5(string(id)) AS v"
