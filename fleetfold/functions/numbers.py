@@ -46,6 +46,15 @@ class Exact(NamedTuple):
         """Aggregate, or with an OVER clause a window function: the sum, in which null is 0."""
         return Exact(*(f"coalesce(sum({part}) {window}, 0)" for part in self))
 
+    def times(self, count: str) -> "Exact":
+        """The number multiplied by a count of rows, still with every digit."""
+        whole, fraction, rest = self
+        return Exact(
+            f"({whole} + bigint({fraction})) * {count}",
+            f"{fraction} % 1 * CAST({count} AS DECIMAL(14, 0))",
+            f"{rest} * {count}",
+        )
+
     def packed(self) -> str:
         """The number as one value of type ``EXACT``, for further sums."""
         return f"struct({', '.join(map('{} AS {}'.format, self, self._fields))})"

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fleetfold.functions.numbers import exact_sum, machines_for
+from fleetfold.functions.numbers import Exact, exact_sum, machines_for
 from fleetfold.functions.sql import first_match, literal, quoted
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
@@ -44,9 +44,12 @@ def consolidated_count(
     """Per group: the summed ``demand`` column, ``server_count`` and the machines that it needs.
 
     ``capacity`` and ``dedicated`` are expressions over the keys. Demand is pooled, not packed.
-    Further aggregate measures are computed in the same pass.
+    It is a number for each of a row's ``weight`` members, or their ``EXACT`` total. Further
+    aggregate measures are computed in the same pass.
     """
-    totals = {demand: exact_sum(quoted(demand), weight), "server_count": f"sum({weight})"}
+    is_total = dict(df.dtypes)[demand].startswith("struct")
+    of_row = Exact.stored(quoted(demand)) if is_total else Exact.of(quoted(demand), weight)
+    totals = {demand: of_row.summed().rounded(), "server_count": f"sum({weight})"}
     needed = machines_needed(quoted(demand), "server_count", capacity, dedicated)
     return aggregate(df, keys, **totals, **measures).selectExpr(
         *map(quoted, [*keys, *totals]), f"{needed} AS consolidated_count", *map(quoted, measures)

@@ -20,7 +20,22 @@ class Rule(NamedTuple):
 def rule_inputs(rules: Sequence[Rule], columns: Iterable[str]) -> list[str]:
     """Those of the columns that the rules mention."""
     text = " ".join(rule.condition for rule in rules)
-    return [name for name in columns if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", text)]
+    return [name for name in columns if re.search(_mention(name), text, re.IGNORECASE)]
+
+
+def thresholds(rules: Sequence[Rule], column: str) -> list[str] | None:
+    """The comparisons of a column with numbers, such as '<= 48'; None if rules ask more of it."""
+    test = r"(?:[<>!=]=?|<>)\s*-?\d+(?:\.\d+)?"
+    alone = rf"(?:^|\(|\b(?:AND|OR|NOT))\s*{_mention(column)}\s*({test})\s*(?=$|\)|\b(?:AND|OR)\b)"
+    tests, mentions = (
+        [found for rule in rules for found in re.findall(pattern, rule.condition, re.IGNORECASE)]
+        for pattern in (alone, _mention(column))
+    )
+    return sorted(set(tests)) if len(tests) == len(mentions) else None
+
+
+def _mention(column: str) -> str:
+    return rf"(?<!\w){re.escape(column)}(?!\w)"
 
 
 def winning_label(rules: Sequence[Rule], default: Scalar = "") -> str:

@@ -33,10 +33,15 @@ POOLINGS = {
 
 
 def plan_census(fleet: Fleet, policy: Policy, extra: Sequence[str] = ()) -> DataFrame:
-    """The census of classified servers that a plan is made from."""
+    """A census of the classified servers by pool, with the cores of each server."""
     return fleet.census([*PLAN_KEYS, "cores", *extra], policy.rules)
 
 
+def pool_census(fleet: Fleet, policy: Policy, extra: Sequence[str] = ()) -> DataFrame:
+    """The same with the exact total of each row's cores, which lets a hot name fold further."""
+    return fleet.census([*PLAN_KEYS, *extra], policy.rules, summed=["cores"])
+
+
 def size_plan(
     census: DataFrame, policy: Policy, within: Sequence[str] = (), **measures: str
 ) -> DataFrame:
@@ -53,13 +58,13 @@ def pool_machines(policy: Policy, cores: str, servers: str) -> str:
 
 def consolidation_plan(fleet: Fleet, policy: Policy) -> DataFrame:
     """The machines of each target that every data center and tier needs."""
-    return size_plan(plan_census(fleet, policy), policy)
+    return size_plan(pool_census(fleet, policy), policy)
 
 
 def memory_aware_plan(fleet: Fleet, policy: Policy) -> DataFrame:
     """The plan beside the machines needed if a pool must also hold its servers' memory."""
-    census = plan_census(fleet, policy, ["ram_gb"])
-    plan = size_plan(census, policy, ram_gb=exact_sum("ram_gb", "copies"))
+    census = fleet.census(PLAN_KEYS, policy.rules, summed=["cores", "ram_gb"])
+    plan = size_plan(census, policy, ram_gb=Exact.stored("ram_gb").summed().rounded())
     for_memory = f"if({DEDICATED}, NULL, {machines_for('ram_gb', policy.target_memory_gb)})"
     return derive(plan, machines=f"greatest(consolidated_count, {for_memory})").selectExpr(
         *PLAN_KEYS,
@@ -109,7 +114,7 @@ def deduplicated_plan(fleet: Fleet, policy: Policy) -> DataFrame:
 def site_move_plan(fleet: Fleet, policy: Policy) -> DataFrame:
     """The plan for the data centers that servers move to, with how many arrive and from where."""
     moved = derive(
-        plan_census(fleet, policy, ["target_data_center"]),
+        pool_census(fleet, policy, ["target_data_center"]),
         origin="data_center",
         data_center="if(trim(target_data_center) = '', data_center, target_data_center)",
     )
@@ -123,17 +128,16 @@ def site_move_plan(fleet: Fleet, policy: Policy) -> DataFrame:
 
 def pooling_savings(fleet: Fleet, policy: Policy) -> DataFrame:
     """Per target, the machines and idle cores under each way of pooling the shared servers."""
-    census = settle(plan_census(fleet, policy), "consolidate", "target")
+    census = settle(pool_census(fleet, policy), "consolidate", "target")
     shared = census.where(f"NOT {DEDICATED} AND target != ''")
     finest = POOLINGS["site_tier"]
-    cores = Exact.of("cores", "copies").summed().packed()
-    demand = aggregate(shared, ["target", *finest], cores=cores)
+    total = Exact.stored("cores").summed()
+    demand = aggregate(shared, ["target", *finest], cores=total.packed())
     memberships = ", ".join(
         f"'{pooling}', array({', '.join(key if key in keys else 'NULL' for key in finest)})"
         for pooling, keys in POOLINGS.items()
     )
     members = demand.selectExpr("*", f"explode(map({memberships})) AS (pooling, pool)")
-    total = Exact.stored("cores").summed()
     pools = aggregate(
         members, ["pooling", "target", "pool"], cores=total.packed(), demand=total.rounded()
     )

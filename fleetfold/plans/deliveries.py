@@ -10,7 +10,7 @@ from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, settle
 from fleetfold.operators.joins import attach
 from fleetfold.plans.applications import deployments, migration_waves
-from fleetfold.plans.consolidation import PLAN_KEYS, plan_census, pool_machines
+from fleetfold.plans.consolidation import PLAN_KEYS, pool_census, pool_machines
 from fleetfold.plans.reconcile import Fleet
 from fleetfold.policy import Policy
 from fleetfold.sources.tables import Estate
@@ -26,12 +26,12 @@ def wave_delivery_schedule(estate: Estate, policy: Policy) -> DataFrame:
     moves = attach(deployments(prod_master), migration_waves(prod_master), ["application"], "inner")
     due = aggregate(moves, ["hostname"], _wave="min(wave)").withColumnRenamed("hostname", "_name")
     listed = attach(derive(fleet.server_list, _name=folded_or_null("system_name")), due, ["_name"])
-    census = plan_census(replace(fleet, server_list=listed.drop("_name")), policy, ["_wave"])
+    census = pool_census(replace(fleet, server_list=listed.drop("_name")), policy, ["_wave"])
     arrivals = aggregate(
         settle(census, "target").where("target != ''").withColumnRenamed("_wave", "wave"),
         [*PLAN_KEYS, "wave"],
         servers="sum(copies)",
-        cores=Exact.of("cores", "copies").summed().packed(),
+        cores=Exact.stored("cores").summed().packed(),
     )
 
     # These windows hold one row per wave.

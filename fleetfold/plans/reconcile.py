@@ -10,8 +10,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetfold.functions.numbers import Exact
 from fleetfold.functions.parsing import SPEED_NUMBER
-from fleetfold.functions.sql import quoted, struct_of
+from fleetfold.functions.sql import literal, quoted, struct_of
+from fleetfold.functions.text import capitalized
 from fleetfold.operators import cleaning
 from fleetfold.operators.columns import (
     derive,
@@ -22,9 +24,17 @@ from fleetfold.operators.columns import (
     union_by_name,
 )
 from fleetfold.operators.duplicates import drop_repeated_keys, keep_last
+from fleetfold.operators.folding import Need, folded_patch
 from fleetfold.operators.joins import outer_merge, patch_missing
-from fleetfold.operators.rules import Rule, classify, matched_rules, rule_inputs
-from fleetfold.operators.skew import HotKeys, fold_rows, hot_join_keys, is_among
+from fleetfold.operators.rules import Rule, classify, matched_rules, rule_inputs, thresholds
+from fleetfold.operators.skew import (
+    HotKeys,
+    cut_into_pieces,
+    fold_rows,
+    heavy_keys,
+    hot_join_keys,
+    is_among,
+)
 from fleetfold.policy import STANDARD_IMPORT, STANDARD_POLICY, ImportSettings, Policy
 from fleetfold.sources.schemas import NUMBER_SIGN
 from fleetfold.sources.tables import Estate
@@ -137,13 +147,15 @@ def patch_servers(
 
     A listed server comes once for every host row that has exactly its name.
     """
+    listed, known = _aligned(server_list, hosts)
     # The known hosts grow with the list, so they are never worth broadcasting.
-    return patch_missing(
+    return patch_missing(listed, known.hint("merge"), "system_name", how="left", hot=hot)
+
+
+def _aligned(server_list: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
         rename_columns(server_list, {"row_id": "list_row", "cpu_speed": "cpu_mhz"}),
-        rename_columns(hosts, {"hostname": "system_name"}).hint("merge"),
-        "system_name",
-        how="left",
-        hot=hot,
+        rename_columns(hosts, {"hostname": "system_name"}),
     )
 
 
@@ -164,7 +176,8 @@ class Fleet:
     """A server list and the inventories that patch it, with the hot names of both joins.
 
     ``hot_listed`` and ``hot_inventoried`` belong to the join of the list with the lower-cased host
-    names, and ``hot_as_typed`` to the merge of the inventories before it.
+    names, and ``hot_as_typed`` to the merge of the inventories before it. ``hot_hosted`` are those
+    of the first two that the inventory is known to have.
     """
 
     server_list: DataFrame
@@ -173,6 +186,7 @@ class Fleet:
     vm_hosts: DataFrame | None
     hot_listed: Mapping[str, int]
     hot_inventoried: Mapping[str, int]
+    hot_hosted: Sequence[str]
     hot_as_typed: Mapping[str, int]
     settings: ImportSettings
 
@@ -181,10 +195,10 @@ class Fleet:
         """The fleet of an estate, whose hot names a sample finds."""
         tables = server_list, inventory, *_ = estate.open(*FLEET_TABLES)
         names = named_inventory(inventory).select("hostname")
-        hot = hot_join_keys(server_list.select("system_name"), names.selectExpr("lower(hostname)"))
+        *hot, hosted = _hot_names(server_list, names.selectExpr("lower(hostname)"))
         # A spelling can be hot only if its lower-cased name is.
-        as_typed = hot_join_keys(names)[0] if any(hot) else {}
-        return cls(*tables, *hot, as_typed, policy.importing)
+        as_typed = hot_join_keys(names)[0] if hosted else {}
+        return cls(*tables, *hot, hosted, as_typed, policy.importing)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> Self:
@@ -194,7 +208,7 @@ class Fleet:
     @classmethod
     def of_hosts(cls, server_list: DataFrame, hosts: DataFrame, policy: Policy) -> Self:
         """The fleet of a list and of known hosts that have been merged before."""
-        hot = hot_join_keys(server_list.select("system_name"), hosts.select("hostname"))
+        hot = _hot_names(server_list, hosts.select("hostname"))
         inventory = rename_columns(hosts, {"inventory_row": "row_id"})
         return cls(server_list, inventory, None, None, *hot, {}, policy.importing)
 
@@ -240,29 +254,46 @@ class Fleet:
 
     def classified(self, rules: Sequence[Rule]) -> DataFrame:
         """Every reconciled server with its target."""
-        return classify_servers(self.reconciled(), rules)
-
-    def census(self, columns: Sequence[str], rules: Sequence[Rule] | None = None) -> DataFrame:
+        return self.judged(self.reconciled(), rules)
+
+    def judged(self, servers: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Some of the reconciled servers with their targets."""
+        return classify_servers(servers, rules)
+
+    def census(
+        self,
+        columns: Sequence[str],
+        rules: Sequence[Rule] | None = None,
+        summed: Sequence[str] = (),
+    ) -> DataFrame:
         """Some columns of the servers for aggregating, each row standing for ``copies`` servers.
 
-        Given rules, the servers are classified and the rules' inputs are kept too. Rows of a hot
-        name that agree in all that matters are folded before any shuffle, so a name that fills
-        both tables costs a multiplication instead of one row per pair.
-        """
-
-        def folded(df: DataFrame, name: str, weight: str) -> DataFrame:
-            inputs = self._input_columns(df, columns, rules or ())
-            return fold_rows(df, self.is_hot(name), inputs, "row_id", weight)
+        A ``summed`` column holds the ``EXACT`` total of those servers. Given rules, the servers are
+        classified, and the rules' other inputs are kept as far as the rules can tell them apart.
 
-        fleet = replace(
-            self,
-            server_list=folded(self.server_list, "system_name", "_listed"),
-            inventory=folded(self.inventory, "lower(hostname)", "_inventoried"),
-        )
-        servers = fleet.reconciled() if rules is None else fleet.classified(rules)
-        shown = dict.fromkeys([*columns, *rule_inputs(rules or (), servers.columns)])
-        copies = "_listed * coalesce(_inventoried, 1) AS copies"
-        return servers.selectExpr(*map(quoted, shown), copies)
+        The rows of a hot name are folded on each side of the join, so a name that fills both tables
+        costs a multiplication instead of one row per pair, even if all its sizes differ.
+        """
+        rest = self._without_hosted_names()
+        inputs = self._input_columns(rest.server_list, [*columns, *summed], rules or ())
+        is_hot = rest.is_hot("system_name")
+        listed = fold_rows(rest.server_list, is_hot, inputs, "row_id", "_copies")
+        patched = replace(rest, server_list=listed).patched()
+        totals = {name: Exact.of(quoted(name), "_copies").packed() for name in summed}
+        if self.hot_hosted:
+            hot = self._where_named(is_hosted=True)
+            needs = self._needs(dict(patched.dtypes), columns, rules or (), summed)
+            sides = _aligned(hot.server_list, hot.hosts())
+            folded = folded_patch(*sides, "system_name", needs, SERVER_ROWS[:2])
+            patched = union_by_name(patched, folded)
+            for name in summed:
+                totals[name] = f"coalesce({quoted(f'_total_{name}')}, {totals[name]})"
+
+        servers = clean_servers(patched, self.settings)
+        servers = servers if rules is None else self.judged(servers, rules)
+        shown = dict.fromkeys([*columns, *summed, *rule_inputs(rules or (), servers.columns)])
+        values = (f"{totals.get(name, quoted(name))} AS {quoted(name)}" for name in shown)
+        return servers.selectExpr(*values, "_copies AS copies")
 
     def with_latest_inventory(self, columns: Sequence[str], rules: Sequence[Rule]) -> Self:
         """The fleet with one inventory row per name, holding what the columns and rules need."""
@@ -306,6 +337,49 @@ class Fleet:
         few_listed = replace(self, server_list=listed)
         return union_by_name(few_hosts.classified(rules), few_listed.classified(rules), verdicts)
 
+    def _where_named(self, is_hosted: bool) -> Self:
+        """The part of the fleet whose names are, or are not, among the ``hot_hosted``."""
+
+        def part(table: str) -> DataFrame:
+            name = "system_name" if table == "server_list" else "lower(hostname)"
+            return getattr(self, table).where(f"{is_among(name, self.hot_hosted)} = {is_hosted}")
+
+        tables = (table for table in FLEET_TABLES if getattr(self, table) is not None)
+        return replace(self, **{table: part(table) for table in tables})
+
+    def _without_hosted_names(self) -> Self:
+        if not self.hot_hosted:
+            return self
+        listed = {name: n for name, n in self.hot_listed.items() if name not in self.hot_hosted}
+        rest = self._where_named(is_hosted=False)
+        return replace(rest, hot_listed=listed, hot_inventoried={}, hot_hosted=(), hot_as_typed={})
+
+    def _needs(
+        self,
+        types: Mapping[str, str],
+        columns: Sequence[str],
+        rules: Sequence[Rule],
+        summed: Sequence[str],
+    ) -> dict[str, Need]:
+        """What a census needs of the patched columns, whose types are given."""
+
+        def is_dedicated(purpose: str) -> list[str]:
+            words = map(literal, self.settings.dedicated_purposes)
+            return [f"contains({capitalized(purpose)}, {word})" for word in words]
+
+        def need(name: str) -> Need:
+            source = "purpose" if name == "consolidate" else name
+            chain = (source, *self.settings.fallbacks.get(source, ()))
+            kinds, tests = {types.get(link) for link in chain}, thresholds(rules, name)
+            if name == "consolidate" and kinds == {"string"}:
+                return Need(chain, is_dedicated)
+            if name in columns or tests is None or kinds != {"double"}:
+                return Need(chain, is_summed=name in summed)
+            return Need(chain, lambda size: [f"{size} {test}" for test in tests], name in summed)
+
+        names = [*columns, *summed, *rule_inputs(rules, [*types, "consolidate"])]
+        return {name: need(name) for name in names if name not in ("system_name", *SERVER_ROWS[:2])}
+
     def _input_columns(
         self, source: DataFrame, columns: Sequence[str], rules: Sequence[Rule]
     ) -> list[str]:
@@ -316,3 +390,12 @@ class Fleet:
         needed = {*columns, *tested, "system_name", "hostname", "hostname__type"}
         needed |= {origin for name, chain in origins if name in needed for origin in chain}
         return [name for name, reconciled in reconciled_names.items() if reconciled in needed]
+
+
+def _hot_names(
+    server_list: DataFrame, host_names: DataFrame
+) -> tuple[dict[str, int], dict[str, int], list[str]]:
+    """The hot names of the list, those of the hosts, and which of either kind have hosts."""
+    heavy = heavy_keys(server_list.select("system_name"), host_names)
+    hosted = [literal(name.key) for name in heavy if name.key is not None and name.right_rows]
+    return *cut_into_pieces(server_list.sparkSession, heavy), hosted
