@@ -77,9 +77,10 @@ def distinct_deliveries(
 def required_sheets(
     files: DataFrame, settings: ImportSettings, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per file and ``table_name`` that it must supply, with the sheet and its ``status``.
+    """Per file and ``table_name`` that it must supply, the parts of the sheet and its ``status``.
 
-    A file of an unknown kind has one row, without a table.
+    A sheet that is not there has a part 0 all the same. So has a file of an unknown kind, without a
+    table.
     """
     tabs = {**STANDARD_IMPORT.sheets, **settings.sheets}
 
@@ -94,19 +95,21 @@ def required_sheets(
     due = first_match((f"book_kind = '{kind}'", demands(tables)) for kind, tables in BOOKS.items())
     decoded = decode_workbooks(files, [*FILE_COLUMNS, *keep], {tab or 0 for tab in tabs.values()})
     sheets = decoded.selectExpr("*", f"inline_outer({due})")
-    sheets = workbooks.with_headers(derive(sheets, sheet=workbooks.find_sheet("tab")))
+    position = f"if(table_name IS NULL, NULL, {workbooks.sheet_position('tab')})"
+    sheets = workbooks.with_headers(sheets.where(f"sheet_no <=> {position}"))
     status = """CASE WHEN error IS NOT NULL THEN 'unreadable'
                      WHEN table_name IS NULL THEN 'unknown_kind'
-                     WHEN sheet IS NULL THEN 'no_sheet'
+                     WHEN sheet_no IS NULL THEN 'no_sheet'
                      WHEN NOT array_contains(headers, name_header) THEN 'no_key'
-                     WHEN size(sheet.rows) = 0 THEN 'empty'
+                     WHEN data_rows = 0 THEN 'empty'
                      ELSE 'ok' END"""
-    return derive(sheets, status=status).drop("sheets", "tab")
+    return derive(sheets, status=status).drop("tabs", "tab")
 
 
-def unusable_sheets(sheets: DataFrame) -> DataFrame:
+def unusable_sheets(sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The quarantine: every required sheet that gives no rows, and why."""
-    return pick(sheets.where("status != 'ok'"), [*FILE_COLUMNS, "table_name", "status", "error"])
+    unusable = sheets.where("status != 'ok' AND part_no = 0")
+    return pick(unusable, [*FILE_COLUMNS, *keep, "table_name", "status", "error"])
 
 
 def table_rows(
@@ -174,18 +177,18 @@ def scan_cells(files: DataFrame, output_dir: str | None) -> DataFrame:
     """Store every filled cell of every sheet, and a list of the files that cannot be read."""
     folder = output_folder(files.sparkSession, output_dir)
     with decoded_once(decode_workbooks(workbooks.spread_files(files), FILE_COLUMNS)) as decoded:
-        write_table(decoded.where("error IS NOT NULL").drop("sheets"), folder, "unreadable_files")
-        sheets = workbooks.with_headers(decoded.selectExpr("file_id", "explode(sheets) AS sheet"))
-        return write_table(workbooks.sheet_cells(sheets, ["file_id"]), folder, "workbook_cells")
+        unreadable = decoded.where("error IS NOT NULL").select(*FILE_COLUMNS, "error")
+        write_table(unreadable, folder, "unreadable_files")
+        cells = workbooks.sheet_cells(workbooks.with_headers(decoded), ["file_id"])
+        return write_table(cells, folder, "workbook_cells")
 
 
 def validate_workbooks(files: DataFrame, settings: ImportSettings) -> DataFrame:
     """Per file and required table: its status, its data rows, and the file that it copies."""
     known = files.where(one_of("book_kind", map(literal, BOOKS)))
     index = delivery_index(known)
-    verdicts = required_sheets(distinct_deliveries(known, index), settings).selectExpr(
-        "file_id AS original", "table_name", "status", "bigint(array_size(sheet.rows)) AS data_rows"
-    )
+    sheets = required_sheets(distinct_deliveries(known, index), settings).where("part_no = 0")
+    verdicts = sheets.selectExpr("file_id AS original", "table_name", "status", "data_rows")
     # Copies share the verdict of their original and are not decoded.
     return attach(index, verdicts, ["original"], "inner").selectExpr(
         "file_id", "table_name", "status", "data_rows", "nullif(original, file_id) AS copy_of"

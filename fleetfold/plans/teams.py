@@ -45,7 +45,7 @@ def run_teams(files: DataFrame, policy: Policy, folder: str, format: str = "parq
         workbooks.spread_files(known), latest.select("file_id", "team"), "file_id"
     )
     with intake.decoded_once(intake.required_sheets(counted, policy.importing, ["team"])) as sheets:
-        broken = materialize(sheets.where("status NOT IN ('ok', 'empty')").drop("sheet", "headers"))
+        broken = materialize(intake.unusable_sheets(sheets, ["team"]).where("status != 'empty'"))
         servers = reports.stored_servers(_TeamFleet.of(_prefixed_estate(sheets), policy), policy)
     servers = derive(servers, team="string(team)")
 

@@ -1,4 +1,4 @@
-"""Spreadsheets as tables. Files are read side by side; one file is the unit of work.
+"""Spreadsheets as tables. Files are read side by side, and each sheet in parts of bounded size.
 
 A table of files has a unique ``file_id``, a ``file_name``, a ``book_kind`` and the ``file_bytes``.
 """
@@ -55,17 +55,20 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
 
 
-def find_sheet(name: str) -> str:
-    """An expression for the sheet with a name, or the first sheet if the name is null."""
-    return f"get(sheets, if({name} IS NULL, 0, int(array_position(sheets.name, {name})) - 1))"
+def sheet_position(name: str) -> str:
+    """An expression for the ``sheet_no`` of a name, or of the first sheet for a null name.
+
+    It is null if the file has no such sheet.
+    """
+    return f"nullif(array_position(tabs, coalesce({name}, get(tabs, 0))), 0) - 1"
 
 
 def with_headers(sheets: DataFrame) -> DataFrame:
-    """Add ``headers``, the names of the used columns of each row's ``sheet``.
+    """Add ``headers``, the names of the used columns, to parts of sheets.
 
     A column without a title is 'Unnamed: n', counting from 0. Repeats get '.1', '.2' and so on.
     """
-    labels = "zip_with(sheet.titles, sheet.columns, (t, c) -> coalesce(t, 'Unnamed: ' || (c - 1)))"
+    labels = "zip_with(titles, columns, (t, c) -> coalesce(t, 'Unnamed: ' || (c - 1)))"
     repeats = "i - size(array_remove(slice(labels, 1, i), label))"
     headers = f"transform(labels, (label, i) -> concat_ws('.', label, nullif({repeats}, 0)))"
     return derive(derive(sheets, labels=labels), headers=headers).drop("labels")
@@ -73,10 +76,10 @@ def with_headers(sheets: DataFrame) -> DataFrame:
 
 def sheet_cells(sheets: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per filled cell below row 1 of sheets that have their headers."""
-    rows = sheets.selectExpr(*keep, "sheet.name", "sheet.columns", "headers", "inline(sheet.rows)")
+    rows = sheets.selectExpr(*keep, "sheet_name", "columns", "headers", "inline(rows)")
     return rows.selectExpr("*", "explode(cells) AS (sheet_column, cell)").selectExpr(
         *keep,
-        "name AS sheet_name",
+        "sheet_name",
         "sheet_row",
         "sheet_column",
         "headers[int(array_position(columns, sheet_column)) - 1] AS header",
@@ -116,15 +119,15 @@ def sheet_rows(
         sheets,
         **{
             places[field.name]: (
-                f"get(sheet.columns, int(array_position(headers, {literal(field.header)})) - 1)"
+                f"get(columns, int(array_position(headers, {literal(field.header)})) - 1)"
             )
             for field in fields
         },
     )
     is_declared = one_of("other.headers", (literal(field.header) for field in fields))
-    others = f"filter(arrays_zip(headers, sheet.columns), other -> NOT {is_declared}) AS _others"
-    rows = located.selectExpr(
-        *keep, "sheet.name AS sheet_name", *places.values(), others, "inline(sheet.rows)"
+    others = f"filter(arrays_zip(headers, columns), other -> NOT {is_declared})"
+    rows = derive(located, _others=others).selectExpr(
+        *keep, "sheet_name", *places.values(), "_others", "inline(rows)"
     )
     extra = "struct(other.headers AS header, cells[other.columns].type, cells[other.columns].text)"
     filled = f"filter(transform(_others, other -> {extra}), cell -> cell.type IS NOT NULL)"
@@ -143,6 +146,7 @@ def scan_workbooks(
     files: DataFrame, fields: Sequence[Field], sheet: str | int = 0, tagged: Sequence[str] = ()
 ) -> DataFrame:
     """One sheet of every readable file as a single typed table, by its name or tab position."""
-    chosen = f"get(sheets, {sheet})" if isinstance(sheet, int) else find_sheet(literal(sheet))
-    sheets = derive(decode_workbooks(spread_files(files), ["file_id"], [sheet]), sheet=chosen)
-    return sheet_rows(with_headers(sheets), fields, ["file_id"], tagged)
+    position = sheet if isinstance(sheet, int) else sheet_position(literal(sheet))
+    parts = decode_workbooks(spread_files(files), ["file_id"], [sheet])
+    chosen = with_headers(parts.where(f"sheet_no = {position}"))
+    return sheet_rows(chosen, fields, ["file_id"], tagged)

@@ -2,6 +2,10 @@
 
 Python only unzips a file and lists its filled cells. Naming columns, matching headers, typing
 values and judging files are Spark expressions in ``fleetfold.sources.workbooks``.
+
+A sheet is read as a stream and handed to Spark in parts of bounded size. Damage anywhere makes a
+whole file unreadable, so the parts wait, compressed, until its end is reached. A task thus needs
+memory in proportion to the zipped file, not to its XML or its cells.
 """
 
 import io
@@ -9,14 +13,18 @@ import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Collection, Iterator, Sequence
+from array import array
+from collections import deque
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetfold.operators.tasks import ship_by_value
 
@@ -26,20 +34,26 @@ ship_by_value(__name__)
 MISSING_MARKERS = frozenset({"", "N/A", "n/a", "NA", "#N/A", "NULL", "null", "NaN", "nan"})
 # The built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = frozenset({*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)})
-# Decoded cells take far more memory than zipped ones, so they are handed on in small batches.
-ZIPPED_BYTES_PER_BATCH = 2**20
+PART_BYTES_SETTING = "spark.fleetfold.sheetPartBytes"
+DEFAULT_PART_BYTES = 2**21
+# About what a cell takes in a Spark row, besides its text.
+BYTES_PER_CELL = 48
+XML_BYTES_AT_ONCE = 2**16
 
 _CELL = pa.struct([("type", pa.string()), ("text", pa.string())])
 _ROW = pa.struct([("sheet_row", pa.int32()), ("cells", pa.map_(pa.int32(), _CELL))])
-_SHEETS = pa.list_(
-    pa.struct(
-        [
-            ("name", pa.string()),
-            ("columns", pa.list_(pa.int32())),
-            ("titles", pa.list_(pa.string())),
-            ("rows", pa.list_(_ROW)),
-        ]
-    )
+_ROWS = pa.schema({"rows": pa.list_(_ROW)})
+_OUTLINE = pa.schema(
+    {
+        "error": pa.string(),
+        "tabs": pa.list_(pa.string()),
+        "sheet_no": pa.int32(),
+        "sheet_name": pa.string(),
+        "columns": pa.list_(pa.int32()),
+        "titles": pa.list_(pa.string()),
+        "data_rows": pa.int64(),
+        "part_no": pa.int32(),
+    }
 )
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -48,42 +62,134 @@ _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 def decode_workbooks(
     files: DataFrame, keep: Sequence[str], tabs: Collection[str | int] | None = None
 ) -> DataFrame:
-    """One row per file: the columns to keep, and its ``sheets`` in tab order or else an ``error``.
+    """The sheets of some files in parts, each with the columns to keep and all ``tabs`` by name.
 
-    A sheet has its ``name``, the numbers of its used ``columns``, their row-1 ``titles``, and the
-    ``rows`` below that have a filled cell. Given the names or positions of some ``tabs``, all other
-    sheets are left empty.
+    A part has a ``part_no`` from 0 and some of the ``rows`` below row 1 that have a filled cell.
+    About its whole sheet it tells the ``sheet_no``, ``sheet_name`` and ``data_rows``, the numbers
+    of the used ``columns`` and their row-1 ``titles``. Even an empty sheet has one part, but given
+    the names or positions of some ``tabs``, the other sheets have none.
+
+    Each file also has a part 0 of no sheet, which holds the ``error`` if the file is unreadable.
     """
-    schema = files.select(*keep).schema.add("error", "string")
-    schema = schema.add("sheets", from_arrow_type(_SHEETS))
-    return files.select(*keep, "file_bytes").mapInArrow(partial(_decode_batches, tabs), schema)
+    part_bytes = int(files.sparkSession.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+    decoded = from_arrow_schema(pa.unify_schemas([_OUTLINE, _ROWS]))
+    return files.select(*keep, "file_bytes").mapInArrow(
+        partial(_decode_batches, tabs, part_bytes),
+        StructType([*files.select(*keep).schema, *decoded]),
+    )
+
+
+class _Part(NamedTuple):
+    """A part's ``_OUTLINE``, its rows as a compressed Arrow stream, and their size unpacked."""
+
+    outline: dict
+    packed: pa.Buffer | None = None
+    size: int = 0
+
+    @classmethod
+    def of(cls, part_no: int, rows: dict[int, dict[int, tuple]], size: int) -> "_Part":
+        listed = [(number, list(cells.items())) for number, cells in rows.items()]
+        stream = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(stream, _ROWS, options=options) as writer:
+            writer.write(pa.record_batch([[listed]], _ROWS))
+        return cls({"part_no": part_no}, stream.getvalue(), size)
+
+    def rows(self) -> pa.Array:
+        if self.packed is None:
+            return pa.nulls(1, _ROWS.types[0])
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        return pa.ipc.open_stream(self.packed, options=options).read_next_batch()["rows"]
 
 
 def _decode_batches(
-    tabs: Collection[str | int] | None, batches: Iterator[pa.RecordBatch]
+    tabs: Collection[str | int] | None, part_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        errors, sheets, size = [], [], 0
-        for done, content in enumerate(batch["file_bytes"], start=1):
-            try:
-                sheets.append(pa.array([_Workbook(content.as_py()).sheets(tabs)], _SHEETS))
-                errors.append(None)
-            except MemoryError:
-                raise
-            except Exception as error:
-                # Damage surfaces as almost any error of the zip, XML or number readers.
-                sheets.append(pa.nulls(1, _SHEETS))
-                errors.append(f"{type(error).__name__}: {error}")
-            size += len(content.as_buffer() or b"")
-            if size >= ZIPPED_BYTES_PER_BATCH or done == batch.num_rows:
-                kept = batch.slice(done - len(errors), len(errors)).drop_columns(["file_bytes"])
-                kept = kept.append_column("error", pa.array(errors, pa.string()))
-                yield kept.append_column("sheets", pa.concat_arrays(sheets))
-                errors, sheets, size = [], [], 0
+        kept, held, size = batch.drop_columns(["file_bytes"]), [], 0
+        for file_no, content in enumerate(batch["file_bytes"]):
+            for part in _parts_of_file(content.as_py(), tabs, part_bytes):
+                held.append((file_no, part))
+                size += part.size
+                if size >= part_bytes:
+                    yield _as_batch(kept, held)
+                    held, size = [], 0
+        if held:
+            yield _as_batch(kept, held)
+
+
+def _parts_of_file(
+    content: bytes | None, tabs: Collection[str | int] | None, part_bytes: int
+) -> list[_Part]:
+    try:
+        return _Workbook(content).parts(tabs, part_bytes)
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damage surfaces as almost any error of the zip, XML or number readers.
+        return [_Part({"error": f"{type(error).__name__}: {error}", "part_no": 0})]
+
+
+def _as_batch(files: pa.RecordBatch, held: Sequence[tuple[int, _Part]]) -> pa.RecordBatch:
+    file_nos, parts = zip(*held)
+    outlines = pa.RecordBatch.from_pylist([part.outline for part in parts], _OUTLINE)
+    rows = pa.concat_arrays([part.rows() for part in parts])
+    return pa.record_batch(
+        [*files.take(list(file_nos)).columns, *outlines.columns, rows],
+        [*files.column_names, *_OUTLINE.names, *_ROWS.names],
+    )
+
+
+def _parts_of_sheet(rows: Iterable[tuple[int, dict[int, tuple]]], part_bytes: int) -> list[_Part]:
+    """Cut the numbered rows of a sheet into parts, and outline the whole sheet in each of them."""
+    top, used, data_rows = {}, set(), 0
+    parts, held, size, last_packed = [], {}, 0, -math.inf
+    for number, cells in rows:
+        used.update(cells)
+        if number == 1:
+            top |= cells
+            continue
+        if number not in held:
+            if size >= part_bytes:
+                parts.append(_Part.of(len(parts), held, size))
+                held, size, last_packed = {}, 0, max(held)
+            if number <= last_packed:
+                raise ValueError(f"Row {number} comes after row {last_packed}")
+            held[number], data_rows = {}, data_rows + 1
+        held[number] |= cells
+        size += sum([BYTES_PER_CELL + len(text) for _, text in cells.values()])
+    parts.append(_Part.of(len(parts), held, size))
+    columns = sorted(used)
+    titles = [top[column][1] if column in top else None for column in columns]
+    for part in parts:
+        part.outline.update(columns=columns, titles=titles, data_rows=data_rows)
+    return parts
+
+
+class _SharedStrings:
+    """A workbook's table of texts, in one buffer instead of millions of Python objects."""
+
+    def __init__(self, cells: Iterable[tuple | None]):
+        self.texts, self.ends = bytearray(), array("Q", [0])
+        for cell in cells:
+            self.texts += cell[1].encode() if cell else b""
+            self.ends.append(len(self.texts))
+
+    def __getitem__(self, number: int) -> tuple | None:
+        text = self.texts[self.ends[number] : self.ends[number + 1]]
+        return ("text", text.decode()) if text else None
+
+
+class _ColumnNumbers(dict):
+    """The number of each column by its letters, worked out when first asked for."""
+
+    def __missing__(self, letters: str) -> int:
+        self[letters] = 26 * self[letters[:-1]] + ord(letters[-1]) - ord("A") + 1 if letters else 0
+        return self[letters]
 
 
 class _Workbook:
-    """The parts of one package that say what its cells hold."""
+    """The members of one package that say what its cells hold."""
 
     def __init__(self, content: bytes):
         self.package = zipfile.ZipFile(io.BytesIO(content))
@@ -93,33 +199,50 @@ class _Workbook:
         settings = self.book.find(f"{self.ns}workbookPr")
         from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         self.epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        self.strings, self.date_styles = [], set()
+        self.strings, self.date_styles, self.column_numbers = [], set(), _ColumnNumbers()
         if "sharedStrings" in self.links:
-            table = self._xml(self.links["sharedStrings"])
-            self.strings = [self._rich_text(item) for item in table.iter(f"{self.ns}si")]
+            items = self._stream(self.links["sharedStrings"], ".", "si")
+            self.strings = _SharedStrings(map(self._rich_text, items))
         if "styles" in self.links:
             self.date_styles = self._date_styles(self._xml(self.links["styles"]))
 
-    def sheets(self, wanted: Collection[str | int] | None) -> list[tuple]:
-        sheets = []
-        for position, tab in enumerate(self.book.find(f"{self.ns}sheets")):
+    def parts(self, wanted: Collection[str | int] | None, part_bytes: int) -> list[_Part]:
+        tabs = list(self.book.find(f"{self.ns}sheets"))
+        names = [tab.get("name") for tab in tabs]
+        parts = [_Part({"tabs": names, "part_no": 0})]
+        for position, (tab, name) in enumerate(zip(tabs, names)):
             link = next(value for key, value in tab.items() if key.endswith("}id"))
+            rows = self._stream(self.links[link], f"{self.ns}sheetData", "row")
+            if wanted is None or position in wanted or name in wanted:
+                for part in _parts_of_sheet(self._filled(rows), part_bytes):
+                    part.outline.update(tabs=names, sheet_no=position, sheet_name=name)
+                    parts.append(part)
             # Every sheet is parsed, since damage in any of them makes the file unreadable.
-            sheet = self._xml(self.links[link])
-            is_wanted = wanted is None or position in wanted or tab.get("name") in wanted
-            rows = self._rows(sheet) if is_wanted else {}
-            columns = sorted(set().union(*rows.values()))
-            top = rows.pop(1, {})
-            titles = [top[column][1] if column in top else None for column in columns]
-            below = [(number, list(cells.items())) for number, cells in rows.items() if cells]
-            sheets.append((tab.get("name"), columns, titles, below))
-        return sheets
+            deque(rows, maxlen=0)
+        return parts
 
     def _xml(self, path: str) -> ElementTree.Element:
         return ElementTree.fromstring(self.package.read(path))
 
+    def _stream(self, path: str, parent: str, tag: str) -> Iterator[ElementTree.Element]:
+        """The children with a tag of one element of a member, each forgotten once it is read."""
+        parser, root, is_open = ElementTree.XMLPullParser(["start"]), None, True
+        with self.package.open(path) as xml:
+            while is_open:
+                if is_open := bool(chunk := xml.read(XML_BYTES_AT_ONCE)):
+                    parser.feed(chunk)
+                else:
+                    parser.close()
+                started = list(parser.read_events())
+                root = started[0][1] if root is None and started else root
+                if root is not None and (children := root.find(parent)) is not None:
+                    # The last child may go on in the next chunk.
+                    whole = slice(-1 if is_open else None)
+                    yield from (child for child in children[whole] if child.tag == self.ns + tag)
+                    del children[whole]
+
     def _links(self, path: str) -> dict[str, str]:
-        """The paths that a part refers to, under each link's id and under its kind."""
+        """The paths that a member refers to, under each link's id and under its kind."""
         folder, name = posixpath.split(path)
         links = {}
         for link in self._xml(posixpath.join(folder, "_rels", f"{name}.rels")):
@@ -139,16 +262,17 @@ class _Workbook:
         runs = (item, *item.findall(f"{self.ns}r"))
         return _text("".join([run.findtext(f"{self.ns}t", "") for run in runs]))
 
-    def _rows(self, sheet: ElementTree.Element) -> dict[int, dict[int, tuple]]:
-        rows, number = {}, 0
-        for row in sheet.iterfind(f"{self.ns}sheetData/{self.ns}row"):
-            number, column = int(row.get("r", number + 1)), 0
-            cells = rows.setdefault(number, {})
+    def _filled(self, rows: Iterable[ElementTree.Element]) -> Iterator[tuple[int, dict]]:
+        """The number of each row that has filled cells, and those cells by column."""
+        number = 0
+        for row in rows:
+            number, column, cells = int(row.get("r", number + 1)), 0, {}
             for cell in row.findall(f"{self.ns}c"):
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = self.column_numbers[cell.get("r", "").rstrip("0123456789")] or column + 1
                 if value := self._value(cell):
                     cells[column] = value
-        return rows
+            if cells:
+                yield number, cells
 
     def _value(self, cell: ElementTree.Element) -> tuple | None:
         """A cell's (type, text), or None if it is not filled."""
@@ -172,13 +296,6 @@ class _Workbook:
         return "number", stored
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = 26 * number + ord(letter) - ord("A") + 1
-    return number
-
-
 def _text(text: str) -> tuple | None:
     if "_x" in text:
         text = _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
