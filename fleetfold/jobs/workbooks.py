@@ -3,17 +3,28 @@
 The data folder holds either a ``workbooks`` table or the .xlsx files themselves.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfold.operators.columns import union_by_name
+from fleetfold.operators.columns import add_constants, pick, union_by_name
 from fleetfold.plans import intake, reports, teams
-from fleetfold.plans.extras import FleetWithExtras
+from fleetfold.plans.consolidation import size_plan
+from fleetfold.plans.extras import FleetWithExtras, asks_for_extras
+from fleetfold.plans.flat_sheet import SHEET_COLUMNS, write_flat_sheet
 from fleetfold.plans.intake import delivered_files
 from fleetfold.plans.reconcile import Fleet
-from fleetfold.policy import STANDARD_POLICY, Policy
-from fleetfold.sources.sinks import write_table
+from fleetfold.policy import ANNOTATED_POLICY, STANDARD_POLICY, Policy
+from fleetfold.sources.sinks import write_reports, write_table
 from fleetfold.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
+# What is shown of a server beside its old and new target.
+RETARGETED_COLUMNS = """list_file list_row inventory_file inventory_row vm_file vm_sheet vm_row
+    system_name data_center app_tier cores ram_gb consolidate
+    standard_target rules target""".split()
+
 
 def plan_from_workbooks(
     spark: SparkSession,
@@ -30,14 +41,17 @@ def plan_from_workbooks(
     used are stored under ``imported``, which other jobs accept as a data folder.
 
     If ``strict``, a CPU speed that cannot be read stops the job before it writes any report. With
-    ``extra_columns``, which needs Parquet, the server report also lists the undeclared cells.
+    ``extra_columns``, or with rules that test them, the server report also has the undeclared
+    cells: in Parquet as two lists, and in CSV as columns of their own.
     """
-    if extra_columns and format != "parquet":
-        raise ValueError("Extra columns are lists, which only Parquet can hold")
+    has_extras = extra_columns or asks_for_extras(policy.rules)
     folder, files = output_folder(spark, output_dir), delivered_files(spark, data_dir)
-    estate = intake.import_estate(files, f"{folder}/imported", policy.importing, extra_columns)
-    fleet = (FleetWithExtras if extra_columns else Fleet).of(estate, policy).strictly(strict)
-    return reports.publish(fleet, policy, folder, format)["consolidation_plan"]
+    estate = intake.import_estate(files, f"{folder}/imported", policy.importing, has_extras)
+    fleet = (FleetWithExtras if has_extras else Fleet).of(estate, policy).strictly(strict)
+    datasets = reports.report_set(fleet, policy)
+    if has_extras and format == "csv":
+        write_flat_sheet(datasets.pop("servers"), fleet.extra_headers(), folder, "servers")
+    return write_reports(datasets, folder, format)["consolidation_plan"]
 
 
 def servers_from_workbooks(
@@ -51,12 +65,60 @@ def servers_from_workbooks(
     The policy names the sheets. Columns that no schema declares come along as lists of headers and
     values. The imported tables and the quarantine are stored under ``imported``.
     """
-    folder, files = output_folder(spark, output_dir), delivered_files(spark, data_dir)
-    estate = intake.import_estate(files, f"{folder}/imported", policy.importing, origins=True)
-    servers = FleetWithExtras.of(estate, policy).traced(policy.rules)
+    folder = output_folder(spark, output_dir)
+    servers = _imported_fleet(spark, data_dir, folder, policy).traced(policy.rules)
     return write_table(servers, folder, "full_servers")
 
 
+def classify_by_extra_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = ANNOTATED_POLICY,
+) -> DataFrame:
+    """Store each server's target, and the plan, under rules that also test undeclared columns.
+
+    A rule names such a cell by its type and header: ``extra_text['Owner']``, and likewise
+    ``extra_number``, ``extra_boolean`` and ``extra_date``. The servers come back with their target
+    under the standard rules too. ``unknown_headers`` lists what a rule tests but no file has.
+    """
+    folder = output_folder(spark, output_dir)
+    fleet = _imported_fleet(spark, data_dir, folder, policy)
+    servers = pick(fleet.traced(policy.rules, STANDARD_POLICY.rules), RETARGETED_COLUMNS)
+    datasets = {"retargeted": servers, "unknown_headers": fleet.unknown_headers(policy.rules)}
+    servers, unknown = write_reports(datasets, folder).values()
+    for rule_no, header in sorted(unknown.collect()):
+        log.warning("Rule %d tests the column %r, which no file has", rule_no, header)
+    plan = size_plan(add_constants(servers, {"copies": 1}), policy)
+    write_table(plan, folder, "consolidation_plan")
+    return servers
+
+
+def export_wide_servers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
+    max_columns: int = SHEET_COLUMNS,
+) -> DataFrame:
+    """Store all servers as a flat CSV sheet in which each undeclared header is a real column.
+
+    Returns a profile of those columns, measured in the written files.
+    """
+    folder = output_folder(spark, output_dir)
+    fleet = _imported_fleet(spark, data_dir, folder, policy)
+    servers, headers = fleet.traced(policy.rules), fleet.extra_headers()
+    return write_flat_sheet(servers, headers, folder, "wide_servers", max_columns).profile()
+
+
+def _imported_fleet(
+    spark: SparkSession, data_dir: str, folder: str, policy: Policy
+) -> FleetWithExtras:
+    files = delivered_files(spark, data_dir)
+    estate = intake.import_estate(files, f"{folder}/imported", policy.importing, origins=True)
+    return FleetWithExtras.of(estate, policy)
+
+
 def strict_team_runs(
     spark: SparkSession,
     data_dir: str,

@@ -142,6 +142,19 @@ STANDARD_POLICY = Policy(
     ),
     importing=STANDARD_IMPORT,
 )
+# A variant whose further rules heed the notes that teams keep in columns of their own.
+ANNOTATED_POLICY = replace(
+    STANDARD_POLICY,
+    rules=(
+        *STANDARD_POLICY.rules,
+        Rule("extra_boolean['Checked?'] = false AND cores <= 48", "DL360-10-high"),
+        Rule("extra_boolean['Checked?'] AND extra_boolean['Checked?_dup'] = false", "DL580-10-low"),
+        Rule(
+            "'See left' IN (extra_text['Data Center.1'], extra_text['Server Model.1'])",
+            "DL580-10-high",
+        ),
+    ),
+)
 
 
 def policy_from_json(text: str) -> Policy:

@@ -4,14 +4,23 @@ Every dataset gets a folder of its own, named by the job, inside the output fold
 that dataset, whole or half-written. A folder that anything else has made is never written to.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.functions.parsing import matches_whole
 from fleetfold.functions.sql import literal, quoted
+from fleetfold.operators.cleaning import blank_missing_text
 from fleetfold.operators.columns import derive, map_columns
-from fleetfold.workspace import concurrently, hadoop_path, output_folder, path_exists
+from fleetfold.workspace import (
+    concurrently,
+    hadoop_path,
+    materialize,
+    minding_case,
+    output_folder,
+    path_exists,
+    release,
+)
 
 # The subfolder of an output folder that lists the datasets written there.
 CLAIMS = "_fleetfold"
@@ -75,6 +84,20 @@ def write_table(
     return _store(df, _claim(df.sparkSession, output_dir, name), format)
 
 
+def write_sheet(
+    df: DataFrame, headers: Sequence[str], output_dir: str | None, name: str
+) -> DataFrame:
+    """Store a dataset as CSV for people, under headers that may differ only in case.
+
+    A null is an empty cell. The rows come back under their own column names, with '' for null text.
+    """
+    path, stored = _claim(df.sparkSession, output_dir, name), materialize(df)
+    minding_case(stored).toDF(*headers).write.save(path, "csv", "overwrite", **WRITE_OPTIONS["csv"])
+    release(stored)
+    reader = df.sparkSession.read.options(**READ_OPTIONS["csv"], maxColumns=len(headers) + 1)
+    return blank_missing_text(reader.csv(path, df.schema))
+
+
 def write_reports(
     tables: Mapping[str, DataFrame], output_dir: str | None, format: str = "parquet"
 ) -> dict[str, DataFrame]:

@@ -101,6 +101,13 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> Data
         return _store(step(), path)
 
 
+def minding_case(stored: DataFrame) -> DataFrame:
+    """A table that ``materialize`` returned, in a session that tells names apart by their case."""
+    session = stored.sparkSession.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session.read.schema(stored.schema).parquet(_scratch_tables[stored])
+
+
 def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
