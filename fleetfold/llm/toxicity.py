@@ -68,12 +68,12 @@ class ToxicityModel:
         weighed = f"struct(trim(_clause) AS clause, {weight} AS weight)"
         # Only a path through an insult, or through a verb of harm and a target, has any weight.
         insults = [*self.words(Kind.INSULT), *self.insults, *self.insult_stems]
-        insulting, harming, aimed = (
+        abusive, insulting, aimed = (
             f"_clause RLIKE {literal(_any_of(words))}"
-            for words in (insults, self.words(Kind.HARM), self.words(Kind.TARGET))
+            for words in ([*insults, *self.words(Kind.HARM)], insults, self.words(Kind.TARGET))
         )
         clauses = f"regexp_extract_all({_folded(text)}, {literal(CLAUSE)}, 0)"
-        suspects = f"filter({clauses}, _clause -> {insulting} OR {harming} AND {aimed})"
+        suspects = f"filter({clauses}, _clause -> {abusive} AND ({insulting} OR {aimed}))"
         return f"filter(transform({suspects}, _clause -> {weighed}), _match -> _match.weight > 0)"
 
     def _kinds(self, tokens: str) -> str:
@@ -83,7 +83,7 @@ class ToxicityModel:
             learned.append(one_of(f"substr(_token, 1, {length})", map(literal, stems)))
 
         def reading(lexicon: Lexicon) -> str:
-            cases = [(one_of("_token", map(literal, lexicon[kind])), kind.value) for kind in lexicon]
+            cases = [(one_of("_token", map(literal, lexicon[kind])), int(kind)) for kind in lexicon]
             return f"transform({tokens}, _token -> {first_match(cases)})"
 
         readings = f"array({', '.join(map(reading, self.lexicons))})"
@@ -139,15 +139,16 @@ def _folded(text: str) -> str:
 
 
 def _any_of(words: Sequence[str]) -> str:
-    """A pattern for any of some words, whose first letter is tested before the alternatives."""
-    if not words:
-        return "(?!)"
-    initials = re.escape("".join(sorted({word[0] for word in words})))
-    branches = [
-        f"{re.escape(initial)}(?:{'|'.join(re.escape(word[1:]) for word in alike)})"
-        for initial, alike in groupby(sorted(words), lambda word: word[0])
-    ]
-    return f"(?<![a-z])(?=[{initials}])(?:{'|'.join(branches)})"
+    """A pattern for any of some words, which never reads a letter twice from one start."""
+
+    def branches(endings: Sequence[str]) -> str:
+        if "" in endings:
+            return ""
+        by_initial = groupby(endings, lambda ending: ending[0])
+        ways = [re.escape(one) + branches([end[1:] for end in alike]) for one, alike in by_initial]
+        return ways[0] if len(ways) == 1 else f"(?:{'|'.join(ways)})"
+
+    return f"(?:^|[^a-z]){branches(sorted(words))}" if words else "(?!)"
 
 
 def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
