@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models.
 
-Every operator takes a table of documents with a ``doc_id`` and a ``text``, and shares these rules:
+The operators on documents take a table with a ``doc_id`` and a ``text``, and share these rules:
 
 - A null text is an empty text, and texts of any length are processed whole.
 - Ids may be null or repeated. Unless an operator exists to drop rows, each input row gives one

@@ -1,14 +1,18 @@
 """Jobs that apply one operator to the ``documents`` of a corpus folder and report on each row.
 
 The folder also holds ``labels`` (doc_id, quality, toxic) for some documents, and a ``benchmark``.
+Two jobs read its ``embeddings`` or its ``conversations`` instead.
 """
 
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetfold.functions.sql import literal, one_of
+from fleetfold.llm.bpe import decode_documents, encode_documents, packed_ids
+from fleetfold.llm.conversations import repair_conversations
 from fleetfold.llm.corpus import read_table
 from fleetfold.llm.decontamination import find_leaks
 from fleetfold.llm.domains import DomainClassifier, fit_domains
@@ -18,9 +22,11 @@ from fleetfold.llm.licenses import scan_licenses
 from fleetfold.llm.likelihood import score_likelihood
 from fleetfold.llm.line_dedup import dedup_lines
 from fleetfold.llm.mixing import mixing_rates
+from fleetfold.llm.negatives import mine_hard_negatives
 from fleetfold.llm.quality import fit_quality, score_quality
 from fleetfold.llm.sharding import shuffle_into_shards
 from fleetfold.llm.simhash import simhash_groups
+from fleetfold.llm.tokenizer_file import Tokenizer
 from fleetfold.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from fleetfold.operators.columns import derive
 from fleetfold.operators.joins import semi_join
@@ -29,6 +35,8 @@ THRESHOLD = 0.7
 N_SHARDS = 16
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 VOCABULARY_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "word_bpe_49k.json"
+ANCHORS = "vec_id % 100 = 0"
 
 
 def _fold(number: int, n_folds: int) -> str:
@@ -132,6 +140,38 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they spell.
+
+    The tokenizer defaults to one in TOKENIZER_DIR.
+    """
+    tokenizer = Tokenizer.load(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples for every hundredth embedding: its positives, and their hard negatives."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), ANCHORS)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of the conversations, once their roles alternate and faulty turns are gone."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that repair it."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).report()
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model that a corpus folder's labels teach."""
     labels = _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
