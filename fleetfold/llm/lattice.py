@@ -1,6 +1,7 @@
 """The probability of words under a fixed subword vocabulary, summed over all segmentations."""
 
 from collections.abc import Mapping, Sequence
+from math import exp, log1p
 from pathlib import Path
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ WORD_START = "▁"
 CODE_POINTS = 0x110000
 # The lattices of a batch of words are worked off in pieces of about this many characters.
 CHARS_AT_ONCE = 2**17
+# From this length on, a word has too few others beside it for steps on whole arrays to pay.
+LONG_WORD = 512
 
 
 class Vocabulary(NamedTuple):
@@ -22,6 +25,7 @@ class Vocabulary(NamedTuple):
     edges: np.ndarray
     node_scores: np.ndarray
     byte_scores: np.ndarray
+    longest_piece: int
 
     @classmethod
     def of(cls, pieces: Mapping[str, float], byte_scores: Sequence[float]) -> "Vocabulary":
@@ -31,7 +35,8 @@ class Vocabulary(NamedTuple):
         nodes = {prefix: node for node, prefix in enumerate(["", *ordered])}
         edges = [nodes[prefix[:-1]] * CODE_POINTS + ord(prefix[-1]) for prefix in ordered]
         scores = [pieces.get(prefix, -np.inf) for prefix in nodes]
-        return cls(np.array(edges, np.int64), np.array(scores), np.array(byte_scores, float))
+        arrays = np.array(edges, np.int64), np.array(scores), np.array(byte_scores, float)
+        return cls(*arrays, max(map(len, pieces)))
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
@@ -54,16 +59,35 @@ class Vocabulary(NamedTuple):
 
     def log_marginals(self, words: Sequence[str]) -> np.ndarray:
         """For each word, led by the word-start mark, the log of the sum over its segmentations."""
-        ends = np.cumsum([len(word) + 1 for word in words])
-        cuts = [0, *np.flatnonzero(np.diff(ends // CHARS_AT_ONCE)) + 1, len(words)]
-        parts = [self._forward(words[start:end]) for start, end in zip(cuts, cuts[1:]) if end]
-        return np.concatenate([np.empty(0), *parts])
+        short = ["" if len(word) >= LONG_WORD else word for word in words]
+        ends = np.cumsum([len(word) + 1 for word in short])
+        cuts = [0, *np.flatnonzero(np.diff(ends // CHARS_AT_ONCE)) + 1, len(short)]
+        parts = [self._forward(short[start:end]) for start, end in zip(cuts, cuts[1:]) if end]
+        marginals = np.concatenate([np.empty(0), *parts])
+        for number, word in enumerate(words):
+            if len(word) >= LONG_WORD:
+                marginals[number] = self._forward_alone(word)
+        return marginals
+
+    def _forward_alone(self, word: str) -> float:
+        """The forward recursion for one word, arc by arc."""
+        text, totals = WORD_START + word, [0.0]
+        for start in range(0, len(text), CHARS_AT_ONCE):
+            lead, totals = min(start, self.longest_piece), totals[-self.longest_piece :]
+            arcs = self._arcs(text[start - lead : start + CHARS_AT_ONCE])[:, lead:].T
+            ends, earlier_chars = np.nonzero(np.isfinite(arcs))
+            for earlier, score in zip(earlier_chars.tolist(), arcs[ends, earlier_chars].tolist()):
+                if not earlier:
+                    totals.append(totals[-1] + score)
+                    continue
+                known, path = totals[-1], totals[-2 - earlier] + score
+                totals[-1] = max(known, path) + log1p(exp(-abs(known - path)))
+        return totals[-1]
 
     def _forward(self, words: Sequence[str]) -> np.ndarray:
         """The forward recursion, for one character of every word at a time."""
         sizes = np.array([len(word) + 1 for word in words])
-        text = WORD_START + WORD_START.join(words)
-        arcs = self._arcs(np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64))
+        arcs = self._arcs(WORD_START + WORD_START.join(words))
 
         order = np.argsort(-sizes, kind="stable")
         starts, marginals = (np.cumsum(sizes) - sizes)[order], np.empty(len(words))
@@ -78,8 +102,9 @@ class Vocabulary(NamedTuple):
             recent = np.vstack([marginals[:unfinished], recent[:-1, :unfinished]])
         return marginals[np.argsort(order)]
 
-    def _arcs(self, chars: np.ndarray) -> np.ndarray:
+    def _arcs(self, text: str) -> np.ndarray:
         """At [k, i], the score of the piece of k + 1 characters that ends with character i."""
+        chars = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
         arcs, ends, nodes = [], np.arange(len(chars)), np.zeros(len(chars), np.int64)
         while len(ends):
             wanted = nodes * CODE_POINTS + chars[ends]

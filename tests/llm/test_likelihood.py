@@ -1,6 +1,7 @@
 import math
 import os
 import struct
+import time
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from fleetfold.llm import jobs, lattice
 from fleetfold.llm.lattice import Vocabulary
 from fleetfold.llm.likelihood import score_likelihood
-from tests.llm.support import assert_matches_sql, documents
+from tests.llm.support import assert_matches_sql, documents, prose
 
 PIECES = {"▁": 0.2, "▁a": 0.1, "a": 0.2, "b": 0.1, "ab": 0.1, "▁abba": 0.1, "bé": 0.05, "a▁": 0.05}
 BYTE = 0.0003
@@ -38,6 +39,26 @@ def test_long_words_do_not_underflow(monkeypatch):
     assert TINY.log_marginals(["b" * size for size in sizes]).tolist() == pytest.approx(wanted)
 
 
+@settings(max_examples=100)
+@given(st.text("abé🙂", max_size=14))
+def test_a_word_by_itself_is_summed_across_its_windows(monkeypatch, word):
+    monkeypatch.setattr(lattice, "LONG_WORD", 1)
+    monkeypatch.setattr(lattice, "CHARS_AT_ONCE", 3)
+    wanted = [math.log(summed_over_cuts(f"▁{one}")) for one in (word, f"abba{word}")]
+    assert TINY.log_marginals([word, f"abba{word}"]).tolist() == pytest.approx(wanted)
+
+
+def test_a_very_long_word_costs_little_more_than_short_ones():
+    def seconds(words):
+        start = time.process_time()
+        vocabulary.log_marginals(words)
+        return time.process_time() - start
+
+    vocabulary = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY_FILE))
+    words = prose(0, 80_000).split()
+    assert seconds(["".join(words)]) < 10 * seconds(words)
+
+
 def test_a_model_file_gives_a_distribution_that_prefers_real_words():
     vocabulary = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY_FILE))
     total = np.exp(vocabulary.node_scores).sum() + np.exp(vocabulary.byte_scores).sum()
