@@ -1,9 +1,14 @@
+import random
+import re
+
 import pytest
 
 from fleetfold.llm import jobs
-from fleetfold.llm.license_templates import NOTICES
+from fleetfold.llm.corpus import read_table
+from fleetfold.llm.license_templates import BASE_PHRASES, MORE_PHRASES, NOTICES, Template
 from fleetfold.llm.licenses import scan_licenses
-from tests.llm.support import assert_matches_sql, documents, prose
+from tests.llm.support import assert_matches_sql, documents, prose, stored_documents
+from tests.support import assert_rows
 
 GRANT = NOTICES[0].text.replace("/", " ").split()
 LEAD = prose("lead", 10)
@@ -54,3 +59,43 @@ def test_phrases_may_adjoin_and_overlap(spans):
 
 def test_the_report_matches_its_sql(spark, any_corpus):
     assert_matches_sql(jobs.license_report(spark, any_corpus), "license_phrases", any_corpus)
+
+
+def test_phrases_are_found_at_every_place_where_they_stand(spark, any_corpus):
+    report, places = [], []
+    for row in stored_documents(any_corpus):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", (row["text"] or "").encode().lower())
+        found = [
+            (at, phrase)
+            for phrase in (*BASE_PHRASES, *MORE_PHRASES)
+            for wanted in [phrase.text.encode().split()]
+            for at in range(len(words))
+            if words[at : at + len(wanted)] == wanted
+        ]
+        places += [(row["doc_id"], at, phrase.name) for at, phrase in found]
+        base = {at: phrase.label for at, phrase in found if phrase in BASE_PHRASES}
+        ends = min(base, default=None), max(base, default=None)
+        labels = ",".join(sorted(set(base.values())))
+        report.append((row["doc_id"], len(words), len(base), *ends, labels))
+    assert_rows(jobs.license_report(spark, any_corpus).drop("labels", "score"), *report)
+    docs = read_table(spark, any_corpus, "documents")
+    spans = scan_licenses(docs, BASE_PHRASES + MORE_PHRASES).selectExpr("doc_id", "inline(spans)")
+    assert_rows(spans.select("doc_id", "start_word", "template"), *places)
+
+
+def test_spans_of_randomly_edited_notices_equal_a_plain_alignment(spark):
+    template, chance, texts, wanted = [f"w{n}" for n in range(60)], random.Random(0), [], []
+    runs = set(zip(template, template[1:], template[2:]))
+    for doc_id in range(200):
+        words = ["lead"] * 5 + template + ["tail"] * 5
+        for _ in range(doc_id % 16):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randrange(2)] = ["other"] * chance.randrange(2)
+        texts.append((doc_id, " ".join(words)))
+        starts = [at for at in range(len(words)) if tuple(words[at : at + 3]) in runs]
+        aligned = {start + offset for start in starts for offset in range(3)}
+        score = len(aligned) / max(len(template), starts[-1] + 3 - starts[0])
+        wanted += [(doc_id, starts[0], starts[-1] + 3, score)] * (score >= 0.7)
+    assert 100 < len(wanted) < 200
+    scanned = scan_licenses(documents(spark, texts), [Template("own", "own", " ".join(template))])
+    assert_rows(scanned.selectExpr("doc_id", "inline(spans)").drop("template", "label"), *wanted)

@@ -1,3 +1,5 @@
+import hashlib
+from collections import defaultdict
 from pathlib import Path
 
 from fleetfold.llm import jobs
@@ -8,7 +10,7 @@ from fleetfold.llm.line_dedup import (
     line_runs,
     record_batch,
 )
-from tests.llm.support import assert_matches_sql, documents
+from tests.llm.support import assert_matches_sql, documents, stored_documents
 from tests.support import assert_rows, final_plan
 
 
@@ -59,3 +61,22 @@ def test_batches_are_compacted_and_resume_from_their_folder(spark, tmp_path):
 
 def test_the_report_matches_its_sql(spark, any_corpus):
     assert_matches_sql(jobs.shared_line_report(spark, any_corpus), "shared_lines", any_corpus)
+
+
+def test_the_report_equals_a_plain_count_of_all_lines(spark, any_corpus):
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    rows = stored_documents(any_corpus)
+    docs = [(row["doc_id"], (row["text"] or "").split("\n")) for row in rows]
+    holders, wanted = defaultdict(set), []
+    for doc_id, lines in docs:
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    shared = (line for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5)
+    keepers = {line: max(holders[line] - {None}) for line in shared}
+    for doc_id, lines in docs:
+        kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
+        digest = hashlib.sha256("\n".join(kept).encode()).hexdigest()
+        wanted.append((doc_id, len(lines), len(lines) - len(kept), digest))
+    assert_rows(jobs.shared_line_report(spark, any_corpus), *wanted)

@@ -1,8 +1,12 @@
+import math
+import unicodedata
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
 from fleetfold.llm import jobs
-from fleetfold.llm.corpus import labelled_sample
+from fleetfold.llm.corpus import labelled_sample, read_table
 from fleetfold.llm.logistic import fit_logistic, probability
 from fleetfold.llm.quality import QualityModel, WeightedRule, fit_quality, score_quality
 from tests.llm.support import assert_one_row_per_document, documents, held_out_errors, prose
@@ -66,3 +70,45 @@ def test_every_awkward_row_gets_a_score(spark, awkward_corpus):
     assert_one_row_per_document(rows, awkward_corpus)
     assert all(0 < row.score < 1 and row.predicted == (row.score >= 0.7) for row in rows)
     assert all(row.held_out is False for row in rows if row.doc_id is None)
+
+
+def plain_statistics(text):
+    words, lines = text.encode().split(), [line for line in text.split("\n") if line]
+
+    def share(flags, of):
+        return sum(flags) / max(len(of), 1)
+
+    def repetition(items):
+        return 1 - math.log(len(set(items)) + 2) / math.log(len(items) + 2)
+
+    unfinished = (not line.rstrip(" ").endswith(tuple('.!?"')) for line in lines)
+    return {
+        "n_words": len(words),
+        "chars_per_word": share([len(text)], words),
+        "words_per_line": share([len(words)], lines),
+        "upper_case_share": share((unicodedata.category(one) == "Lu" for one in text), text),
+        "digit_share": share(map(text.count, "0123456789"), text),
+        "symbol_share": share(map(text.count, "#$%&*+<=>@\\^_|~"), text),
+        "punctuation_share": share(map(text.count, "!,.:;?"), text),
+        "word_repetition": repetition(words),
+        "stutter_share": share((one == other for one, other in pairwise(words)), words),
+        "line_repetition": repetition(lines),
+        "unfinished_line_share": share(unfinished, lines),
+    }
+
+
+def test_fitted_scores_equal_those_of_plain_statistics_and_rules(spark, sample_dir, odd_corpus):
+    def holds(condition, statistics):
+        tests = map(str.split, condition.split(" AND "))
+        return all((statistics[name] > float(at[:-1])) == (sign == ">") for name, sign, at in tests)
+
+    docs, odd = (read_table(spark, folder, "documents") for folder in (sample_dir, odd_corpus))
+    labels = read_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality AS label")
+    model = fit_quality(docs, labels)
+    assert len(model.rules) > 2
+    for row in score_quality(docs.union(odd.select(docs.columns)), model).collect():
+        statistics = plain_statistics(row.text or "")
+        holding = [n for n, rule in enumerate(model.rules) if holds(rule.condition, statistics)]
+        log_odds = model.intercept + sum(model.rules[n].weight for n in holding)
+        assert row.quality_rules == holding
+        assert row.quality == pytest.approx(1 / (1 + math.exp(-log_odds)))
