@@ -36,6 +36,7 @@ OPTIONS = {
         "help": "policy whose import settings are tried",
     },
     "extra_columns": {"action": "store_true", "help": "carry undeclared columns into the report"},
+    "exhaustive": {"action": "store_true", "help": "also score pairs with many rivals"},
     "max_columns": {"type": int, "help": "widest sheet to write"},
     "rows_per_shard": {"type": int, "help": "servers that one task packs together"},
     "seed": {"type": int, "help": "draw another sample"},

@@ -39,8 +39,12 @@ def server_size_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_record_links(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False
 ) -> DataFrame:
-    """Store likely inventory rows for servers that no name or serial links, and how sure it is."""
-    links, quality = record_links.learn_record_links(Estate.load(spark, data_dir))
+    """Store likely inventory rows for servers that no name or serial links, and how sure it is.
+
+    If ``exhaustive``, even the pairs with too many rivals to be likely are built and scored.
+    """
+    max_rivals = None if exhaustive else record_links.MAX_RIVALS
+    links, quality = record_links.learn_record_links(Estate.load(spark, data_dir), max_rivals)
     return _with_evaluation("record_links", links, quality, output_dir)

@@ -4,9 +4,14 @@ Among the rows that no name links, candidate pairs are found without looking at
 Where both rows of a pair have one, it tells whether the pair is right, so a logistic regression
 can learn from those pairs what similar names, models, sizes and dates are worth. It then scores
 the pairs that serial numbers leave open.
+
+A pair's rivals are the other inventory rows that agree with the server in all that the pair does,
+and that followed its first record at least as soon. A server is one machine, so a pair with many
+rivals cannot be more likely right than wrong. Rivals are counted from running totals by day, and
+only the pairs with few are built, which keeps the work in proportion to the rows.
 """
 
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -28,31 +33,29 @@ from fleetfold.workspace import materialize
 
 TEXTS = ("server_model", "cpu_model", "environment", "os")
 SIZES = ("cores", "ram_gb")
-PARTS = ("server_model", "cpu_model", "cores", "ram_gb", "os")
-# Rows that agree in one of these and are close in time are candidates, whatever their names. There
-# are several because any value may be missing or wrong.
-BUILDS = tuple(combinations(PARTS, 3))
-# The numbers of the builds that two rows share, by the bit mask of the parts in which they agree.
-SHARED_BUILDS = tuple(
-    [n for n, build in enumerate(BUILDS) if all(mask >> PARTS.index(part) & 1 for part in build)]
-    for mask in range(2 ** len(PARTS))
-)
+PARTS = (*TEXTS, *SIZES)
+# Any value may be missing or wrong, so any two or more parts are a build, known by their bit mask.
+# The rows that agree in a build form a block.
+BUILDS = tuple(mask for mask in range(2 ** len(PARTS)) if mask.bit_count() > 1)
+# Two rivals already make a pair unlikely. The rest is room for rivals that differ in other ways.
+MAX_RIVALS = 8
 # Bounds, in days, on how long after its first record a server enters the inventory.
 DELAYS = (7, 30, 90, 365)
-BAND_DAYS = 90
 # A block is paired in tiles of about this many rows a side, which changes only how work is spread.
 TILE_ROWS = 512
-TILE_KEY = ("build", "block", "list_strip", "inventory_strip")
+TILE_KEY = ("block", "list_strip", "inventory_strip")
 FEATURES = (
     "similar_name",
     "NOT similar_name AND listed.short_name != inventoried.short_name",
-    *(f"shared_builds > {count}" for count in (0, 1, 4)),
+    "if(similar_name, bit_count(build), 0)",
+    "if(similar_name, 0, floor(log2(inventory_rows)))",
     *(f"rivals <= {count}" for count in (0, 2, 8)),
-    *(f"listed.{name} {test} inventoried.{name}" for name in TEXTS + SIZES for test in ("=", "!=")),
+    *(f"listed.{name} {test} inventoried.{name}" for name in PARTS for test in ("=", "!=")),
     *(f"datediff(inventoried.created_at, listed.created_at) BETWEEN 0 AND {d}" for d in DELAYS),
 )
 LINK_PROBABILITY = 0.5
-REGULARIZATION = 1e-4
+# The penalty on the weights, as a number of pairs' worth of evidence.
+REGULARIZATION = 1.0
 MOST_ITERATIONS = 30
 
 
@@ -97,52 +100,73 @@ def _similar_names(records: DataFrame) -> DataFrame:
 
 
 def _block_members(records: DataFrame) -> DataFrame:
-    """Each row in its blocks of one build and band of time, with the block's rows on each side."""
-
-    def key(build: tuple[str, ...]) -> str:
-        incomplete = " OR ".join(f"{name} IS NULL" for name in build)
-        return f"if({incomplete}, NULL, xxhash64({BUILDS.index(build)}, {', '.join(build)}))"
+    """Each row in its blocks, with their sizes and its day's place among their inventory rows.
 
+    ``earlier`` of those were entered before that day, and ``by_then`` by its end.
+    """
+    bits = {part: 2**number for number, part in enumerate(PARTS)}
+    known = " + ".join(f"if({part} IS NULL, 0, {bit})" for part, bit in bits.items())
     rows = records.selectExpr(
         "is_listed",
         "row_id",
         "unix_date(date(created_at)) AS day",
-        f"posexplode(array({', '.join(map(key, BUILDS))})) AS (build, block)",
-    ).dropna()
-    band = f"floor(day / {BAND_DAYS})"
-    rows = derive(rows, band=f"explode(sequence({band}, {band} + int(is_listed)))")
-    rows = rows.selectExpr("is_listed", "row_id", "build", "xxhash64(block, band) AS block")
-    sizes = aggregate(
-        rows, ["block"], list_rows="count_if(is_listed)", inventory_rows="count_if(NOT is_listed)"
+        f"{known} AS known",
+        *(f"xxhash64({part}) AS {part}" for part in PARTS),
     )
-    sizes = sizes.where("list_rows > 0 AND inventory_rows > 0")
-    return materialize(attach(rows, sizes, ["block"], "inner"))
+    rows = derive(rows, build=f"explode(array{BUILDS})").where("build & known = build")
+    values = ", ".join(f"if(build & {bit} = 0, 0, {part})" for part, bit in bits.items())
+    rows = derive(rows, block=f"xxhash64(build, {values})").drop("known", *PARTS)
 
+    days = aggregate(rows, ["block", "day"], own="count_if(is_listed)", new="count_if(!is_listed)")
+    # The calendar bounds these windows: a block has one row per day.
+    in_block = "OVER (PARTITION BY block ORDER BY day NULLS LAST ROWS {})".format
+    whole = in_block("BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    days = days.selectExpr(
+        "block",
+        "day",
+        f"sum(own) {whole} AS list_rows",
+        f"sum(new) {whole} AS inventory_rows",
+        f"sum(new) {in_block('UNBOUNDED PRECEDING')} AS by_then",
+        f"sum(new) {in_block('UNBOUNDED PRECEDING')} - new AS earlier",
+    ).where("list_rows > 0 AND inventory_rows > 0")
+    return materialize(attach(rows, days, ["block", "day"], "inner", null_safe=True))
 
-def _fewest_rivals(members: DataFrame) -> DataFrame:
-    """Per inventory row and mask of agreeing parts, the other rows in the smallest shared block."""
-    fewest = (
-        f"min(rivals) FILTER (WHERE build IN ({', '.join(map(str, builds))}))" if builds else "NULL"
-        for builds in SHARED_BUILDS
-    )
-    rows = members.where("NOT is_listed").selectExpr(
-        "row_id AS inventory_row", "build", "list_rows + inventory_rows - 2 AS rivals"
-    )
-    return aggregate(rows, ["inventory_row"], fewest_rivals=f"array({', '.join(fewest)})")
 
+def _block_pairs(members: DataFrame, max_rivals: int | None) -> DataFrame:
+    """The pairs of each block that have at most so many ``rivals`` in it."""
+    listed = members.where("is_listed").withColumnRenamed("row_id", "list_row")
+    known = members.where("NOT is_listed").withColumnRenamed("row_id", "inventory_row")
+
+    def paired(listed: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+        known = known.selectExpr(*keys, "inventory_row", "day AS added", "by_then AS place")
+        # A row that came too early, or at an unknown time, has its whole block as rivals.
+        rivals = "if(added >= day, place - earlier, inventory_rows) - 1 AS rivals"
+        pairs = listed.join(known, list(keys))
+        return pairs.selectExpr("list_row", "inventory_row", "build", "inventory_rows", rivals)
 
-def _tiled(members: DataFrame, rows: DataFrame, side: str, other: str) -> DataFrame:
+    is_whole = "true" if max_rivals is None else f"inventory_rows <= {max_rivals + 1}"
+    across = _tiled(listed.where(is_whole), "list", "inventory")
+    pairs = paired(across, _tiled(known.where(is_whole), "inventory", "list"), TILE_KEY)
+    if max_rivals is None:
+        return pairs
+    # The next few rows after any day lie within two runs of as many.
+    size, is_dated = max_rivals + 1, f"NOT {is_whole} AND day IS NOT NULL"
+    runs = f"explode(sequence(earlier DIV {size}, (earlier + {max_rivals}) DIV {size}))"
+    uncrowded = known.where(f"{is_dated} AND by_then - earlier <= {size}")
+    following = derive(uncrowded, run=f"(by_then - 1) DIV {size}")
+    nearest = paired(derive(listed.where(is_dated), run=runs), following, ["block", "run"])
+    return union_by_name(pairs, nearest.where(f"rivals <= {max_rivals}"))
+
+
+def _tiled(members: DataFrame, side: str, other: str) -> DataFrame:
     """One side's rows, each dealt to one strip of its block and copied to that strip's tiles."""
-    key = f"{side}_row"
-    tiles = attach(members.withColumnRenamed("row_id", key), rows, [key], "inner").selectExpr(
-        *rows.columns,
-        "build",
-        "block",
-        f"pmod(xxhash64({key}), ceil({side}_rows / {TILE_ROWS})) AS {side}_strip",
+    tiles = members.selectExpr(
+        "*",
+        f"pmod(xxhash64({side}_row), ceil({side}_rows / {TILE_ROWS})) AS {side}_strip",
         f"explode(sequence(0L, ceil({other}_rows / {TILE_ROWS}) - 1)) AS {other}_strip",
     )
     # A tile has few rows but many pairs, so adaptive execution must not merge these partitions.
-    return tiles.repartition(shuffle_partitions(rows.sparkSession), *TILE_KEY)
+    return tiles.repartition(shuffle_partitions(members.sparkSession), *TILE_KEY)
 
 
 def serial_pairs(records: DataFrame) -> DataFrame:
@@ -156,42 +180,29 @@ def serial_pairs(records: DataFrame) -> DataFrame:
     return pairs.where("(list = inventory) IS NOT TRUE").select("list_row", "inventory_row")
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
+def candidate_pairs(records: DataFrame, max_rivals: int | None = MAX_RIVALS) -> DataFrame:
     """The candidates with their ``features``, and a ``label`` where both have a serial number.
 
-    A list row meets every row with a similar name, and every row of one of its builds that entered
-    the inventory within ``BAND_DAYS``, however many there are. Their number grows with the square
-    of a block, so each pair is described in the task that makes it, without a shuffle.
+    A list row meets every row with a similar name, and every row that agrees with it in two or more
+    parts, whatever their dates, unless the pair has over ``max_rivals``. With None for that, the
+    pairs grow with the square of a block.
     """
-    similar, members = materialize(_similar_names(records)), _block_members(records)
+    by_build = _block_pairs(_block_members(records), max_rivals)
+    # The block of all the parts that a pair agrees in has the highest mask and the fewest rows.
+    pairs = aggregate(
+        union_by_name(_similar_names(records), by_build),
+        ["list_row", "inventory_row"],
+        similar_name="any(build IS NULL)",
+        build="max(build)",
+        inventory_rows="min(inventory_rows)",
+        rivals="min(rivals)",
+    )
     listed = records.where("is_listed").selectExpr("row_id AS list_row", "struct(*) AS listed")
-    namesakes = aggregate(similar, ["list_row"], namesakes="collect_set(inventory_row)")
-    listed = materialize(attach(listed, namesakes, ["list_row"]))
     inventoried = records.where("NOT is_listed").selectExpr(
         "row_id AS inventory_row", "struct(*) AS inventoried"
     )
-    inventoried = materialize(attach(inventoried, _fewest_rivals(members), ["inventory_row"]))
-
-    by_name = attach(similar, listed, ["list_row"], "inner")
-    by_name = attach(by_name, inventoried, ["inventory_row"], "inner")
-    across = _tiled(members.where("is_listed"), listed, "list", "inventory")
-    down = _tiled(members.where("NOT is_listed"), inventoried, "inventory", "list")
-    in_band = f"datediff(inventoried.created_at, listed.created_at) BETWEEN 0 AND {BAND_DAYS}"
-    bits = (f"if(listed.{part} = inventoried.{part}, {2**n}, 0)" for n, part in enumerate(PARTS))
-    agreed = f"if({in_band}, {' + '.join(bits)}, 0)"
-    # A pair counts once: under its names if they are similar, or else under its first shared build.
-    firsts = ", ".join(str(min(builds, default=-1)) for builds in SHARED_BUILDS)
-    by_build = (
-        across.join(down.hint("merge"), list(TILE_KEY))
-        .where(f"build = array({firsts})[{agreed}]")
-        .where("array_contains(namesakes, inventory_row) IS NOT TRUE")
-    )
-    pairs = union_by_name(
-        derive(by_name, similar_name="true", agreed=agreed),
-        derive(by_build.drop(*TILE_KEY), similar_name="false", agreed=agreed),
-    )
-    counts = ", ".join(str(len(builds)) for builds in SHARED_BUILDS)
-    pairs = derive(pairs, shared_builds=f"array({counts})[agreed]", rivals="fewest_rivals[agreed]")
+    pairs = attach(materialize(pairs), listed, ["list_row"], "inner")
+    pairs = attach(pairs, inventoried, ["inventory_row"], "inner")
     same = "(listed.written_{0} = inventoried.written_{0}) IS TRUE".format
     return pairs.where(f"NOT {same('name')}").selectExpr(
         "list_row",
@@ -199,7 +210,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         "listed.written_name AS list_name",
         "inventoried.written_name AS inventory_name",
         "similar_name",
-        f"array({', '.join(f'double(({test}) IS TRUE)' for test in FEATURES)}) AS features",
+        f"array({', '.join(f'coalesce(double({sql}), 0)' for sql in FEATURES)}) AS features",
         "double(listed.serial_number = inventoried.serial_number) AS label",
         f"NOT (listed.serial_shared OR inventoried.serial_shared OR {same('serial')}) AS is_open",
     )
@@ -207,25 +218,27 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
 
 def _fit(patterns: DataFrame) -> str:
     """An expression for a pair's probability, learnt from counted patterns of features."""
-    if patterns.select("label").distinct().count() < 2:
+    counts = dict(aggregate(patterns, ["label"], pairs="sum(pairs)").collect())
+    if len(counts) < 2:
         return "double(NULL)"
     learner = LogisticRegression(
-        weightCol="pairs", regParam=REGULARIZATION, maxIter=MOST_ITERATIONS
+        weightCol="pairs", regParam=REGULARIZATION / sum(counts.values()), maxIter=MOST_ITERATIONS
     )
     model = learner.fit(patterns.withColumn("features", array_to_vector("features")))
     terms = (f"features[{i}] * {literal(w)}" for i, w in enumerate(model.coefficients.toArray()))
     return f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))"
 
 
-def learn_record_links(estate: Estate) -> tuple[DataFrame, DataFrame]:
+def learn_record_links(
+    estate: Estate, max_rivals: int | None = MAX_RIVALS
+) -> tuple[DataFrame, DataFrame]:
     """The likely links, at most one per row, and the precision and recall on held-out pairs.
 
     Recall counts every pair that a serial number proves, whether or not it became a candidate.
     Without both right and wrong pairs to learn from, no link is proposed.
     """
     records = unmatched_records(estate)
-    # The pairs are made twice, to learn and to score, which keeps them off the disk.
-    pairs = candidate_pairs(records)
+    pairs = candidate_pairs(records, max_rivals)
     labelled = derive(pairs.where("label IS NOT NULL"), held_out=held_out("list_row"))
     patterns = materialize(aggregate(labelled, ["features", "label", "held_out"], pairs="count(*)"))
     probability = _fit(patterns.where("NOT held_out"))

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -11,12 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetfold.jobs import estimates, quality
-from fleetfold.models.record_links import candidate_pairs, unmatched_records
+from fleetfold.models.record_links import PARTS, candidate_pairs, serial_pairs, unmatched_records
 from fleetfold.models.size_classes import server_size_classes
 from fleetfold.models.specint import estimate_specint
 from fleetfold.models.tiers import infer_app_tier
 from fleetfold.plans import profiling
 from fleetfold.sources.schemas import NAME_COLUMNS
+from fleetfold.sources.tables import Estate
 from tests.support import assert_rows, estate, stored_records, write_estate
 
 
@@ -257,12 +259,9 @@ def test_crowded_blocks_are_split_and_lose_no_true_pair(spark):
         sizes = {"num_cores": 4.0, "installed_ram_gb": 8.0}
         inventory.append(shared | sizes | {"added_at": day + timedelta(days=40)})
     records = unmatched_records(estate(spark, server_list=listed, inventory=inventory))
-    pairs = candidate_pairs(records).select("list_row", "inventory_row").collect()
+    pairs = candidate_pairs(records, None).select("list_row", "inventory_row").collect()
     assert set(pairs) >= {(row, row) for row in range(1, 601)}
-    in_band = [
-        (a + 1, b + 1) for a in range(600) for b in range(600) if 0 <= b % 60 + 40 - a % 60 <= 90
-    ]
-    assert sorted(pairs) == in_band
+    assert sorted(pairs) == [(a, b) for a in range(1, 601) for b in range(1, 601)]
 
 
 def test_a_crowded_block_keeps_pairs_that_differ_in_day_and_attributes(spark, monkeypatch):
@@ -275,10 +274,50 @@ def test_a_crowded_block_keeps_pairs_that_differ_in_day_and_attributes(spark, mo
         own = {"environment": ("prod", "test", None)[number % 3], "added_at": day + timedelta(20)}
         inventory.append(shared | own | {"num_cores": 4.0, "installed_ram_gb": 8.0})
     records = unmatched_records(estate(spark, server_list=listed, inventory=inventory[::-1]))
-    pairs = candidate_pairs(records).select("list_row", "inventory_row", "label", "features")
+    pairs = candidate_pairs(records, None).select("list_row", "inventory_row", "label", "features")
     whole = sorted(pairs.collect())
     assert sum(row.label for row in whole) == 200
     assert [row[:2] for row in whole] == [(a, b) for a in range(1, 201) for b in range(1, 201)]
 
     monkeypatch.setattr("fleetfold.models.record_links.TILE_ROWS", 30)
-    assert sorted(candidate_pairs(records).select(pairs.columns).collect()) == whole
+    assert sorted(candidate_pairs(records, None).select(pairs.columns).collect()) == whole
+
+
+def nameless_records(spark, size):
+    """As many servers as inventory rows, of a few builds, with gaps in every column."""
+    chance = random.Random(size)
+    days = [None, *(datetime(2020, 1, 1) + timedelta(7 * week) for week in range(40))]
+
+    def rows(*columns):
+        choices = ([None, "x", "y"], [None, "prod"], [None, 2.0, 4.0], [8.0, 16.0], days)
+        return [dict(zip(columns, map(chance.choice, choices))) for _ in range(size)]
+
+    listed = rows("os", "environment", "cores", "ram_gb", "created_at")
+    known = rows("os", "environment", "num_cores", "installed_ram_gb", "added_at")
+    return unmatched_records(estate(spark, server_list=listed, inventory=known))
+
+
+def test_exactly_the_pairs_with_few_rivals_are_built(spark):
+    records, wanted = nameless_records(spark, 80), []
+    listed, known = (records.where(side).collect() for side in ("is_listed", "NOT is_listed"))
+    for server, host in product(listed, known):
+        agreed = [part for part in PARTS if server[part] is not None and server[part] == host[part]]
+        alike = [row for row in known if all(row[part] == server[part] for part in agreed)]
+        first, added = server.created_at, host.created_at
+        if first and added and first <= added:
+            alike = [row for row in alike if row.created_at and first <= row.created_at <= added]
+        if len(agreed) > 1 and len(alike) - 1 <= 3:
+            wanted.append((server.row_id, host.row_id))
+    assert 200 < len(wanted) < 2_000
+    assert_rows(candidate_pairs(records, 3).select("list_row", "inventory_row"), *wanted)
+
+
+def test_crowded_blocks_do_not_multiply_the_pairs(spark):
+    small, large = (candidate_pairs(nameless_records(spark, n)).count() for n in (500, 5_000))
+    assert 0 < large < 10 * small
+
+
+def test_nearly_all_proven_pairs_are_candidates(spark, sample_dir):
+    records = unmatched_records(Estate.load(spark, sample_dir))
+    found = candidate_pairs(records).where("label = 1")
+    assert found.count() > 0.95 * serial_pairs(records).count()
