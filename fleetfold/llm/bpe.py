@@ -11,7 +11,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfold.llm.corpus import boxed, unboxed
@@ -23,23 +23,32 @@ from fleetfold.operators.columns import require_columns, settle
 # A task forgets its encoded words when they take about this much memory.
 REMEMBERED_BYTES = 2**26
 BYTES_PER_ENTRY = 150
+# The columns that encoding can add. They come from one pass, so a task needs one Python worker.
+FORMS = {"token_ids": "array<int>", "token_bytes": "binary", "decoded": "string"}
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add each row's ``token_ids``, which are empty for a null or empty text.
+def encode_documents(
+    docs: DataFrame, tokenizer: Tokenizer, forms: Sequence[str] = ("token_ids",)
+) -> DataFrame:
+    """Add each row's tokens in some ``FORMS``, all of which are empty for a null or empty text.
+
+    ``token_bytes`` holds the ids as little-endian unsigned 32-bit integers, as trainers read them,
+    and ``decoded`` is what ``decode_documents`` makes of them.
 
     No marker is put before or after a text, but a special token written in it gets its own id. The
     time is linear in the length of a text, even if all of it is one word.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(", ".join(f"{form} {FORMS[form]}" for form in forms))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(tokenizer)
+        encoder, decoder = _Encoder(tokenizer), _Decoder.of(tokenizer)
+        shapes = {"token_ids": lambda ids: ids, "token_bytes": _packed, "decoded": decoder.decode}
         for batch in small_batches(pa.record_batch({"text": texts}) for texts in batches):
-            yield encoder.encode(batch["text"].to_pylist())
+            ids = encoder.encode(batch["text"].to_pylist())
+            yield pa.StructArray.from_arrays([shapes[form](ids) for form in forms], forms)
 
-    rows = settle(boxed(docs).withColumn("token_ids", encode("text")), "token_ids")
-    return unboxed(rows, {"token_ids": "token_ids"})
+    rows = settle(boxed(docs).withColumn("tokens", encode("text")), "tokens")
+    return unboxed(rows, {form: f"tokens.{form}" for form in forms})
 
 
 def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -48,30 +57,19 @@ def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A tokenizer without a decoder gives its tokens as they are, between spaces. Null and unknown ids
     are left out, bytes that form no character become U+FFFD, and a null array is an empty text.
     """
-    pieces, separator = pa.array(tokenizer.pieces, pa.binary()), tokenizer.separator
+    decoder = _Decoder.of(tokenizer)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(FORMS["decoded"])
     def decode(lists: pa.Array) -> pa.Array:
-        ids, bounds = _flattened(lists)
-        spelled = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
-        skipped = np.flatnonzero(spelled.is_null().to_numpy(zero_copy_only=False))
-        known = pa.ListArray.from_arrays(bounds - skipped.searchsorted(bounds), spelled.drop_null())
-        texts = pc.binary_join(known, separator).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return decoder.decode(lists)
 
     return require_columns(rows, ["token_ids"]).withColumn("decoded", decode("token_ids"))
 
 
-def packed_ids(token_ids: str) -> Column:
-    """A column of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        ids, bounds = _flattened(lists)
-        texts = np.split(ids.astype("<u4"), bounds)[1:-1]
-        return pa.array([text.tobytes() for text in texts], pa.binary())
-
-    return pack(token_ids)
+def _packed(lists: pa.Array) -> pa.Array:
+    ids, bounds = _flattened(lists)
+    texts = np.split(ids.astype("<u4"), bounds)[1:-1]
+    return pa.array([text.tobytes() for text in texts], pa.binary())
 
 
 def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +78,25 @@ def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().fill_null(-1).to_numpy(), np.append(0, sizes.cumsum())
 
 
+class _Decoder(NamedTuple):
+    """The bytes of each id, and those that stand between two."""
+
+    pieces: pa.Array
+    separator: bytes
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_Decoder":
+        return cls(pa.array(tokenizer.pieces, pa.binary()), tokenizer.separator)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids, bounds = _flattened(lists)
+        spelled = self.pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.pieces))))
+        skipped = np.flatnonzero(spelled.is_null().to_numpy(zero_copy_only=False))
+        known = pa.ListArray.from_arrays(bounds - skipped.searchsorted(bounds), spelled.drop_null())
+        texts = pc.binary_join(known, self.separator).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 class _Encoder:
     """Encodes the batches of one task, remembering the ids of recent words."""
 

@@ -8,10 +8,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetfold.functions.sql import literal, one_of
-from fleetfold.llm.bpe import decode_documents, encode_documents, packed_ids
+from fleetfold.llm.bpe import encode_documents
 from fleetfold.llm.conversations import repair_conversations
 from fleetfold.llm.corpus import read_table
 from fleetfold.llm.decontamination import find_leaks
@@ -149,11 +148,11 @@ def token_digests(
     """
     tokenizer = Tokenizer.load(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return encode_documents(docs, tokenizer, ["token_bytes", "decoded"]).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(token_bytes) DIV 4 AS n_tokens",
+        "sha2(token_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
