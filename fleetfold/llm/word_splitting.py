@@ -5,6 +5,7 @@ of other Unicode versions. So the library takes over for a text with a character
 may disagree on, and for a file with unusual steps.
 """
 
+import re
 import unicodedata
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -16,6 +17,8 @@ import regex
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 EMOJI = range(0x1F300, 0x1FB00)
 
+# The characters with Unicode's White_Space property.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
 # A printable byte is its own symbol, and the others take the characters from 256 on.
@@ -74,7 +77,8 @@ def _normalizing_step(step: Spec) -> Callable[[str], str] | None:
             # Letter by letter, so a sigma does not take its final form.
             return lambda text: text.replace("Σ", "σ").lower()
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            return partial(regex.compile(r"\s+").sub, " ", concurrent=False)
+            # A lone space is already what it would be replaced by.
+            return partial(re.compile(rf"[{_SPACES}](?:[{_SPACES}]+|(?<! ))").sub, " ")
     return None
 
 
