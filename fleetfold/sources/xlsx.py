@@ -18,6 +18,7 @@ from collections import deque
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -39,6 +40,7 @@ DEFAULT_PART_BYTES = 2**21
 # About what a cell takes in a Spark row, besides its text.
 BYTES_PER_CELL = 48
 XML_BYTES_AT_ONCE = 2**16
+LEAST_COMPRESSED_BYTES = 2**17
 
 _CELL = pa.struct([("type", pa.string()), ("text", pa.string())])
 _ROW = pa.struct([("sheet_row", pa.int32()), ("cells", pa.map_(pa.int32(), _CELL))])
@@ -80,7 +82,7 @@ def decode_workbooks(
 
 
 class _Part(NamedTuple):
-    """A part's ``_OUTLINE``, its rows as a compressed Arrow stream, and their size unpacked."""
+    """A part's ``_OUTLINE``, its rows as an Arrow stream, and their size unpacked."""
 
     outline: dict
     packed: pa.Buffer | None = None
@@ -90,7 +92,8 @@ class _Part(NamedTuple):
     def of(cls, part_no: int, rows: dict[int, dict[int, tuple]], size: int) -> "_Part":
         listed = [(number, list(cells.items())) for number, cells in rows.items()]
         stream = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        codec = "zstd" if size >= LEAST_COMPRESSED_BYTES else None
+        options = pa.ipc.IpcWriteOptions(compression=codec, use_threads=False)
         with pa.ipc.new_stream(stream, _ROWS, options=options) as writer:
             writer.write(pa.record_batch([[listed]], _ROWS))
         return cls({"part_no": part_no}, stream.getvalue(), size)
@@ -226,18 +229,17 @@ class _Workbook:
 
     def _stream(self, path: str, parent: str, tag: str) -> Iterator[ElementTree.Element]:
         """The children with a tag of one element of a member, each forgotten once it is read."""
-        parser, root, is_open = ElementTree.XMLPullParser(["start"]), None, True
+        # The document grows inside an element of our own, where it can be seen before its end.
+        builder = ElementTree.TreeBuilder()
+        holder, parser = builder.start("holder", {}), ElementTree.XMLParser(target=builder)
         with self.package.open(path) as xml:
-            while is_open:
-                if is_open := bool(chunk := xml.read(XML_BYTES_AT_ONCE)):
-                    parser.feed(chunk)
-                else:
+            for chunk in chain(iter(partial(xml.read, XML_BYTES_AT_ONCE), b""), [b""]):
+                parser.feed(chunk)
+                if not chunk:
                     parser.close()
-                started = list(parser.read_events())
-                root = started[0][1] if root is None and started else root
-                if root is not None and (children := root.find(parent)) is not None:
+                if (children := holder.find(f"*/{parent}")) is not None:
                     # The last child may go on in the next chunk.
-                    whole = slice(-1 if is_open else None)
+                    whole = slice(-1 if chunk else None)
                     yield from (child for child in children[whole] if child.tag == self.ns + tag)
                     del children[whole]
 
