@@ -66,15 +66,21 @@ class ToxicityModel:
         tokens = f"regexp_extract_all(_clause, {literal(TOKEN)}, 0)"
         weight = path_weight(GRAMMAR, ALPHABET, let("_tokens", tokens, self._kinds("_tokens")))
         weighed = f"struct(trim(_clause) AS clause, {weight} AS weight)"
-        # Only a path through an insult, or through a verb of harm and a target, has any weight.
-        insults = [*self.words(Kind.INSULT), *self.insults, *self.insult_stems]
+        # No clause runs over a line break, so only suspect lines need to be cut into clauses.
+        lines = self._suspects(rf"split({_folded(text)}, '\n')")
+        clauses = rf"regexp_extract_all(array_join({lines}, '\n'), {literal(CLAUSE)}, 0)"
+        matches = f"transform({self._suspects(clauses)}, _clause -> {weighed})"
+        return f"filter({matches}, _match -> _match.weight > 0)"
+
+    def _suspects(self, texts: str) -> str:
+        """The texts with an insult, or a verb of harm and a target. No other has any weight."""
+        stems = (f"{stem}*" for stem in self.insult_stems)
+        insults = [*self.words(Kind.INSULT), *self.insults, *stems]
         abusive, insulting, aimed = (
-            f"_clause RLIKE {literal(_any_of(words))}"
-            for words in ([*insults, *self.words(Kind.HARM)], insults, self.words(Kind.TARGET))
+            f"_text RLIKE {literal(_any_of(terms))}"
+            for terms in ([*insults, *self.words(Kind.HARM)], insults, self.words(Kind.TARGET))
         )
-        clauses = f"regexp_extract_all({_folded(text)}, {literal(CLAUSE)}, 0)"
-        suspects = f"filter({clauses}, _clause -> {abusive} AND ({insulting} OR {aimed}))"
-        return f"filter(transform({suspects}, _clause -> {weighed}), _match -> _match.weight > 0)"
+        return f"filter({texts}, _text -> {abusive} AND ({aimed} OR {insulting}))"
 
     def _kinds(self, tokens: str) -> str:
         """The class of each token, in the first of the languages that know most of them."""
@@ -138,17 +144,17 @@ def _folded(text: str) -> str:
     return f"""replace(lower({text}), '’', "'")"""
 
 
-def _any_of(words: Sequence[str]) -> str:
-    """A pattern for any of some words, which never reads a letter twice from one start."""
+def _any_of(terms: Sequence[str]) -> str:
+    """A pattern for any of some words and stems (ending in ``*``), in the shape of a trie."""
 
     def branches(endings: Sequence[str]) -> str:
-        if "" in endings:
-            return ""
-        by_initial = groupby(endings, lambda ending: ending[0])
-        ways = [re.escape(one) + branches([end[1:] for end in alike]) for one, alike in by_initial]
+        closing, ways = {"": "(?![a-z])", "*": ""}, []
+        for one, alike in groupby(endings, lambda ending: ending[:1]):
+            rests = [ending[1:] for ending in alike]
+            ways.append(closing[one] if one in closing else re.escape(one) + branches(rests))
         return ways[0] if len(ways) == 1 else f"(?:{'|'.join(ways)})"
 
-    return f"(?:^|[^a-z]){branches(sorted(words))}" if words else "(?!)"
+    return f"(?:^|[^a-z]){branches(sorted(terms))}" if terms else "(?!)"
 
 
 def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
