@@ -1,12 +1,13 @@
 """Encoding documents as BPE token ids, and decoding those again.
 
-Neither shuffles. A task gathers the distinct words of a batch of texts that it has not met lately,
-encodes them in one walk through their trie, and puts the texts' ids together from the results.
+Neither shuffles. A task numbers the distinct words of its texts until it has a good many, encodes
+them in one walk through their trie, and puts the texts' ids together from the results.
 """
 
 from array import array
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,8 @@ from fleetfold.llm.prefix_trie import build_trie
 from fleetfold.llm.tokenizer_file import Tokenizer
 from fleetfold.operators.columns import require_columns, settle
 
-# A task forgets its encoded words when they take about this much memory.
-REMEMBERED_BYTES = 2**26
-BYTES_PER_ENTRY = 150
+# A task walks a trie once it holds this many distinct words, or those of this much text.
+TRIE_WORDS, TRIE_CHARS = 300_000, 25_000_000
 # The columns that encoding can add. They come from one pass, so a task needs one Python worker.
 FORMS = {"token_ids": "array<int>", "token_bytes": "binary", "decoded": "string"}
 
@@ -42,10 +42,10 @@ def encode_documents(
 
     @F.arrow_udf(", ".join(f"{form} {FORMS[form]}" for form in forms))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = _Encoder(tokenizer), _Decoder.of(tokenizer)
+        decoder = _Decoder.of(tokenizer)
         shapes = {"token_ids": lambda ids: ids, "token_bytes": _packed, "decoded": decoder.decode}
-        for batch in small_batches(pa.record_batch({"text": texts}) for texts in batches):
-            ids = encoder.encode(batch["text"].to_pylist())
+        small = small_batches(pa.record_batch({"text": texts}) for texts in batches)
+        for ids in _encoded(tokenizer, (batch["text"].to_pylist() for batch in small)):
             yield pa.StructArray.from_arrays([shapes[form](ids) for form in forms], forms)
 
     rows = settle(boxed(docs).withColumn("tokens", encode("text")), "tokens")
@@ -67,6 +67,37 @@ def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return require_columns(rows, ["token_ids"]).withColumn("decoded", decode("token_ids"))
 
 
+def _encoded(tokenizer: Tokenizer, batches: Iterator[Sequence[str]]) -> Iterator[pa.Array]:
+    """The lists of ids for each batch of texts."""
+    for first in batches:
+        numbers, held, n_chars = defaultdict(count().__next__), [], 0
+        for texts in chain([first], batches):
+            split = [*map(tokenizer.words, texts)]
+            words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int32)
+            held.append((words, np.cumsum([0, *map(len, split)])))
+            n_chars += sum(map(len, texts)) + len(texts)
+            if len(numbers) >= TRIE_WORDS or n_chars >= TRIE_CHARS:
+                break
+        encodings = _encodings(tokenizer, numbers)
+        for words, word_bounds in held:
+            ids, bounds = _flattened(encodings.take(words))
+            yield pa.ListArray.from_arrays(bounds[word_bounds], ids)
+
+
+def _encodings(tokenizer: Tokenizer, words: Iterable[str | int]) -> pa.Array:
+    """The list of ids for each of some distinct words and special tokens."""
+    spelled = [tokenizer.symbols(word) if isinstance(word, str) else word for word in words]
+    special = ((one, [one]) for one in tokenizer.special_ids.values())
+    trie = build_trie(word for word in spelled if isinstance(word, str))
+    places, ids, bounds = {}, array("i"), array("i", [0])
+    for word, own in chain(special, tokenizer.merges.encode(trie)):
+        places[word] = len(bounds) - 1
+        ids.extend(own)
+        bounds.append(len(ids))
+    walked = pa.ListArray.from_arrays(np.array(bounds), np.array(ids))
+    return walked.take(np.fromiter(map(places.get, spelled), np.int32))
+
+
 def _packed(lists: pa.Array) -> pa.Array:
     ids, bounds = _flattened(lists)
     texts = np.split(ids.astype("<u4"), bounds)[1:-1]
@@ -96,30 +127,3 @@ class _Decoder(NamedTuple):
         known = pa.ListArray.from_arrays(bounds - skipped.searchsorted(bounds), spelled.drop_null())
         texts = pc.binary_join(known, self.separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
-
-
-class _Encoder:
-    """Encodes the batches of one task, remembering the ids of recent words."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self._forget()
-
-    def encode(self, texts: Sequence[str]) -> pa.Array:
-        if self.size > REMEMBERED_BYTES:
-            self._forget()
-        split = [*map(self.tokenizer.words, texts)]
-        self._learn(set(chain.from_iterable(split)).difference(self.known))
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        ids = np.frombuffer(b"".join(encoded), np.intc)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, encoded)]) // ids.itemsize, ids)
-
-    def _forget(self) -> None:
-        special_ids = self.tokenizer.special_ids.values()
-        self.known, self.size = {one: array("i", [one]).tobytes() for one in special_ids}, 0
-
-    def _learn(self, words: set[str]) -> None:
-        by_symbols = {self.tokenizer.symbols(word): word for word in words}
-        for symbols, ids in self.tokenizer.merges.encode(build_trie(by_symbols)):
-            self.known[by_symbols[symbols]] = packed = array("i", ids).tobytes()
-            self.size += BYTES_PER_ENTRY + len(symbols) + len(packed)

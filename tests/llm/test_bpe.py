@@ -59,13 +59,12 @@ def test_every_settled_character_splits_as_in_the_library(pair):
         assert splitter.words(text) == splitter.words_by_library(text)
 
 
-def test_forgetting_words_changes_no_id(pair, monkeypatch):
+def test_the_size_of_the_tries_changes_no_id(pair, monkeypatch):
     own, library = pair
-    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 20_000)
-    encoder = bpe._Encoder(own)
-    for text in (f"{prose(n, 100, 'south')}<|endoftext|>" for n in range(20)):
-        assert encoder.encode([text]).to_pylist() == [library.encode(text).ids]
-        assert len(encoder.known) < 300
+    monkeypatch.setattr(bpe, "TRIE_WORDS", 200)
+    batches = [[f"{prose(n, 100, 'south')}<|endoftext|>", ""] for n in range(20)] + [[""]]
+    encoded = [ids.to_pylist() for ids in bpe._encoded(own, iter(batches))]
+    assert encoded == [[library.encode(text).ids for text in texts] for texts in batches]
 
 
 def merged_in_order(word, merges):
