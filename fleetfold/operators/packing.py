@@ -92,14 +92,15 @@ class _Packer:
     def pack(self, df: DataFrame, row_key: Sequence[str]) -> DataFrame:
         """Pack the shards, and then in the same way their last machines, until none is left."""
         pools = materialize(aggregate(df, self.pool, _rows="count(*)"))
-        total = pools.selectExpr("sum(_rows)").first()[0]
+        total, largest = pools.selectExpr("sum(_rows)", "max(_rows)").first()
         if not total:
             return derive(df, **dict.fromkeys(self.added, "bigint(NULL)"))
         # The only shard of a pool has no number, as there is nothing to join it with.
         shards = f"nullif(ceil(_rows / {self.rows_per_shard}), 1)"
         deal = f"pmod(xxhash64({', '.join(row_key)}), {shards})"
         dealt = derive(attach(df, pools, self.pool, null_safe=True), _shard=deal).drop("_rows")
-        return self._join_shards(materialize(self._place_shards(dealt, row_key, total)))
+        placed = materialize(self._place_shards(dealt, row_key, total))
+        return self._join_shards(placed) if largest > self.rows_per_shard else placed.drop("_shard")
 
     def _place_shards(self, dealt: DataFrame, row_key: Sequence[str], total: int) -> DataFrame:
         """Pack each shard alone. Most are tiny, so they reach Python in bundles."""
