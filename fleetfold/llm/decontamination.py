@@ -320,21 +320,29 @@ def _candidates(
     terms = passages.terms()
     values = space.idf[terms] ** 2 / tf_idf_norms(terms, space.idf)[:, None]
     size = min(PASSAGES_AT_ONCE, COSINES_AT_ONCE // max(len(block.probes), 1) + 1)
-    # Each passage's TF-IDF vector of length 1, times the IDF, side by side in one reused array.
-    weights = np.zeros(size * N_TERMS, np.float32)
     for first in range(0, len(vectors), size):
-        cosines = vectors[first : first + size] @ block.probes.T
-        rows, probes = np.nonzero(cosines >= search.min_cosine)
-        held = (terms[first : first + size] + N_TERMS * np.arange(len(cosines))[:, None]).ravel()
-        np.add.at(weights, held, values[first : first + size].ravel())
-        shared = weights.take(block.terms[probes] + N_TERMS * rows[:, None])
-        weights[held] = 0
-        is_close = shared.sum(axis=1) >= search.min_term_cosine * block.norms[probes]
+        held = slice(first, first + size)
+        cosines = vectors[held] @ block.probes.T
+        rows, probes = np.divmod(np.flatnonzero(cosines >= search.min_cosine), cosines.shape[1])
+        products = _sums_at(terms[held], values[held], rows, block.terms[probes])
+        is_close = products >= search.min_term_cosine * block.norms[probes]
         for row, probe in zip(rows[is_close].tolist(), probes[is_close].tolist()):
             text_no, start = passages.text_no[first + row], passages.start_word[first + row]
             yield int(text_no), probe, int(start), round(min(cosines.item(row, probe), 1.0), 3)
 
 
+def _sums_at(
+    terms: np.ndarray, values: np.ndarray, rows: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """For some ``rows`` of a sparse matrix, the sum of their values at ``wanted`` terms."""
+    # With columns only for the terms that occur, the dense matrix fits the processor's cache.
+    columns, width = np.zeros(N_TERMS, np.int32), terms.size + 1
+    columns[terms.ravel()] = np.arange(1, width)
+    places = columns.take(terms) + width * np.arange(len(terms))[:, None]
+    dense = np.bincount(places.ravel(), values.ravel(), len(terms) * width)
+    return dense.take(columns.take(wanted) + width * rows[:, None]).sum(axis=1)
+
+
 def common_subsequence(a: Sequence[int], b: Sequence[int]) -> int:
     """The length of the longest common subsequence, with a row of the table held as bits."""
     places = {}
