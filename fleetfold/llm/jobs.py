@@ -13,7 +13,7 @@ from fleetfold.functions.sql import literal, one_of
 from fleetfold.llm.bpe import encode_documents
 from fleetfold.llm.conversations import repair_conversations
 from fleetfold.llm.corpus import read_table
-from fleetfold.llm.decontamination import find_leaks
+from fleetfold.llm.decontamination import find_leaks, untestable_items
 from fleetfold.llm.domains import DomainClassifier, fit_domains
 from fleetfold.llm.lattice import Vocabulary
 from fleetfold.llm.license_templates import BASE_PHRASES
@@ -107,6 +107,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def common_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short benchmark items that are too common for any document to count as their leak."""
+    docs, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return untestable_items(docs, benchmark)
+
+
 def likelihood_scores(
     spark: SparkSession, data_dir: str, vocabulary_path: str | None = None
 ) -> DataFrame:
