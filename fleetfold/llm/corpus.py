@@ -74,8 +74,12 @@ def spread_copies(rows: DataFrame, copies: str, keys: Sequence[str]) -> DataFram
     firsts = f"explode(sequence(0L, {copies} - 1, {COPIES_AT_ONCE})) AS first_copy"
     runs = rows.where(f"{copies} > 0").selectExpr("*", firsts)
     dealt = runs.repartition(shuffle_partitions(rows.sparkSession), *keys, "first_copy")
-    numbers = f"sequence(first_copy, least(first_copy + {COPIES_AT_ONCE}, {copies}) - 1)"
-    return dealt.selectExpr("* EXCEPT (first_copy)", f"explode({numbers}) AS copy_no")
+    # The bounds go first. Where Spark prunes a struct below a generator, it loses track of any
+    # later column that only the generator reads.
+    last_copy = f"least(first_copy + {COPIES_AT_ONCE}, {copies}) - 1 AS last_copy"
+    return dealt.selectExpr("first_copy", last_copy, "* EXCEPT (first_copy)").selectExpr(
+        "* EXCEPT (first_copy, last_copy)", "explode(sequence(first_copy, last_copy)) AS copy_no"
+    )
 
 
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:

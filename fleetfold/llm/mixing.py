@@ -31,7 +31,8 @@ BYTES_PER_TOKEN = 4
 NEGLIGIBLE = 0.01
 # Sources are equally scarce if the logarithms of their tokens per weight agree to these decimals.
 SCARCITY_DECIMALS = 4
-ROW_KEY = ("doc_id", "row_key")
+# Rows that agree in id, text and source are one member of the mix, with one rate.
+MEMBER_KEY = ("doc_id", "member_key")
 
 Steps = Sequence[Sequence[float]]
 
@@ -111,12 +112,11 @@ def mixing_rates(
     A null or empty text is one token with the classifier's priors, and all null sources count as
     one source. Repeated rows count separately and share a rate, but each has a draw of its own.
     """
-    rows = _rated(docs, classifier, targets, seed, tolerance, max_steps)
+    parts = _rated(docs, classifier, targets, seed, tolerance, max_steps)
     names = constant([str(domain) for domain in classifier.domains], "array<string>")
     posteriors = f"map_from_arrays({names}, posteriors)"
-    return unboxed(
-        rows, {"n_tokens": "n_tokens", "posteriors": posteriors, "rate": "rate", "copies": "copies"}
-    )
+    added = {"n_tokens": "n_tokens", "posteriors": posteriors, "rate": "rate", "copies": "copies"}
+    return union_by_name(*(unboxed(rows, added) for rows in parts))
 
 
 def mix_documents(
@@ -128,8 +128,8 @@ def mix_documents(
     max_steps: int = 50,
 ) -> DataFrame:
     """The documents themselves, each as many times as ``mixing_rates`` draws."""
-    rows = _rated(docs, classifier, targets, seed, tolerance, max_steps)
-    return unboxed(repeat_rows(rows, "copies"))
+    parts = _rated(docs, classifier, targets, seed, tolerance, max_steps)
+    return union_by_name(*(unboxed(repeat_rows(rows, "copies")) for rows in parts))
 
 
 def _rated(
@@ -139,30 +139,35 @@ def _rated(
     seed: int,
     tolerance: float,
     max_steps: int,
-) -> DataFrame:
+) -> list[DataFrame]:
+    """The boxed rows with their rates and copies: the single ones, and then any repeated ones."""
     rows = boxed(require_columns(docs, ["source"], "the documents"))
-    rows = derive(rows, row_key=row_hash(rows))
+    rows = derive(rows, source="string(document.source)")
+    rows = derive(rows, member_key="xxhash64(text_key, source IS NULL, source)")
     described = classifier.with_posteriors(rows).selectExpr(
-        *ROW_KEY,
-        "string(document.source) AS source",
+        *MEMBER_KEY,
+        "source",
         f"octet_length(text) DIV {BYTES_PER_TOKEN} + 1 AS n_tokens",
         "posteriors",
     )
     members = materialize(aggregate(described, described.columns, repeats="count(*)"))
     rates = _descend(members, classifier.domains, targets, tolerance, max_steps)
-    rates = rates.select(*ROW_KEY, "n_tokens", "posteriors", "rate", "repeats")
+    rates = rates.select(*MEMBER_KEY, "n_tokens", "posteriors", "rate", "repeats")
 
     def with_documents(condition: str) -> DataFrame:
-        documents = rows.select(*ROW_KEY, "document")
-        return attach(documents, rates.where(condition), ROW_KEY, "inner", null_safe=True)
+        documents = rows.select(*MEMBER_KEY, "document")
+        return attach(documents, rates.where(condition), MEMBER_KEY, "inner", null_safe=True)
 
-    rated = derive(with_documents("repeats = 1"), copy_no="0L")
+    parts = [derive(with_documents("repeats = 1"), row_key="0L", copy_no="0L")]
     if not members.where("repeats > 1").isEmpty():
         # Equal rows cannot be told apart, so they are folded and then numbered as they come back.
-        once = aggregate(with_documents("repeats > 1"), rates.columns, document="first(document)")
-        rated = union_by_name(rated, spread_copies(once, "repeats", ROW_KEY))
-    draw = uniform(f"xxhash64({seed}L, row_key, copy_no)")
-    return derive(rated, copies=f"floor(rate) + int({draw} < rate - floor(rate))").drop("copy_no")
+        repeated = derive(with_documents("repeats > 1"), row_key=row_hash(rows))
+        measures = {"equals": "count(*)", "document": "first(document)"}
+        once = aggregate(repeated, [*rates.columns, "row_key"], **measures)
+        parts.append(spread_copies(once, "equals", ["row_key"]))
+    draw = uniform(f"xxhash64({seed}L, doc_id, member_key, row_key, copy_no)")
+    copies = f"floor(rate) + int({draw} < rate - floor(rate))"
+    return [derive(part, copies=copies).drop("copy_no") for part in parts]
 
 
 def _descend(

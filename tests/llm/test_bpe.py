@@ -21,12 +21,12 @@ from tests.support import assert_rows, final_plan
 WORD_FILE, BYTE_FILE = jobs.TOKENIZER_FILE, "byte_bpe_50k.json"
 TEXTS = [
     "",
-    " \t\r\n\x0b\x0c\x1c\x85\xa0᠎​　 ",
+    " \t\r\n\x0b\x0c\x1c\x85\xa0\u180e\u200b\u3000 ",
     "It's  2,025.5%!  They'LL've\n\n  gone...\t",
-    "ΟΔΟΣ İstanbul ǅ ẞ é Å 각 ﬁ ² ½",
+    "ΟΔΟΣ İstanbul ǅ ẞ é Å 각 ﬁ ² ½ e\u0301 \u212b \u1100\u1161\u11a8",
     "a<|endoftext|> <|startoftext|><|endoftext|><|ENDOFTEXT|> </w> x</w>",
-    "老港口的灯塔 🙂👩‍👩‍👧 \x00 �",
-    "Ꟍ Ᲊ \U00011935\U00011930 \U000105c0a \U0010ffff 'S",
+    "老港口的灯塔 🙂👩\u200d👩\u200d👧 \x00 \ufffd",
+    "\ua7cc \u1c89 \U00011935\U00011930 \U000105c0a \U0010ffff 'S",
     "a" * 20_001,
     "ha" * 5_000 + "!" * 3_000,
 ]
@@ -55,7 +55,7 @@ def test_every_settled_character_splits_as_in_the_library(pair):
     splitter, characters = pair[0].splitter, sorted(settled_characters())
     assert splitter.settled
     for start in range(0, len(characters), 500):
-        text = "".join(f"a{one}̣!{one}1 {one} " for one in characters[start : start + 500])
+        text = "".join(f"a{one}\u0323!{one}1 {one} " for one in characters[start : start + 500])
         assert splitter.words(text) == splitter.words_by_library(text)
 
 
@@ -117,7 +117,7 @@ def test_unknown_ids_and_broken_characters_are_decoded(spark):
     lists = [None, [], [64, None, -1, 10**6, 65], [127], [127, 102, 50256]]
     rows = spark.createDataFrame([[ids] for ids in lists], "token_ids array<int>").coalesce(1)
     decoded = [row.decoded for row in decode_documents(rows, tokenizer).collect()]
-    assert decoded == ["", "", "ab", "�", "é<|endoftext|>"]
+    assert decoded == ["", "", "ab", "\ufffd", "é<|endoftext|>"]
 
 
 def test_unusual_steps_are_left_to_the_library_and_other_models_refused(tmp_path):

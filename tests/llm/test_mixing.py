@@ -170,10 +170,18 @@ def test_each_repeated_row_has_its_own_draw(spark):
     repeated = documents(spark, rows)
     one_domain = fit_domains(repeated, repeated.selectExpr("doc_id", "lang AS label"))
     targets = Targets(sources={"large": 3, "small": 1}, max_rate=1)
-    kept = Counter(row.source for row in mix_documents(repeated, one_domain, targets).collect())
+    mixed = mix_documents(repeated, one_domain, targets).select("doc_id", "source")
+    kept = Counter(row.source for row in mixed.collect())
     assert kept == {"large": pytest.approx(2_700, abs=150), "small": 900}
 
 
+def test_a_column_that_changes_between_scans_loses_no_row(docs, classifier):
+    stamped = docs.union(docs.where("doc_id < 9")).selectExpr("*", "current_timestamp() AS seen")
+    rated = mixing_rates(stamped, classifier)
+    for columns in (["*"], ["rate"], ["seen", "lang", "copies"]):
+        assert len(rated.select(*columns).collect()) == docs.count() + 11
+
+
 def test_a_step_takes_a_few_jobs_and_no_new_code(spark, docs, classifier):
     context = spark.sparkContext
     compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
