@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fleetfold.functions.numbers import Exact, exact_sum, machines_for
+from fleetfold.functions.numbers import Exact, machines_for
 from fleetfold.functions.sql import first_match, literal, quoted
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
