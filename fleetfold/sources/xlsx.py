@@ -14,7 +14,7 @@ import posixpath
 import re
 import zipfile
 from array import array
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -41,6 +41,7 @@ DEFAULT_PART_BYTES = 2**21
 BYTES_PER_CELL = 48
 XML_BYTES_AT_ONCE = 2**16
 LEAST_COMPRESSED_BYTES = 2**17
+ROWS_PER_BIT_MASK = 2**10
 
 _CELL = pa.struct([("type", pa.string()), ("text", pa.string())])
 _ROW = pa.struct([("sheet_row", pa.int32()), ("cells", pa.map_(pa.int32(), _CELL))])
@@ -145,24 +146,26 @@ def _as_batch(files: pa.RecordBatch, held: Sequence[tuple[int, _Part]]) -> pa.Re
 
 def _parts_of_sheet(rows: Iterable[tuple[int, dict[int, tuple]]], part_bytes: int) -> list[_Part]:
     """Cut the numbered rows of a sheet into parts, and outline the whole sheet in each of them."""
-    top, used, data_rows = {}, set(), 0
-    parts, held, size, last_packed = [], {}, 0, -math.inf
+    top, used, seen, previous = {}, set(), Counter(), None
+    parts, held, size = [], {}, 0
     for number, cells in rows:
         used.update(cells)
         if number == 1:
             top |= cells
             continue
-        if number not in held:
+        if number != previous:
+            page, bit = divmod(number, ROWS_PER_BIT_MASK)
+            if seen[page] >> bit & 1:
+                raise ValueError(f"Row {number} stands in two places")
+            seen[page] |= 1 << bit
             if size >= part_bytes:
                 parts.append(_Part.of(len(parts), held, size))
-                held, size, last_packed = {}, 0, max(held)
-            if number <= last_packed:
-                raise ValueError(f"Row {number} comes after row {last_packed}")
-            held[number], data_rows = {}, data_rows + 1
+                held, size = {}, 0
+            held[number], previous = {}, number
         held[number] |= cells
         size += sum([BYTES_PER_CELL + len(text) for _, text in cells.values()])
     parts.append(_Part.of(len(parts), held, size))
-    columns = sorted(used)
+    columns, data_rows = sorted(used), sum(mask.bit_count() for mask in seen.values())
     titles = [top[column][1] if column in top else None for column in columns]
     for part in parts:
         part.outline.update(columns=columns, titles=titles, data_rows=data_rows)

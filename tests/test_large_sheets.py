@@ -69,6 +69,18 @@ def test_late_damage_and_a_missing_key_quarantine_a_long_sheet_once(parted_spark
     assert quarantine["status"].to_pylist() == ["unreadable", "unreadable", "no_key"]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 10**6])
+def test_rows_may_come_in_any_order_but_each_in_one_place(part_bytes):
+    def numbers(*order):
+        rows = ((number, {column: ("text", "x")}) for column, number in enumerate(order, 1))
+        parts = xlsx._parts_of_sheet(rows, part_bytes)
+        return [row["sheet_row"] for part in parts for row in part.rows()[0].as_py()]
+
+    assert numbers(5_000, 3, 3, 1, 2) == [5_000, 3, 2]
+    with pytest.raises(ValueError, match="Row 3 stands in two places"):
+        numbers(3, 4, 3)
+
+
 def test_decoding_keeps_no_objects_for_the_rows_behind_it():
     def peak(rows):
         content = long_list(rows)
