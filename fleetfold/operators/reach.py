@@ -2,20 +2,45 @@
 
 Nodes are bigint numbers from 0 up. ``edges`` has the columns ``src`` and ``dst``.
 
-Exact distances within a large, well-mixed core take a search from every node of it. That work is
-done in as many batches as keep the stored rows in proportion to the graph.
+Exact distances within a large, well-mixed core take a search from every node of it. The searches
+run side by side, one bit each: in words of 64 while they seldom meet, and in bitmaps of 32,768 once
+they crowd the same nodes. What still outgrows the graph is left to a later batch.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
+from fleetfold.functions.sql import literal
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.joins import attach
+from fleetfold.operators.skew import shuffle_partitions
 from fleetfold.workspace import concurrently, materialize, materialize_counting, release
 
-# A batch of searches is halved when its state outgrows this many rows per node and edge.
+# A batch of searches is packed or cut when its state outgrows this many words per node and edge.
 STATE_PER_GRAPH_ROW = 4
-SHARES = 2**40
+WORDS_PER_BITMAP = 512
+# A bitmap counts as this many words, so it takes their place only where as many move together.
+BITMAP_WEIGHT = 8
+
+
+class _Masks(NamedTuple):
+    """A way to hold sets of starts: how to unite and count them, their width and their weight."""
+
+    union: str
+    size: str
+    words: int
+    weight: int
+
+
+_WORDS = _Masks("bit_or", "bit_count", 1, 1)
+_BITMAPS = _Masks("bitmap_or_agg", "bitmap_count", WORDS_PER_BITMAP, BITMAP_WEIGHT)
+# The state has one row for each node and block that has reached it.
+_CELL = ("node", "level", "word")
+# The order in which blocks are searched. It is random, but keeps the words of one bitmap together.
+_TURN = f"""shiftrightunsigned(xxhash64(level, word DIV {WORDS_PER_BITMAP}), 24)
+            * {WORDS_PER_BITMAP} + word % {WORDS_PER_BITMAP}"""
 
 
 def reach_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -69,75 +94,94 @@ def _reach_around(hub: int, nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _search(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Per ``node`` and ``level`` of start: the ``starts`` that reach it, and the most ``hops``.
 
-    Up to 64 starts of a level share the bit mask of a block. Each batch takes the blocks whose hash
-    lies in the next range of shares, and only its totals are kept.
+    Up to 64 starts of a level form a block and share a ``word`` of bits. Each batch finishes the
+    blocks whose turn is next, as many as it has room for, and only its totals are kept.
     """
-    own_bit = "shiftleft(1L, int(node % 64))"
-    blocks = derive(starts, block="struct(level, node DIV 64 AS word)").selectExpr(
-        "node", "block", f"{own_bit} AS seen", f"{own_bit} AS front", "0 AS hops"
+    blocks = starts.selectExpr(
+        "node", "level", "node DIV 64 AS word", "shiftleft(1L, int(node % 64)) AS seen", "0 AS hops"
     )
     budget = STATE_PER_GRAPH_ROW * (starts.count() + edges.count())
-    done, width, totals = 0, SHARES, []
-    while done < SHARES:
-        share = f"pmod(xxhash64(block), {SHARES}) - {done}"
-        batch = blocks.where(f"{share} BETWEEN 0 AND {width - 1}")
-        state, width = _explore(batch, edges, share, width, budget)
-        found = state.selectExpr("node", "block.level", "bit_count(seen) AS starts", "hops")
-        summed = aggregate(
-            union_by_name(found, *totals), ["node", "level"], starts="sum(starts)", hops="max(hops)"
-        )
+    waiting, totals = blocks, []
+    while True:
+        state, last_turn = _explore(waiting, edges, budget)
+        found = union_by_name(state.select("node", "level", "starts", "hops"), *totals)
+        summed = aggregate(found, ["node", "level"], starts="sum(starts)", hops="max(hops)")
         spent, totals = [state, *totals], [materialize(summed)]
         release(*spent)
-        done += width
-    return totals[0]
+        if last_turn is None:
+            return totals[0]
+        waiting = blocks.where(f"{_TURN} > {last_turn}")
 
 
-def _explore(
-    state: DataFrame, edges: DataFrame, share: str, width: int, budget: int
-) -> tuple[DataFrame, int]:
-    """Search breadth-first to the end, from as wide a range of shares as fits the budget.
+def _explore(state: DataFrame, edges: DataFrame, budget: int) -> tuple[DataFrame, int | None]:
+    """Search breadth-first to the end. If some blocks had to wait, also say whose turn was last.
 
     The stride doubles once the passes made at one stride have cost as much as longer jumps would,
     which on a chain is at once.
     """
     jumps = materialize(derive(edges, length="1"))
-    stride, depth, waiting, spent = 1, 0, None, []
+    masks, last_turn, stride, depth, patience, spent = _WORDS, None, 1, 0, None, []
     while True:
-        state, moving = materialize_counting(_advance(state, jumps, stride, depth), "front != 0")
+        advanced = _advance(state, jumps, depth, masks)
+        depth += stride
+        state, moving = materialize_counting(advanced, f"hops = {depth}")
         release(*spent)
         if not moving:
             release(jumps)
-            return state, width
+            return state, last_turn
         spent = [state]
-        if state.count() > budget:
-            width = max(width // 2, 1)
-            state = state.where(f"{share} < {width}")
-        depth += stride
-        if waiting is None:
+        if (load := masks.weight * state.count() / budget) > 1:
+            front = state.where(f"hops = {depth}")
+            if masks is _WORDS and moving >= BITMAP_WEIGHT * _packed(front).count():
+                state, masks = _packed(state), _BITMAPS
+            else:
+                fitting = f"percentile_approx({_TURN}, {literal(1 / load)}) + {masks.words - 1}"
+                last_turn = state.selectExpr(f"least({fitting}, {literal(last_turn)})").first()[0]
+                state = state.where(f"{_TURN} <= {last_turn}")
+        if patience is None:
             degrees = _degrees(jumps, f"length = {stride}")
-            waiting = degrees.selectExpr("sum(paths) / sum(leaving)").first()[0]
-        waiting -= 1
-        if waiting <= 1:
+            patience = degrees.selectExpr("sum(paths) / sum(leaving)").first()[0]
+        patience -= 1 / masks.weight
+        if patience <= 1:
             spent.append(jumps)
-            jumps, stride, waiting = _doubled(jumps, stride), 2 * stride, None
+            jumps, stride, patience = _doubled(jumps, stride), 2 * stride, None
+
+
+def _packed(state: DataFrame) -> DataFrame:
+    """The state with neighbouring words laid end to end in bitmaps, each under its first word."""
+    end = f"8 * (int(word % {WORDS_PER_BITMAP}) + 1)"
+    placed = derive(
+        state,
+        seen=f"lpad(unhex(lpad(hex(seen), 16, '0')), {end}, X'00')",
+        word=f"word - word % {WORDS_PER_BITMAP}",
+    )
+    return aggregate(_spread(placed), _CELL, seen="bitmap_or_agg(seen)", hops="max(hops)")
 
 
-def _advance(state: DataFrame, jumps: DataFrame, stride: int, depth: int) -> DataFrame:
-    """Move the front, which is ``depth`` hops from its starts, by every jump up to the stride."""
-    front = state.where("front != 0").selectExpr("node AS src", "block", "front AS bits")
-    arrivals = union_by_name(
-        attach(front, jumps, ["src"], "inner").selectExpr("dst AS node", "block", "length", "bits"),
-        state.selectExpr("node", "block", "0 AS length", "seen AS bits", "hops"),
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows to all tasks. Sparse bitmaps compress so well that Spark would choose too few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *_CELL)
+
+
+def _advance(state: DataFrame, jumps: DataFrame, depth: int, masks: _Masks) -> DataFrame:
+    """Send what the front, ``depth`` hops from its farthest starts, has seen along every jump.
+
+    A node's farthest start is as many hops away as the last arrival that adds to those before it.
+    """
+    front = state.where(f"hops = {depth}").selectExpr("node AS src", "level", "word", "seen")
+    sent = attach(front, jumps, ["src"], "inner").selectExpr(
+        "dst AS node", "level", "word", "seen", f"{depth} + length AS hops"
     )
-    merged = aggregate(arrivals, ["node", "block", "length"], bits="bit_or(bits)", hops="max(hops)")
-    sooner = """bit_or(bits) OVER (PARTITION BY node, block ORDER BY length
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    arrivals = union_by_name(sent, state.select(*sent.columns))
+    merged = aggregate(arrivals, [*_CELL, "hops"], seen=f"{masks.union}(seen)")
+    so_far = f"""{masks.union}(seen) OVER (PARTITION BY {", ".join(_CELL)} ORDER BY hops
+                                           ROWS UNBOUNDED PRECEDING)"""
     return aggregate(
-        derive(merged, fresh=f"bits & ~coalesce({sooner}, 0)"),
-        ["node", "block"],
-        seen="bit_or(bits)",
-        front=f"bit_or(if(length = {stride}, fresh, 0))",
-        hops=f"max(CASE WHEN length = 0 THEN hops WHEN fresh != 0 THEN {depth} + length END)",
+        derive(merged if masks is _WORDS else _spread(merged), starts=f"{masks.size}({so_far})"),
+        _CELL,
+        seen=f"{masks.union}(seen)",
+        starts="max(starts)",
+        hops="max_by(hops, struct(starts, -hops))",
     )
 
 

@@ -92,7 +92,7 @@ def path_lengths(edges):
 
 
 def assert_reach(spark, edges):
-    incoming = distances({(dst, src) for src, dst in edges}) | {999: {999: 0}}
+    incoming = {999: {999: 0}} | distances({(dst, src) for src, dst in edges})
     nodes = frame(spark, "node bigint", *([node] for node in incoming))
     expected = [(node, len(hops) - 1, max(hops.values())) for node, hops in incoming.items()]
     assert_rows(reach.reach_counts(nodes, edge_frame(spark, edges)), *expected)
@@ -191,6 +191,25 @@ def test_the_stored_state_of_a_well_mixed_graph_stays_in_proportion(spark, monke
     assert max(sizes) < 0.7 * 60 * 60
 
 
+def test_the_passes_do_not_double_with_a_well_mixed_graph(spark, passes):
+    assert_reach(spark, tangle(1_000, 3_000))
+    before = len(passes)
+    passes.clear()
+    assert_reach(spark, tangle(2_000, 6_000))
+    assert len(passes) <= before + 3
+
+
+def test_bitmaps_that_outgrow_the_graph_wait_for_a_later_batch(spark, passes):
+    # The starts fill two bitmaps, at either end, and use the sign bits of their words.
+    numbers = [64 * (word + 497) + 63 for word in range(30)]
+    assert_reach(spark, {(numbers[src], numbers[dst]) for src, dst in tangle(30, 75)})
+
+
+def test_words_that_outgrow_the_graph_wait_for_a_later_batch(spark):
+    # On a ring one start arrives at a time, so bitmaps would save nothing.
+    assert_reach(spark, {(64 * node, 64 * ((node + 1) % 18)) for node in range(18)})
+
+
 def test_paths_that_bypass_a_hub_shorten_the_farthest_reach(spark):
     spokes = {(n, 0) for n in range(1, 8)} | {(0, n) for n in range(11, 18)}
     farthest = {(20, 21), (21, 1)}
