@@ -37,6 +37,20 @@ def passes(monkeypatch):
     return made
 
 
+@pytest.fixture
+def batches(monkeypatch):
+    """The type of mask with which each batch of searches for reach ended."""
+    ended, explore = [], reach._explore
+
+    def noted(*arguments):
+        state, last_turn = explore(*arguments)
+        ended.append(dict(state.dtypes)["seen"])
+        return state, last_turn
+
+    monkeypatch.setattr(reach, "_explore", noted)
+    return ended
+
+
 def edge_frame(spark, edges):
     shuffled = random.Random(0).sample(sorted(edges), len(edges))
     return spark.createDataFrame(pa.table(list(map(list, zip(*shuffled))), ["src", "dst"]))
@@ -199,15 +213,18 @@ def test_the_passes_do_not_double_with_a_well_mixed_graph(spark, passes):
     assert len(passes) <= before + 3
 
 
-def test_bitmaps_that_outgrow_the_graph_wait_for_a_later_batch(spark, passes):
-    # The starts fill two bitmaps, at either end, and use the sign bits of their words.
-    numbers = [64 * (word + 497) + 63 for word in range(30)]
-    assert_reach(spark, {(numbers[src], numbers[dst]) for src, dst in tangle(30, 75)})
+def test_bitmaps_that_outgrow_the_graph_wait_for_a_later_batch(spark, batches, monkeypatch):
+    monkeypatch.setattr(reach, "STATE_PER_GRAPH_ROW", 1)
+    # The starts lie at the end of one bitmap and the start of the next, on the words' sign bits.
+    numbers = [64 * (word + 492) + 63 for word in range(40)]
+    assert_reach(spark, {(numbers[src], numbers[dst]) for src, dst in tangle(40, 260)})
+    assert batches == ["binary", "binary", "bigint"]
 
 
-def test_words_that_outgrow_the_graph_wait_for_a_later_batch(spark):
+def test_words_that_outgrow_the_graph_wait_for_a_later_batch(spark, batches):
     # On a ring one start arrives at a time, so bitmaps would save nothing.
-    assert_reach(spark, {(64 * node, 64 * ((node + 1) % 18)) for node in range(18)})
+    assert_reach(spark, {(64 * node, 64 * ((node + 1) % 16)) for node in range(16)})
+    assert batches == ["bigint", "bigint"]
 
 
 def test_paths_that_bypass_a_hub_shorten_the_farthest_reach(spark):
