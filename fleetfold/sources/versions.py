@@ -1,14 +1,16 @@
 """Tables that change in numbered steps, each of which is either all there or not at all."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetfold.functions.sql import one_of
 from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.joins import semi_join
 from fleetfold.sources.tables import dimension_table
-from fleetfold.workspace import hadoop_path, path_exists
+from fleetfold.workspace import hadoop_path, input_bytes, path_exists
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # So many runs of one size are merged into one.
@@ -16,6 +18,9 @@ MERGED_RUNS = 4
 BUCKETS = 16_384
 # A look-up that touches more buckets than this reads nearly every page anyway.
 MOST_LISTED_BUCKETS = BUCKETS // 4
+SHELF_BYTES_SETTING = "spark.fleetfold.shelfBytes"
+DEFAULT_SHELF_BYTES = 128 * 2**20
+_SHELF_OF_FILE = r"/_shelf=(\d+)/[^/]*$"
 
 
 class VersionedTable:
@@ -47,7 +52,7 @@ class VersionedTable:
         if not versions:
             return dimension_table(self._spark, [], self._schema).limit(0)
         paths = [f"{self._path}/v{number}" for number in versions]
-        return self._spark.read.load(paths, "parquet", self._schema)
+        return self._spark.read.load(paths, "parquet", self._schema, recursiveFileLookup=True)
 
     def appended(self, before: int | None = None) -> DataFrame:
         """The rows of a table whose versions are parts."""
@@ -57,10 +62,10 @@ class VersionedTable:
         """The rows of a table whose versions are snapshots."""
         return self.read(self.versions(before)[-1:])
 
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Store rows as one version and return them as stored."""
+    def write(self, df: DataFrame, version: int, folder_by: str | None = None) -> DataFrame:
+        """Store rows as one version, if asked in a folder per value, and return them as stored."""
         path = f"{self._path}/v{version}"
-        df.write.save(path, "parquet", "overwrite", **_MARK_SUCCESS)
+        df.write.save(path, "parquet", "overwrite", folder_by, **_MARK_SUCCESS)
         return self._spark.read.load(path, "parquet", self._schema or df.schema)
 
 
@@ -69,14 +74,19 @@ class KeyedHistory:
 
     Every fourth step also takes in the three runs before it, every sixteenth the three larger ones
     before those, and so on. The runs that cover a history follow from its length, so none are
-    listed, and there are at most three per digit of that length in base four. Rows are sorted by a
-    bucket of their key's hash, so Parquet skips the pages that a look-up does not touch.
+    listed, and there are at most three per digit of that length in base four.
+
+    A large run is split by the leading bits of its keys' hashes into shelves of a set size, so
+    their number grows with the history, and a look-up opens only the shelves of its keys. They are
+    numbered as in a heap: a whole run is shelf 1, and the halves of shelf n are 2n and 2n + 1. On a
+    shelf, rows are sorted by a bucket of the hash, so Parquet skips the pages of other buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
         self._runs = VersionedTable(spark, path, f"{schema}, _bucket int")
         self._key = key
         self._bucket = f"int(pmod(xxhash64({key}), {BUCKETS}))"
+        self._shelf_bytes = int(spark.conf.get(SHELF_BYTES_SETTING, str(DEFAULT_SHELF_BYTES)))
 
     def has(self, step: int) -> bool:
         """Whether a step has been added."""
@@ -86,8 +96,13 @@ class KeyedHistory:
         """Store a step's rows. Adding the last step again replaces it."""
         run = derive(rows, _bucket=self._bucket)
         if absorbed := sorted(set(_covering_runs(step)) - set(_covering_runs(step + 1))):
-            run = union_by_name(run, self._runs.read(absorbed)).hint("rebalance", "_bucket")
-        self._runs.write(run.sortWithinPartitions("_bucket"), step)
+            run = union_by_name(run, self._runs.read(absorbed))
+        if halvings := (input_bytes(run) // self._shelf_bytes).bit_length():
+            run = derive(run, _shelf=self._shelf(halvings)).hint("rebalance", "_shelf")
+            self._runs.write(run.sortWithinPartitions("_shelf", "_bucket"), step, "_shelf")
+        else:
+            run = run.hint("rebalance", "_bucket") if absorbed else run
+            self._runs.write(run.sortWithinPartitions("_bucket"), step)
 
     def rows(self, before: int) -> DataFrame:
         """All rows of the earlier steps."""
@@ -98,11 +113,39 @@ class KeyedHistory:
         if not before:
             return self.rows(before)
         history = self._runs.read(_covering_runs(before))
-        touched = others.selectExpr(f"collect_set({self._bucket})").first()[0]
-        if len(touched) <= MOST_LISTED_BUCKETS:
-            history = history.where(one_of("_bucket", map(str, touched)))
+        halvings = _most_halvings(history.inputFiles())
+        # Neither set grows with the keys: there are only so many buckets, and shelves in a run.
+        places = (f"collect_set({place})" for place in (self._shelf(halvings), self._bucket))
+        shelves, buckets = others.selectExpr(*places).first()
+        if halvings:
+            history = history.where(_is_on(shelves, halvings))
+        if len(buckets) <= MOST_LISTED_BUCKETS:
+            history = history.where(one_of("_bucket", map(str, buckets)))
         return semi_join(history.drop("_bucket"), others, [self._key])
 
+    def _shelf(self, halvings: int) -> str:
+        """The shelf of a key in a run that was halved so often."""
+        return f"int({2**halvings} + (xxhash64({self._key}) >>> 1 >>> {63 - halvings}))"
+
+
+def _most_halvings(files: Iterable[str]) -> int:
+    """How often the most finely split of some files' runs was halved."""
+    shelves = (int(number) for file in files for number in re.findall(_SHELF_OF_FILE, file))
+    return max(shelves, default=1).bit_length() - 1
+
+
+def _is_on(shelves: Iterable[int], halvings: int) -> Column:
+    """Whether a file is on one of some shelves, or on a coarser one that contains it.
+
+    Spark tests this on the listed paths, so the other files are never opened.
+    """
+    wanted = bytearray(2 ** (halvings + 1))
+    for shelf in shelves:
+        for coarser in range(halvings + 1):
+            wanted[shelf >> coarser] = 1
+    number = F.regexp_extract("_metadata.file_path", _SHELF_OF_FILE, 1).try_cast("int")
+    return F.substring(F.lit(wanted), F.coalesce(number, F.lit(1)) + 1, 1) == F.lit(b"\x01")
+
 
 def _covering_runs(steps: int) -> list[int]:
     """The last steps of the runs that together hold so many steps."""

@@ -56,6 +56,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the stored tables behind some rows, each counted once, without running a job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum({table.hashCode(): table.sizeInBytes() for table in tables}.values())
+
+
 @cache
 def _scratch_folder(spark: SparkSession, parent: str) -> str:
     """A folder that this session makes for itself, and that goes when the application ends."""

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetfold import STANDARD_POLICY, workspace
 from fleetfold.jobs import changes, streams
-from fleetfold.sources.versions import KeyedHistory, VersionedTable
+from fleetfold.sources.versions import SHELF_BYTES_SETTING, KeyedHistory, VersionedTable
 from fleetfold.streaming.edits import EditActivity, TargetChanges
 from fleetfold.streaming.feeds import Consumer, read_feed
 from fleetfold.streaming.workbooks import WorkbookIntake
@@ -126,6 +126,39 @@ def test_a_look_up_is_pushed_down_to_the_buckets_of_its_keys(spark, tmp_path):
     assert "PushedFilters: [In(_bucket" in final_plan(found).replace("IsNotNull(_bucket), ", "")
 
 
+def test_shelves_grow_with_a_history_and_only_those_of_the_keys_are_opened(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SHELF_BYTES_SETTING, "4000")
+    history = KeyedHistory(session, str(tmp_path), "id bigint", "id")
+    for step in range(5):
+        history.add(workspace.materialize(session.range(step, 10_000, 5, 1)), step)
+    history.add(workspace.materialize(session.range(9, 10, 1, 1)), 5)
+    shelves = [len(list(tmp_path.glob(f"v{step}/_shelf=*"))) for step in (3, 4, 5)]
+    assert shelves[0] >= 4 * shelves[1] > 4 and shelves[2] == 0
+    assert history.matching(session.range(10_000), before=6).count() == 10_001
+    assert_rows(history.matching(session.range(7, 10), before=6), [7], [8], [9], [9])
+    assert_rows(history.matching(session.range(0), before=6))
+
+    # Every file without one of the keys gets content made up for the test, which cannot be read.
+    for file in tmp_path.glob("v3/*/*.parquet"):
+        if not {7, 8} & set(pq.ParquetFile(file).read()["id"].to_pylist()):
+            file.write_bytes(b"not to be opened")
+    assert_rows(history.matching(session.range(7, 9), before=4), [7], [8])
+
+
+def test_a_plan_kept_on_shelves_equals_the_plan_of_all_edits(
+    spark, odd_dir, live_dir, pieces, tmp_path
+):
+    session = spark.newSession()
+    session.conf.set(SHELF_BYTES_SETTING, "3000")
+    for piece in (pieces[0], pieces[1] + pieces[2]):
+        deliver(live_dir, "server_edits", piece)
+        plan = streams.stream_consolidation_plan(session, live_dir, tmp_path)
+    shelved = {folder.parent.parent.name for folder in tmp_path.rglob("_shelf=*")}
+    assert shelved == {"known_hosts", "exported_list", "deciding_edits"}
+    assert_matches_sql(plan.toArrow(), "stream_consolidation_plan", odd_dir)
+
+
 def test_a_missing_feed_is_an_error_not_an_empty_result(spark, live_dir):
     with pytest.raises(FileNotFoundError, match="server_edits"):
         streams.stream_edit_activity(spark, live_dir)
