@@ -1,6 +1,6 @@
-"""The probability of words under a fixed subword vocabulary, summed over all segmentations."""
+"""The probability of words summed over all cuts into subwords, and how often each is used."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from math import exp, log1p
 from pathlib import Path
 from typing import NamedTuple
@@ -60,15 +60,67 @@ class Vocabulary(NamedTuple):
     def log_marginals(self, words: Sequence[str]) -> np.ndarray:
         """For each word, led by the word-start mark, the log of the sum over its segmentations."""
         short = ["" if len(word) >= LONG_WORD else word for word in words]
-        ends = np.cumsum([len(word) + 1 for word in short])
-        cuts = [0, *np.flatnonzero(np.diff(ends // CHARS_AT_ONCE)) + 1, len(short)]
-        parts = [self._forward(short[start:end]) for start, end in zip(cuts, cuts[1:]) if end]
-        marginals = np.concatenate([np.empty(0), *parts])
+        marginals = np.concatenate([np.empty(0), *map(self._forward, _portions(short))])
         for number, word in enumerate(words):
             if len(word) >= LONG_WORD:
                 marginals[number] = self._forward_alone(word)
         return marginals
 
+    def expected_uses(self, words: Sequence[str]) -> np.ndarray:
+        """How often the words use each node's piece, and then each byte, over all segmentations.
+
+        A long word counts in full, in stretches of ``LONG_WORD`` characters.
+        """
+        stretches = [
+            text[start : start + LONG_WORD]
+            for text in (WORD_START + word for word in words)
+            for start in range(0, len(text), LONG_WORD)
+        ]
+        unused = np.zeros(len(self.node_scores) + len(self.byte_scores))
+        return sum(map(self._forward_backward, _portions(stretches)), unused)
+
+    def reweighted(self, uses: np.ndarray) -> "Vocabulary":
+        """The same pieces, as likely as some ``expected_uses`` make them.
+
+        The present probabilities weigh as much as one use a piece, so no word becomes impossible.
+        """
+        scores = np.append(self.node_scores, self.byte_scores)
+        with np.errstate(divide="ignore"):
+            scores = np.logaddexp(np.log(uses), scores + np.log(np.isfinite(scores).sum()))
+        nodes, spelled = np.split(scores - np.logaddexp.reduce(scores), [len(self.node_scores)])
+        return self._replace(node_scores=nodes, byte_scores=spelled)
+
+    def _forward_backward(self, texts: Sequence[str]) -> np.ndarray:
+        """Expected uses, from the share of its text's probability that runs through each arc."""
+        sizes, chars = np.array([len(text) for text in texts]), _code_points("".join(texts))
+        starts, text_nos = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes)
+        places, nodes = np.arange(len(chars)) - starts[text_nos], self._nodes(chars)
+        arcs = self._scores(chars, nodes)
+        earlier, ends = np.nonzero(np.isfinite(arcs) & (np.arange(len(arcs))[:, None] <= places))
+        order = np.argsort(places[ends].astype(np.uint16), kind="stable")
+        earlier, ends = earlier[order], ends[order]
+
+        # A text has one state more than characters. A step takes the arcs that end in one place.
+        scores, heads = arcs[earlier, ends], ends + text_nos[ends] + 1
+        tails, firsts = heads - earlier - 1, starts + np.arange(len(texts))
+        cuts = np.cumsum(np.bincount(places[ends]))[:-1]
+        steps = list(zip(*(np.split(array, cuts) for array in (tails, heads, scores))))
+        before, after = np.full((2, len(chars) + len(texts)), -np.inf)
+        before[firsts] = 0
+        for tail, head, score in steps:
+            np.logaddexp.at(before, head, before[tail] + score)
+        after[firsts + sizes] = -before[firsts + sizes]
+        for tail, head, score in reversed(steps):
+            np.logaddexp.at(after, tail, after[head] + score)
+
+        shares, used = np.exp(before[tails] + scores + after[heads]), nodes[earlier, ends]
+        is_piece, n_nodes = np.isfinite(self.node_scores[used]), len(self.node_scores)
+        uses = np.bincount(used, shares * is_piece, n_nodes + len(self.byte_scores))
+        unknown, which = np.unique(chars[ends[~is_piece]], return_inverse=True)
+        for char, share in zip(unknown, np.bincount(which, shares[~is_piece])):
+            np.add.at(uses[n_nodes:], list(chr(char).encode()), share)
+        return uses
+
     def _forward_alone(self, word: str) -> float:
         """The forward recursion for one word, arc by arc."""
         text, totals = WORD_START + word, [0.0]
@@ -104,18 +156,37 @@ class Vocabulary(NamedTuple):
 
     def _arcs(self, text: str) -> np.ndarray:
         """At [k, i], the score of the piece of k + 1 characters that ends with character i."""
-        chars = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
-        arcs, ends, nodes = [], np.arange(len(chars)), np.zeros(len(chars), np.int64)
+        chars = _code_points(text)
+        return self._scores(chars, self._nodes(chars))
+
+    def _nodes(self, chars: np.ndarray) -> np.ndarray:
+        """At [k, i], the node of the k + 1 characters that end with character i, or the root."""
+        found, ends, nodes = [], np.arange(len(chars)), np.zeros(len(chars), np.int64)
         while len(ends):
             wanted = nodes * CODE_POINTS + chars[ends]
             edges = np.searchsorted(self.edges, wanted).clip(max=len(self.edges) - 1)
             exists = self.edges[edges] == wanted
             ends, nodes = ends[exists], edges[exists] + 1
-            arcs.append(np.full(len(chars), -np.inf))
-            arcs[-1][ends] = self.node_scores[nodes]
+            found.append(np.zeros(len(chars), np.int32))
+            found[-1][ends] = nodes
             nodes, ends = nodes[ends + 1 < len(chars)], ends[ends + 1 < len(chars)] + 1
+        return np.array(found)
+
+    def _scores(self, chars: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        arcs = self.node_scores.take(nodes)
         is_unknown = np.isinf(arcs[0])
         unknown, which = np.unique(chars[is_unknown], return_inverse=True)
         spelled = [self.byte_scores[list(chr(char).encode())].sum() for char in unknown]
         arcs[0][is_unknown] = np.array(spelled)[which]
-        return np.array(arcs)
+        return arcs
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+
+
+def _portions(words: Sequence[str]) -> Iterator[Sequence[str]]:
+    """The words in runs of about ``CHARS_AT_ONCE`` characters."""
+    ends = np.cumsum([len(word) + 1 for word in words])
+    cuts = [0, *np.flatnonzero(np.diff(ends // CHARS_AT_ONCE)) + 1, len(words)]
+    return (words[start:end] for start, end in zip(cuts, cuts[1:]) if end)

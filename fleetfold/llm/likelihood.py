@@ -1,7 +1,10 @@
 """Scoring how probable documents are, by a subword lattice and by plain word counts."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +15,14 @@ from fleetfold.llm.expressions import ascii_lower, split_words
 from fleetfold.llm.lattice import Vocabulary
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive
-from fleetfold.workspace import materialize
+from fleetfold.workspace import materialize, release
 
 # The token that ends each text; no word is empty.
 END = "''"
 SMOOTHING = 0.1
+# Each counted word gives up this much of its count, to all the words that pieces can spell.
+DISCOUNT = 0.75
+LEARNING_STEPS = 2
 MAX_BROADCAST_TOKEN_BYTES = 32
 
 
@@ -28,22 +34,30 @@ def score_likelihood(
     Tokens are the words between white space, with A-Z in lower case, and then one end. They are
     counted in the rows that meet ``learn_from``, a condition on ``doc_id``.
 
-    ``score`` sums over all ways to cut the text into pieces of the vocabulary, and lets it end
-    before each word as often as the counted texts do. ``base_score`` is the add-0.1 unigram model
-    of the ``train_tokens`` counted, among which are ``n_known`` of the row's ``n_tokens``.
+    ``score`` sums over all ways to cut the text into pieces, and lets it end before each word as
+    often as the counted texts do. Those texts teach how likely the vocabulary's pieces are, and
+    each of their words is one more piece, as likely as its discounted count says.
 
-    No piece spans two words, so each distinct word's lattice is solved once for the whole corpus.
+    ``base_score`` is the add-0.1 unigram model of the ``train_tokens`` counted, among which are
+    ``n_known`` of the row's ``n_tokens``. It takes all unknown words for one token, whereas
+    ``score`` pays for spelling each of them.
+
+    No piece spans two words, so lattices are solved per distinct word, not per use of it.
     The ``common_tokens`` most used ones are broadcast and only rarer ones are shuffled, which keeps
     hot words out of the join. A null or blank text is just its end. Repeated rows count separately.
     """
     tokens = _tokens(docs)
     counts = aggregate(tokens, ["token"], uses="count(*)", count=f"count_if({learn_from})")
-    lexicon = materialize(_with_lattice(counts, vocabulary))
-    n_tokens, n_distinct, n_ends = lexicon.selectExpr(
+    counts = materialize(counts)
+    n_tokens, n_distinct, n_ends = counts.selectExpr(
         "coalesce(sum(count), 0)",
         "count_if(count > 0)",
         f"coalesce(sum(count) FILTER (WHERE token = {END}), 0)",
     ).first()
+    learned = learn_pieces(counts.where(f"count > 0 AND token != {END}"), vocabulary)
+    n_words, n_distinct_words = n_tokens - n_ends, n_distinct - (n_ends > 0)
+    lexicon = materialize(_with_lattice(counts, learned, n_words, n_distinct_words))
+    release(counts)
     stop = (n_ends + 1) / (n_tokens + 2)
     total = n_tokens + SMOOTHING * (n_distinct + 1)
     values = {
@@ -84,18 +98,53 @@ def score_likelihood(
     )
 
 
+def learn_pieces(
+    words: DataFrame, vocabulary: Vocabulary, steps: int = LEARNING_STEPS
+) -> Vocabulary:
+    """Fit the probabilities of the pieces to every ``token``, by expectation maximisation.
+
+    A word counts once however common it is, as pieces are needed most for rare and unknown words.
+    """
+    learned = vocabulary
+    for _ in range(steps):
+        per_task = words.select("token").mapInArrow(
+            partial(_expected_uses, vocabulary=learned), "piece long, uses double"
+        )
+        summed = aggregate(per_task, ["piece"], uses="sum(uses)").toArrow()
+        uses = vocabulary.expected_uses([])
+        uses[summed["piece"].to_numpy()] = summed["uses"].to_numpy()
+        learned = vocabulary.reweighted(uses)
+    return learned
+
+
+def _expected_uses(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[pa.RecordBatch]:
+    uses = vocabulary.expected_uses([])
+    for batch in batches:
+        uses += vocabulary.expected_uses(batch["token"].to_pylist())
+    yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
+
+
 def _tokens(docs: DataFrame) -> DataFrame:
     texts = derive(texts_of(docs), common_part="' ' || hex(hash(doc_id, text_key))")
     tokens = f"array_append({split_words(ascii_lower('text'))}, {END})"
     return texts.selectExpr(*DOCUMENT_KEY, "common_part", f"explode({tokens}) AS token")
 
 
-def _with_lattice(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _with_lattice(
+    counts: DataFrame, vocabulary: Vocabulary, n_words: int, n_distinct_words: int
+) -> DataFrame:
+    """Add each word's log10 probability, over the path that leaves it whole and all that cut it."""
+
     @F.arrow_udf("double")
-    def log10_marginal(words: pa.Array) -> pa.Array:
-        return pa.array(vocabulary.log_marginals(words.to_pylist()) / math.log(10))
+    def log10_marginal(words: pa.Array, counted: pa.Array) -> pa.Array:
+        cut = vocabulary.log_marginals(words.to_pylist()) + math.log1p(DISCOUNT * n_distinct_words)
+        with np.errstate(divide="ignore"):
+            whole = np.log((counted.to_numpy() - DISCOUNT).clip(min=0))
+        return pa.array((np.logaddexp(whole, cut) - math.log1p(n_words)) / math.log(10))
 
-    solved = counts.withColumn("lattice", log10_marginal("token"))
+    solved = counts.withColumn("lattice", log10_marginal("token", "count"))
     return derive(solved, lattice=f"if(token = {END}, 0, lattice)")
 
 

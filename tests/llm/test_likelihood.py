@@ -2,6 +2,7 @@ import math
 import os
 import struct
 import time
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,49 @@ def summed_over_cuts(text):
     return sum(p * summed_over_cuts(text[len(piece) :]) for piece, p in fitting) if text else 1
 
 
+def cuts(text):
+    """Every way to spell a text in pieces, with bytes for a character that is no piece."""
+    options = {text[:1]: list(text[:1].encode())} | {piece: [piece] for piece in PIECES}
+    fitting = [(piece, used) for piece, used in options.items() if text and text.startswith(piece)]
+    return [used + rest for piece, used in fitting for rest in cuts(text[len(piece) :])] or [[]]
+
+
+def uses_over_cuts(words, chances):
+    uses = Counter()
+    for word in words:
+        paths = [(cut, math.prod(map(chances.get, cut))) for cut in cuts(f"▁{word}")]
+        total = sum(chance for _, chance in paths)
+        for cut, chance in paths:
+            for piece in cut:
+                uses[piece] += chance / total
+    return uses
+
+
+def learned_over_cuts(words, steps):
+    chances = given_chances = PIECES | dict.fromkeys(range(256), BYTE)
+    for _ in range(steps):
+        uses = uses_over_cuts(words, chances)
+        uses.update({piece: p * len(given_chances) for piece, p in given_chances.items()})
+        chances = {piece: used / uses.total() for piece, used in uses.items()}
+    return chances
+
+
+@settings(max_examples=100)
+@given(st.lists(st.text("abé🙂", max_size=9), max_size=6))
+def test_pieces_are_reweighted_by_their_uses_in_all_segmentations(monkeypatch, words):
+    monkeypatch.setattr(lattice, "CHARS_AT_ONCE", 16)
+    chances = learned_over_cuts(words, 1)
+    pieces = {piece: math.log(chances[piece]) for piece in PIECES}
+    wanted = Vocabulary.of(pieces, [math.log(chances[byte]) for byte in range(256)])
+    found = TINY.reweighted(TINY.expected_uses(words))
+    assert found.node_scores == pytest.approx(wanted.node_scores)
+    assert found.byte_scores == pytest.approx(wanted.byte_scores)
+
+
+def test_all_of_a_long_word_is_learned_from():
+    assert TINY.expected_uses(["b" * 5_000]).sum() == pytest.approx(5_001)
+
+
 @settings(max_examples=200)
 @given(st.lists(st.text("abé🙂", max_size=9), max_size=6))
 def test_the_forward_recursion_sums_all_segmentations(words):
@@ -89,9 +133,16 @@ def test_documents_score_alike_whichever_tokens_are_broadcast(spark, common_toke
     rows = [(1, "ab AB\tabba"), (1, "ab AB\tabba"), (2, "ab b"), (3, "bé ab"), (4, None)]
     scored = score_likelihood(documents(spark, rows), TINY, "doc_id < 3", common_tokens)
     stop, known = (3 + 1) / (11 + 2), [4, 4, 3, 2, 1]
+    counts = Counter(ab=5, abba=2, b=1)
+    chances = learned_over_cuts(counts, 2)
+
+    def word_chance(word):
+        in_pieces = sum(math.prod(map(chances.get, cut)) for cut in cuts(f"▁{word}"))
+        return (max(counts[word] - 0.75, 0) + (0.75 * 3 + 1) * in_pieces) / (8 + 1)
+
     for row, (_, text), n_known in zip(sorted(scored.collect()), rows, known, strict=True):
         words = (text or "").lower().split()
-        chance = stop * math.prod((1 - stop) * summed_over_cuts(f"▁{word}") for word in words)
+        chance = stop * math.prod((1 - stop) * word_chance(word) for word in words)
         assert row[1:4] == (len(words) + 1, n_known, 11)
         assert row.score == pytest.approx(math.log10(chance))
 
@@ -100,3 +151,20 @@ def test_the_word_counts_match_their_sql(spark, any_corpus):
     scores = jobs.likelihood_scores(spark, any_corpus)
     assert_matches_sql(scores, "unigram_scores", any_corpus)
     assert all(-math.inf < row.score < 0 for row in scores.collect())
+
+
+def test_held_out_texts_score_about_as_well_as_by_word_counts(spark):
+    vocabulary = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY_FILE))
+    docs = documents(spark, [(n, prose(n, 200)) for n in range(200)])
+    rows = score_likelihood(docs, vocabulary, "doc_id >= 20").where("doc_id < 20").collect()
+    assert len(rows) == 20
+    # A fifth of these words are unknown, and only the lattice pays for spelling them.
+    assert all(1.25 * row.base_score < row.score < 0 for row in rows)
+
+
+def test_held_out_texts_teach_nothing(spark):
+    def scores(other):
+        docs = documents(spark, [(1, "ab abba b"), (2, "ba 🙂 ab"), (3, other)])
+        return [row.score for row in sorted(score_likelihood(docs, TINY, "doc_id = 1").collect())]
+
+    assert scores("ba ba 🙂🙂 baba")[:2] == pytest.approx(scores("")[:2], rel=1e-12)
