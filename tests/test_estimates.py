@@ -19,6 +19,7 @@ from fleetfold.models.tiers import infer_app_tier
 from fleetfold.plans import profiling
 from fleetfold.sources.schemas import NAME_COLUMNS
 from fleetfold.sources.tables import Estate
+from fleetfold.workspace import materialize
 from tests.support import assert_rows, estate, stored_records, write_estate
 
 
@@ -321,3 +322,24 @@ def test_nearly_all_proven_pairs_are_candidates(spark, sample_dir):
     records = unmatched_records(Estate.load(spark, sample_dir))
     found = candidate_pairs(records).where("label = 1")
     assert found.count() > 0.95 * serial_pairs(records).count()
+
+
+def test_candidates_are_built_without_broadcasting_exploded_rows(spark, monkeypatch):
+    def broadcasts_an_explosion(plan, is_broadcast=False):
+        name, children = plan.nodeName(), plan.children()
+        if name == "AdaptiveSparkPlan":
+            return broadcasts_an_explosion(plan.executedPlan())
+        is_broadcast |= name == "BroadcastExchange"
+        return (is_broadcast and name == "Generate") or any(
+            broadcasts_an_explosion(children.apply(n), is_broadcast and "Aggregate" not in name)
+            for n in range(children.size())
+        )
+
+    def watched(rows):
+        verdicts.append(broadcasts_an_explosion(rows._jdf.queryExecution().executedPlan()))
+        return materialize(rows)
+
+    records, verdicts = nameless_records(spark, 50), []
+    monkeypatch.setattr("fleetfold.models.record_links.materialize", watched)
+    assert candidate_pairs(records).count() > 0
+    assert verdicts and not any(verdicts)
