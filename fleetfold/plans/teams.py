@@ -13,6 +13,7 @@ from fleetfold.operators.columns import derive, union_by_name
 from fleetfold.operators.duplicates import keep_last
 from fleetfold.operators.joins import anti_join, attach, semi_join
 from fleetfold.operators.ordering import sort_key
+from fleetfold.operators.skew import hot_join_keys
 from fleetfold.operators.windows import OrderedGroups, row_number
 from fleetfold.plans import intake, reports
 from fleetfold.plans.reconcile import FLEET_TABLES, Fleet
@@ -52,11 +53,13 @@ def run_teams(files: DataFrame, policy: Policy, folder: str, format: str = "parq
     faults = write_table(_first_faults(latest, broken, servers), folder, "team_faults")
     passed = materialize(anti_join(latest.select("team").distinct(), faults, ["team"]))
     datasets = _reports(semi_join(servers, passed, ["team"]), passed, policy)
-    stored = concurrently(
-        files.sparkSession,
-        lambda name: write_by(datasets[name], "team", folder, f"team_{name}", format),
-        datasets,
-    )
+    large_teams, _ = hot_join_keys(servers.select("team"))
+
+    def publish(name: str) -> DataFrame | None:
+        rows, is_summed = datasets[name], name == "consolidation_plan"
+        return write_by(rows, "team", folder, f"team_{name}", format, large_teams, is_summed)
+
+    stored = concurrently(files.sparkSession, publish, datasets)
     totals = aggregate(
         attach(passed, dict(zip(datasets, stored))["consolidation_plan"], ["team"]),
         ["team"],

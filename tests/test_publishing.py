@@ -69,6 +69,15 @@ def test_every_site_gets_a_folder_of_its_own(spark, tmp_path):
     assert len(list((tmp_path / "sites").glob("folder=*"))) == len(rows)
 
 
+def test_small_values_get_one_file_each_and_large_ones_several(spark, tmp_path):
+    rows = [(n, "large" if n >= 40 else f"small {n % 20}") for n in range(400)]
+    sites = frame(spark, "no int, site string", *rows)
+    assert_rows(write_by(sites, "site", tmp_path, "sites", large_values=["'large'"]), *rows)
+    small, large = (list(tmp_path.glob(f"sites/folder={s}-*/part-*")) for s in ("small", "large"))
+    assert len(small) == 20
+    assert len(large) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def session_without_shared_folder(master):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

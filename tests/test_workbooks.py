@@ -241,6 +241,35 @@ def test_each_team_passes_or_fails_by_its_own_latest_files(spark, tmp_path):
     assert len(stored("team_rules", "team")) == 3 * 6
 
 
+def test_team_folders_are_written_by_all_cores_and_listed_once(spark, tmp_path, monkeypatch):
+    books = (
+        workbook({"s": [["System name", "CPU Speed", "Present State RAM GB"], ["a", 2400, 8]]}),
+        workbook(
+            {"Inventory": [["Server Name", "# Cores"], ["a", 4]], "Prod Master": [["ServerName"]]}
+        ),
+        workbook({"Production Servers": [["Hostname"]], "Production Hosts": [["Hostname"]]}),
+    )
+    sent = files(*zip(BOOKS, books))
+    delivered = [one | {"file_name": f"{team}/f.xlsx"} for team in range(20) for one in sent]
+    data = write_estate(tmp_path / "data", workbooks=delivered)
+    opened, load = [], type(spark.read).load
+
+    def watched(reader, path, *arguments, **options):
+        opened.append(path.rpartition("/")[2])
+        return load(reader, path, *arguments, **options)
+
+    monkeypatch.setattr(type(spark.read), "load", watched)
+    summary = workbooks.strict_team_runs(spark, data, tmp_path)
+    assert_rows(summary, *((str(team), "ok", 0, 1, 4.0, 1) for team in range(20)))
+    published = set(tmp_path.glob("team_*")) - {tmp_path / "team_faults"}
+    assert len(published) == 9
+    for dataset in published:
+        tasks = [file.name.split("-")[1] for file in dataset.glob("folder=*/part-*")]
+        assert len(tasks) == len(list(dataset.glob("folder=*"))) == 20
+        assert len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 2)
+    assert {dataset.name for dataset in published} & set(opened) == {"team_consolidation_plan"}
+
+
 class Owed(NamedTuple):
     """A sheet that a sample file has to supply, as the naive reader finds it."""
 
