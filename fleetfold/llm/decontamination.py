@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetfold.llm.corpus import boxed, texts_of, unboxed
-from fleetfold.llm.latent_space import LatentSpace, fit_latent_space, term_counts
+from fleetfold.llm.latent_space import LatentSpace, fit_latent_space, term_counts, term_rows
 from fleetfold.llm.passages import (
     N_TERMS,
     Passages,
@@ -32,7 +32,7 @@ from fleetfold.llm.passages import (
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import union_by_name
 from fleetfold.operators.joins import attach
-from fleetfold.workspace import materialize
+from fleetfold.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +73,8 @@ class LeakSearch(NamedTuple):
     the corpus's word frequencies give a passage more than ``max_chance`` of that, the item proves
     nothing: it flags no text, and ``untestable_items`` reports it.
 
-    The space has ``rank`` dimensions and is fitted on ``fit_passages`` of the corpus and as many of
-    the benchmark. Items are broadcast in blocks of about ``block_bytes``, one corpus scan each.
+    The space has ``rank`` dimensions and is fitted on every passage of the corpus and of the
+    benchmark. Items are broadcast in blocks of about ``block_bytes``, one corpus scan each.
     """
 
     stride: int = 16
@@ -85,7 +85,6 @@ class LeakSearch(NamedTuple):
     min_words: int = 8
     max_chance: float = 1e-6
     rank: int = 96
-    fit_passages: int = 2_000
     block_bytes: int = 2**24
 
     @property
@@ -159,7 +158,7 @@ def untestable_items(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The short items that are too common to look for, with their ``chance`` in a passage."""
-    counts = term_counts(texts_of(docs), search.stride)
+    counts = term_counts(term_rows(texts_of(docs)), search.stride)
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -180,8 +179,10 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 def _matches(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     texts = texts_of(docs).select("text_key", "text")
-    counts = term_counts(texts, search.stride)
-    space = fit_latent_space(texts, items, counts, search.stride, search.rank, search.fit_passages)
+    corpus = materialize(term_rows(texts))
+    counts = term_counts(corpus, search.stride)
+    space = fit_latent_space(corpus, term_rows(items), counts, search.stride, search.rank)
+    release(corpus)
     size = items.selectExpr("sum(octet_length(text) + octet_length(answer) + 8)").first()[0] or 1
     n_blocks = math.ceil(size / search.block_bytes)
     found = []

@@ -1,6 +1,6 @@
 """Latent semantic analysis of passages, by a randomised SVD whose products Spark computes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -8,24 +8,31 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetfold.llm.corpus import hash_sample
+from fleetfold.functions.sql import literal
 from fleetfold.llm.passages import (
     N_TERMS,
     Passages,
-    cut_passages,
+    cut_terms,
     hash_words,
     small_batches,
     tf_idf_norms,
 )
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
-from fleetfold.operators.ordering import add_ordinal
-from fleetfold.workspace import materialize, materialize_counting, release
 
 OVERSAMPLING = 8
-_SPARSE_ROW = "columns array<int>, values array<float>"
+# Texts are multiplied in pieces with about this many bytes of terms.
+TERM_BYTES_AT_ONCE = 2**18
+# Vectors are gathered and added this many at a time, which fit the processor's cache.
+VECTORS_AT_ONCE = 2**9
+# The tasks' products are cut into this many bands of rows, which are added up side by side.
+BANDS = 128
+_TERM = np.dtype("<u2")
+_BAND = "band long, sums binary"
+
+# Given some rows A of a matrix and a dense factor X, the product of A's transpose, A and X.
+GramProduct = Callable[[Iterator[pa.RecordBatch], np.ndarray], np.ndarray]
 
 
 class LatentSpace(NamedTuple):
@@ -36,94 +43,165 @@ class LatentSpace(NamedTuple):
 
     def project(self, passages: Passages) -> np.ndarray:
         """The latent coordinates of each passage's TF-IDF vector, once scaled to length 1."""
-        sums = np.zeros((len(passages.blocks), self.term_vectors.shape[1]), np.float32)
-        for terms in passages.blocks.T:
-            sums += self.term_vectors.take(terms, axis=0)
-        vectors = sums[passages.first_block] + sums[passages.first_block + 1]
+        vectors = _passage_sums(passages, self.term_vectors)
         return vectors / tf_idf_norms(passages.terms(), self.idf)[:, None]
 
 
+def term_rows(texts: DataFrame) -> DataFrame:
+    """For each non-null ``text``, the ``terms`` of its words in order, as two bytes a word."""
+    return texts.select("text").mapInArrow(_packed_terms, "terms binary")
+
+
 def fit_latent_space(
-    corpus: DataFrame,
-    queries: DataFrame,
-    counts: np.ndarray,
-    stride: int,
-    rank: int,
-    fit_passages: int,
-    seed: int = 0,
+    corpus: DataFrame, queries: DataFrame, counts: np.ndarray, stride: int, rank: int, seed: int = 0
 ) -> LatentSpace:
-    """A space in which to compare the passages of two tables with a non-null ``text``.
+    """A space in which to compare the passages of two tables of ``term_rows``.
 
-    ``counts`` are the corpus's ``term_counts``. The SVD sees at most ``fit_passages`` of each
-    table, with equal weight for both, so that the few queries get directions of their own.
+    ``counts`` are the corpus's ``term_counts``. The SVD sees every passage of both tables, with
+    equal weight for each table, so that the few queries get directions of their own.
     """
     idf = np.log((counts[0] + 2) / (counts + 1)).astype(np.float32)
     idf[0] = 0
-    samples = [_sampled_rows(texts, idf, stride, fit_passages) for texts in (corpus, queries)]
-    matrix = add_ordinal(union_by_name(*samples), ["columns", "values"], "row")
-    basis = right_singular_vectors(matrix, (matrix.count(), N_TERMS), rank, seed=seed)
-    basis *= idf[:, None]
-    return LatentSpace(idf, basis)
+    sizes = int(counts[0]), int(term_counts(queries, stride)[0])
+    weighted = (
+        derive(rows, weight=f"float({literal(1 / max(size, 1))})")
+        for rows, size in zip((corpus, queries), sizes)
+    )
+    matrix, shape = union_by_name(*weighted), (sum(sizes), N_TERMS)
+    product = partial(_tf_idf_product, idf=idf, stride=stride)
+    basis = right_singular_vectors(matrix, shape, rank, seed=seed, product=product)
+    return LatentSpace(idf, basis * idf[:, None])
 
 
 def right_singular_vectors(
-    matrix: DataFrame, shape: tuple[int, int], rank: int, power_steps: int = 1, seed: int = 0
+    matrix: DataFrame,
+    shape: tuple[int, int],
+    rank: int,
+    power_steps: int = 1,
+    seed: int = 0,
+    product: GramProduct | None = None,
 ) -> np.ndarray:
     """At most ``rank`` leading right singular vectors, as columns, of a sparse matrix.
 
-    The matrix has one Spark row per ``row``, with its ``columns`` and ``values``, and stays on the
-    executors. Only thin dense factors travel (Halko et al., "Finding structure with randomness").
+    Each row has its ``columns`` and ``values``, unless a ``product`` reads another layout. The
+    matrix stays on the executors and is scanned once a step. Only thin factors travel, whose size
+    does not depend on the number of rows (Halko et al., "Finding structure with randomness").
     """
-    entries = matrix.selectExpr("row", "inline(arrays_zip(columns, values))")
-    in_order = "sort_array(collect_list(struct(row, values)))"
-    grouped = aggregate(entries, ["columns"], entries=in_order)
-    transposed = materialize(
-        grouped.selectExpr("columns AS row", "entries.row AS columns", "entries.values AS values")
-    )
-    (n_rows, n_columns), rng = shape, np.random.default_rng(seed)
-    right = rng.standard_normal((n_columns, rank + OVERSAMPLING), np.float32)
-    for _ in range(power_steps + 1):
-        left = np.linalg.qr(_multiply(matrix, n_rows, right)).Q
-        right = _multiply(transposed, n_columns, left)
-    release(transposed)
-    # Through its small Gram matrix, the tall factor is decomposed without copies of it.
-    gram = sum(part.T @ part.astype(float) for part in np.array_split(right, 16))
-    squares, turns = np.linalg.eigh(gram)
-    leading = np.flatnonzero(squares > 1e-10 * squares.max(initial=0))[::-1][:rank]
-    return right @ (turns[:, leading] / np.sqrt(squares[leading])).astype(np.float32)
-
-
-def _sampled_rows(texts: DataFrame, idf: np.ndarray, stride: int, size: int) -> DataFrame:
-    """Up to ``size`` passages of as many distinct texts, as rows whose squares add up to 1."""
-    keyed = texts.selectExpr("xxhash64(text) AS key", "text")
-    drawn = keyed.join(F.broadcast(hash_sample(keyed.select("key").distinct(), "key", size)), "key")
-    rows = drawn.select("text").mapInArrow(partial(_tf_idf, idf=idf, stride=stride), _SPARSE_ROW)
-    rows, n_rows = materialize_counting(hash_sample(rows.distinct(), "columns", size))
-    return derive(rows, values=f"transform(values, one -> float(one / sqrt({n_rows})))")
-
-
-def _multiply(matrix: DataFrame, n_rows: int, dense: np.ndarray) -> np.ndarray:
-    shared = matrix.sparkSession.sparkContext.broadcast(dense)
-    rows = derive(matrix, row="bigint(row)")
-    products = rows.mapInArrow(partial(_products, dense=shared), "row long, sums array<float>")
-    products = products.toArrow()
+    multiply = partial(_multiply, matrix, product or _sparse_product)
+    width = min(rank, *shape) + OVERSAMPLING
+    basis = np.random.default_rng(seed).standard_normal((shape[1], width), np.float32)
+    for _ in range(power_steps):
+        basis = multiply(basis)
+        basis = _whitened(basis, basis)
+    # This is the transposed matrix times an orthonormal left factor, which is never formed.
+    basis = _whitened(multiply(basis), basis)
+    return _whitened(basis, basis)[:, :rank]
+
+
+def _whitened(tall: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A factor divided by the root of its symmetric product with another, leading axes first."""
+    # Through that small product, the tall factors are decomposed without copies of them.
+    parts = zip(np.array_split(other, 16), np.array_split(tall, 16))
+    squares, turns = np.linalg.eigh(sum(left.T @ right.astype(float) for left, right in parts))
+    leading = np.flatnonzero(squares > 1e-10 * squares.max(initial=0))[::-1]
+    return tall @ (turns[:, leading] / np.sqrt(squares[leading])).astype(np.float32)
+
+
+def _multiply(matrix: DataFrame, product: GramProduct, dense: np.ndarray) -> np.ndarray:
+    """The sum of a ``product`` over all rows of a matrix."""
+    if not dense.size:
+        return dense
+    context = matrix.sparkSession.sparkContext
+    shared, cores = context.broadcast(dense), context.defaultParallelism
+    # Every task gives a whole factor, so their number follows the cluster and not the matrix.
+    in_bands = partial(_product_bands, product=product, dense=shared)
+    bands = matrix.coalesce(2 * cores).mapInArrow(in_bands, _BAND)
+    summed = bands.repartition(min(cores, BANDS), "band").mapInArrow(_band_sums, _BAND).toArrow()
     shared.destroy()
-    result = np.zeros((n_rows, dense.shape[1]), np.float32)
-    sums = products["sums"].combine_chunks().flatten().to_numpy()
-    result[products["row"].to_numpy()] = sums.reshape(len(products), dense.shape[1])
+    result = np.zeros(dense.shape, np.float32)
+    parts = np.array_split(result.ravel(), BANDS)
+    for band, sums in zip(summed["band"].to_pylist(), summed["sums"]):
+        parts[band][:] = np.frombuffer(sums.as_py(), "<f4")
     return result
 
 
-def _products(batches: Iterator[pa.RecordBatch], dense: Broadcast) -> Iterator[pa.RecordBatch]:
+def _product_bands(
+    batches: Iterator[pa.RecordBatch], product: GramProduct, dense: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    bands = np.array_split(product(batches, dense.value).ravel(), BANDS)
+    yield from (_band(number, sums) for number, sums in enumerate(bands) if sums.any())
+
+
+def _band_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for batch in batches:
+        for band, sums in zip(batch["band"].to_pylist(), batch["sums"]):
+            totals[band] = totals.get(band, 0) + np.frombuffer(sums.as_py(), "<f4").astype(float)
+    yield from map(_band, totals, totals.values())
+
+
+def _band(number: int, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"band": [number], "sums": [sums.astype("<f4").tobytes()]})
+
+
+def _sparse_product(batches: Iterator[pa.RecordBatch], dense: np.ndarray) -> np.ndarray:
+    total = np.zeros(dense.shape)
     for batch in batches:
         rows = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("columns", "values")))
-        sums = [values @ dense.value[columns] for columns, values in rows]
-        yield pa.record_batch({"row": batch["row"], "sums": pa.array(sums, pa.list_(pa.float32()))})
+        for columns, values in rows:
+            np.add.at(total, columns, np.outer(values, values @ dense[columns]))
+    return total
+
+
+def _tf_idf_product(
+    batches: Iterator[pa.RecordBatch], dense: np.ndarray, idf: np.ndarray, stride: int
+) -> np.ndarray:
+    """The product for a TF-IDF row per passage, whose squares add up to its text's ``weight``."""
+    term_vectors, total = dense * idf[:, None], np.zeros_like(dense)
+    for batch in small_batches(batches, "terms", TERM_BYTES_AT_ONCE):
+        passages = _unpacked_passages(batch, stride)
+        weights = batch["weight"].to_numpy()[passages.text_no]
+        vectors = _passage_sums(passages, term_vectors)
+        vectors *= (weights / tf_idf_norms(passages.terms(), idf) ** 2)[:, None]
+        _add_to_terms(total, passages, vectors)
+    total *= idf[:, None]
+    return total
+
+
+def _passage_sums(passages: Passages, term_vectors: np.ndarray) -> np.ndarray:
+    """For each passage, the sum of the vectors of its words' terms."""
+    sums = np.zeros((len(passages.blocks), term_vectors.shape[1]), np.float32)
+    for first in range(0, len(sums), VECTORS_AT_ONCE):
+        held = sums[first : first + VECTORS_AT_ONCE]
+        for terms in passages.blocks[first : first + VECTORS_AT_ONCE].T:
+            held += term_vectors.take(terms, axis=0)
+    return (sums[:-1] + sums[1:]).take(passages.first_block, axis=0)
+
+
+def _add_to_terms(total: np.ndarray, passages: Passages, vectors: np.ndarray) -> None:
+    """Add each passage's vector to a term's row of the ``total``, once for each of its words."""
+    of_block = np.zeros((len(passages.blocks), vectors.shape[1]), np.float32)
+    of_block[passages.first_block] = vectors
+    of_block[1:] += of_block[:-1]
+    terms, stride = passages.blocks.ravel(), passages.blocks.shape[1]
+    blocks = np.argsort(terms.astype(_TERM), kind="stable") // stride
+    uses = np.bincount(terms)
+    starts, present = np.cumsum(uses) - uses, np.flatnonzero(uses[1:]) + 1
+    uses = uses[present]
+    # Equally frequent terms form a rectangle, in which a row holds one use of each.
+    for count in np.unique(uses):
+        alike = present[uses == count]
+        rectangle, sums = blocks[starts[alike] + np.arange(count)[:, None]], total.take(alike, 0)
+        step = max(2 * VECTORS_AT_ONCE // len(alike), 1)
+        for first in range(0, count, step):
+            held = of_block.take(rectangle[first : first + step], axis=0)
+            sums += held.sum(axis=0) if len(held) > 1 else held[0]
+        total[alike] = sums
 
 
 def term_counts(corpus: DataFrame, stride: int) -> np.ndarray:
-    """How many passages of the whole corpus hold each term; under term 0, how many there are."""
-    partial_counts = corpus.select("text").mapInArrow(
+    """How many passages of some ``term_rows`` hold each term; under term 0, how many there are."""
+    partial_counts = corpus.mapInArrow(
         partial(_passages_per_term, stride=stride), "term long, passages long"
     )
     counted = aggregate(partial_counts, ["term"], passages="sum(passages)").toArrow()
@@ -134,22 +212,22 @@ def term_counts(corpus: DataFrame, stride: int) -> np.ndarray:
 
 def _passages_per_term(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(N_TERMS, np.int64)
-    for batch in small_batches(batches):
-        terms = cut_passages(hash_words(batch["text"]), stride).terms()
+    for batch in small_batches(batches, "terms", TERM_BYTES_AT_ONCE):
+        terms = _unpacked_passages(batch, stride).terms()
         terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
         counts[1:] += np.bincount(terms.ravel(), minlength=N_TERMS)[1:]
         counts[0] += len(terms)
     yield pa.record_batch({"term": np.flatnonzero(counts), "passages": counts[counts > 0]})
 
 
-def _tf_idf(
-    batches: Iterator[pa.RecordBatch], idf: np.ndarray, stride: int
-) -> Iterator[pa.RecordBatch]:
-    """Each passage as a sparse row of length 1, in which a repeated term has several entries."""
+def _packed_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        terms = cut_passages(hash_words(batch["text"]), stride).terms()
-        terms = terms[terms.any(axis=1)]
-        values = idf[terms] / tf_idf_norms(terms, idf)[:, None]
-        offsets = np.append(0, np.count_nonzero(terms, axis=1).cumsum()).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, array[terms > 0]) for array in (terms, values)]
-        yield pa.record_batch(lists, ["columns", "values"])
+        words = hash_words(batch["text"])
+        texts = np.split(words.terms().astype(_TERM), words.bounds[1:-1])
+        yield pa.record_batch({"terms": [terms.tobytes() for terms in texts]})
+
+
+def _unpacked_passages(batch: pa.RecordBatch, stride: int) -> Passages:
+    texts = batch["terms"].to_pylist()
+    bounds = np.cumsum([0, *map(len, texts)]) // _TERM.itemsize
+    return cut_terms(np.frombuffer(b"".join(texts), _TERM), bounds, stride)

@@ -50,11 +50,13 @@ class Passages(NamedTuple):
         return np.sort(np.hstack([self.blocks[first], self.blocks[first + 1]]), axis=1)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with little ``text``; a longer text is not cut."""
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes in a column; a longer value is not cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
         yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]) if end)
 
 
@@ -85,12 +87,17 @@ def hash_words(texts: pa.Array) -> Words:
 
 def cut_passages(words: Words, stride: int) -> Passages:
     """Passages of ``2 * stride`` words that start every ``stride`` words and cover each text."""
-    n_words = np.diff(words.bounds)
+    return cut_terms(words.terms(), words.bounds, stride)
+
+
+def cut_terms(word_terms: np.ndarray, bounds: np.ndarray, stride: int) -> Passages:
+    """As ``cut_passages``, from the term of each word and the ``bounds`` of the texts."""
+    n_words = np.diff(bounds)
     n_blocks = np.maximum(-(-n_words // stride), 2)
     first_block = np.cumsum(n_blocks) - n_blocks
     terms = np.zeros(n_blocks.sum() * stride, np.int32)
-    shift = np.repeat(first_block * stride - words.bounds[:-1], n_words)
-    terms[np.arange(len(shift)) + shift] = words.terms()
+    shift = np.repeat(first_block * stride - bounds[:-1], n_words)
+    terms[np.arange(len(shift)) + shift] = word_terms
 
     text_no = np.repeat(np.arange(len(n_words)), n_blocks - 1)
     opening = np.arange(len(text_no)) + text_no

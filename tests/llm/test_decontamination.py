@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetfold.llm import jobs
+from fleetfold.llm import decontamination, jobs
 from fleetfold.llm.corpus import read_table
 from fleetfold.llm.decontamination import (
     LeakSearch,
@@ -182,6 +182,36 @@ def test_the_randomised_svd_spans_the_leading_subspace(spark):
     assert np.abs(wanted @ found) == pytest.approx(np.eye(4), abs=1e-3)
 
 
+def fitted_spaces(monkeypatch):
+    """A list that receives every latent space which a search fits."""
+    spaces, fit = [], decontamination.fit_latent_space
+
+    def recorded(*arguments):
+        spaces.append(fit(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", recorded)
+    return spaces
+
+
+def test_the_space_is_that_of_all_passages_of_corpus_and_benchmark(spark, monkeypatch):
+    chance, spaces = random.Random(0), fitted_spaces(monkeypatch)
+    words = [f"word{n}" for n in range(12)]
+    texts = [" ".join(chance.choices(words, range(1, 13), k=n % 150 + 1)) for n in range(3_000)]
+    items = [" ".join(chance.choices(words, range(12, 0, -1), k=40)) for _ in range(3)]
+    benchmark = frame(spark, "item_id long, text string", *enumerate(items))
+    find_leaks(documents(spark, enumerate(texts)), benchmark, LeakSearch(rank=6))
+    (space,), terms, gram = spaces, hash_words(pa.array(words)).terms(), 0
+    for table in (texts, items):
+        passages = cut_passages(hash_words(pa.array(table)), LeakSearch().stride).terms()
+        rows = (passages[:, :, None] == terms).sum(axis=1) * space.idf[terms]
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        gram += rows.T @ rows / len(rows)
+    wanted = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :6]
+    found = space.term_vectors[terms] / space.idf[terms, None]
+    assert np.abs(wanted.T @ found) == pytest.approx(np.eye(6), abs=1e-3)
+
+
 @settings(max_examples=200)
 @given(st.lists(st.integers(0, 4), max_size=70), st.lists(st.integers(0, 5), max_size=70))
 def test_common_subsequence_equals_the_full_table(a, b):
