@@ -1,10 +1,15 @@
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from fleetfold.llm.corpus import read_table
+from fleetfold.llm.passages import cut_passages, hash_words
 from fleetfold.workspace import materialize
+from tests.llm.support import documents
+from tests.llm.test_decontamination import fitted_spaces
 from tests.llm.test_sharding import assert_even_and_gapless
 
 
@@ -61,6 +66,16 @@ def test_each_later_stage_takes_the_awkward_corpus_by_itself(spark, odd_corpus,
         assert gone == {"near_dedup": [0, 0, 31, 32, None], "decontamination": [33]}[name]
 
 
+def test_decontamination_learns_from_every_document(spark, odd_corpus, monkeypatch):
+    spaces, rare = fitted_spaces(monkeypatch), [f"alone{n} apart{n} aside{n}" for n in range(20)]
+    usual = [" ".join(f"{n:012b}") for n in range(4_000)]
+    docs = documents(spark, enumerate(usual + rare))
+    assert corpus_pipeline.decontamination(spark, docs, odd_corpus).count() == 4_020
+    # A text that shares no word with another lies in the space only if it was learned from.
+    vectors = spaces[0].project(cut_passages(hash_words(pa.array(rare)), 16))
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(np.ones(20), abs=1e-3)
+
+
 def test_an_empty_corpus_gives_empty_shards(spark, empty_corpus):
     shards = corpus_pipeline.run(spark, empty_corpus)
     assert shards.count() == 0 and shards.columns[-2:] == ["shard", "slot"]
