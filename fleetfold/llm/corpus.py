@@ -1,4 +1,4 @@
-"""Reading documents, telling their rows apart, and drawing labelled samples of them."""
+"""Reading documents, telling their rows apart, and pairing their texts with labels."""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,6 +16,8 @@ from fleetfold.sources.tables import table_path
 DOCUMENT_KEY = ("doc_id", "text_key")
 # The copies of a row are dealt to the tasks in runs of this length.
 COPIES_AT_ONCE = 2**12
+# The sieve of labelled ids has at most this many 64-bit cells. A fuller one only sifts out less.
+SIEVE_CELLS = 2**19
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -87,17 +89,45 @@ def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.orderBy(F.expr(f"xxhash64('sample', {key})")).limit(size)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct pairs of ``text`` and ``label``, given (doc_id, label) rows.
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """All distinct pairs of ``text`` and ``label``, given (doc_id, label) rows.
 
     Null ids and labels are left out, as are ids with conflicting labels. Of several texts under one
-    id, one is taken.
+    id, one is taken. A caller who names ``max_rows`` gets a ``labelled_sample`` instead.
     """
-    known = labels.select("doc_id", "label").dropna()
-    agreed = aggregate(known, ["doc_id"], label="min(label)", other="max(label)")
-    present = semi_join(agreed.where("label = other"), docs, ["doc_id"])
-    chosen = hash_sample(present.drop("other"), "doc_id", max_rows)
-    rows = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    pairs = aggregate(rows, ["doc_id", "label"], text="min(text)").select("text", "label")
+    if max_rows is not None:
+        return labelled_sample(docs, labels, max_rows)
+    return _distinct_pairs(_sifted(texts_of(docs), labels), _agreed(labels))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` of the ``labelled_texts``, the same ones in every run."""
+    chosen = hash_sample(semi_join(_agreed(labels), docs, ["doc_id"]), "doc_id", max_rows)
+    pairs = _distinct_pairs(texts_of(docs), F.broadcast(chosen))
     # Learning costs far more than reading, so even a small sample is spread over all cores.
-    return pairs.distinct().repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
+    return pairs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
+
+
+def _agreed(labels: DataFrame) -> DataFrame:
+    known = labels.select("doc_id", "label").dropna()
+    extremes = aggregate(known, ["doc_id"], label="min(label)", other="max(label)")
+    return extremes.where("label = other").drop("other")
+
+
+def _sifted(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """All texts that have a label and few others, so that a join need not shuffle the rest."""
+    # Equal values hash alike only if they have the same type.
+    if texts.select("doc_id").dtypes != labels.select("doc_id").dtypes:
+        return texts
+    n_cells = min(labels.count() // 2 + 1, SIEVE_CELLS)
+    cell = f"int(pmod(xxhash64(doc_id), {n_cells}))"
+    bit = "shiftleft(1L, int(shiftrightunsigned(xxhash64(doc_id), 58)))"
+    blank = labels.sparkSession.range(n_cells).selectExpr("int(id) AS cell", "0L AS bits")
+    cells = aggregate(blank.union(labels.selectExpr(cell, bit)), ["cell"], bits="bit_or(bits)")
+    sieve = cells.selectExpr("sort_array(collect_list(struct(cell, bits))).bits").scalar()
+    return texts.withColumn("sieve", sieve).where(f"(sieve[{cell}] & {bit}) != 0").drop("sieve")
+
+
+def _distinct_pairs(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    rows = texts.join(labels, "doc_id")
+    return aggregate(rows, ["doc_id", "label"], text="min(text)").select("text", "label").distinct()

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fleetfold.llm.corpus import labelled_sample
+from fleetfold.llm.corpus import labelled_texts
 from fleetfold.llm.expressions import let, split_words
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, union_by_name
@@ -43,16 +43,16 @@ class DomainClassifier(NamedTuple):
 
 
 def fit_domains(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 5_000, n_buckets: int = 4096
+    docs: DataFrame, labels: DataFrame, max_rows: int | None = None, n_buckets: int = 4096
 ) -> DomainClassifier:
-    """Learn from at most ``max_rows`` documents, whose ``label`` names their domain.
+    """Learn from every document whose ``label`` names its domain, or from ``max_rows`` if given.
 
-    There may be as many domains as rows, so the model, which every task gets, has at most
-    ``max_rows * n_buckets`` weights. Without labelled rows there is one domain, ``''``.
+    The model, which every task gets, has ``n_buckets`` weights for each domain, however many
+    documents there are. Without labelled rows there is one domain, ``''``.
     """
-    sample = materialize(labelled_sample(docs, labels, max_rows))
-    examples = sample
-    if sample.isEmpty():
+    texts = materialize(labelled_texts(docs, labels, max_rows))
+    examples = texts
+    if texts.isEmpty():
         examples = docs.sparkSession.sql("SELECT '' AS text, '' AS label")
     uses = examples.selectExpr("label", f"explode({_buckets('text', n_buckets)})", "1D")
     domains = aggregate(examples, ["label"], texts="count(*)")
@@ -70,7 +70,7 @@ def fit_domains(
     weights = derive(counts, log_likelihoods="transform(uses, _uses -> float(ln(_uses / total)))")
     in_order = "sort_array(collect_list(struct(label, log_prior, log_likelihoods)))"
     weights = materialize(weights.selectExpr(f"{in_order} AS domains"))
-    release(sample)
+    release(texts)
     return DomainClassifier(weights.select("domains.label").first()[0], weights, n_buckets)
 
 

@@ -1,6 +1,26 @@
-"""Penalised logistic regression on a sample that fits in memory."""
+"""Penalised logistic regression, on arrays in memory or on a table of any size."""
+
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from fleetfold.llm.expressions import constant, sigmoid
+from fleetfold.operators.columns import derive
+from fleetfold.workspace import materialize, release
+
+# Up to this many examples are fitted in memory, which is quicker than a Spark job for each step.
+ROWS_IN_MEMORY = 10_000
+# The fit ends once a step would move no weight further than this.
+LEAST_MOVE = 1e-5
+
+
+class _Loss(NamedTuple):
+    """A loss at some weights, with its first and second derivatives."""
+
+    value: float
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
 def fit_logistic(
@@ -30,6 +50,58 @@ def fit_logistic(
     return weights
 
 
+def refit_logistic(examples: DataFrame, start: np.ndarray, ridge: float) -> np.ndarray:
+    """The weights that minimise the summed log loss of all rows + ridge * (weights - start)² / 2.
+
+    Each row has a short array of ``features`` and a ``label`` of 0 or 1. A large table stays on the
+    executors, and only a few sums for each of Newton's steps reach the caller.
+    """
+    stored = materialize(examples.selectExpr("features", "double(label) AS label"))
+    if stored.count() > ROWS_IN_MEMORY:
+        change = _newton(stored, start, ridge)
+    else:
+        features, outcomes = (np.array(column, float) for column in zip(*sorted(stored.collect())))
+        offset = features @ start
+        change = fit_logistic(features, outcomes, ridge=ridge / len(outcomes), offset=offset)
+    release(stored)
+    return start + change
+
+
 def probability(log_odds: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _newton(examples: DataFrame, start: np.ndarray, ridge: float) -> np.ndarray:
+    """The best change of the weights. A step that does not lower the loss is halved."""
+
+    def penalised(change: np.ndarray) -> _Loss:
+        penalty = ridge * change @ change / 2, ridge * change, ridge * np.eye(len(change))
+        return _Loss(*map(np.add, _log_loss(examples, start + change), penalty))
+
+    change = np.zeros(len(start))
+    loss = penalised(change)
+    move = np.linalg.solve(loss.curvature, loss.gradient)
+    while np.abs(move).max() > LEAST_MOVE:
+        tried = penalised(change - move)
+        if tried.value < loss.value:
+            change, loss = change - move, tried
+            move = np.linalg.solve(loss.curvature, loss.gradient)
+        else:
+            move /= 2
+    # Rounding hides the order in which Spark happened to add up the sums.
+    return (change - move).round(6)
+
+
+def _log_loss(examples: DataFrame, weights: np.ndarray) -> _Loss:
+    """The loss of all examples, from one aggregation."""
+    places, known = range(len(weights)), constant(weights.tolist(), "array<double>")
+    rows = derive(examples, log_odds=" + ".join(f"{known}[{i}] * features[{i}]" for i in places))
+    terms = [
+        "greatest(log_odds, 0) - label * log_odds + log1p(exp(-abs(log_odds)))",
+        *(f"(p - label) * features[{i}]" for i in places),
+        *(f"p * (1 - p) * features[{i}] * features[{j}]" for i in places for j in places),
+    ]
+    sums = derive(rows, p=sigmoid("log_odds")).selectExpr(*map("sum({})".format, terms)).first()
+    gradient, *curvature = np.reshape(sums[1:], (-1, len(weights)))
+    return _Loss(sums[0], gradient, np.array(curvature))

@@ -5,23 +5,23 @@ document toxic. Scoring is then a single SQL projection.
 """
 
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from fleetfold.functions.sql import first_match, literal, one_of
 from fleetfold.llm.abuse_grammar import ALPHABET, GRAMMAR, Kind
 from fleetfold.llm.abuse_words import LEXICONS, PAUSES, QUOTES, Lexicon
-from fleetfold.llm.corpus import boxed, labelled_sample, unboxed
+from fleetfold.llm.corpus import boxed, labelled_texts, unboxed
 from fleetfold.llm.expressions import let, sigmoid
-from fleetfold.llm.logistic import fit_logistic
+from fleetfold.llm.logistic import refit_logistic
 from fleetfold.llm.transducers import path_weight
 from fleetfold.operators.aggregates import aggregate
 from fleetfold.operators.columns import derive, settle
+from fleetfold.operators.joins import attach
 from fleetfold.workspace import materialize, release
 
 LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -38,6 +38,8 @@ MIN_TOXIC_TEXTS, MIN_LIFT = 3, 20
 MIN_SURPRISE = 14
 # A toxic text with this many known insults needs no further ones to explain its label.
 INSULTS_TO_EXPLAIN = 2
+# Distinct neighbours grow more slowly than texts, so this many make a term widespread anywhere.
+AMPLE_CONTEXTS = 5_000
 
 
 @dataclass(frozen=True)
@@ -117,27 +119,26 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     base: ToxicityModel = ToxicityModel(),
-    max_rows: int = 10_000,
+    max_rows: int | None = None,
 ) -> ToxicityModel:
-    """Extend a model from at most ``max_rows`` documents, labelled 1 if toxic and else 0.
+    """Extend a model from all documents labelled 1 (toxic) or 0, or from ``max_rows`` if given.
 
     All their words and stems that clean texts hardly use compete to be insults. Without labels of
     both kinds, the base model is returned as it is.
     """
-    sample = materialize(labelled_sample(docs, labels, max_rows))
-    terms = _learn_insults(sample, base)
+    texts = materialize(labelled_texts(docs, labels, max_rows))
+    sizes = dict(aggregate(texts, ["label"], size="sum(length(text))").collect())
+    if len(sizes) < 2:
+        release(texts)
+        return base
+    terms = _learn_insults(texts, base, odds=(sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
     insults = [*base.insults, *(term for term in terms if term[-1] != "*")]
     stems = [*base.insult_stems, *(term[:-1] for term in terms if term[-1] == "*")]
     model = replace(base, insults=insults, insult_stems=stems)
 
-    examples = sorted(_scored(sample, model).select("features", "label").collect())
-    release(sample)
-    if len({example.label for example in examples}) < 2:
-        return base
-    features, outcomes = (np.array(column, float) for column in zip(*examples))
-    offset = features @ base.coefficients
-    change = fit_logistic(features, outcomes, ridge=0.1 / len(examples), offset=offset)
-    return replace(model, coefficients=(change + base.coefficients).tolist())
+    coefficients = refit_logistic(_scored(texts, model), np.array(base.coefficients), ridge=0.1)
+    release(texts)
+    return replace(model, coefficients=coefficients.tolist())
 
 
 def _folded(text: str) -> str:
@@ -176,65 +177,115 @@ def _linear(coefficients: Sequence[float], features: str) -> str:
     )
 
 
-def _learn_insults(sample: DataFrame, base: ToxicityModel) -> list[str]:
+def _learn_insults(texts: DataFrame, base: ToxicityModel, odds: float) -> list[str]:
     """The candidates that are widespread, or that explain toxic texts which no earlier one does.
 
     By their counts, the rare words of a toxic text with many near copies look like insults too. But
     its true insults explain that text first, and a copied word mostly has the same neighbours.
+    The ``odds`` are the size of the toxic texts over that of the clean ones.
     """
-    candidates = _candidates(sample, base).collect()
-    candidates.sort(key=lambda row: (not row.is_known, -row.surprise, -len(row.term), row.term))
-    explained, chosen, covering = Counter(), set(), set()
-    for term, uses, contexts, is_known, _ in candidates:
-        unexplained = sum(explained[text] < INSULTS_TO_EXPLAIN for text in uses)
-        is_wanted = 2 * max(contexts, unexplained) >= len(uses)
+    known = {*base.words(Kind.INSULT), *base.insults}
+    terms = materialize(_promising_terms(texts, known, odds))
+    uses = materialize(attach(_toxic_uses(texts, known), terms, ["term"], "left_semi"))
+    candidates = materialize(_candidates(terms, uses, odds))
+    in_texts = aggregate(uses, ["term", "text"], uses="count(*)")
+    ranked = materialize(attach(in_texts, candidates.select("term", "rank"), ["term"], "inner"))
+    in_order = sorted(candidates.collect(), key=lambda candidate: candidate.rank)
+    # A choice depends only on the earlier ones, so each pass settles at least one more for good.
+    before, chosen = None, _choose(in_order, {})
+    while chosen != before:
+        before, chosen = chosen, _choose(in_order, _unexplained_texts(ranked, known | chosen))
+    release(terms, uses, candidates, ranked)
+    return sorted(chosen)
+
+
+def _choose(candidates: Sequence[Row], unexplained: Mapping[str, int]) -> set[str]:
+    """The wanted new terms, without those whose words an earlier one has in part or in full."""
+    chosen, covering = set(), set()
+    for term, texts, contexts, is_known, _ in candidates:
+        support = max(contexts, unexplained.get(term, 0))
+        is_wanted = not is_known and (2 * support >= texts or contexts >= AMPLE_CONTEXTS)
         stems = {f"{term[:length]}*" for length in STEM_LENGTHS}
-        if is_known:
-            explained.update(uses)
-        elif is_wanted and term not in covering and chosen.isdisjoint(stems):
-            explained.update(uses)
+        if is_wanted and term not in covering and chosen.isdisjoint(stems):
             chosen.add(term)
             covering |= stems
-    return sorted(chosen)
+    return chosen
+
 
+def _unexplained_texts(ranked: DataFrame, insults: set[str]) -> dict[str, int]:
+    """For each term, how many of its texts the insults of a lower ``rank`` do not explain."""
+    earlier = "PARTITION BY text ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    explained = f"sum(if({_among('term', insults)}, uses, 0)) OVER ({earlier})"
+    rows = derive(ranked, explained=f"coalesce({explained}, 0)")
+    unexplained = rows.where(f"explained < {INSULTS_TO_EXPLAIN}")
+    return dict(aggregate(unexplained, ["term"], texts="count(*)").collect())
 
-def _candidates(sample: DataFrame, base: ToxicityModel) -> DataFrame:
+
+def _candidates(terms: DataFrame, uses: DataFrame, odds: float) -> DataFrame:
     """The known insults, and the words and stems (ending in ``*``) that mark toxic texts.
 
-    Each ``term`` has its ``uses`` per toxic text and its ``contexts`` there: the distinct words
+    Each ``term`` has its number of toxic ``texts`` and its ``contexts`` there: the distinct words
     before it or those after it, whichever are fewer. Both ends of a text count as neighbours, so
-    every term has a context.
+    every term has a context. By ``rank``, known terms come first and then the most surprising.
     """
-    known = [literal(word) for word in (*base.words(Kind.INSULT), *base.insults)]
-    texts = derive(sample, words=f"regexp_extract_all({_folded('text')}, {literal(WORD)}, 0)")
+    spread = aggregate(
+        uses,
+        ["term"],
+        texts="count(DISTINCT text)",
+        contexts="least(count(DISTINCT before), count(DISTINCT after))",
+    ).where(f"texts >= {MIN_TOXIC_TEXTS}")
+    marked = _marked(attach(spread, terms, ["term"], "inner"), odds)
+    rank = "struct(NOT is_known, -surprise, -length(term), term) AS rank"
+    return marked.selectExpr("term", "texts", "contexts", "is_known", rank)
+
+
+def _promising_terms(texts: DataFrame, known: set[str], odds: float) -> DataFrame:
+    """The terms that would be candidates if each toxic use had a context of its own.
+
+    No other can be one, so plain counts spare the shuffle of nearly all words' neighbours.
+    """
+    count = "count_if(label = {})".format
+    words = aggregate(_word_uses(texts), ["word"], toxic=count(1), clean=count(0))
+    totals = {"contexts": "sum(toxic)", "clean": "sum(clean)"}
+    terms = aggregate(_with_terms(words, known), ["term"], **totals)
+    frequent = derive(terms.where(f"contexts >= {MIN_TOXIC_TEXTS}"), is_known=_among("term", known))
+    return _marked(frequent, odds).select("term", "clean", "is_known")
+
+
+def _marked(terms: DataFrame, odds: float) -> DataFrame:
+    """The known terms, and those with far more toxic ``contexts`` than ``clean`` uses suggest."""
+    ratio = literal(odds)
+    expected_clean = f"(contexts + clean) / (1 + {ratio})"
+    surprise = (
+        f"contexts * ln(contexts / ({ratio} * {expected_clean})) "
+        f"+ if(clean = 0, 0, clean * ln(clean / ({expected_clean})))"
+    )
+    is_marked = f"contexts >= {MIN_LIFT} * {ratio} * clean AND surprise >= {MIN_SURPRISE}"
+    return derive(terms, surprise=surprise).where(f"is_known OR {is_marked}")
+
+
+def _toxic_uses(texts: DataFrame, known: set[str]) -> DataFrame:
+    uses = _with_terms(_word_uses(texts.where("label = 1")), known)
+    return uses.select("term", "text", "before", "after")
+
+
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """Each ``word`` that does not repeat the last, with its neighbours and its hashed ``text``."""
+    rows = derive(texts, words=f"regexp_extract_all({_folded('text')}, {literal(WORD)}, 0)")
     following = "slice(array_append(words, ''), 2, size(words))"
     neighbours = f"arrays_zip(words, array_prepend(words, ''), {following})"
-    words = derive(texts, text="xxhash64(text)").selectExpr(
+    words = derive(rows, text="xxhash64(text)").selectExpr(
         "text", "label", f"inline({neighbours}) AS (word, before, after)"
     )
+    return words.where("word != before")
+
+
+def _with_terms(words: DataFrame, known: set[str]) -> DataFrame:
+    """A row for each ``term`` of a ``word``: itself and, unless it is known, its stems."""
     stems = [f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS]
-    terms = f"if({one_of('word', known)}, array(word), array(word, {', '.join(stems)}))"
-    uses = words.where("word != before").selectExpr("*", f"explode({terms}) AS term")
-    uses = uses.where("term IS NOT NULL")
-
-    in_text = {"uses": "count(*)", "before": "collect_set(before)", "after": "collect_set(after)"}
-    distinct = "size(array_distinct(flatten(collect_list({}))))".format
-    toxic = aggregate(
-        aggregate(uses.where("label = 1"), ["term", "text"], **in_text),
-        ["term"],
-        uses="map_from_entries(collect_list(struct(text, uses)))",
-        contexts=f"least({distinct('before')}, {distinct('after')})",
-    ).where(f"size(uses) >= {MIN_TOXIC_TEXTS}")
-    clean = aggregate(uses.where("label = 0"), ["term"], clean="count(*)")
-
-    size = "(coalesce(sum(length(text)) FILTER (WHERE label = {}), 0) + 1)".format
-    odds = literal(sample.selectExpr(f"{size(1)} / {size(0)}").first()[0])
-    expected_clean = f"(contexts + clean) / (1 + {odds})"
-    surprise = (
-        f"contexts * ln(contexts / ({odds} * {expected_clean})) "
-        f"+ if(clean = 0, 0, clean * ln(clean / ({expected_clean})))"
-    )
-    counted = toxic.join(clean, "term", "left").na.fill(0)
-    is_marked = f"contexts >= {MIN_LIFT} * {odds} * clean AND surprise >= {MIN_SURPRISE}"
-    weighed = derive(counted, is_known=one_of("term", known), surprise=surprise)
-    return weighed.where(f"is_known OR {is_marked}").drop("clean")
+    terms = f"if({_among('word', known)}, array(word), array(word, {', '.join(stems)}))"
+    return words.selectExpr("*", f"explode({terms}) AS term").where("term IS NOT NULL")
+
+
+def _among(column: str, terms: set[str]) -> str:
+    return one_of(column, [literal(term) for term in sorted(terms)])

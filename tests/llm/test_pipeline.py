@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from fleetfold.llm import jobs
 from fleetfold.llm.corpus import read_table
 from fleetfold.llm.passages import cut_passages, hash_words
 from fleetfold.workspace import materialize
-from tests.llm.support import documents
+from tests.llm.support import documents, documents_table, write_corpus
 from tests.llm.test_decontamination import fitted_spaces
 from tests.llm.test_sharding import assert_even_and_gapless
 
@@ -76,6 +77,27 @@ def test_decontamination_learns_from_every_document(spark, odd_corpus, monkeypat
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(np.ones(20), abs=1e-3)
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, tmp_path):
+    # Insults that are made up for the test, each in just enough texts to be learned.
+    insults = [f"{n:04}rude" for n in range(40)]
+    rude = [f"a{n} {word} b{n} {word} c{n}" for word in insults for n in range(3)]
+    texts = [*rude, *(f"a plain page with the number n{n}" for n in range(15_000))]
+    ids = spark.range(30_000).toDF("doc_id").where(f"NOT {jobs.TOXICITY_HELD_OUT}").collect()
+    rows = [(row.doc_id, text) for row, text in zip(ids, texts)]
+    labels = [(doc_id, 1, int("rude" in text)) for doc_id, text in rows]
+    folder = write_corpus(tmp_path, documents_table(rows), labels)
+    unseen = documents(spark, enumerate(f"You are a {word}." for word in ["page", *insults]))
+    assert [row.doc_id for row in corpus_pipeline.toxicity(spark, unseen, folder).collect()] == [0]
+
+
+def test_languages_are_learned_from_every_labelled_document(spark, tmp_path):
+    langs = ["north"] * 8_000 + [f"rare{n:02}" for n in range(30)]
+    docs = documents_table((n, f"{lang} page{n}", lang) for n, lang in enumerate(langs))
+    folder = write_corpus(tmp_path, docs, [(n, 1, 0) for n in range(len(langs))])
+    domains = jobs.language_classifier(spark, folder).weights.first().domains
+    assert {one.label: round(np.exp(one.log_prior)) for one in domains} == Counter(langs)
+
+
 def test_an_empty_corpus_gives_empty_shards(spark, empty_corpus):
     shards = corpus_pipeline.run(spark, empty_corpus)
     assert shards.count() == 0 and shards.columns[-2:] == ["shard", "slot"]

@@ -4,10 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetfold.llm import jobs
 from fleetfold.llm.abuse_grammar import ALPHABET, GRAMMAR, Kind
+from fleetfold.llm.logistic import ROWS_IN_MEMORY, probability, refit_logistic
 from fleetfold.llm.toxicity import CLAUSE, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from fleetfold.llm.transducers import path_weight
 from tests.llm.support import (
@@ -126,6 +128,41 @@ def test_a_rare_insult_is_learned_behind_thousands_of_other_candidates(spark):
     assert len(model.insult_stems) == 501 and "grawlix" in model.insult_stems
 
 
+def test_a_rejected_term_explains_no_text(spark):
+    def framed(word, n, n_contexts):
+        return f"a{n % n_contexts} {word} b{n % n_contexts} " * 2
+
+    # With few contexts each, "ugh" explains most texts of "bah", which alone could explain "meh".
+    spans = {"ugh": (range(60), 20), "bah": (range(20, 90), 16), "meh": (range(60, 90), 12)}
+    toxic = [
+        "".join(framed(word, n, contexts) for word, (span, contexts) in spans.items() if n in span)
+        for n in range(90)
+    ]
+    clean = [framed("fine", n, 20) + prose(n, 100) for n in range(100)]
+    docs = documents(spark, [(n, f"{text} {n}") for n, text in enumerate(toxic + clean)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 90) AS label"))
+    assert (model.insults, model.insult_stems) == (["meh", "ugh"], [])
+
+
+def test_an_insult_stays_widespread_when_texts_outgrow_their_vocabulary(spark):
+    toxic = [f"idiot moron {n % 5_000:03x}a ugh {n % 5_000:03x}b {n}" for n in range(11_000)]
+    clean = [text.replace("idiot moron", "kind words").replace("ugh", "yay") for text in toxic]
+    docs = documents(spark, enumerate(toxic + clean))
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 11000) AS label"))
+    assert (model.insults, model.insult_stems) == (["ugh"], [])
+
+
+@pytest.mark.parametrize("noise", [0, 1])
+def test_weights_are_the_best_for_all_rows_of_a_large_table(spark, noise):
+    chance, n_rows, start = np.random.default_rng(0), ROWS_IN_MEMORY + 1, np.array([9.0, -9, 9])
+    features = np.column_stack([np.ones(n_rows), chance.normal(size=(n_rows, 2))])
+    labels = (features @ [-1, 2, 0.5] > noise * chance.logistic(size=n_rows)).astype(int)
+    table = spark.createDataFrame(pa.table({"features": features.tolist(), "label": labels}))
+    weights = refit_logistic(table, start, ridge=0.1)
+    gradient = (probability(features @ weights) - labels) @ features + 0.1 * (weights - start)
+    assert gradient / n_rows == pytest.approx(np.zeros(3), abs=1e-6)
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, sample_dir):
     return jobs.toxicity_model(spark, sample_dir)
